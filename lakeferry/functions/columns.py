@@ -1,6 +1,6 @@
 """Naming, comparing and matching columns."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
 
@@ -35,12 +35,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
-def is_one_of(value: ColumnOrName, choices: Collection) -> Column:
-    """Like ``isin``, but ``None`` among the choices matches null."""
-    listed = column(value).isin([choice for choice in choices if choice is not None])
-    return listed | column(value).isNull() if None in choices else listed
-
-
 def choose(code: ColumnOrName, choices: Mapping, default: object) -> Column:
     """The value or column that ``choices`` gives for ``code``; ``default`` for any other code."""
     code = column(code)
@@ -56,6 +50,16 @@ def or_default(value: ColumnOrName, default: object) -> Column:
     return F.coalesce(column(value), F.lit(default))
 
 
+def range_number(value: Column, cuts: Column, max_cuts: int) -> Column:
+    """How many elements of the sorted array ``cuts`` lie below ``value``, by binary search."""
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(cuts, below + step) < value, below + step).otherwise(below)
+
+    steps = [1 << bit for bit in reversed(range(max(max_cuts, 1).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise ``ValueError`` unless ``rows`` has all the named columns, in any case."""
     present = {name.lower() for name in rows.columns}

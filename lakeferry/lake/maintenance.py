@@ -33,8 +33,8 @@ def delete_where(table: LakeTable, condition: Column) -> Commit:
     losing = partition_names(base.rows.read().where(condition), table.spec.partition)
     if not losing:
         return base
-    kept = base.rows.only(losing).read().where(~condition.eqNullSafe(True))
-    rows = base.rows.without(losing).plus(kept, table.spec.key)
+    stays = ~condition.eqNullSafe(True)
+    rows = base.rows.rewriting(losing, lambda stored: stored.where(stays), sort_by=table.spec.key)
     return table.publish(base, "delete", {ROWS: rows})
 
 

@@ -10,7 +10,7 @@ from lakeferry.functions.columns import ColumnOrName, require_columns
 from lakeferry.functions.envelope import is_live, is_tombstone
 from lakeferry.operators.joins import fits_in_broadcast, lookup_join
 from lakeferry.operators.latest import latest_per_key
-from lakeferry.operators.merge import STORED_IN, winning_changes
+from lakeferry.operators.merge import GOES_TO, STORED_IN, winning_keys, winning_rows
 from lakeferry.operators.projection import (
     conform,
     numeric_version,
@@ -22,11 +22,14 @@ from lakeferry.sources.catalog import CatalogTable
 from lakeferry.sources.dataset import Dataset, partition_name, partition_names
 from lakeferry.sources.versioned import ROWS, Commit, VersionedTable
 from lakeferry.spec import MergeRule, TableSpec, TableType
-from lakeferry.workspace import cached
+from lakeferry.workspace import checkpointed
 
 # Bookkeeping columns: the commit that brought a row, and the position of its message if it had one.
 COMMIT_COLUMN = "_lake_commit"
-POSITION_COLUMNS = {"topic_partition": "_lake_topic_partition", "topic_offset": "_lake_topic_offset"}
+POSITION_COLUMNS = {
+    "topic_partition": "_lake_topic_partition",
+    "topic_offset": "_lake_topic_offset",
+}
 
 # Datasets beside the rows: changes not merged yet, and the keys and versions of hard deletes.
 PENDING = "pending"
@@ -56,9 +59,11 @@ class LakeTable:
         state = self.storage.existing_commit(commit)
         rows = state.rows.read()
         if self.pending(state).folders:
-            changes = self._newest(self.pending(state).read())
-            small = fits_in_broadcast(self.pending(state).read().select(*self.spec.key))
-            rows = self._merged(rows, self._winners(state, changes, small), small)
+            changes = self.pending(state).widened(state.rows.schema).read()
+            small = fits_in_broadcast(changes.select(*self.spec.key))
+            winners = self._winners(state, changes, small)
+            incoming = self._incoming(self._newest(changes), winners, small)
+            rows = self._unreplaced(rows, winners, small).unionByName(self._kept(incoming))
         return rows if bookkeeping else without_bookkeeping(rows)
 
     def pending(self, commit: Commit) -> Dataset:
@@ -102,7 +107,8 @@ class LakeTable:
         base = self.compact()
         by_arrival = replace(self.spec, rule=MergeRule.ARRIVAL_WINS)
         forcing = LakeTable(self.spark, self.storage.folder.uri, by_arrival)
-        return self.publish(base, "overwrite_keys", forcing._folded(base, self._prepared(rows, base)))
+        datasets = forcing._folded(base, self._prepared(rows, base))
+        return self.publish(base, "overwrite_keys", datasets)
 
     def compact(self, due: Column | None = None) -> Commit:
         """Fold the pending changes into the rows: all of them, or those that are ``due``."""
@@ -162,52 +168,58 @@ class LakeTable:
         return rows.where(is_live()) if self.spec.hard_delete else rows
 
     def _winners(self, base: Commit, changes: DataFrame, small: bool) -> DataFrame:
-        """The changes that outrank what ``base`` stores or remembers as deleted."""
+        """The keys whose change outranks what ``base`` stores or remembers as deleted."""
         spec = self.spec
         dataset = base.rows.widened(changes.schema)
-        if spec.rule is MergeRule.INSERT_ONLY and dataset.folders:
+        if spec.rule is MergeRule.INSERT_ONLY:
             # A redelivered row is a copy, so its original lies in the same partition.
             dataset = dataset.only(partition_names(changes, spec.partition))
         stored = dataset.read()
         if DELETED in base.datasets:
             stored = stored.unionByName(base.datasets[DELETED].read(), allowMissingColumns=True)
-        return winning_changes(
-            stored,
-            changes,
-            spec.key,
-            self.rank(changes),
-            spec.partition,
-            move=spec.move_partition,
-            small=small,
+        rank = self.rank(changes)
+        return winning_keys(
+            stored, changes, spec.key, rank, spec.partition, move=spec.move_partition, small=small
         )
 
-    def _merged(self, stored: DataFrame, winners: DataFrame, small: bool) -> DataFrame:
-        """``stored`` with the rows of the winners' keys replaced by the winners."""
+    def _incoming(self, changes: DataFrame, winners: DataFrame, small: bool) -> DataFrame:
+        spec = self.spec
+        return winning_rows(
+            changes, winners, spec.key, spec.partition, move=spec.move_partition, small=small
+        )
+
+    def _unreplaced(self, stored: DataFrame, winners: DataFrame, small: bool) -> DataFrame:
         key = self.spec.key
-        rest = lookup_join(stored, winners.select(*key), key, "anti", small=small, nulls_match=True)
-        return rest.unionByName(self._kept(winners).drop(STORED_IN))
+        return lookup_join(stored, winners.select(*key), key, "anti", small=small, nulls_match=True)
 
     def _folded(self, base: Commit, changes: DataFrame) -> dict[str, Dataset]:
-        """Write the partitions that ``changes`` affect and return the datasets that differ."""
-        key = self.spec.key
-        rows = base.rows.widened(changes.schema)
-        small = fits_in_broadcast(changes.select(*key))
-        with cached(self._winners(base, self._newest(changes), small)) as winners:
-            touched = self._touched_partitions(winners)
-            if not touched:
-                return {} if rows == base.rows else {ROWS: rows}
-            rewritten = () if self.spec.rule is MergeRule.INSERT_ONLY else touched
-            merged = self._merged(rows.only(rewritten).read(), winners, small)
-            datasets = {ROWS: rows.without(rewritten).plus(merged, key)}
-            if self.spec.hard_delete:
-                datasets[DELETED] = self._with_deletions(base, winners)
-        return datasets
-
-    def _touched_partitions(self, winners: DataFrame) -> set[str]:
-        """The partitions that the winners enter or take a row from."""
-        entered = F.array(partition_name(self.spec.partition))
-        names = F.concat(entered, F.coalesce(STORED_IN, F.array()))
-        return partition_names(winners.select(F.explode(names).alias("name")), "name")
+        """Write the partitions that ``changes`` affect and return the datasets that differ.
+
+        The changes are read once, so a source that is costly or still moving does no harm.
+        """
+        spec = self.spec
+        rows, changes = base.rows.widened(changes.schema), self._newest(changes)
+        if not rows.folders and not spec.hard_delete:
+            return {ROWS: rows.plus(changes, spec.key)}
+
+        changes = checkpointed(changes)
+        small = fits_in_broadcast(changes.select(*spec.key))
+        winners = checkpointed(self._winners(base, changes, small))
+        touched = _touched_partitions(winners)
+        if not touched:
+            return {} if rows == base.rows else {ROWS: rows}
+
+        incoming = self._incoming(changes, winners, small)
+        merged = rows.rewriting(
+            () if spec.rule is MergeRule.INSERT_ONLY else touched,
+            keep=lambda stored: self._unreplaced(stored, winners, small),
+            added=self._kept(incoming),
+            sort_by=spec.key,
+            keep_shuffles=not small,
+        )
+        if spec.hard_delete:
+            return {ROWS: merged, DELETED: self._with_deletions(base, incoming)}
+        return {ROWS: merged}
 
     def _with_deletions(self, base: Commit, rows: DataFrame) -> Dataset:
         """Remember the keys that ``rows`` delete, so that no stale change brings one back."""
@@ -218,6 +230,12 @@ class LakeTable:
         return known.plus(deletions)
 
 
+def _touched_partitions(winners: DataFrame) -> set[str]:
+    """The partitions that the winners enter or take a row from."""
+    names = F.array_append(STORED_IN, partition_name(GOES_TO))
+    return partition_names(winners.select(F.explode(names).alias("name")), "name")
+
+
 def as_lake_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """``rows`` with the version, times and partition that a table of ``spec`` stores.
 

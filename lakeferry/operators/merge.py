@@ -9,6 +9,7 @@ from lakeferry.functions.columns import ColumnOrName, column, or_default, sort_k
 from lakeferry.operators.joins import fits_in_broadcast, join_on, lookup_join
 from lakeferry.operators.latest import latest_per_key, latest_with_totals
 
+GOES_TO = "_goes_to"
 STORED_IN = "_stored_in"
 
 
@@ -47,15 +48,14 @@ def merge_by_arrival(
     small = fits_in_broadcast(batch_keys)
     untouched = lookup_join(stored, batch_keys, key, "anti", small=small, nulls_match=True)
     replaced = _narrowed(stored.select(*key), batch_keys, key, small).distinct()
-    incoming = _attach(
-        latest_per_key(batch, key, rank), replaced.withColumn("outcome", F.lit("updated")), key, small
-    )
+    replaced = replaced.withColumn("outcome", F.lit("updated"))
+    incoming = _join_unique(latest_per_key(batch, key, rank), replaced, key, "left", small)
     return untouched.withColumn("outcome", F.lit("untouched")).unionByName(
         incoming.withColumn("outcome", or_default("outcome", "inserted")), allowMissingColumns=True
     )
 
 
-def winning_changes(
+def winning_keys(
     stored: DataFrame,
     changes: DataFrame,
     key: Sequence[str],
@@ -65,29 +65,48 @@ def winning_changes(
     move: bool,
     small: bool,
 ) -> DataFrame:
-    """Those of ``changes``, which has one row per key, that outrank all stored rows of their key.
+    """The keys whose best change outranks all their stored rows, and the partition it goes to.
 
-    Only the key, rank and partition columns of ``stored`` are read. ``_stored_in`` lists, as text,
-    the partitions that hold the rows a change replaces. Unless rows ``move``, a change takes the
-    partition of the row it replaces. ``small`` says whether the changes' keys fit in a broadcast.
+    Only the key, rank and partition columns are read. ``_stored_in`` lists, as text, the partitions
+    that hold the rows to replace. Unless rows ``move``, a change takes the partition of the best of
+    them. ``small`` says whether the changes' keys fit in a broadcast.
     """
-    versions = stored.select(*key, sort_key(rank).alias("_rank"), column(partition).alias("_home"))
-    best = (
-        _narrowed(versions, changes.select(*key), key, small)
+    version = F.struct(sort_key(rank).alias("rank"), column(partition).alias("home"))
+    held = _narrowed(stored.select(*key, version.alias("_held")), changes.select(*key), key, small)
+    offered = changes.select(*key, version.alias("_offered"))
+
+    is_stored = F.col("_held").isNotNull()
+    stored_in = F.when(is_stored, or_default(F.col("_held.home").cast("string"), ""))
+    home = F.col("_offered.home")
+    if not move:
+        home = F.when(is_stored, F.col("_held.home")).otherwise(home)
+    return (
+        offered.unionByName(held, allowMissingColumns=True)
         .groupBy(*key)
         .agg(
-            F.max(F.struct("_rank", "_home")).alias("_best"),
-            F.collect_set(or_default(F.col("_home").cast("string"), "")).alias(STORED_IN),
+            F.max("_offered").alias("_offered"),
+            F.max("_held").alias("_held"),
+            F.collect_set(stored_in).alias(STORED_IN),
         )
+        .where(~is_stored | (F.col("_offered.rank") > F.col("_held.rank")))
+        .select(*key, home.alias(GOES_TO), STORED_IN)
     )
-    is_new = F.col("_best").isNull()
-    winners = _attach(changes, best, key, small).where(
-        is_new | (sort_key(rank) > F.col("_best._rank"))
-    )
-    if not move:
-        home = F.when(is_new, column(partition)).otherwise(F.col("_best._home"))
-        winners = winners.withColumn(partition, home)
-    return winners.drop("_best")
+
+
+def winning_rows(
+    changes: DataFrame,
+    winners: DataFrame,
+    key: Sequence[str],
+    partition: str,
+    *,
+    move: bool,
+    small: bool,
+) -> DataFrame:
+    """The whole rows for :func:`winning_keys`, from ``changes`` that have one row per key."""
+    if move:
+        return _join_unique(changes, winners.select(*key), key, "semi", small)
+    placed = _join_unique(changes, winners.select(*key, GOES_TO), key, "inner", small)
+    return placed.withColumn(partition, F.col(GOES_TO)).drop(GOES_TO)
 
 
 def _narrowed(rows: DataFrame, keys: DataFrame, key: Sequence[str], small: bool) -> DataFrame:
@@ -95,6 +114,8 @@ def _narrowed(rows: DataFrame, keys: DataFrame, key: Sequence[str], small: bool)
     return lookup_join(rows, keys, key, "semi", small=True, nulls_match=True) if small else rows
 
 
-def _attach(changes: DataFrame, facts: DataFrame, key: Sequence[str], small: bool) -> DataFrame:
-    """Left-join two sides that both have one row per key, so that neither can be skewed."""
-    return join_on(changes, F.broadcast(facts) if small else facts, key, "left", nulls_match=True)
+def _join_unique(
+    changes: DataFrame, facts: DataFrame, key: Sequence[str], how: str, small: bool
+) -> DataFrame:
+    """Join two sides that both have one row per key, so that neither can be skewed."""
+    return join_on(changes, F.broadcast(facts) if small else facts, key, how, nulls_match=True)

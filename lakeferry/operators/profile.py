@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeferry.functions.columns import ColumnOrName, column
+from lakeferry.functions.columns import ColumnOrName, column, range_number
 from lakeferry.functions.envelope import capture_lag, capture_time
 from lakeferry.functions.times import HOUR_MILLIS, day_of
 from lakeferry.operators.report import fixed_report
-from lakeferry.operators.sliced_window import with_range_number
-from lakeferry.workspace import checkpointed
 
 # 2^14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -94,15 +92,12 @@ def key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     """
     keys = rows.select(key).dropna()
     fractions = [step / ranges for step in range(1, ranges + 1)]
-    cuts = checkpointed(keys.agg(quantiles(key, fractions))).scalar()
-    bounds = (
-        with_range_number(keys, "range_no", F.col(key), cuts, ranges - 1)
-        .groupBy("range_no")
-        .agg(
-            F.min(key).alias("first_key"),
-            F.max(key).alias("last_key"),
-            F.count("*").alias("row_count"),
-        )
+    (cuts,) = keys.agg(quantiles(key, fractions)).first()
+    inner_cuts = F.lit((cuts or [])[:-1]).cast(T.ArrayType(keys.schema[0].dataType))
+    bounds = keys.groupBy(range_number(F.col(key), inner_cuts, ranges).alias("range_no")).agg(
+        F.min(key).alias("first_key"),
+        F.max(key).alias("last_key"),
+        F.count("*").alias("row_count"),
     )
     # At most ``ranges`` rows are left, which one task renumbers to skip the empty ranges.
     return bounds.withColumn("range_no", F.row_number().over(Window.orderBy("range_no")))

@@ -1,9 +1,9 @@
 """Ordered window functions over keys that are too large for one task.
 
-A plain window sends all rows of a key to one task. Here the rows are cut into slices of about
-equal size along their key and order. Each window function runs inside a slice, and the few keys
-that span several slices are corrected from a one-row summary of each. The cuts come from a sample
-and decide only the balance: results are exact wherever they fall.
+A plain window sends all rows of a key to one task. Here a sample finds the large keys and cuts
+them, along their order, into slices of about equal size. Each window function runs inside a slice
+and is then corrected from a one-row summary of each of the key's other slices. The sample decides
+only the balance: results are exact wherever the cuts fall.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,11 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakeferry.functions.columns import ColumnOrName, all_of, column, or_default, sort_key
+from lakeferry.functions.columns import ColumnOrName, column, or_default, range_number, sort_key
 from lakeferry.operators.joins import lookup_join
 from lakeferry.session import parallelism
-from lakeferry.workspace import checkpointed
+
+SLICE_SETTING = "spark.lakeferry.minSliceRows"
+DEFAULT_SLICE_ROWS = 25_000
 
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
@@ -103,79 +106,76 @@ def max_before(value: ColumnOrName) -> WindowFunction:
     )
 
 
-def with_range_number(
-    rows: DataFrame, name: str, value: Column, cuts: Column, max_cuts: int
-) -> DataFrame:
-    """Add, by binary search, how many elements of the sorted array ``cuts`` are below ``value``."""
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(max_cuts.bit_length())):
-        probe = F.col(name) + (1 << bit)
-        passed = F.try_element_at(cuts, probe) < value
-        rows = rows.withColumn(name, F.when(passed, probe).otherwise(F.col(name)))
-    return rows
-
-
 class SlicedWindow:
     """The window ``PARTITION BY key ORDER BY order``, sliced to suit the rows of ``sample_from``.
 
-    ``key`` may be empty, to order a whole table.
+    A slice has a quarter of a task's share of the rows, but at least
+    ``spark.lakeferry.minSliceRows``; a key is cut if it fills more than two. ``key`` may be empty,
+    to order a whole table.
     """
 
     def __init__(self, sample_from: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
         self._key = list(key)
         self._order = list(order)
-        self._max_cuts = _SLICES_PER_TASK * parallelism(sample_from.sparkSession) - 1
-        self._cuts = checkpointed(self._sampled_cuts(sample_from))
+        self._key_hash = F.xxhash64(F.lit(0), *map(column, key))
+        self._place = sort_key([self._key_hash, *order])
+        self._large_keys, self._slice = self._plan_slices(sample_from)
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, which together with the key decides the task that a row goes to."""
+        return rows.withColumn("_slice", self._slice)
 
     def with_columns(self, rows: DataFrame, **functions: WindowFunction) -> DataFrame:
         """Add one column per named window function."""
         slice_key = [*self._key, "_slice"]
-        sliced = self._sliced(rows)
         within = Window.partitionBy(*slice_key).orderBy(*self._order)
-        local = sliced.withColumns({name: f.local(within) for name, f in functions.items()})
-        # A cut splits one key, so there are at most two summaries per cut.
-        joined = lookup_join(
-            local, self._carried(sliced, functions), slice_key, small=True, nulls_match=True
-        )
+        local = self.sliced(rows).withColumns({n: f.local(within) for n, f in functions.items()})
+        if not self._large_keys:
+            return local.drop("_slice")
+        # There is one summary per slice, and the number of slices depends on the cluster alone.
+        carried = self._carried(rows, functions)
+        joined = lookup_join(local, carried, slice_key, small=True, nulls_match=True)
         combined = [
-            f.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-            for name, f in functions.items()
+            function.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
+            for name, function in functions.items()
         ]
         return joined.select(*map(column, rows.columns), *combined)
 
-    def _sampled_cuts(self, rows: DataFrame) -> DataFrame:
-        """One row with the sorted cuts, from a sample whose size depends on the cluster alone."""
-        slices = self._max_cuts + 1
-        fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(rows.count(), 1))
-        places = rows.select(sort_key(self._key + self._order).alias("place"))
-        sample = places.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("place")))
-        return sample.toDF("sample").selectExpr(
-            f"filter(sample, (place, i) -> (i + 1) % (size(sample) div {slices} + 1) = 0) AS cuts"
+    def _plan_slices(self, rows: DataFrame) -> tuple[list[int], Column]:
+        """The hashes of the keys to cut, and the expression that gives a row's slice."""
+        spark, total = rows.sparkSession, rows.count()
+        slices = _SLICES_PER_TASK * parallelism(spark)
+        least_rows = int(spark.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slice_rows = max(total // slices, least_rows, 1)
+        if total <= 2 * slice_rows:
+            return [], F.lit(0)
+
+        per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+        places = rows.select(self._key_hash.alias("key_hash"), self._place.alias("place"))
+        in_order = F.sort_array(F.collect_list("place"))
+        chosen = F.filter(in_order, lambda _, index: (index + 1) % per_slice == 0)
+        large_keys, cut_count, cuts = (
+            places.sample(per_slice / slice_rows, seed=0)
+            .withColumn("sampled", F.count("*").over(Window.partitionBy("key_hash")))
+            .where(F.col("sampled") > 2 * per_slice)
+            .agg(F.collect_set("key_hash"), F.size(chosen), F.to_json(chosen))
+            .first()
         )
+        cuts = F.from_json(F.lit(cuts), T.ArrayType(places.schema["place"].dataType))
+        number = range_number(self._place, cuts, cut_count)
+        return large_keys, F.when(self._key_hash.isin(large_keys), number).otherwise(0)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``_slice``, and ``_split``: whether a cut next to it has its key."""
-        cuts = self._cuts.scalar()
-        place = sort_key(self._key + self._order)
-        sliced = with_range_number(rows, "_slice", place, cuts, self._max_cuts)
-
-        def has_same_key(cut: Column) -> Column:
-            return all_of(cut[f"_{i}"].eqNullSafe(column(name)) for i, name in enumerate(self._key))
-
-        below, above = F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice"))
-        return sliced.withColumn("_split", has_same_key(below) | has_same_key(above))
-
-    def _carried(self, sliced: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
-        """What each slice of a split key inherits from the key's other slices."""
+    def _carried(self, rows: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
+        """What each slice of a large key inherits from the key's other slices."""
         order = sort_key(self._order)
         summaries = (
-            sliced.where("_split")
+            self.sliced(rows.where(self._key_hash.isin(self._large_keys)))
             .groupBy(*self._key, "_slice")
-            .agg(*(f.summary(order).alias(name) for name, f in functions.items()))
+            .agg(*(function.summary(order).alias(name) for name, function in functions.items()))
         )
         across = Window.partitionBy(*self._key).orderBy("_slice")
-        return summaries.select(
-            *self._key,
-            "_slice",
-            *(f.carry(F.col(name), across).alias(f"_carried_{name}") for name, f in functions.items()),
-        )
+        carried = [
+            function.carry(F.col(name), across).alias(f"_carried_{name}")
+            for name, function in functions.items()
+        ]
+        return summaries.select(*self._key, "_slice", *carried)

@@ -100,7 +100,7 @@ def inspect(messages: DataFrame, schema: T.StructType, key: Sequence[str]) -> Da
     """
     fields, record = F.col("fields"), F.col("record")
     values = [from_wire(fields[field.name], field.dataType).alias(field.name) for field in schema]
-    decoded = _evaluated_once(with_fields(messages, schema.names), "record", F.struct(*values))
+    decoded = with_fields(messages, schema.names).withColumn("record", F.struct(*values))
 
     breakable = sorted(field.name for field in schema if field.dataType != T.StringType())
     broken = [F.when(fields[name].isNotNull() & record[name].isNull(), name) for name in breakable]
@@ -110,7 +110,7 @@ def inspect(messages: DataFrame, schema: T.StructType, key: Sequence[str]) -> Da
         .when(F.col("bad_fields") != "", "bad_value")
         .when(all_of(record[name].isNull() for name in key), "no_key")
     )
-    checked = decoded.withColumn("bad_fields", F.concat_ws(",", *broken))
+    checked = _evaluated_once(decoded, "bad_fields", F.concat_ws(",", *broken))
     return checked.withColumn("reason", reason).drop("fields")
 
 
@@ -151,5 +151,9 @@ def _fractions_quoted() -> Column:
 
 
 def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that later filters do not compute it again."""
+    """Add a costly column through a generator, which keeps its expression out of later filters.
+
+    Inlined there, it would be computed again, and the optimiser would derive a number of
+    constraints from it that doubles with every field.
+    """
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -1,14 +1,12 @@
 """The retailer's change feeds, read as streams."""
 
-from collections.abc import Iterator
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.envelope import CAPTURED
-from lakeferry.functions.times import day_of, epoch_micros
+from lakeferry.functions.times import day_of
 from lakeferry.lake.layout import Lake
 from lakeferry.plans.bootstrap import bootstrap
 from lakeferry.plans.schemas import register_schema
@@ -23,40 +21,33 @@ from lakeferry.queries.retail import (
     ORDERS,
     VERSION,
 )
-from lakeferry.sources.parquet import read_stream, read_table, table_path
-from lakeferry.sources.topic import FolderTopic
+from lakeferry.sources.parquet import read_table, table_path
+from lakeferry.sources.topic import MESSAGE_SCHEMA, FolderTopic
 from lakeferry.streaming.archive import archive_topic
-from lakeferry.streaming.orders import count_changes_hourly, enrich_changes, keep_live_totals
-from lakeferry.streaming.replay import equal_parts, instalments
+from lakeferry.streaming.orders import (
+    TOTALS_CHANGE_COLUMNS,
+    count_changes_hourly,
+    enrich_changes,
+    keep_live_totals,
+)
+from lakeferry.streaming.replay import replay_table
 from lakeferry.streaming.runner import StreamOptions
 from lakeferry.streaming.upsert import apply_topic, upsert_stream
 
-_INSTALMENTS = 3
+_BATCHES = 3
+_FIRST_BATCH_ONLY = StreamOptions(max_batches=1)
 
 # The day from which label messages carry a brand.
 _BRAND_ADDED = date(2024, 6, 10)
 
 
-def _change_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The order log as a stream, read where it lies."""
-    schema = read_table(spark, sf_dir, "order_changes").schema
-    return read_stream(spark, table_path(sf_dir, "order_changes"), schema)
-
-
-def _growing_change_stream(lake: Lake, sf_dir: str) -> Iterator[DataFrame]:
-    """The order log as a stream that has another part of it, in capture order, at each step."""
-    changes = read_table(lake.spark, sf_dir, "order_changes")
-    landing = f"{lake.root}/landing/order_changes"
-    for _ in instalments(changes, equal_parts(changes, F.col(CAPTURED), _INSTALMENTS), landing):
-        yield read_stream(lake.spark, landing, changes.schema)
-
-
 def apply_topic_to_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the labels, then decode their topic by the registered schema and upsert it."""
     lake, spec = Lake.temporary(spark), replace(LABELS, name="label_streamed")
     table = bootstrap(lake, spec, read_table(spark, sf_dir, "label_copy"), precombine=True)
     register_schema(lake, spec.qualified_name, table.read())
-    return apply_topic(lake, spec, FolderTopic(spark, table_path(sf_dir, "label_topic"))).read()
+    topic = FolderTopic(spark, table_path(sf_dir, "label_topic"))
+    return apply_topic(lake, spec, topic.stream()).read()
 
 
 APPLY_TOPIC_TO_LAKE_SQL = f"""
@@ -70,13 +61,16 @@ def upsert_with_added_field(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the label topic in two runs, between which ``brand`` is added to the schema."""
     lake, spec = Lake.temporary(spark), replace(LABELS, name="label_branded")
     table = bootstrap(lake, spec, read_table(spark, sf_dir, "label_copy"), precombine=True)
-    versions = [table.read(), table.read().withColumn("brand", F.lit(None).cast("string"))]
-
     messages = read_table(spark, sf_dir, "label_topic")
-    landing = lake.topic(spec.qualified_name).folder.uri
-    for run in instalments(messages, [day_of("sent_at") < _BRAND_ADDED], landing):
-        register_schema(lake, spec.qualified_name, versions[run])
+
+    def run(shape: DataFrame, arrived: DataFrame) -> None:
+        register_schema(lake, spec.qualified_name, shape)
+        lake.topic(spec.qualified_name).append(arrived)
         apply_topic(lake, spec)
+
+    is_early = day_of("sent_at") < _BRAND_ADDED
+    run(table.read(), messages.where(is_early))
+    run(table.read().withColumn("brand", F.lit(None).cast("string")), messages.where(~is_early))
     return table.read().select("labelid", VERSION, "title", "marketprice", "sysevent", "brand")
 
 
@@ -89,11 +83,12 @@ FROM lake_labels
 
 
 def stream_upsert_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the orders and upsert their change stream in three runs, each resuming the last."""
+    """Load the orders and upsert their change stream: one batch, a stop, and then the rest."""
     lake, spec = Lake.temporary(spark), replace(ORDERS, name="order_streamed")
     table = bootstrap(lake, spec, read_table(spark, sf_dir, "order_headers"), precombine=True)
-    for changes in _growing_change_stream(lake, sf_dir):
-        upsert_stream(changes, table)
+    changes = replay_table(spark, table_path(sf_dir, "order_changes"), _BATCHES)
+    upsert_stream(changes, table, _FIRST_BATCH_ONLY)
+    upsert_stream(changes, table)
     table.sync_catalog()
     return table.read().drop(*LOG_COLUMNS)
 
@@ -108,7 +103,7 @@ def ingest_change_log_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     until_may = read_table(spark, sf_dir, "order_changes").where(day_of("updatetime") < JUNE)
     spec = replace(ORDER_LOG, name="order_log_streamed")
     table = bootstrap(Lake.temporary(spark), spec, until_may, precombine=True)
-    upsert_stream(_change_stream(spark, sf_dir), table)
+    upsert_stream(replay_table(spark, table_path(sf_dir, "order_changes")), table)
     table.sync_catalog()
     return table.read()
 
@@ -119,28 +114,16 @@ SELECT DISTINCT *, strftime(updatetime, '%Y-%m') AS lake_pt FROM order_changes
 
 
 def stream_land_topic_exactly_once(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive the label topic in three runs, rehearsing a crash at the worst moment.
+    """Archive the label topic in several batches, with a stop at the worst moment.
 
     The first batch is written, but the job stops before its position is stored. The restart is
     handed that batch again and must not append it twice.
     """
-    lake = Lake.temporary(spark)
-    topic, name = lake.topic(LABELS.qualified_name), "label_topic_archive"
-    stopped = []
-
-    def stop_once(batch: int) -> None:
-        if not stopped:
-            stopped.append(batch)
-            raise InterruptedError("restart drill")
-
-    messages = read_table(spark, sf_dir, "label_topic")
-    parts = equal_parts(messages, epoch_micros("sent_at"), _INSTALMENTS)
-    for _ in instalments(messages, parts, topic.folder.uri):
-        try:
-            archive = archive_topic(lake, name, topic, StreamOptions(after_batch=stop_once))
-        except InterruptedError:
-            archive = archive_topic(lake, name, topic)
-    return archive.read()
+    lake, name = Lake.temporary(spark), "label_topic_archive"
+    path = table_path(sf_dir, "label_topic")
+    messages = replay_table(spark, path, _BATCHES, MESSAGE_SCHEMA.names)
+    archive_topic(lake, name, messages, _FIRST_BATCH_ONLY)
+    return archive_topic(lake, name, messages).read()
 
 
 STREAM_LAND_TOPIC_EXACTLY_ONCE_SQL = """
@@ -151,7 +134,8 @@ FROM label_topic
 
 def stream_hourly_change_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inserts, updates and deletes per hour of change time, each change counted once."""
-    return count_changes_hourly(Lake.temporary(spark), _change_stream(spark, sf_dir))
+    changes = replay_table(spark, table_path(sf_dir, "order_changes"))
+    return count_changes_hourly(Lake.temporary(spark), changes)
 
 
 STREAM_HOURLY_CHANGE_COUNTS_SQL = """
@@ -165,11 +149,11 @@ FROM (SELECT DISTINCT * FROM order_changes) GROUP BY hour_start
 
 
 def stream_live_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Live orders and their amount per country and state, kept current over three runs."""
-    lake, full_copy = Lake.temporary(spark), read_table(spark, sf_dir, "order_headers")
-    for changes in _growing_change_stream(lake, sf_dir):
-        totals = keep_live_totals(lake, full_copy, changes)
-    return totals
+    """Live orders and their amount per country and state, published after each batch."""
+    path = table_path(sf_dir, "order_changes")
+    changes = replay_table(spark, path, _BATCHES, TOTALS_CHANGE_COLUMNS)
+    full_copy = read_table(spark, sf_dir, "order_headers")
+    return keep_live_totals(Lake.temporary(spark), full_copy, changes)
 
 
 STREAM_LIVE_TOTALS_SQL = f"""
@@ -181,12 +165,13 @@ FROM current_orders WHERE {LIVE_SQL} GROUP BY ALL
 
 def stream_enrich_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish each order change once, with its shop and the names of its platform and state."""
-    return enrich_changes(
+    enriched = enrich_changes(
         Lake.temporary(spark),
-        _change_stream(spark, sf_dir),
+        replay_table(spark, table_path(sf_dir, "order_changes")),
         read_table(spark, sf_dir, "shops"),
         read_table(spark, sf_dir, "code_names"),
-    ).read().drop("lake_pt")
+    )
+    return enriched.read().drop(enriched.spec.partition)
 
 
 STREAM_ENRICH_CHANGES_SQL = """

@@ -1,7 +1,7 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session that the jobs run in, and the settings that they read from it."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +10,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # A stream checkpoints every batch; Spark removes those files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One upsert generates more classes than the default cache holds, and the next needs the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -31,14 +35,33 @@ def parallelism(spark: SparkSession) -> int:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change one session setting for the length of a block."""
-    previous = spark.conf.get(name, None)
-    spark.conf.set(name, str(value))
+def changed_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block.
+
+    Threads share a session's settings, so enter the block once around threads that enter it too.
+    """
+    previous = {name: spark.conf.get(name, None) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, str(value))
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, previous)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for listing and writing many partition folders, each of which has a fixed cost.
+
+    Left alone, Spark lists them with one task each and writes all the small ones with one task.
+    """
+    return changed_settings(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        },
+    )

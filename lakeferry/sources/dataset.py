@@ -1,7 +1,8 @@
 """An unchanging list of Parquet folders that is read as one partitioned table."""
 
+import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
@@ -11,13 +12,13 @@ from pyspark.sql import types as T
 
 from lakeferry.functions.columns import ColumnOrName, column, or_default, quoted
 from lakeferry.operators.projection import no_rows
-from lakeferry.session import parallelism, setting
+from lakeferry.session import many_folders
 from lakeferry.sources.files import Folder
 
 WRITE_COLUMN = "_lake_write"
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
 def partition_name(value: ColumnOrName) -> Column:
@@ -68,7 +69,8 @@ class Dataset:
 
     def only(self, names: Collection[str]) -> "Dataset":
         """The dataset of just the named partitions."""
-        return replace(self, folders=tuple(f for f in self.folders if self.partition_of(f) in names))
+        chosen = [folder for folder in self.folders if self.partition_of(folder) in names]
+        return replace(self, folders=tuple(chosen))
 
     def without(self, names: Collection[str]) -> "Dataset":
         """The dataset of all but the named partitions."""
@@ -99,38 +101,79 @@ class Dataset:
         """The rows; filters on the partition column prune folders."""
         if not self.folders:
             return no_rows(self.spark, self.schema)
-        # Left alone, Spark lists many folders with one task each, which takes longer than listing.
-        with setting(self.spark, _LISTING_TASKS, parallelism(self.spark)):
-            rows = (
-                self.spark.read.schema(self.schema)
-                .option("basePath", self.root)
-                .parquet(*(f"{self.root}/{folder}" for folder in self.folders))
-            )
+        paths = [_without_wildcards(f"{self.root}/{folder}") for folder in self.folders]
+        with many_folders(self.spark):
+            rows = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
         return rows.selectExpr(*map(quoted, self.schema.names))
 
     def plus(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> "Dataset":
         """Write ``rows`` to new folders and return the dataset that has them too.
 
-        Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        Sorting lets Parquet's statistics skip row groups when ``sort_by`` is looked up.
+        Sorting lets Parquet's statistics skip row groups and pages when ``sort_by`` is looked up.
         """
+        return self._written(self._rebalanced(rows), sort_by)
+
+    def replacing(self, rows: DataFrame) -> "Dataset":
+        """Write ``rows`` in place of the partitions that they fall into."""
+        written = self.only(()).plus(rows)
+        return self.without(written.partitions()).union(written)
+
+    def rewriting(
+        self,
+        names: Collection[str],
+        keep: Callable[[DataFrame], DataFrame],
+        added: DataFrame | None = None,
+        sort_by: Sequence[str] = (),
+        *,
+        keep_shuffles: bool = False,
+    ) -> "Dataset":
+        """Write the named partitions anew: the rows that ``keep`` leaves of them, and ``added``.
+
+        Rows of large files are grouped by partition already, so unless ``keep`` shuffles them they
+        go straight from file to file. Rows of small files join the added ones, which stops small
+        files from piling up.
+        """
+        old, others = self.only(names), self.without(names)
+        stored = old.read()
+
+        def with_added(rows: DataFrame) -> DataFrame:
+            return rows if added is None else rows.unionByName(added)
+
+        if keep_shuffles or not old.folders:
+            return others.plus(with_added(keep(stored)), sort_by)
+        in_small_file = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
+        loose = self._rebalanced(with_added(keep(stored.where(in_small_file))))
+        return others._written(loose.unionByName(keep(stored.where(~in_small_file))), sort_by)
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled so that a small partition has one task and a large one has many."""
+        return rows.hint("rebalance", *map(column, self._levels()))
+
+    def _written(self, rows: DataFrame, sort_by: Sequence[str]) -> "Dataset":
         widened = self.widened(rows.schema)
-        partition = [self.partition] if self.partition else []
-        order = [quoted(name) for name in (*partition, *sort_by)]
-        rows = rows.hint("rebalance", *map(column, partition))
+        levels = self._levels()
+        order = [quoted(name) for name in (*levels, *sort_by)]
         if order:
-            rows = _blank_as_null(rows, partition).sortWithinPartitions(*order)
+            rows = _blank_as_null(rows, levels).sortWithinPartitions(*order)
 
         write = f"{WRITE_COLUMN}=w{uuid.uuid4().hex}"
         target = Folder(self.spark, f"{self.root}/{write}")
-        rows.write.partitionBy(*partition).parquet(target.uri, compression="snappy")
+        writer = rows.write.option("compression", "snappy")
+        if not levels:
+            writer.parquet(target.uri)
+            return replace(widened, folders=(*self.folders, write))
+        with many_folders(rows.sparkSession):
+            writer.partitionBy(*levels).parquet(target.uri)
         leaves = [f"{write}/{name}" for name in target.names() if "=" in name]
-        return replace(widened, folders=(*self.folders, *(leaves if partition else [write])))
+        return replace(widened, folders=(*self.folders, *leaves))
 
-    def replacing(self, rows: DataFrame) -> "Dataset":
-        """Write ``rows`` in place of the partitions that they fall into."""
-        written = self.only(()).plus(rows)
-        return self.without(written.partitions()).union(written)
+    def _levels(self) -> list[str]:
+        return [self.partition] if self.partition else []
+
+
+def _without_wildcards(path: str) -> str:
+    """``path`` escaped so that the reader takes none of its characters for a pattern."""
+    return re.sub(r"[{}\[\]*?]", r"\\\g<0>", path)
 
 
 def _blank_as_null(rows: DataFrame, partition: Sequence[str]) -> DataFrame:

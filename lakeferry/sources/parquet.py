@@ -18,14 +18,14 @@ def read_stream(
     spark: SparkSession,
     path: str,
     schema: T.StructType | str,
-    max_bytes_per_batch: int | None = None,
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """The Parquet files at or below ``path`` as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     # By default a file is ignored if it is a week older than the newest one seen.
     reader = reader.option("maxFileAge", "36500d")
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # A stream takes a single file only through a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

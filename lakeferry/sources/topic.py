@@ -1,7 +1,6 @@
 """Change topics. Whatever carries them, messages have the columns of ``MESSAGE_SCHEMA``."""
 
 from collections.abc import Mapping
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,22 +26,12 @@ MESSAGE_SCHEMA = (
 _ROW_IN_TASK = (1 << 33) - 1
 
 
-class Topic(Protocol):
-    """Anything that delivers change messages as a stream, from the earliest on."""
-
-    def stream(self) -> DataFrame:
-        """The messages as a streaming DataFrame."""
-
-
 class FolderTopic:
     """A topic kept as Parquet files at or below ``path``."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, max_bytes_per_batch: int | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._max_bytes_per_batch = max_bytes_per_batch
 
     def read(self) -> DataFrame:
         """All messages published so far."""
@@ -51,14 +40,20 @@ class FolderTopic:
         reader = self.spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         return reader.parquet(self.folder.uri)
 
-    def stream(self) -> DataFrame:
-        """The messages as a streaming DataFrame."""
-        return read_stream(self.spark, self.folder.uri, MESSAGE_SCHEMA, self._max_bytes_per_batch)
+    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """The messages as a stream, from the earliest on."""
+        return read_stream(self.spark, self.folder.uri, MESSAGE_SCHEMA, max_files_per_batch)
 
     def new_draft(self) -> Folder:
-        """A place inside the topic, hidden from its readers, to write messages before publishing."""
+        """A place inside the topic, hidden from its readers, for messages not yet published."""
         return self.folder / f"_drafts/{unique_name('draft')}"
 
+    def append(self, messages: DataFrame) -> None:
+        """Add messages that have their positions already, all at once."""
+        draft = self.new_draft()
+        messages.write.parquet(draft.uri)
+        draft.move_to(self.folder / unique_name("batch"))
+
     def publish(self, payloads: DataFrame) -> None:
         """Publish one message per ``payload``, all at once.
 
@@ -76,28 +71,20 @@ class FolderTopic:
             utc_now().alias("sent_at"),
             "payload",
         )
-        draft = self.new_draft()
-        messages.write.parquet(draft.uri)
-        draft.move_to(self.folder / unique_name("batch"))
-
-
-class KafkaTopic:
-    """A Kafka topic of JSON messages; Spark's Kafka connector has to be on the class path."""
-
-    def __init__(
-        self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None
-    ) -> None:
-        self.spark = spark
-        self.options = {
-            "kafka.bootstrap.servers": servers,
-            "subscribe": name,
-            "startingOffsets": "earliest",
-            **(options or {}),
-        }
-
-    def stream(self) -> DataFrame:
-        """The messages as a streaming DataFrame."""
-        return from_kafka(self.spark.readStream.format("kafka").options(**self.options).load())
+        self.append(messages)
+
+
+def kafka_stream(
+    spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A Kafka topic of JSON messages as a stream; it needs Spark's Kafka connector."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+    )
+    return from_kafka(reader.options(**(options or {})).load())
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

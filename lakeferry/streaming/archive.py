@@ -1,17 +1,18 @@
 """Archive the raw messages of a topic before its retention removes them."""
 
+from pyspark.sql import DataFrame
+
 from lakeferry.functions.times import day_of
 from lakeferry.lake.layout import Lake
-from lakeferry.sources.topic import Topic
 from lakeferry.sources.versioned import VersionedTable
 from lakeferry.streaming.runner import RUN_ONCE, StreamOptions, run_stream
 
 
 def archive_topic(
-    lake: Lake, name: str, topic: Topic, options: StreamOptions = RUN_ONCE
+    lake: Lake, name: str, messages: DataFrame, options: StreamOptions = RUN_ONCE
 ) -> VersionedTable:
-    """Append every message, faulty or not, exactly once to the table ``name``, by ``sent_day``."""
+    """Append each of a stream of ``messages``, faulty or not, once to the table ``name``."""
     archive = lake.plain_table(name, "sent_day")
-    messages = topic.stream().withColumn("sent_day", day_of("sent_at"))
-    run_stream(messages, archive, archive.folder / "checkpoints/topic", archive.append, options)
+    dated = messages.withColumn("sent_day", day_of("sent_at"))
+    run_stream(dated, archive, archive.folder / "checkpoints/topic", archive.append, options)
     return archive

@@ -22,6 +22,9 @@ _EVENT_COUNTS = {"inserts": "INSERT", "updates": "UPDATE", "deletes": DELETE}
 
 _TOTALS_GROUP = ["countryid", "stateid"]
 _TOTALS_INPUT = ["id", "modifytimestamp", "importdatetime", EVENT, *_TOTALS_GROUP, "totalprice"]
+TOTALS_CHANGE_COLUMNS = [*_TOTALS_INPUT, "primaryid"]
+
+_PASSED_ON = ["primaryid", "id", "updatetime", EVENT, "totalprice"]
 
 
 def _log_spec(name: str) -> TableSpec:
@@ -47,12 +50,12 @@ def enrich_changes(
     def enriched(batch: DataFrame) -> DataFrame:
         names = ["platform_name", "order_status_name"]
         return with_names(with_one_shop(batch, shops), code_names, names).selectExpr(
-            *("primaryid", "id", "updatetime", EVENT, "totalprice"),
-            *("shop_id", "platform_id", "platform_name", "order_status_name AS state_name"),
+            *_PASSED_ON, "shop_id", "platform_id", "platform_name", "order_status_name state_name"
         )
 
     table = lake.table(_log_spec("order_changes_enriched"))
-    upsert_stream(changes, table, options, transform=enriched)
+    # Columns are chosen ahead of the batch, because a batch no longer prunes its source.
+    upsert_stream(changes.select(*_PASSED_ON, "detailshop", "stateid"), table, options, enriched)
     return table
 
 
@@ -133,6 +136,6 @@ def keep_live_totals(
 
     if not current.storage.exists():
         current.load(full_copy.select(*_TOTALS_INPUT), precombine=True)
-    upsert_stream(changes.select(*_TOTALS_INPUT, "primaryid"), current, options.preceded_by(publish))
+    upsert_stream(changes.select(*TOTALS_CHANGE_COLUMNS), current, options.preceded_by(publish))
     publish()
     return totals.read().drop("priced_count")

@@ -1,34 +1,32 @@
-"""Feed a captured table to a file stream in instalments, as for a backfill."""
+"""Read a captured table as a stream of several batches, as for a backfill."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.operators.profile import quantiles
-from lakeferry.sources.files import Folder
-from lakeferry.workspace import unique_name
+from lakeferry.sources.parquet import read_stream
+from lakeferry.workspace import run_folder
 
 
-def equal_parts(rows: DataFrame, order: Column, count: int) -> list[Column]:
-    """Conditions for :func:`instalments` that give ``count`` similar parts along ``order``."""
-    (cuts,) = rows.agg(quantiles(order, [part / count for part in range(1, count + 1)])).first()
-    return [order <= cut for cut in (cuts or [])[:-1]]
+def replay_table(
+    spark: SparkSession, path: str, batches: int = 1, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """The ``columns`` of the Parquet table at ``path`` as a stream of at least ``batches``.
 
-
-def instalments(rows: DataFrame, parts: Sequence[Column], landing: str) -> Iterator[int]:
-    """Deliver all ``rows``, unchanged, to the folder ``landing``, one instalment per step.
-
-    A row belongs to the first of ``parts`` that it meets; a last instalment takes the rest. They are
-    written in one pass, and each step makes the next one visible at once and yields its number.
+    The table is read where it lies. But a batch is made of whole files, so a table of too few is
+    first copied to smaller files in the shared folder.
     """
-    numbers = [F.when(condition, number) for number, condition in enumerate(parts)]
-    numbered = rows.withColumn("instalment", F.coalesce(*numbers, F.lit(len(parts))))
-    target = Folder(rows.sparkSession, landing)
-    draft = target / unique_name("_draft")
-    numbered.write.partitionBy("instalment").parquet(draft.uri)
-    for number in range(len(parts) + 1):
-        written = draft / f"instalment={number}"
-        if written.exists():
-            written.move_to(target / unique_name(f"instalment_{number}"))
-        yield number
+    rows = spark.read.parquet(path).select(*columns)
+    files = len(rows.inputFiles())
+    if files < batches:
+        path = run_folder(spark, "replay")
+        rows.write.option("maxRecordsPerFile", _share(rows.count(), batches)).parquet(path)
+        files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    return read_stream(spark, path, rows.schema, _share(files, batches))
+
+
+def _share(total: int, parts: int) -> int:
+    """An even share of ``total`` that leaves something for the last of ``parts``."""
+    share = ceil(total / parts)
+    return max(share if share * (parts - 1) < total else share - 1, 1)

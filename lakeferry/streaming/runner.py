@@ -26,10 +26,14 @@ class StreamOptions:
             the job reads what is there and stops, to be started again by a scheduler.
         after_batch: Called with the batch's number once it is committed, before Spark stores the
             position. If it raises, the job stops, and the next run calls it for that batch again.
+        max_batches: Stop as soon as this many batches are committed, to work off a backlog in
+            portions. Spark logs the stop as a failure and has not stored the last position, so the
+            next run is handed that batch again and skips it.
     """
 
     interval: str | None = None
     after_batch: Callable[[int], None] | None = None
+    max_batches: int | None = None
 
     def preceded_by(self, step: Callable[[], object]) -> "StreamOptions":
         """The same options, with ``step`` run after each batch ahead of ``after_batch``."""
@@ -45,6 +49,10 @@ class StreamOptions:
 RUN_ONCE = StreamOptions()
 
 
+class BatchLimitReached(Exception):
+    """Ends a stream from within once it has committed ``max_batches``."""
+
+
 def run_stream(
     stream: DataFrame,
     target: VersionedTable,
@@ -56,6 +64,7 @@ def run_stream(
 
     What ``write`` or ``after_batch`` raises is raised here as it is, not wrapped by Spark.
     """
+    written: list[int] = []
     failures: list[Exception] = []
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -64,11 +73,14 @@ def run_stream(
         try:
             if number > target.commit().properties.get(stream_name, -1):
                 write(batch, {stream_name: number})
+                written.append(number)
             if options.after_batch:
                 options.after_batch(number)
         except Exception as failure:
             failures.append(failure)
             raise
+        if len(written) == options.max_batches:
+            raise BatchLimitReached
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint.uri)
@@ -78,7 +90,8 @@ def run_stream(
     except StreamingQueryException:
         if failures:
             raise failures[0] from None
-        raise
+        if len(written) != options.max_batches:
+            raise
     finally:
         query.stop()
     if not target.exists():

@@ -11,10 +11,9 @@ from lakeferry.lake.table import LOADED_AT, POSITION_COLUMNS, LakeTable
 from lakeferry.operators.wire import POSITION, bad_messages, good_records, inspect
 from lakeferry.sources.files import Folder
 from lakeferry.sources.registry import to_spark_schema
-from lakeferry.sources.topic import Topic
 from lakeferry.spec import MergeRule, TableSpec, month_rule
 from lakeferry.streaming.runner import RUN_ONCE, Receipt, StreamOptions, run_stream
-from lakeferry.workspace import cached
+from lakeferry.workspace import checkpointed
 
 # Commit property: per topic partition, the first offset that the last full load does not cover.
 STREAM_START = "stream_start"
@@ -38,23 +37,31 @@ def upsert_stream(
 
 
 def apply_topic(
-    lake: Lake, spec: TableSpec, topic: Topic | None = None, options: StreamOptions = RUN_ONCE
+    lake: Lake,
+    spec: TableSpec,
+    messages: DataFrame | None = None,
+    options: StreamOptions = RUN_ONCE,
 ) -> LakeTable:
-    """Decode a table's topic by its latest registered schema and upsert it.
+    """Decode a stream of ``messages`` by the table's latest registered schema and upsert it.
 
-    The first run starts at the position stored with the table's load, else at the earliest
-    message. Faulty messages go to the table's quarantine, and the catalog follows every batch.
+    Without ``messages``, the table's topic folder is read. The first run starts at the position
+    stored with the table's load, else at the earliest message. Faulty messages go to the table's
+    quarantine, and the catalog follows every batch.
     """
     table, quarantine = lake.table(spec), quarantine_of(lake, spec)
     schema = to_spark_schema(lake.registry.latest(spec.qualified_name))
-    messages = (topic or lake.topic(spec.qualified_name)).stream()
+    if messages is None:
+        messages = lake.topic(spec.qualified_name).stream()
     messages = _from_offsets(messages, table.storage.commit().properties.get(STREAM_START, {}))
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
-        with cached(inspect(batch, schema, spec.key)) as inspected:
-            # The quarantine goes first and ignores what it has, so a stop in between is harmless.
-            quarantine.upsert(bad_messages(inspected))
-            table.upsert(good_records(inspected).withColumnsRenamed(POSITION_COLUMNS), receipt)
+        faulty_payload = F.when(F.isnotnull("reason"), F.col("payload"))
+        inspected = checkpointed(
+            inspect(batch, schema, spec.key).withColumn("payload", faulty_payload)
+        )
+        # The quarantine goes first and ignores what it has, so a stop in between is harmless.
+        quarantine.upsert(bad_messages(inspected))
+        table.upsert(good_records(inspected).withColumnsRenamed(POSITION_COLUMNS), receipt)
 
     options = options.preceded_by(table.sync_catalog)
     run_stream(messages, table.storage, _checkpoint(table, "topic"), write, options)
