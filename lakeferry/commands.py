@@ -1,0 +1,264 @@
+"""The jobs as commands that take their parameters as one JSON object.
+
+The entry ``lake`` is the lake's root folder; every other entry is a keyword argument of the
+command. A ``table`` holds the fields of a :class:`~lakeferry.spec.TableSpec`, a ``name`` is that of
+an existing table, and a source is whatever :func:`~lakeferry.sources.configured.read_source` takes.
+"""
+
+import inspect
+import json
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeferry.lake import maintenance
+from lakeferry.lake.changes import change_feed
+from lakeferry.lake.layout import Lake
+from lakeferry.lake.table import LakeTable, as_lake_rows
+from lakeferry.marts.orders import HORIZON_DAYS, order_mart, recent_orders
+from lakeferry.marts.refunds import refund_mart
+from lakeferry.operators.preview import first_rows, percent_sample, random_rows, rows_by_key
+from lakeferry.operators.profile import column_profile, role_check
+from lakeferry.operators.reconcile import VersionWindow, key_differences
+from lakeferry.plans import many_tables
+from lakeferry.plans.bootstrap import TOPIC_START, bootstrap, full_sync
+from lakeferry.plans.export import export_columns, export_query
+from lakeferry.plans.extract import PAGE_SIZE, TEST_PAGE_SIZE, Cursor, extract_changes, trial_page
+from lakeferry.plans.onboard import onboard
+from lakeferry.plans.schemas import register_query_schema
+from lakeferry.plans.verify import verify_table
+from lakeferry.sources.catalog import CatalogTable
+from lakeferry.sources.configured import Source, read_messages, read_source
+from lakeferry.sources.versioned import Commit
+from lakeferry.spec import MART_DATABASE, TableSpec, split_name
+from lakeferry.streaming.runner import StreamOptions
+from lakeferry.streaming.upsert import apply_topic
+
+
+def run(spark: SparkSession, command: str, parameters: str) -> object:
+    """Run one of ``COMMANDS``; missing or unknown ``parameters`` raise ``ValueError`` first."""
+    job, arguments = COMMANDS[command], json.loads(parameters)
+    try:
+        inspect.signature(job).bind(**arguments)
+    except TypeError as error:
+        raise ValueError(f"{command}: {error}") from None
+    return job(**{**arguments, "lake": Lake(spark, arguments["lake"])})
+
+
+def _bootstrap(
+    lake: Lake,
+    source: Source,
+    table: Mapping,
+    precombine: bool = False,
+    stream_start: Mapping = TOPIC_START,
+) -> LakeTable:
+    """Replace a lake table by a full copy."""
+    spec, rows = TableSpec.from_dict(table), read_source(lake.spark, source)
+    return bootstrap(lake, spec, rows, precombine=precombine, stream_start=stream_start)
+
+
+def _full_sync(lake: Lake, source: Source, table: Mapping, time: str | None = None) -> LakeTable:
+    """Copy a database table, and store its wire schema and high-water mark."""
+    return full_sync(lake, TableSpec.from_dict(table), read_source(lake.spark, source), time)
+
+
+def _register_schema(lake: Lake, query: str, name: str) -> DataFrame:
+    """Register the schema of a query's result as a table's wire schema."""
+    database, table = split_name(name)
+    return register_query_schema(lake, query, table, database)
+
+
+def _trial_page(
+    lake: Lake, source: Source, table: Mapping, offset: int, page_size: int = TEST_PAGE_SIZE
+) -> DataFrame:
+    """Show the page after an offset as the extractor would send it."""
+    spec = TableSpec.from_dict(table)
+    return trial_page(read_source(lake.spark, source), spec, offset, page_size)
+
+
+def _extract(lake: Lake, source: Source, table: Mapping, page_size: int = PAGE_SIZE) -> Cursor:
+    """Publish a source's changed rows to the table's topic folder."""
+    spec = TableSpec.from_dict(table)
+    return extract_changes(lake, spec, read_source(lake.spark, source), page_size)
+
+
+def _apply(
+    lake: Lake,
+    table: Mapping,
+    topic: Mapping | None = None,
+    interval: str | None = None,
+    max_batches: int | None = None,
+) -> LakeTable:
+    """Upsert the new messages of a table's topic."""
+    messages = read_messages(lake.spark, topic) if topic else None
+    options = StreamOptions(interval=interval, max_batches=max_batches)
+    return apply_topic(lake, TableSpec.from_dict(table), messages, options)
+
+
+def _onboard(
+    lake: Lake, source: Source, table: Mapping, full_copy: Source | None = None
+) -> LakeTable:
+    """Load a table, register its schema, then extract and apply its changes."""
+    copy = read_source(lake.spark, full_copy) if full_copy else None
+    return onboard(lake, TableSpec.from_dict(table), read_source(lake.spark, source), copy)
+
+
+def _bootstrap_tables(lake: Lake, tables: Sequence[Mapping]) -> list[LakeTable]:
+    """Replace each of a list of tables by its full copy."""
+    configs = map(many_tables.TableConfig.from_dict, tables)
+    return many_tables.bootstrap_tables(lake, list(configs), partial(read_source, lake.spark))
+
+
+def _sync_tables(lake: Lake, tables: Sequence[Mapping]) -> list[LakeTable]:
+    """Upsert the new rows of each of a list of tables."""
+    configs = map(many_tables.TableConfig.from_dict, tables)
+    return many_tables.sync_tables(lake, list(configs), partial(read_source, lake.spark))
+
+
+def _compact(lake: Lake, name: str) -> Commit:
+    """Fold pending changes into a table and merge the folders that appends have left."""
+    return _maintained(lake, name, maintenance.consolidate)
+
+
+def _dedupe(lake: Lake, name: str) -> DataFrame:
+    """Keep only the newest row of each key."""
+    return _maintained(lake, name, maintenance.remove_repeats)
+
+
+def _purge(lake: Lake, name: str, run_date: str, retention_days: int) -> Commit:
+    """Remove the tombstones that are past their retention."""
+    day = date.fromisoformat(run_date)
+    return _maintained(lake, name, maintenance.purge_tombstones, day, retention_days)
+
+
+def _repair(lake: Lake, name: str, source: Source) -> Commit:
+    """Bring a table that missed changes back in line with its source."""
+    return _maintained(lake, name, maintenance.repair_from_source, read_source(lake.spark, source))
+
+
+def _retired_folders(lake: Lake, name: str, keep_commits: int, since: int = 0) -> list[str]:
+    """List the folders that none of a table's latest commits needs."""
+    return lake.open(name).storage.retired_folders(keep_commits, since)
+
+
+def _verify(lake: Lake, name: str, window: VersionWindow) -> DataFrame:
+    """Count a table's rows, keys, repeats and tombstones."""
+    return verify_table(lake.spark, lake.open(name).storage.folder.uri, window)
+
+
+def _reconcile(lake: Lake, name: str, source: Source) -> DataFrame:
+    """List the keys on which a table and its source disagree."""
+    table = lake.open(name)
+    truth = as_lake_rows(read_source(lake.spark, source), table.spec)
+    return key_differences(table.read(), truth, table.spec.key, table.spec.ordering)
+
+
+def _lookup(lake: Lake, name: str, keys: object) -> DataFrame:
+    """Fetch a table's rows by the values of its first key column."""
+    table = lake.open(name)
+    return rows_by_key(table.read(), table.spec.key[0], keys)
+
+
+def _changes(lake: Lake, name: str, since: int, until: int) -> DataFrame:
+    """List the row versions that a table gained and lost between two commits."""
+    return change_feed(lake.open(name), since, until)
+
+
+def _profile(lake: Lake, source: Source) -> DataFrame:
+    """Count the nulls and estimate the distinct values of every column of a source."""
+    return column_profile(read_source(lake.spark, source))
+
+
+def _check_roles(lake: Lake, source: Source, table: Mapping) -> DataFrame:
+    """Test a choice of key, ordering and partition against a source."""
+    spec = TableSpec.from_dict(table)
+    rows = as_lake_rows(read_source(lake.spark, source), spec)
+    return role_check(rows, spec.key, spec.ordering, spec.partition)
+
+
+def _preview(lake: Lake, source: Source, count: int = 10) -> DataFrame:
+    """Show the first rows of a source as lines."""
+    return first_rows(read_source(lake.spark, source), count)
+
+
+def _sample(
+    lake: Lake, source: Source, seed: int, count: int = 100, percent: float | None = None
+) -> DataFrame:
+    """Draw a number of random rows, or a percentage of all rows, as lines."""
+    rows = read_source(lake.spark, source)
+    if percent is None:
+        return random_rows(rows, count, seed)
+    return percent_sample(rows, percent, seed)
+
+
+def _export(lake: Lake, query: str, positions: Sequence[int] | None = None) -> DataFrame:
+    """Deliver the result of a SQL text, or chosen columns of it, as lines."""
+    if positions is None:
+        return export_query(lake.spark, query)
+    return export_columns(lake.spark, query, positions)
+
+
+def _order_mart(
+    lake: Lake,
+    orders: Source,
+    lookups: Mapping[str, Source],
+    run_date: str,
+    horizon_days: int = HORIZON_DAYS,
+) -> Commit:
+    """Rebuild the recent days of the order mart."""
+    day = date.fromisoformat(run_date)
+    recent = recent_orders(read_source(lake.spark, orders), day, horizon_days)
+    tables = {name: read_source(lake.spark, source) for name, source in lookups.items()}
+    return _published_mart(lake, "order_mart", "part_dt", order_mart(recent, **tables))
+
+
+def _refund_mart(lake: Lake, shipped: Source, refunds: Source) -> Commit:
+    """Rebuild the periods of the refund mart that have shipments."""
+    rows = refund_mart(read_source(lake.spark, shipped), read_source(lake.spark, refunds))
+    return _published_mart(lake, "refund_mart", "stat_date", rows)
+
+
+def _maintained[Result](lake: Lake, name: str, job: Callable[..., Result], *arguments) -> Result:
+    """Run a maintenance job on a table and show its outcome in the catalog."""
+    table = lake.open(name)
+    result = job(table, *arguments)
+    table.sync_catalog()
+    return result
+
+
+def _published_mart(lake: Lake, name: str, partition: str, rows: DataFrame) -> Commit:
+    mart = lake.mart(name, partition)
+    commit = mart.overwrite_partitions(rows)
+    CatalogTable(lake.spark, MART_DATABASE, name).sync(mart)
+    return commit
+
+
+COMMANDS: dict[str, Callable[..., object]] = {
+    "bootstrap": _bootstrap,
+    "full-sync": _full_sync,
+    "register-schema": _register_schema,
+    "trial-page": _trial_page,
+    "extract": _extract,
+    "apply": _apply,
+    "onboard": _onboard,
+    "bootstrap-tables": _bootstrap_tables,
+    "sync-tables": _sync_tables,
+    "compact": _compact,
+    "dedupe": _dedupe,
+    "purge": _purge,
+    "repair": _repair,
+    "retired-folders": _retired_folders,
+    "verify": _verify,
+    "reconcile": _reconcile,
+    "lookup": _lookup,
+    "changes": _changes,
+    "profile": _profile,
+    "check-roles": _check_roles,
+    "preview": _preview,
+    "sample": _sample,
+    "export": _export,
+    "order-mart": _order_mart,
+    "refund-mart": _refund_mart,
+}

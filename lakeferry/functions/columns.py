@@ -6,6 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
@@ -60,6 +61,11 @@ def range_number(value: Column, cuts: Column, max_cuts: int) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
+def type_of(rows: DataFrame, name: str) -> T.DataType:
+    """The type of the named column, in any case."""
+    return rows.select(quoted(name)).schema[0].dataType
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise ``ValueError`` unless ``rows`` has all the named columns, in any case."""
     present = {name.lower() for name in rows.columns}

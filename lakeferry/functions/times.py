@@ -38,6 +38,11 @@ def epoch_millis(time: ColumnOrName) -> Column:
     return floor_divide(epoch_micros(time), 1000)
 
 
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """Seconds since the epoch, rounded down, of a timestamp or of its text."""
+    return floor_divide(epoch_micros(column(time).try_cast("timestamp_ntz")), 1_000_000)
+
+
 def from_epoch_micros(micros: ColumnOrName) -> Column:
     """The timestamp that lies ``micros`` after the epoch."""
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * column(micros)

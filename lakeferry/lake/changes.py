@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.joins import join_on
 from lakeferry.lake.table import COMMIT_COLUMN, LakeTable
+from lakeferry.operators.joins import lookup_join
 from lakeferry.sources.dataset import partition_name
 
 
 def exchanged_rows(table: LakeTable, since: int, until: int) -> tuple[DataFrame, DataFrame]:
-    """Two sets of rows: taking the first from commit ``since`` and adding the second gives ``until``.
+    """The rows to take from commit ``since``, and those to add to it, to arrive at ``until``.
 
     Rows that were only carried over into a rewritten partition are in both. ``since`` may be -1.
     """
@@ -31,14 +31,14 @@ def change_feed(table: LakeTable, since: int, until: int) -> DataFrame:
     added = after.where(F.col(COMMIT_COLUMN) > since)
     identity = list(dict.fromkeys([*table.spec.key, table.spec.ordering, COMMIT_COLUMN]))
     carried_over = after.where(F.col(COMMIT_COLUMN) <= since).select(*identity).distinct()
-    removed = join_on(before, carried_over, identity, "anti", nulls_match=True)
+    removed = lookup_join(before, carried_over, identity, "anti", nulls_match=True)
     return added.withColumn("change", F.lit("added")).unionByName(
         removed.withColumn("change", F.lit("removed"))
     )
 
 
 def partition_report(table: LakeTable, since: int, until: int) -> DataFrame:
-    """Each partition's rows at two commits, and whether it was created, dropped, rewritten or kept."""
+    """Each partition's rows at two commits, and if it was created, dropped, rewritten or kept."""
     old, new = table.storage.commit(since).rows, table.storage.commit(until).rows
     partition = table.spec.partition
     rewritten = sorted(new.minus(old).partitions())

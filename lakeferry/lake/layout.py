@@ -9,7 +9,7 @@ from lakeferry.sources.control import ControlTable
 from lakeferry.sources.registry import SchemaRegistry
 from lakeferry.sources.topic import FolderTopic
 from lakeferry.sources.versioned import VersionedTable
-from lakeferry.spec import DEFAULT_DATABASE, TableSpec
+from lakeferry.spec import DEFAULT_DATABASE, MART_DATABASE, TableSpec, split_name
 from lakeferry.workspace import run_folder
 
 
@@ -33,16 +33,21 @@ class Lake:
         """The keyed table of ``spec``, whether or not it exists yet."""
         return LakeTable(self.spark, self.path(spec.name, spec.database), spec)
 
-    def open(self, name: str, database: str = DEFAULT_DATABASE) -> LakeTable:
-        """An existing keyed table."""
-        return LakeTable.open(self.spark, self.path(name, database))
+    def open(self, name: str) -> LakeTable:
+        """The existing keyed table ``database.table``; the database may be left out."""
+        database, table = split_name(name)
+        return LakeTable.open(self.spark, self.path(table, database))
 
     def plain_table(
         self, name: str, partition: str | None = None, database: str = DEFAULT_DATABASE
     ) -> VersionedTable:
-        """A table without a key, such as a mart or an archive."""
+        """A table without a key, such as a summary or an archive."""
         return VersionedTable(self.spark, self.path(name, database), partition)
 
+    def mart(self, name: str, partition: str) -> VersionedTable:
+        """A table of the mart database."""
+        return self.plain_table(name, partition, MART_DATABASE)
+
     def topic(self, name: str) -> FolderTopic:
         """The folder that serves as the topic ``name``."""
         return FolderTopic(self.spark, f"{self.root}/topics/{name}")

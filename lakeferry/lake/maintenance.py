@@ -1,5 +1,6 @@
 """Repairs of a lake table. Each rewrites only the partitions it changes, in one commit."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,7 @@ from lakeferry.operators.joins import fits_in_broadcast, lookup_join
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.projection import default_envelope
 from lakeferry.operators.reconcile import compare_keys
-from lakeferry.sources.dataset import partition_names
+from lakeferry.sources.dataset import partition_name, partition_names
 from lakeferry.sources.versioned import ROWS, Commit
 from lakeferry.workspace import checkpointed
 
@@ -48,6 +49,30 @@ def purge_tombstones(table: LakeTable, run_date: date, retention_days: int) -> C
     return delete_where(table, is_tombstone() & expired)
 
 
+def consolidate(table: LakeTable) -> Commit:
+    """Fold in the pending changes, and merge the folders that appends have left in a partition."""
+    base, merged = table.compact(), {}
+    for name, dataset in base.datasets.items():
+        scattered = {part for part, folders in dataset.partitions().items() if len(folders) > 1}
+        if scattered:
+            merged[name] = dataset.rewriting(scattered, lambda rows: rows, sort_by=table.spec.key)
+    return table.publish(base, "consolidate", merged)
+
+
+def reload_partitions(table: LakeTable, source: DataFrame, names: Collection[str]) -> Commit:
+    """Replace the named partitions by what ``source`` has for them; ``''`` names the null one.
+
+    A row that moved has to be reloaded in both its partitions, as a reconciliation reports it.
+    """
+    base = table.compact()
+    if not names:
+        return base
+    rows = table.prepared(default_envelope(source), base)
+    fresh = rows.where(partition_name(table.spec.partition).isin(sorted(names)))
+    reloaded = base.rows.without(names).plus(fresh, table.spec.key)
+    return table.publish(base, "reload", {ROWS: reloaded})
+
+
 def remove_repeats(table: LakeTable) -> DataFrame:
     """Keep only the newest row of each key; return the repeated keys with ``rows_removed``."""
     base = table.compact()
@@ -102,5 +127,5 @@ def repair_from_source(table: LakeTable, source: DataFrame) -> Commit:
     fetched = lookup_join(source, repairs, spec.key, "inner", small=small)
     erased = repairs.where(F.col(REPAIR_COLUMN) == "deleted")
     tombstones = lookup_join(stored.where(is_live()), erased, spec.key, "inner", small=small)
-    rows = fetched.unionByName(tombstones.withColumn(EVENT, F.lit(DELETE)), allowMissingColumns=True)
-    return table.overwrite_keys(rows)
+    tombstones = tombstones.withColumn(EVENT, F.lit(DELETE))
+    return table.overwrite_keys(fetched.unionByName(tombstones, allowMissingColumns=True))

@@ -48,6 +48,9 @@ class LakeTable:
         self.spec = spec
         self.storage = VersionedTable(spark, path, spec.partition)
 
+    def __str__(self) -> str:
+        return f"{self.spec.qualified_name} at {self.storage.commit()}"
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "LakeTable":
         """An existing table, with the spec that it was last written under."""
@@ -79,7 +82,7 @@ class LakeTable:
     ) -> Commit:
         """Replace the whole table by ``rows``; repeated keys stay unless ``precombine`` is set."""
         start = replace(self.storage.commit(-1), number=self.storage.commit().number)
-        rows = self._prepared(rows, start)
+        rows = self.prepared(rows, start)
         if precombine or self.spec.hard_delete:
             rows = self._newest(rows)
         datasets = {ROWS: start.rows.plus(self._kept(rows), self.spec.key)}
@@ -94,7 +97,7 @@ class LakeTable:
         Columns match by name: missing ones are null, and new ones are added to the table.
         """
         base = self.storage.commit()
-        changes = self._prepared(changes, base)
+        changes = self.prepared(changes, base)
         if self.spec.table_type is TableType.MERGE_ON_READ:
             pending = self.pending(base).plus(changes)
             datasets = {ROWS: base.rows.widened(changes.schema), PENDING: pending}
@@ -107,7 +110,7 @@ class LakeTable:
         base = self.compact()
         by_arrival = replace(self.spec, rule=MergeRule.ARRIVAL_WINS)
         forcing = LakeTable(self.spark, self.storage.folder.uri, by_arrival)
-        datasets = forcing._folded(base, self._prepared(rows, base))
+        datasets = forcing._folded(base, self.prepared(rows, base))
         return self.publish(base, "overwrite_keys", datasets)
 
     def compact(self, due: Column | None = None) -> Commit:
@@ -151,16 +154,16 @@ class LakeTable:
             case MergeRule.ORDERING_WINS:
                 return [self.spec.ordering, *(ties or [COMMIT_COLUMN])]
 
-    def _tie_breakers(self) -> list[str]:
-        return [*self.spec.tie_breakers, *POSITION_COLUMNS.values()]
-
-    def _prepared(self, rows: DataFrame, base: Commit) -> DataFrame:
+    def prepared(self, rows: DataFrame, base: Commit) -> DataFrame:
         """``rows`` as the commit after ``base`` stores them."""
         stamped = as_lake_rows(rows, self.spec).withColumn(
             COMMIT_COLUMN, F.lit(base.number + 1).cast("bigint")
         )
         return conform(stamped, base.rows.schema)
 
+    def _tie_breakers(self) -> list[str]:
+        return [*self.spec.tie_breakers, *POSITION_COLUMNS.values()]
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.spec.key, self.rank(rows))
 

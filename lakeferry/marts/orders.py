@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.columns import type_of
 from lakeferry.functions.envelope import is_live
 from lakeferry.functions.text import name_key
 from lakeferry.functions.times import day_of
@@ -29,7 +30,7 @@ def recent_orders(orders: DataFrame, run_date: date, horizon_days: int = HORIZON
     The bound takes the column's own type, timestamp or text, so that it reaches the Parquet scan.
     """
     first_day = (run_date - timedelta(days=horizon_days)).isoformat()
-    bound = F.lit(first_day).cast(orders.select("importdatetime").schema[0].dataType)
+    bound = F.lit(first_day).cast(type_of(orders, "importdatetime"))
     return live_orders(orders.where(F.col("importdatetime") >= bound))
 
 

@@ -18,7 +18,7 @@ def _dated(rates: DataFrame) -> DataFrame:
 
 
 def closing_quotes(rates: DataFrame) -> DataFrame:
-    """The last quote of each ``rate_name`` and ``rate_day``, with the day's number of ``quotes``."""
+    """The last quote of each ``rate_name`` and ``rate_day``, with their number of ``quotes``."""
     day = ["rate_name", "rate_day"]
     closing = latest_with_totals(_dated(rates), day, _LATEST_QUOTE, quotes=F.count("*"))
     return closing.select(*day, "rate_id", "rate_code", "ratecn", "updatetime", "quotes")

@@ -7,7 +7,7 @@ product. So neither a best-selling product nor a line repeated many times overlo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import choose, or_default
+from lakeferry.functions.columns import choose
 from lakeferry.functions.times import utc_now
 from lakeferry.marts.labels import NO, REFUND_REASONS, YES
 from lakeferry.operators.joins import fits_in_broadcast, lookup_join
@@ -90,7 +90,11 @@ def refund_overview(shipped: DataFrame, refunds: DataFrame) -> DataFrame:
     The total merges the periods' sketches, so the rows are sketched once.
     """
     refunded = after_shipping(refunds).select(*LINE, F.col("order_id").alias("refunded")).distinct()
-    counted = {"sale_orders": "order_id", "refund_orders": "refunded", "product_count": "product_id"}
+    counted = {
+        "sale_orders": "order_id",
+        "refund_orders": "refunded",
+        "product_count": "product_id",
+    }
     small = fits_in_broadcast(after_shipping(refunds))
     sketches = (
         lookup_join(shipments(shipped), refunded, LINE, small=small)
@@ -107,7 +111,8 @@ def refund_rates(shipped: DataFrame, refunds: DataFrame) -> DataFrame:
     """Per product: its shipped and refunded orders, their ratio, and the most common reason."""
     lines = shipments(shipped).where("order_id != '' AND product_id IS NOT NULL")
     lines = lines.select(*LINE).distinct()
-    reasons = after_shipping(refunds).select(*LINE, "lable_sub").distinct().join(lines, LINE, "semi")
+    reasons = after_shipping(refunds).select(*LINE, "lable_sub").distinct()
+    reasons = reasons.join(lines, LINE, "semi")
 
     orders = F.count_distinct("order_id")
     shipped_counts = lines.groupBy("product_id").agg(orders.alias("shipped_count"))

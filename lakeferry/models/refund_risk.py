@@ -94,4 +94,5 @@ class RefundRiskModel:
         """Add each line's ``risk``; a product not seen in training gets its channel's rate."""
         rate = F.when(F.col("self_sent"), self.self_sent_rate).otherwise(self.marketplace_rate)
         risk = F.least(rate * or_default("factor", 1.0), F.lit(1.0))
-        return lookup_join(lines, self.factors, ["product_id"]).withColumn("risk", risk).drop("factor")
+        with_factor = lookup_join(lines, self.factors, ["product_id"])
+        return with_factor.withColumn("risk", risk).drop("factor")

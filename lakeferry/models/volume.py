@@ -15,14 +15,15 @@ _USUAL_RANGE = [0.1, 0.9]
 
 
 def hourly_volume(changes: DataFrame, log_number: str, start: date, end: date) -> DataFrame:
-    """``hour_start`` and ``actual``, the distinct changes captured, for each hour before ``end``."""
+    """``hour_start`` and ``actual``, the distinct changes captured, per hour before ``end``."""
     counted = (
         changes.where(~captured_before(start) & captured_before(end))
         .groupBy(floor_multiple(CAPTURED, HOUR_MILLIS).alias("hour"))
         .agg(F.count_distinct(log_number).alias("actual"))
     )
-    hours = changes.sparkSession.range(millis_at(start), millis_at(end), HOUR_MILLIS, 1).toDF("hour")
-    return hours.join(counted, "hour", "left").select(
+    hours = changes.sparkSession.range(millis_at(start), millis_at(end), HOUR_MILLIS, 1)
+    every_hour = hours.toDF("hour").join(counted, "hour", "left")
+    return every_hour.select(
         from_epoch_millis("hour").alias("hour_start"), or_default("actual", 0).alias("actual")
     )
 

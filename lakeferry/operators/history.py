@@ -118,7 +118,8 @@ def net_changes(
         for state in ("old", "new")
     ]
     paired = side(old, "old").join(side(new, "new"), list(key), "full")
-    return paired.select(*key, change_type.alias("change_type"), *images).dropna(subset="change_type")
+    changed = paired.where(change_type.isNotNull())
+    return changed.select(*key, change_type.alias("change_type"), *images)
 
 
 def _in_batches(stored: DataFrame, changes: DataFrame, batch: Column) -> DataFrame:

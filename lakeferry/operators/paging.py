@@ -2,21 +2,30 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from lakeferry.functions.columns import type_of
 from lakeferry.functions.times import floor_divide
 from lakeferry.operators.sliced_window import SlicedWindow, previous_row, rank, row_number
 
+_ROW_VERSION_BYTES = 8
+
 
 def rows_after(rows: DataFrame, cursor_column: str, cursor: int | None) -> DataFrame:
-    """The rows strictly above ``cursor``; ``None`` lies below every value."""
-    value = F.col(cursor_column)
-    return rows.where(value.isNotNull() if cursor is None else value > cursor)
+    """The rows strictly above ``cursor``; ``None`` lies below every value.
+
+    A binary row version is compared as it is stored, so that the source can apply the condition.
+    """
+    value, bound = F.col(cursor_column), cursor
+    if cursor is not None and type_of(rows, cursor_column) == T.BinaryType():
+        bound = cursor.to_bytes(_ROW_VERSION_BYTES, "big") if cursor >= 0 else None
+    return rows.where(value.isNotNull() if bound is None else value > bound)
 
 
 def next_page(rows: DataFrame, cursor_column: str, cursor: int | None, page_size: int) -> DataFrame:
     """The distinct rows of the ``page_size`` lowest values above ``cursor``, in order.
 
-    The page's end is found from the cursor column alone, so whole rows are read for its range only.
+    The page's end is found from the cursor column alone; whole rows are read for its range only.
     """
     _check_page_size(page_size)
     remaining = rows_after(rows, cursor_column, cursor)

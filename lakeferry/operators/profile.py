@@ -1,12 +1,19 @@
-"""Sketch-based profiles of a table: what to know before choosing its key, ordering and partition."""
+"""Profiles of a table: what to know before choosing its key, ordering and partition."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeferry.functions.columns import ColumnOrName, column, range_number
+from lakeferry.functions.columns import (
+    ColumnOrName,
+    all_of,
+    column,
+    or_default,
+    quoted,
+    range_number,
+)
 from lakeferry.functions.envelope import capture_lag, capture_time
 from lakeferry.functions.times import HOUR_MILLIS, day_of
 from lakeferry.operators.report import fixed_report
@@ -38,6 +45,48 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return fixed_report(rows, "column_name", lines)
 
 
+def role_check(rows: DataFrame, key: Sequence[str], ordering: str, partition: str) -> DataFrame:
+    """One row that says how well a key, an ordering and a partition column suit ``rows``.
+
+    ``ambiguous_versions`` are pairs of key and ordering that stand for different rows, and call for
+    a tie breaker. ``moving_keys`` lie in several partitions, so it matters whether rows move.
+    """
+
+    def varies(fingerprint: Column) -> Column:
+        return F.min(fingerprint) != F.max(fingerprint)
+
+    home = _fingerprint([partition])
+    versions = rows.groupBy(*key, column(ordering).alias("_version")).agg(
+        F.count("*").alias("_rows"),
+        varies(_fingerprint(rows.columns)).alias("_ambiguous"),
+        varies(home).alias("_moves"),
+        F.min(home).alias("_home"),
+    )
+    keys = versions.groupBy(*key).agg(
+        F.sum("_rows").alias("_rows"),
+        F.sum(F.when(F.isnull("_version"), F.col("_rows"))).alias("_unordered"),
+        F.count_if("_ambiguous").alias("_ambiguous"),
+        (F.max("_moves") | varies(F.col("_home"))).alias("_moves"),
+    )
+    lacks_key = ~all_of(column(name).isNotNull() for name in key)
+    totals = {
+        "row_count": F.sum("_rows"),
+        "key_count": F.count("*"),
+        "null_key_rows": F.sum(F.when(lacks_key, F.col("_rows"))),
+        "null_ordering_rows": F.sum("_unordered"),
+        "ambiguous_versions": F.sum("_ambiguous"),
+        "moving_keys": F.count_if("_moves"),
+        "largest_key_rows": F.max("_rows"),
+    }
+    return keys.agg(*(or_default(total, 0).alias(name) for name, total in totals.items()))
+
+
+def _fingerprint(names: Sequence[str]) -> Column:
+    """A hash of the named columns that also tells which of them are null."""
+    parts = (f"{quoted(name)}, isnull({quoted(name)})" for name in names)
+    return F.expr(f"xxhash64({', '.join(parts)})")
+
+
 def frequent_values(rows: DataFrame, keys: Mapping[str, Column], share: float) -> DataFrame:
     """For each named key, the non-null values that at least ``share`` of all rows have.
 

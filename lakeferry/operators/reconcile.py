@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import or_default, row_of
 from lakeferry.functions.envelope import DELETE, EVENT, is_tombstone
-from lakeferry.functions.times import floor_multiple
+from lakeferry.functions.times import epoch_seconds, floor_multiple
 from lakeferry.operators.report import fixed_report
 
 VersionWindow = tuple[int, int]
@@ -149,6 +149,19 @@ def column_differences(copy: DataFrame, source: DataFrame, key: str, version: st
     return fixed_report(pairs, "column_name", lines)
 
 
+def time_differences(
+    lake: DataFrame, source: DataFrame, key: Sequence[str], time: str
+) -> DataFrame:
+    """Per key of both tables: the stored ``time``, its epoch seconds on each side, and the drift.
+
+    A time zone that crept in when the lake turned times into text shows as a constant drift.
+    """
+    ours = lake.select(*key, time, epoch_seconds(time).alias("lake_seconds"))
+    theirs = source.select(*key, epoch_seconds(time).alias("source_seconds"))
+    drift = F.col("lake_seconds") - F.col("source_seconds")
+    return ours.join(theirs, list(key)).withColumn("drift_seconds", drift)
+
+
 def partition_differences(
     copy: DataFrame, source: DataFrame, partition: str, identity: Sequence[str], amount: str
 ) -> DataFrame:

@@ -73,9 +73,10 @@ def field_violations(messages: DataFrame, schema: T.StructType) -> DataFrame:
 
 def unknown_fields(messages: DataFrame, schema: T.StructType) -> DataFrame:
     """The top-level fields that messages have and ``schema`` lacks, how often and since when."""
-    fields = with_fields(messages).select("sent_at", F.explode("fields").alias("field_name", "text"))
     return (
-        fields.where(~F.col("field_name").isin(schema.names))
+        with_fields(messages)
+        .select("sent_at", F.explode("fields").alias("field_name", "text"))
+        .where(~F.col("field_name").isin(schema.names))
         .groupBy("field_name")
         .agg(
             F.count("*").alias("message_count"),
@@ -86,7 +87,9 @@ def unknown_fields(messages: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def time_encoding_verdicts(messages: DataFrame, source: DataFrame, key: str, time: str) -> DataFrame:
+def time_encoding_verdicts(
+    messages: DataFrame, source: DataFrame, key: str, time: str
+) -> DataFrame:
     """Per day, how the messages spell a ``time`` that never changes in the ``source`` table.
 
     The verdicts are ``equal``, ``seconds``, ``microseconds``, ``zone_shift`` and ``other``.

@@ -60,7 +60,8 @@ def with_fields(messages: DataFrame, names: Sequence[str] | None = None) -> Data
     # read as the first element of an array, which has to end in an object with its length.
     length = F.octet_length("payload").cast("string")
     framed = F.concat(F.lit("["), _fractions_quoted(), F.lit(',{"":'), length, F.lit("}]"))
-    parsed = _evaluated_once(messages, "fields", F.from_json(framed, T.ArrayType(shape), _STRICT_JSON))
+    elements = F.from_json(framed, T.ArrayType(shape), _STRICT_JSON)
+    parsed = _evaluated_once(messages, "fields", elements)
     is_whole = (F.size("fields") == 2) & (F.get("fields", 1)[""] == length)
     return parsed.withColumn("fields", F.when(is_whole, F.get("fields", 0)))
 
@@ -144,7 +145,7 @@ def _to_wire(field: T.StructField) -> Column | None:
 
 
 def _fractions_quoted() -> Column:
-    """The payload with quotes around fractional numbers, which the parser would round to doubles."""
+    """The payload with its fractional numbers quoted, lest the parser round them to doubles."""
     payload = F.col("payload")
     requoted = F.regexp_replace(payload, _UP_TO_FRACTION, '$1"$2"')
     return F.when(payload.rlike(_MAY_HAVE_FRACTION), requoted).otherwise(payload)

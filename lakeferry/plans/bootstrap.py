@@ -41,7 +41,8 @@ def store_mark(lake: Lake, table: LakeTable, time: str | None = None) -> None:
     It is read from the loaded rows: the source may have moved on since it was copied.
     """
     loaded = table.read(table.storage.existing_commit().properties[LOADED_AT])
-    lake.marks.store({table.spec.qualified_name: high_water_mark(loaded, table.spec.ordering, time)})
+    mark = high_water_mark(loaded, table.spec.ordering, time)
+    lake.marks.store({table.spec.qualified_name: mark})
 
 
 def full_sync(lake: Lake, spec: TableSpec, source: DataFrame, time: str | None = None) -> LakeTable:

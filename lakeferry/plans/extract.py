@@ -45,7 +45,8 @@ def trial_page(
     source: DataFrame, spec: TableSpec, offset: int | None, page_size: int = TEST_PAGE_SIZE
 ) -> DataFrame:
     """The records of the page after ``offset`` in the ordering column, without publishing them."""
-    return next_page(as_change_records(source, spec), spec.ordering, offset, page_size)
+    records = as_change_records(rows_after(source, spec.ordering, offset), spec)
+    return next_page(records, spec.ordering, offset, page_size)
 
 
 def extract_changes(
@@ -57,8 +58,8 @@ def extract_changes(
     """
     pages = _PageLog(lake.topic(spec.qualified_name))
     cursor = pages.recover() or Cursor(0, 0, stored_mark(lake, spec))
-    changed = rows_after(as_change_records(source, spec), spec.ordering, cursor.version)
-    # A database moves on while it is read, so it is read once and every later step sees that state.
+    changed = as_change_records(rows_after(source, spec.ordering, cursor.version), spec)
+    # A database moves on while it is read, so it is read once and all later steps see that state.
     payloads = checkpointed(
         wire_values(changed).select(
             F.col(spec.ordering).alias("version"), F.to_json(F.struct("*")).alias("payload")
@@ -102,7 +103,7 @@ def _paged_messages(payloads: DataFrame, cursor: Cursor, page_size: int) -> Data
 
 
 class _PageLog:
-    """The pages of a topic, in folders ``page_<number>/<messages>_<version>``, and their cursors."""
+    """A topic's pages, in folders ``page_<number>/<messages>_<version>``, and their cursors."""
 
     def __init__(self, topic: FolderTopic) -> None:
         self.topic = topic

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from lakeferry.lake.layout import Lake
 from lakeferry.lake.table import LakeTable
+from lakeferry.operators.paging import rows_after
 from lakeferry.operators.projection import numeric_version
 from lakeferry.plans.bootstrap import bootstrap
+from lakeferry.session import many_folders
+from lakeferry.sources.configured import Source
 from lakeferry.spec import TableSpec
 
 # Commit property: the highest value of the position column that has been upserted.
 SYNCED_UNTIL = "synced_until"
 TABLES_AT_A_TIME = 8
 
-Reader = Callable[[object], DataFrame]
+Reader = Callable[[Source], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -35,8 +38,8 @@ class TableConfig:
     """
 
     spec: TableSpec
-    load: object = None
-    increment: object = None
+    load: Source | None = None
+    increment: Source | None = None
     position: str | None = None
 
     @classmethod
@@ -63,11 +66,12 @@ def sync_table(lake: Lake, config: TableConfig, read: Reader) -> LakeTable:
         table.load(read(config.load), precombine=True)
 
     position = config.position or config.spec.ordering
-    increment = numeric_version(read(config.increment), position)
     start = table.storage.commit().properties.get(SYNCED_UNTIL)
+    increment = read(config.increment)
     if start is not None:
         # The last position is read again, since more rows with that value may have come.
-        increment = increment.where(F.col(position) >= start)
+        increment = rows_after(increment, position, start - 1)
+    increment = numeric_version(increment, position)
     (end,) = increment.agg(F.max(position)).first()
     if end not in (None, start) or not table.storage.exists():
         table.upsert(increment, {SYNCED_UNTIL: end})
@@ -92,7 +96,7 @@ def _for_each(
     lake: Lake, configs: Iterable[TableConfig], job: Callable[[TableConfig], LakeTable]
 ) -> list[LakeTable]:
     """Run ``job`` for all tables, then raise the failures together as an ``ExceptionGroup``."""
-    with ThreadPoolExecutor(TABLES_AT_A_TIME) as pool:
+    with many_folders(lake.spark), ThreadPoolExecutor(TABLES_AT_A_TIME) as pool:
         runs = [
             (config.spec, pool.submit(inheritable_thread_target(lake.spark)(job), config))
             for config in configs

@@ -1,11 +1,13 @@
 """Bringing the retailer's tables into the lake."""
 
+import json
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry import commands
 from lakeferry.lake.layout import Lake
 from lakeferry.lake.table import as_lake_rows
 from lakeferry.operators.profile import high_water_mark
@@ -31,7 +33,7 @@ from lakeferry.queries.retail import (
     capture_batches,
 )
 from lakeferry.sources.catalog import CatalogTable
-from lakeferry.sources.parquet import read_table
+from lakeferry.sources.parquet import read_table, table_path
 from lakeferry.spec import DEFAULT_DATABASE, DEFAULT_PARTITION, TableSpec, month_rule
 from lakeferry.workspace import checkpointed
 
@@ -44,8 +46,12 @@ _ORDER_TIMES_SQL = as_text_sql(
 
 def bootstrap_order_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bulk-load the full copy of the orders by import month, every row kept and times as text."""
-    spec = replace(ORDERS, name="order_copy", times_as_text=True)
-    return bootstrap(Lake.temporary(spark), spec, read_table(spark, sf_dir, "order_headers")).read()
+    parameters = {
+        "lake": Lake.temporary(spark).root,
+        "source": {"parquet": table_path(sf_dir, "order_headers")},
+        "table": replace(ORDERS, name="order_copy", times_as_text=True).to_dict(),
+    }
+    return commands.run(spark, "bootstrap", json.dumps(parameters)).read()
 
 
 BOOTSTRAP_ORDER_TABLE_SQL = f"""
@@ -166,7 +172,7 @@ WITH {SOURCE_LABELS_SQL}, extracted AS (
     FROM source_labels WHERE modifytimestamp > ALL (SELECT modifytimestamp FROM label_copy)
 )
 SELECT * {_LABEL_TIMES_SQL}, strftime(adddatetime, '%Y-%m') AS lake_pt
-FROM (SELECT * FROM label_copy ANTI JOIN extracted USING (labelid) UNION ALL SELECT * FROM extracted)
+FROM (FROM label_copy ANTI JOIN extracted USING (labelid) UNION ALL FROM extracted)
 """
 
 

@@ -34,7 +34,8 @@ def precombine_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 PRECOMBINE_LATEST_SQL = f"""
-SELECT * FROM order_changes QUALIFY row_number() OVER (PARTITION BY id ORDER BY {ORDER_RANK_SQL}) = 1
+SELECT * FROM order_changes
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY {ORDER_RANK_SQL}) = 1
 """
 
 
@@ -99,7 +100,7 @@ QUALIFY row_number() OVER (
 
 
 def merge_partition_stay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Upsert each order where it already lies; ``misplaced`` marks those whose month has changed."""
+    """Upsert each order where it already lies; ``misplaced`` marks those whose month changed."""
     table = loaded_order_table(spark, sf_dir, replace(ORDERS, move_partition=False))
     table.upsert(read_table(spark, sf_dir, "order_changes"))
     misplaced = ~F.col("lake_pt").eqNullSafe(month_of("importdatetime"))

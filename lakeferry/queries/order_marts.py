@@ -12,10 +12,13 @@ from lakeferry.marts.lookups import NAME_SOURCES, with_shops
 from lakeferry.marts.managers import top_lines
 from lakeferry.marts.order_columns import LOAD_TIME, MART_COLUMNS, select_mart_columns
 from lakeferry.marts.rates import closing_quotes
+from lakeferry.operators.latest import latest_per_key
 from lakeferry.queries.retail import (
     COPY_DATE,
     LIVE_SQL,
+    ORDER_RANK,
     ORDER_STATES_SQL,
+    ORDERS,
     RUN_DATE,
     copied_orders,
     current_orders,
@@ -60,6 +63,7 @@ _NAME_SQL = {
     name: f"(SELECT code_name FROM code_names WHERE kind = '{kind}' AND code_id = {code})"
     for name, (code, kind) in {**NAME_SOURCES, "platform_name": ("category", "platform")}.items()
 }
+_MANAGER_ID_SQL = _manager_sql("id", "productspecialerid", "productmanagerid")
 _MANAGER_NAME_SQL = _manager_sql(
     "name", _NAME_SQL["product_specialer_name"], _NAME_SQL["product_manager_name"]
 )
@@ -86,7 +90,7 @@ _MART_COLUMN_SQL = {
     "jiaoji_time": "if(storeid = 'fba.example', importdatetime, jjdate)",
     "jiaoji_user_name": "coalesce(jjuser, '')",
     "order_id": "id",
-    "order_manager_id": f"coalesce({_manager_sql('id', 'productspecialerid', 'productmanagerid')}, 0)",
+    "order_manager_id": f"coalesce({_MANAGER_ID_SQL}, 0)",
     "order_manager_name": f"coalesce({_MANAGER_NAME_SQL}, '')",
     "order_source_type": _label_sql("ordersourcetype", labels.ORDER_SOURCES),
     "order_source_type_id": "coalesce(ordersourcetype, 0)",
@@ -177,7 +181,7 @@ def build_order_mart(
         *_tables(spark, sf_dir, "shops", "code_names", "exchange_rates"),
         columns=[*_CORE_COLUMNS, LOAD_TIME],
     )
-    mart = Lake.temporary(spark).plain_table("order_mart_core", "part_dt", "mart")
+    mart = Lake.temporary(spark).mart("order_mart_core", "part_dt")
     mart.overwrite_partitions(rows)
     return mart.read().drop(LOAD_TIME)
 
@@ -202,7 +206,7 @@ def build_order_mart_full_width(
         orders.recent_orders(table.read(), run_date, horizon_days),
         *_tables(spark, sf_dir, "shops", "code_names", "exchange_rates", "order_lines", "products"),
     )
-    mart = Lake.temporary(spark).plain_table("order_mart", "part_dt", "mart")
+    mart = Lake.temporary(spark).mart("order_mart", "part_dt")
     mart.overwrite_partitions(rows)
     return mart.read().drop(LOAD_TIME)
 
@@ -220,7 +224,8 @@ def rerun_order_mart_after_upsert(spark: SparkSession, sf_dir: str) -> DataFrame
 
     Days that the second run does not produce keep the rows of the first.
     """
-    mart = Lake.temporary(spark).plain_table("order_mart_rolling", "part_dt", "mart")
+    lake = Lake.temporary(spark)
+    table, mart = lake.table(ORDERS), lake.mart("order_mart_rolling", "part_dt")
     shops = read_table(spark, sf_dir, "shops")
     names = ["order_id", "shop_id", "platform_id", "stateid", "totalprice", "run_date", "part_dt"]
 
@@ -228,10 +233,11 @@ def rerun_order_mart_after_upsert(spark: SparkSession, sf_dir: str) -> DataFrame
         recent = orders.recent_orders(source, run_date).withColumn("run_date", F.lit(run_date))
         mart.overwrite_partitions(select_mart_columns(with_shops(recent, shops), names))
 
-    table = loaded_order_table(spark, sf_dir)
-    run(read_table(spark, sf_dir, "order_headers"), COPY_DATE)
+    table.load(read_table(spark, sf_dir, "order_headers"))
+    run(table.read(), COPY_DATE)
     table.upsert(read_table(spark, sf_dir, "order_changes"))
-    run(table.read(), RUN_DATE)
+    # Orders that no change has replaced still have all the rows of the bulk load.
+    run(latest_per_key(table.read(), ORDERS.key, ORDER_RANK), RUN_DATE)
     return mart.read()
 
 

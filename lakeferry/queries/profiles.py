@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.text import name_key
 from lakeferry.functions.times import month_of
+from lakeferry.lake.table import as_lake_rows
 from lakeferry.models.volume import forecast_volume, hourly_volume
 from lakeferry.operators import profile
-from lakeferry.queries.retail import COPY_DATE, RUN_DATE
+from lakeferry.queries.retail import COPY_DATE, ORDERS, RUN_DATE
 from lakeferry.sources.parquet import read_table
 
 
@@ -18,6 +19,31 @@ def approx_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profile.column_profile(read_table(spark, sf_dir, "label_copy"))
 
 
+def check_table_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether id, row version and import month suit the order changes as their three roles."""
+    changes = as_lake_rows(read_table(spark, sf_dir, "order_changes"), ORDERS)
+    return profile.role_check(changes, ORDERS.key, ORDERS.ordering, ORDERS.partition)
+
+
+CHECK_TABLE_ROLES_SQL = """
+WITH ids AS (
+    SELECT count(*) AS id_rows,
+           count(DISTINCT coalesce(strftime(importdatetime, '%Y-%m'), '')) AS months
+    FROM order_changes GROUP BY id
+), versions AS (
+    SELECT count(*) AS images FROM (SELECT DISTINCT * FROM order_changes)
+    GROUP BY id, modifytimestamp
+)
+SELECT count(*) AS row_count, count(DISTINCT id) AS key_count,
+       count(*) - count(id) AS null_key_rows,
+       count(*) - count(modifytimestamp) AS null_ordering_rows,
+       (SELECT count(*) FROM versions WHERE images > 1) AS ambiguous_versions,
+       (SELECT count(*) FROM ids WHERE months > 1) AS moving_keys,
+       (SELECT coalesce(max(id_rows), 0) FROM ids) AS largest_key_rows
+FROM order_changes
+"""
+
+
 def approx_copy_split_points(spark: SparkSession, sf_dir: str, ranges: int = 80) -> DataFrame:
     """Key ranges of about equal size, for copying the source's labels in parallel."""
     return profile.key_ranges(read_table(spark, sf_dir, "label_source"), "labelid", ranges)
@@ -38,7 +64,11 @@ FROM (SELECT DISTINCT * FROM order_changes) GROUP BY ALL
 
 def approx_hot_keys(spark: SparkSession, sf_dir: str, share: float = 0.01) -> DataFrame:
     """The orders, shops and months that dominate the change log and would skew its joins."""
-    keys = {"id": F.col("id"), "shop": name_key("detailshop"), "partition": month_of("importdatetime")}
+    keys = {
+        "id": F.col("id"),
+        "shop": name_key("detailshop"),
+        "partition": month_of("importdatetime"),
+    }
     frequent = profile.frequent_values(read_table(spark, sf_dir, "order_changes"), keys, share)
     return frequent.withColumnRenamed("row_count", "estimated_rows")
 

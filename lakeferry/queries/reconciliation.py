@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakeferry.lake.table import as_lake_rows
 from lakeferry.operators import reconcile
 from lakeferry.operators.latest import latest_per_key
+from lakeferry.operators.projection import times_as_text
 from lakeferry.queries.retail import (
     CHECKED_VERSIONS,
     LABEL_FIELDS_SQL,
@@ -76,7 +77,8 @@ WITH {LAKE_LABELS_SQL}, {SOURCE_LABELS_SQL}
 SELECT coalesce(l.labelid, s.labelid) AS labelid,
        CASE WHEN s.labelid IS NULL THEN 'only_lake' WHEN l.labelid IS NULL THEN 'only_source'
             WHEN l.modifytimestamp > s.modifytimestamp THEN 'lake_ahead'
-            WHEN l.modifytimestamp = s.modifytimestamp THEN 'same' ELSE 'lake_behind' END AS finding,
+            WHEN l.modifytimestamp = s.modifytimestamp THEN 'same'
+            ELSE 'lake_behind' END AS finding,
        l.modifytimestamp AS lake_version, s.modifytimestamp AS source_version
 FROM lake_labels l FULL JOIN source_labels s ON l.labelid = s.labelid
 """
@@ -123,6 +125,23 @@ RECONCILE_COLUMNS_SQL = f"WITH {SOURCE_LABELS_SQL}" + " UNION ALL ".join(
 )
 
 
+def compare_stored_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each label's creation time as the lake's text, and how far that lies from the source's."""
+    newest = latest_per_key(read_table(spark, sf_dir, "label_copy"), LABELS.key, [VERSION])
+    source = read_table(spark, sf_dir, "label_source")
+    return reconcile.time_differences(times_as_text(newest), source, LABELS.key, "adddatetime")
+
+
+COMPARE_STORED_TIMES_SQL = """
+SELECT labelid, CAST(c.adddatetime AS VARCHAR) AS adddatetime,
+       CAST(epoch(date_trunc('second', c.adddatetime)) AS BIGINT) AS lake_seconds,
+       CAST(epoch(date_trunc('second', s.adddatetime)) AS BIGINT) AS source_seconds,
+       lake_seconds - source_seconds AS drift_seconds
+FROM label_copy c JOIN label_source s USING (labelid)
+QUALIFY row_number() OVER (PARTITION BY labelid ORDER BY c.modifytimestamp DESC) = 1
+"""
+
+
 def reconcile_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Full copy against source month by month, to decide which partitions need reloading."""
     return reconcile.partition_differences(

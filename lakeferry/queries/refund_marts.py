@@ -41,7 +41,7 @@ WHERE feed = 1 AND is_selfsend = '否' OR feed = 2 AND is_selfsend = '是'
 
 def build_refund_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the shipped and refunded orders per period and product, split by refund reason."""
-    mart = Lake.temporary(spark).plain_table("refund_mart", "stat_date", "mart")
+    mart = Lake.temporary(spark).mart("refund_mart", "stat_date")
     mart.overwrite_partitions(refunds.refund_mart(*_inputs(spark, sf_dir)))
     return mart.read()
 

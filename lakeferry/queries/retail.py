@@ -140,7 +140,8 @@ _WIRE_VALUE_SQL = {
     f"TRY_CAST({_WHOLE_NUMBER_SQL} AS INTEGER)": "enabled autochangeprice isdeleted",
     f"TRY_CAST({_WHOLE_NUMBER_SQL} AS BIGINT)": """labelid productid propertyid smtisnotonline
         marketshiparea lastsynctime modifytimestamp deleteduserid record_timemillis""",
-    f"""CASE WHEN TRY_CAST({_WHOLE_NUMBER_SQL} AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+    f"""CASE WHEN TRY_CAST({_WHOLE_NUMBER_SQL} AS BIGINT)
+        BETWEEN -62135596800000 AND 253402300799999
         THEN epoch_ms(TRY_CAST({{0}} AS BIGINT)) END""": "adddatetime deletedtime",
     """CASE WHEN regexp_full_match({0}, '-?[0-9]{{1,20}}([.][0-9]{{1,10}})?')
         THEN TRY_CAST({0} AS DECIMAL(30, 10)) END""": "marketprice",

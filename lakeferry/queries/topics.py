@@ -85,7 +85,7 @@ WHERE field_name NOT IN {tuple(LABEL_FIELDS_SQL)} GROUP BY ALL
 
 
 def check_time_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per day, whether messages spell a label's creation time rightly, shifted or in another unit."""
+    """Per day, whether messages give a label's creation time right, shifted or in another unit."""
     return topic_checks.time_encoding_verdicts(
         read_table(spark, sf_dir, "label_topic"),
         read_table(spark, sf_dir, "label_source"),

@@ -10,21 +10,25 @@ from pyspark.sql import functions as F
 from lakeferry.functions.columns import or_default
 from lakeferry.functions.envelope import captured_before
 from lakeferry.functions.times import day_of
+from lakeferry.lake.changes import change_feed
 from lakeferry.lake.layout import Lake
 from lakeferry.lake.maintenance import (
     REPAIR_COLUMN,
+    consolidate,
     purge_tombstones,
+    reload_partitions,
     remove_repeats,
     repair_from_source,
 )
 from lakeferry.lake.summaries import SOURCE_COMMIT, refresh_partitions
-from lakeferry.lake.table import POSITION_COLUMNS, as_lake_rows
+from lakeferry.lake.table import COMMIT_COLUMN, POSITION_COLUMNS, as_lake_rows
 from lakeferry.marts.orders import state_summary
 from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.preview import rows_by_key
-from lakeferry.operators.reconcile import VersionWindow
+from lakeferry.operators.reconcile import VersionWindow, partition_differences
 from lakeferry.plans.verify import verify_table
 from lakeferry.queries.merges import MERGE_ARRIVAL_WINS_SQL
+from lakeferry.queries.reconciliation import RECONCILE_PARTITIONS_SQL
 from lakeferry.queries.retail import (
     CHECKED_VERSIONS,
     JUNE,
@@ -32,6 +36,7 @@ from lakeferry.queries.retail import (
     LAKE_LABELS_SQL,
     LIVE_SQL,
     LOG_COLUMNS,
+    ORDER_LOG,
     ORDER_STATES_SQL,
     ORDER_SUMMARY,
     ORDER_SUMMARY_SQL,
@@ -44,6 +49,7 @@ from lakeferry.queries.retail import (
     label_versions,
     loaded_order_table,
 )
+from lakeferry.sources.dataset import partition_names
 from lakeferry.sources.parquet import read_table
 from lakeferry.spec import MergeRule, TableType
 
@@ -95,6 +101,44 @@ def snapshot_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
 SNAPSHOT_AS_OF_SQL = f"WITH {ORDER_STATES_SQL} SELECT {ORDER_SUMMARY_SQL} FROM orders_before_june"
 
 
+def read_order_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Upsert the changes, then read the row versions it added and removed from the lake alone."""
+    table = loaded_order_table(spark, sf_dir)
+    loaded = table.storage.commit()
+    upserted = table.upsert(read_table(spark, sf_dir, "order_changes"))
+    return change_feed(table, loaded.number, upserted.number).select(*ORDER_SUMMARY, "change")
+
+
+READ_ORDER_CHANGE_FEED_SQL = f"""
+WITH {ORDER_STATES_SQL}, added AS (SELECT * FROM current_orders WHERE primaryid IS NOT NULL)
+SELECT {ORDER_SUMMARY_SQL}, 'added' AS change FROM added
+UNION ALL SELECT {ORDER_SUMMARY_SQL}, 'removed' FROM copied_orders SEMI JOIN added USING (id)
+"""
+
+
+def consolidate_order_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append the order log in two batches and merge the folders that this leaves in each month.
+
+    Per month, ``appends`` says how many batches its rows came from.
+    """
+    table = Lake.temporary(spark).table(ORDER_LOG)
+    for batch in capture_batches(read_table(spark, sf_dir, "order_changes"), JUNE):
+        table.upsert(batch)
+    consolidate(table)
+    return (
+        table.read(bookkeeping=True)
+        .groupBy(ORDER_LOG.partition)
+        .agg(F.count("*").alias("row_count"), F.count_distinct(COMMIT_COLUMN).alias("appends"))
+    )
+
+
+CONSOLIDATE_ORDER_LOG_SQL = """
+SELECT strftime(updatetime, '%Y-%m') AS lake_pt, count(DISTINCT primaryid) AS row_count,
+       count(DISTINCT epoch_ms(record_timemillis) < '2024-06-01') AS appends
+FROM order_changes GROUP BY lake_pt
+"""
+
+
 def compact_pending_changes(spark: SparkSession, sf_dir: str, cut_off: date = JUNE) -> DataFrame:
     """Fold the changes captured before ``cut_off`` into the base, and count those left pending."""
     table = loaded_order_table(spark, sf_dir, replace(ORDERS, table_type=TableType.MERGE_ON_READ))
@@ -127,7 +171,8 @@ def purge_old_tombstones(
 
 PURGE_OLD_TOMBSTONES_SQL = f"""
 WITH {ORDER_STATES_SQL}
-SELECT id, modifytimestamp, sysevent, stateid, totalprice, importdatetime, record_timemillis, lake_pt
+SELECT id, modifytimestamp, sysevent, stateid, totalprice, importdatetime, record_timemillis,
+       lake_pt
 FROM current_orders
 WHERE (sysevent = 'DELETE' AND record_timemillis > 0
        AND epoch_ms(record_timemillis) < '2024-06-01') IS NOT TRUE
@@ -178,13 +223,37 @@ FROM others
 """
 
 
+def reload_stale_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the label copy, then fetch from the source again just the months that differ from it."""
+    table = Lake.temporary(spark).table(LABELS)
+    loaded = table.load(read_table(spark, sf_dir, "label_copy"))
+    source = as_lake_rows(read_table(spark, sf_dir, "label_source"), LABELS)
+    identity = ["labelid", VERSION]
+    months = partition_differences(table.read(), source, LABELS.partition, identity, "marketprice")
+    reload_partitions(table, source, partition_names(months.where("NOT in_step"), LABELS.partition))
+    reloaded = (F.col(COMMIT_COLUMN) > loaded.number).alias("reloaded")
+    return table.read(bookkeeping=True).select(*identity, "title", LABELS.partition, reloaded)
+
+
+RELOAD_STALE_PARTITIONS_SQL = f"""
+WITH {SOURCE_LABELS_SQL}, sides AS (
+    SELECT *, false AS reloaded FROM label_copy
+    UNION ALL BY NAME SELECT *, true AS reloaded FROM source_labels
+)
+SELECT labelid, modifytimestamp, title, lake_pt, reloaded
+FROM sides JOIN ({RECONCILE_PARTITIONS_SQL})
+ON lake_pt IS NOT DISTINCT FROM strftime(adddatetime, '%Y-%m') AND reloaded != in_step
+"""
+
+
 def refresh_changed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summarise the orders by day, upsert the changes, and rebuild only the days they touched."""
     lake = Lake.temporary(spark)
     orders, summary = lake.table(ORDERS), lake.plain_table("order_state_summary", "part_dt")
     needed = ["id", VERSION, "importdatetime", "sysevent", "stateid", "totalprice"]
 
-    loaded = orders.load(read_table(spark, sf_dir, "order_headers").select(*needed), precombine=True)
+    full_copy = read_table(spark, sf_dir, "order_headers")
+    loaded = orders.load(full_copy.select(*needed), precombine=True)
     refresh_partitions(orders, summary, day_of("importdatetime"), state_summary)
     orders.upsert(read_table(spark, sf_dir, "order_changes").select(*needed, "primaryid"))
     refresh_partitions(orders, summary, day_of("importdatetime"), state_summary)
@@ -203,5 +272,6 @@ WITH {ORDER_STATES_SQL}, changed_days AS (
            sum(totalprice) AS amount
     FROM current_orders WHERE {LIVE_SQL} GROUP BY ALL
 )
-SELECT *, EXISTS (FROM changed_days WHERE day IS NOT DISTINCT FROM part_dt) AS refreshed FROM summary
+SELECT *, EXISTS (FROM changed_days WHERE day IS NOT DISTINCT FROM part_dt) AS refreshed
+FROM summary
 """

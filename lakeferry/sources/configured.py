@@ -1,0 +1,35 @@
+"""Sources as a job's JSON parameters name them."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeferry.sources.jdbc import read_database_table
+from lakeferry.sources.sql import run_query
+from lakeferry.sources.topic import FolderTopic, kafka_stream
+
+Source = str | Mapping
+
+
+def read_source(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of a catalog table given by name, or of a ``parquet``, ``sql`` or ``jdbc`` entry."""
+    match source:
+        case str():
+            return spark.table(source)
+        case {"parquet": path}:
+            return spark.read.parquet(path)
+        case {"sql": text}:
+            return run_query(spark, text, source.get("values", ()))
+        case {"jdbc": url, **options}:
+            return read_database_table(spark, url, **options)
+    raise ValueError("a source is a table name, or has one of the entries parquet, sql and jdbc")
+
+
+def read_messages(spark: SparkSession, topic: Mapping) -> DataFrame:
+    """The message stream of a ``folder`` entry, or of a ``kafka`` entry with the servers."""
+    match topic:
+        case {"folder": path, **options}:
+            return FolderTopic(spark, path).stream(**options)
+        case {"kafka": servers, **options}:
+            return kafka_stream(spark, servers, **options)
+    raise ValueError("a topic has one of the entries folder and kafka")

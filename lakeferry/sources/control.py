@@ -26,8 +26,9 @@ class ControlTable:
         written = empty.plus(reduce(DataFrame.unionByName, named))
         while True:
             base = self._table.commit()
+            rows = base.rows.without(entries).union(written)
             try:
-                self._table.publish(base, "store", {ROWS: base.rows.without(entries).union(written)})
+                self._table.publish(base, "store", {ROWS: rows})
             except ConcurrentCommitError:
                 continue
             return

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeferry.functions.columns import ColumnOrName, column, or_default, quoted
+from lakeferry.functions.columns import ColumnOrName, column, or_default, quoted, type_of
 from lakeferry.operators.projection import no_rows
 from lakeferry.session import many_folders
 from lakeferry.sources.files import Folder
@@ -179,6 +179,6 @@ def _without_wildcards(path: str) -> str:
 def _blank_as_null(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
     """Null for an empty partition value, which shares a folder with null and must sort with it."""
     for name in partition:
-        if rows.select(quoted(name)).schema[0].dataType == T.StringType():
+        if type_of(rows, name) == T.StringType():
             rows = rows.withColumn(name, F.nullif(column(name), F.lit("")))
     return rows

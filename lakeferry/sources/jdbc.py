@@ -44,4 +44,5 @@ def read_database_table(
     if cuts is None:
         bounds = f"(SELECT min({key}) AS low_key, max({key}) AS high_key FROM {table}) key_bounds"
         cuts = even_cuts(*spark.read.jdbc(url, bounds, properties=properties).first(), connections)
-    return spark.read.jdbc(url, table, predicates=range_predicates(key, cuts), properties=properties)
+    predicates = range_predicates(key, cuts)
+    return spark.read.jdbc(url, table, predicates=predicates, properties=properties)

@@ -35,6 +35,9 @@ class Commit:
     operation: str = ""
     published_at: str = ""
 
+    def __str__(self) -> str:
+        return f"commit {self.number} ({self.operation}, {self.published_at})"
+
     @property
     def rows(self) -> Dataset:
         """The table's main dataset."""
@@ -112,7 +115,8 @@ class VersionedTable:
         try:
             self._journal.write(new.number, document)
         except FileExistsError as error:
-            raise ConcurrentCommitError(f"{self.folder.uri} is past commit {base.number}") from error
+            message = f"{self.folder.uri} is past commit {base.number}"
+            raise ConcurrentCommitError(message) from error
         return new
 
     def read(self, commit: int | None = None) -> DataFrame:
@@ -141,3 +145,23 @@ class VersionedTable:
         base = self.commit()
         replaced = base.rows.without(clear).replacing(rows)
         return self.publish(base, "overwrite_partitions", {ROWS: replaced}, properties)
+
+    def retired_folders(self, keep_commits: int, since: int = 0) -> list[str]:
+        """The folders of commits from ``since`` on that none of the last ``keep_commits`` lists.
+
+        Removing them frees the space of older states; that is left to whoever runs the lake.
+        """
+        if keep_commits < 1:
+            raise ValueError("the latest commit has to be kept")
+        end = len(self._journal)
+        first_kept = max(end - keep_commits, 0)
+
+        def folders(numbers: range) -> set[str]:
+            return {
+                f"{dataset.root}/{folder}"
+                for number in numbers
+                for dataset in self.commit(number).datasets.values()
+                for folder in dataset.folders
+            }
+
+        return sorted(folders(range(since, first_kept)) - folders(range(first_kept, end)))

@@ -6,6 +6,7 @@ from enum import StrEnum
 
 DEFAULT_DATABASE = "ods"
 DEFAULT_PARTITION = "lake_pt"
+MART_DATABASE = "mart"
 
 
 class TableType(StrEnum):
@@ -103,6 +104,12 @@ def _column_list(names: str | Sequence[str] | None) -> tuple[str, ...]:
     return tuple(name.strip() for name in listed if name.strip())
 
 
+def split_name(name: str) -> tuple[str, str]:
+    """The database and the table in ``database.table``; the database may be left out."""
+    database, _, table = name.rpartition(".")
+    return database or DEFAULT_DATABASE, table
+
+
 def month_rule(time: str) -> str:
     """The ``derived_partition`` that partitions by the month of the column ``time``."""
     return f"substr(cast({time} AS string), 1, 7)"
