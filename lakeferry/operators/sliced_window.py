@@ -49,7 +49,7 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 def _numbering(function: Column) -> WindowFunction:
     return WindowFunction(
-        local=function.over,
+        local=lambda window: function.over(window).cast("bigint"),
         summary=lambda _: F.count("*"),
         carry=lambda counts, window: F.sum(counts).over(_earlier(window)),
         combine=lambda local, carried: local + or_default(carried, 0),

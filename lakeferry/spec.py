@@ -63,6 +63,7 @@ class TableSpec:
 
     def __post_init__(self) -> None:
         normal = {
+            "name": (self.name or "").strip(),
             "key": _column_list(self.key),
             "ordering": (self.ordering or "").strip(),
             "partition": (self.partition or "").strip(),
