@@ -112,7 +112,7 @@ def repair_from_source(table: LakeTable, source: DataFrame) -> Commit:
     """
     spec = table.spec
     base = table.compact()
-    stored = table.read(base.number, bookkeeping=True)
+    stored = table.read(base.number, bookkeeping=True).drop(REPAIR_COLUMN)
     source = as_lake_rows(default_envelope(source), spec)
 
     repair = F.expr(

@@ -44,7 +44,7 @@ def percent_sample(
     """Each row with a chance of ``percent``, as lines."""
     if not 0 <= percent <= 100:
         raise ValueError(f"a percentage lies between 0 and 100, got {percent}")
-    return as_lines(rows.sample(percent / 100, seed=seed), keep)
+    return as_lines(rows.sample(fraction=percent / 100, seed=seed), keep)
 
 
 def random_rows(rows: DataFrame, count: int, seed: int, keep: Sequence[str] = ()) -> DataFrame:

@@ -155,7 +155,7 @@ class SlicedWindow:
         in_order = F.sort_array(F.collect_list("place"))
         chosen = F.filter(in_order, lambda _, index: (index + 1) % per_slice == 0)
         large_keys, cut_count, cuts = (
-            places.sample(per_slice / slice_rows, seed=0)
+            places.sample(fraction=per_slice / slice_rows, seed=0)
             .withColumn("sampled", F.count("*").over(Window.partitionBy("key_hash")))
             .where(F.col("sampled") > 2 * per_slice)
             .agg(F.collect_set("key_hash"), F.size(chosen), F.to_json(chosen))

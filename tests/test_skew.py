@@ -22,7 +22,7 @@ def skewed(spark) -> DataFrame:
     """A third of the rows have the key 0, a sixth have none, and times repeat a lot."""
     return spark.range(0, ROWS, 1, 16).selectExpr(
         "id",
-        "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 != 1 THEN id % 500 END AS key",
+        "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 != 1 THEN 1 + id % 499 END AS key",
         "TIMESTAMP_NTZ '2024-01-01' + INTERVAL '0.0003' SECOND * (id * 7 % 11) AS time",
         "nullif(id * 31 % 977, 0) AS value",
     )
