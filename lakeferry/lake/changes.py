@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.partitions import in_partitions
 from lakeferry.lake.table import COMMIT_COLUMN, LakeTable
 from lakeferry.operators.joins import lookup_join
-from lakeferry.sources.dataset import partition_name
 
 
 def exchanged_rows(table: LakeTable, since: int, until: int) -> tuple[DataFrame, DataFrame]:
@@ -41,13 +41,13 @@ def partition_report(table: LakeTable, since: int, until: int) -> DataFrame:
     """Each partition's rows at two commits, and if it was created, dropped, rewritten or kept."""
     old, new = table.storage.commit(since).rows, table.storage.commit(until).rows
     partition = table.spec.partition
-    rewritten = sorted(new.minus(old).partitions())
+    rewritten = new.minus(old).partitions()
     before = old.read().select(partition, F.lit(False).alias("is_new"))
     after = new.read().select(partition, F.lit(True).alias("is_new"))
     outcome = (
         F.when(F.col("rows_before") == 0, "created")
         .when(F.col("rows_after") == 0, "dropped")
-        .when(partition_name(partition).isin(rewritten), "rewritten")
+        .when(in_partitions(partition, rewritten), "rewritten")
         .otherwise("kept")
     )
     return (

@@ -15,12 +15,12 @@ from lakeferry.functions.envelope import (
     is_live,
     is_tombstone,
 )
+from lakeferry.functions.partitions import in_partitions, partition_names
 from lakeferry.lake.table import LakeTable, as_lake_rows
 from lakeferry.operators.joins import fits_in_broadcast, lookup_join
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.projection import default_envelope
 from lakeferry.operators.reconcile import compare_keys
-from lakeferry.sources.dataset import partition_name, partition_names
 from lakeferry.sources.versioned import ROWS, Commit
 from lakeferry.workspace import checkpointed
 
@@ -68,7 +68,7 @@ def reload_partitions(table: LakeTable, source: DataFrame, names: Collection[str
     if not names:
         return base
     rows = table.prepared(default_envelope(source), base)
-    fresh = rows.where(partition_name(table.spec.partition).isin(sorted(names)))
+    fresh = rows.where(in_partitions(table.spec.partition, names))
     reloaded = base.rows.without(names).plus(fresh, table.spec.key)
     return table.publish(base, "reload", {ROWS: reloaded})
 

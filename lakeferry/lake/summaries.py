@@ -9,9 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.partitions import in_partitions, partition_name
 from lakeferry.lake.changes import change_feed, exchanged_rows
 from lakeferry.lake.table import LakeTable
-from lakeferry.sources.dataset import partition_name, partition_names
 from lakeferry.sources.versioned import Commit, VersionedTable
 
 SOURCE_COMMIT = "source_commit"
@@ -40,20 +40,32 @@ def refresh_totals(
 
 
 def refresh_partitions(
-    table: LakeTable, summary: VersionedTable, partition: Column, summarise: Transform
+    table: LakeTable,
+    summary: VersionedTable,
+    partition: Column,
+    summarise: Transform,
+    *,
+    nested: bool = False,
 ) -> Commit:
     """Rebuild the partitions of ``summary`` in which ``table`` gained or lost a row.
 
     ``partition`` gives the summary partition of a table row, and ``summarise`` builds summary rows
-    from table rows. Each row records the ``source_commit`` it was built from.
+    from table rows. Each row records the ``source_commit`` it was built from. If each summary
+    partition is ``nested`` in one table partition, as a day is in its month, no other one is read.
     """
     since, until = _unseen_commits(table, summary)
     if since == until:
         return summary.commit()
     rows, changed = table.read(until), set()
     if since != -1:
-        changed = partition_names(change_feed(table, since, until), partition)
-        rows = rows.where(partition_name(partition).isin(sorted(changed)))
+        places = change_feed(table, since, until).select(
+            F.collect_set(partition_name(partition)),
+            F.collect_set(partition_name(table.spec.partition)),
+        )
+        changed, stored_in = places.first()
+        rows = rows.where(in_partitions(partition, changed))
+        if nested:
+            rows = rows.where(in_partitions(table.spec.partition, stored_in))
     rebuilt = summarise(rows).withColumn(SOURCE_COMMIT, F.lit(until))
     return summary.overwrite_partitions(rebuilt, {SOURCE_COMMIT: until}, clear=changed)
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import ColumnOrName, require_columns
 from lakeferry.functions.envelope import is_live, is_tombstone
-from lakeferry.operators.joins import fits_in_broadcast, lookup_join
+from lakeferry.functions.partitions import partition_names
 from lakeferry.operators.latest import latest_per_key
-from lakeferry.operators.merge import GOES_TO, STORED_IN, winning_keys, winning_rows
+from lakeferry.operators.merge import PartitionedMerge
 from lakeferry.operators.projection import (
     conform,
     numeric_version,
@@ -19,7 +19,7 @@ from lakeferry.operators.projection import (
     zoneless_times,
 )
 from lakeferry.sources.catalog import CatalogTable
-from lakeferry.sources.dataset import Dataset, partition_name, partition_names
+from lakeferry.sources.dataset import Dataset
 from lakeferry.sources.versioned import ROWS, Commit, VersionedTable
 from lakeferry.spec import MergeRule, TableSpec, TableType
 from lakeferry.workspace import checkpointed
@@ -63,10 +63,9 @@ class LakeTable:
         rows = state.rows.read()
         if self.pending(state).folders:
             changes = self.pending(state).widened(state.rows.schema).read()
-            small = fits_in_broadcast(changes.select(*self.spec.key))
-            winners = self._winners(state, changes, small)
-            incoming = self._incoming(self._newest(changes), winners, small)
-            rows = self._unreplaced(rows, winners, small).unionByName(self._kept(incoming))
+            merge = self._merge(state, changes)
+            incoming = merge.incoming(self._newest(changes))
+            rows = merge.surviving(rows).unionByName(self._kept(incoming))
         return rows if bookkeeping else without_bookkeeping(rows)
 
     def pending(self, commit: Commit) -> Dataset:
@@ -98,12 +97,12 @@ class LakeTable:
         """
         base = self.storage.commit()
         changes = self.prepared(changes, base)
-        if self.spec.table_type is TableType.MERGE_ON_READ:
-            pending = self.pending(base).plus(changes)
-            datasets = {ROWS: base.rows.widened(changes.schema), PENDING: pending}
-        else:
-            datasets = self._folded(base, changes)
-        return self.publish(base, "upsert", datasets, properties)
+        if self.spec.table_type is TableType.COPY_ON_WRITE:
+            return self.publish(base, "upsert", self._folded(base, changes), properties)
+        pending = self.pending(base).plus_unshuffled(changes)
+        datasets = {ROWS: base.rows.widened(changes.schema), PENDING: pending}
+        appended = self.publish(base, "upsert", datasets, properties)
+        return self.compact() if len(pending.folders) > self.spec.max_pending_batches else appended
 
     def overwrite_keys(self, rows: DataFrame) -> Commit:
         """Store ``rows`` in place of whatever their keys hold, regardless of the merge rule."""
@@ -170,8 +169,8 @@ class LakeTable:
     def _kept(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_live()) if self.spec.hard_delete else rows
 
-    def _winners(self, base: Commit, changes: DataFrame, small: bool) -> DataFrame:
-        """The keys whose change outranks what ``base`` stores or remembers as deleted."""
+    def _merge(self, base: Commit, changes: DataFrame) -> PartitionedMerge:
+        """Set ``changes`` against what ``base`` stores or remembers as deleted."""
         spec = self.spec
         dataset = base.rows.widened(changes.schema)
         if spec.rule is MergeRule.INSERT_ONLY:
@@ -180,21 +179,10 @@ class LakeTable:
         stored = dataset.read()
         if DELETED in base.datasets:
             stored = stored.unionByName(base.datasets[DELETED].read(), allowMissingColumns=True)
-        rank = self.rank(changes)
-        return winning_keys(
-            stored, changes, spec.key, rank, spec.partition, move=spec.move_partition, small=small
+        return PartitionedMerge(
+            stored, changes, spec.key, self.rank(changes), spec.partition, move=spec.move_partition
         )
 
-    def _incoming(self, changes: DataFrame, winners: DataFrame, small: bool) -> DataFrame:
-        spec = self.spec
-        return winning_rows(
-            changes, winners, spec.key, spec.partition, move=spec.move_partition, small=small
-        )
-
-    def _unreplaced(self, stored: DataFrame, winners: DataFrame, small: bool) -> DataFrame:
-        key = self.spec.key
-        return lookup_join(stored, winners.select(*key), key, "anti", small=small, nulls_match=True)
-
     def _folded(self, base: Commit, changes: DataFrame) -> dict[str, Dataset]:
         """Write the partitions that ``changes`` affect and return the datasets that differ.
 
@@ -206,19 +194,18 @@ class LakeTable:
             return {ROWS: rows.plus(changes, spec.key)}
 
         changes = checkpointed(changes)
-        small = fits_in_broadcast(changes.select(*spec.key))
-        winners = checkpointed(self._winners(base, changes, small))
-        touched = _touched_partitions(winners)
+        merge = self._merge(base, changes)
+        touched = merge.touched_partitions()
         if not touched:
             return {} if rows == base.rows else {ROWS: rows}
 
-        incoming = self._incoming(changes, winners, small)
+        incoming = merge.incoming(changes)
         merged = rows.rewriting(
             () if spec.rule is MergeRule.INSERT_ONLY else touched,
-            keep=lambda stored: self._unreplaced(stored, winners, small),
+            keep=merge.surviving,
             added=self._kept(incoming),
             sort_by=spec.key,
-            keep_shuffles=not small,
+            keep_shuffles=merge.shuffles_stored,
         )
         if spec.hard_delete:
             return {ROWS: merged, DELETED: self._with_deletions(base, incoming)}
@@ -233,12 +220,6 @@ class LakeTable:
         return known.plus(deletions)
 
 
-def _touched_partitions(winners: DataFrame) -> set[str]:
-    """The partitions that the winners enter or take a row from."""
-    names = F.array_append(STORED_IN, partition_name(GOES_TO))
-    return partition_names(winners.select(F.explode(names).alias("name")), "name")
-
-
 def as_lake_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """``rows`` with the version, times and partition that a table of ``spec`` stores.
 

@@ -24,6 +24,11 @@ _BUCKETS_PER_TASK = 64
 
 def fits_in_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` uncompressed and compare with ``spark.lakeferry.maxBroadcastBytes``."""
+    return rows.agg(broadcast_fits(rows)).first()[0]
+
+
+def broadcast_fits(rows: DataFrame) -> Column:
+    """The aggregate behind :func:`fits_in_broadcast`, for a pass that measures other things too."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     sizes = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.schema)}L"]
     for field in rows.schema:
@@ -31,7 +36,7 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
             sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif not isinstance(field.dataType, T.AtomicType):
             sizes.append(f"coalesce(octet_length(cast({quoted(field.name)} AS string)), 0)")
-    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0] <= limit
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)") <= limit
 
 
 def lookup_join(

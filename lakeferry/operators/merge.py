@@ -1,16 +1,17 @@
 """Keyed merges of a batch of changes into stored rows. Null is a key value like any other."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeferry.functions.columns import ColumnOrName, column, or_default, sort_key
-from lakeferry.operators.joins import fits_in_broadcast, join_on, lookup_join
+from lakeferry.functions.partitions import partition_name, partition_names
+from lakeferry.operators.joins import broadcast_fits, fits_in_broadcast, join_on, lookup_join
 from lakeferry.operators.latest import latest_per_key, latest_with_totals
-
-GOES_TO = "_goes_to"
-STORED_IN = "_stored_in"
+from lakeferry.workspace import checkpointed
 
 
 def merge_by_ordering(
@@ -44,78 +45,119 @@ def merge_by_arrival(
     Stored rows of other keys stay as they are, repeats included. ``outcome`` is ``inserted``,
     ``updated`` or ``untouched``.
     """
-    batch_keys = batch.select(*key).distinct()
-    small = fits_in_broadcast(batch_keys)
+    batch_keys = checkpointed(batch.select(*key).distinct())
+    candidates, small = _narrowed(stored.select(*key), batch_keys)
     untouched = lookup_join(stored, batch_keys, key, "anti", small=small, nulls_match=True)
-    replaced = _narrowed(stored.select(*key), batch_keys, key, small).distinct()
-    replaced = replaced.withColumn("outcome", F.lit("updated"))
-    incoming = _join_unique(latest_per_key(batch, key, rank), replaced, key, "left", small)
+    replaced = candidates.distinct().withColumn("outcome", F.lit("updated"))
+    incoming = _with_facts(latest_per_key(batch, key, rank), replaced, key, small)
     return untouched.withColumn("outcome", F.lit("untouched")).unionByName(
         incoming.withColumn("outcome", or_default("outcome", "inserted")), allowMissingColumns=True
     )
 
 
-def winning_keys(
+class PartitionedMerge:
+    """What ``changes`` do to ``stored`` rows whose keys count across all partitions.
+
+    A key's best change wins if it outranks all stored rows of the key. Unless rows ``move``, it
+    takes the partition of the best of them. That is decided once, from the key, rank and partition
+    columns alone. Whole rows then meet only the keys that concern them, which tend to be few enough
+    for a broadcast even when the batch is not.
+    """
+
+    def __init__(
+        self,
+        stored: DataFrame,
+        changes: DataFrame,
+        key: Sequence[str],
+        rank: Sequence[ColumnOrName],
+        partition: str,
+        *,
+        move: bool,
+    ) -> None:
+        self._key = key
+        self._partition = partition
+        candidates, self._few_keys = _narrowed(stored, changes.select(*key))
+        self._verdicts = checkpointed(_verdicts(candidates, changes, key, rank, partition, move))
+        self._replaced = self._verdicts.where("_wins AND size(_stored_in) > 0").select(*key)
+
+    def touched_partitions(self) -> set[str]:
+        """The partitions that a winning change enters or takes a row from."""
+        names = F.explode(F.array_append("_stored_in", partition_name("_goes_to"))).alias("name")
+        return partition_names(self._verdicts.where("_wins").select(names), "name")
+
+    @cached_property
+    def shuffles_stored(self) -> bool:
+        """Whether too many keys are replaced for :meth:`surviving` to broadcast them."""
+        return not (self._few_keys or fits_in_broadcast(self._replaced))
+
+    def surviving(self, stored: DataFrame) -> DataFrame:
+        """Those of the ``stored`` rows that no change replaces."""
+        small = not self.shuffles_stored
+        return lookup_join(stored, self._replaced, self._key, "anti", small=small, nulls_match=True)
+
+    def incoming(self, best_changes: DataFrame) -> DataFrame:
+        """Of the best change of each key, those that win, each with the partition it goes to."""
+        exceptions = self._verdicts.where("NOT _wins OR _held_back")
+        exceptions = exceptions.select(*self._key, "_wins", "_goes_to")
+        small = self._few_keys or fits_in_broadcast(exceptions)
+        home = F.when(F.col("_wins"), F.col("_goes_to")).otherwise(column(self._partition))
+        return (
+            _with_facts(best_changes, exceptions, self._key, small)
+            .where("_wins IS NOT FALSE")
+            .withColumn(self._partition, home)
+            .drop("_wins", "_goes_to")
+        )
+
+
+def _verdicts(
     stored: DataFrame,
     changes: DataFrame,
     key: Sequence[str],
     rank: Sequence[ColumnOrName],
     partition: str,
-    *,
     move: bool,
-    small: bool,
 ) -> DataFrame:
-    """The keys whose best change outranks all their stored rows, and the partition it goes to.
-
-    Only the key, rank and partition columns are read. ``_stored_in`` lists, as text, the partitions
-    that hold the rows to replace. Unless rows ``move``, a change takes the partition of the best of
-    them. ``small`` says whether the changes' keys fit in a broadcast.
-    """
+    """One row per changed key: if it wins, where it goes, and the partitions that hold it."""
     version = F.struct(sort_key(rank).alias("rank"), column(partition).alias("home"))
-    held = _narrowed(stored.select(*key, version.alias("_held")), changes.select(*key), key, small)
-    offered = changes.select(*key, version.alias("_offered"))
-
-    is_stored = F.col("_held").isNotNull()
-    stored_in = F.when(is_stored, or_default(F.col("_held.home").cast("string"), ""))
-    home = F.col("_offered.home")
-    if not move:
-        home = F.when(is_stored, F.col("_held.home")).otherwise(home)
+    versions = changes.select(*key, version.alias("_offered")).unionByName(
+        stored.select(*key, version.alias("_held")), allowMissingColumns=True
+    )
+    offered, held = F.col("_offered"), F.col("_held")
+    stays = F.lit(False) if move else held.isNotNull()
     return (
-        offered.unionByName(held, allowMissingColumns=True)
-        .groupBy(*key)
+        versions.groupBy(*key)
         .agg(
-            F.max("_offered").alias("_offered"),
-            F.max("_held").alias("_held"),
-            F.collect_set(stored_in).alias(STORED_IN),
+            F.max(offered).alias("_offered"),
+            F.max(held).alias("_held"),
+            F.collect_set(F.when(held.isNotNull(), partition_name(held.home))).alias("_stored_in"),
+        )
+        .where(offered.isNotNull())
+        .select(
+            *key,
+            (held.isNull() | (offered.rank > held.rank)).alias("_wins"),
+            F.when(stays, held.home).otherwise(offered.home).alias("_goes_to"),
+            (stays & ~held.home.eqNullSafe(offered.home)).alias("_held_back"),
+            "_stored_in",
         )
-        .where(~is_stored | (F.col("_offered.rank") > F.col("_held.rank")))
-        .select(*key, home.alias(GOES_TO), STORED_IN)
     )
 
 
-def winning_rows(
-    changes: DataFrame,
-    winners: DataFrame,
-    key: Sequence[str],
-    partition: str,
-    *,
-    move: bool,
-    small: bool,
-) -> DataFrame:
-    """The whole rows for :func:`winning_keys`, from ``changes`` that have one row per key."""
-    if move:
-        return _join_unique(changes, winners.select(*key), key, "semi", small)
-    placed = _join_unique(changes, winners.select(*key, GOES_TO), key, "inner", small)
-    return placed.withColumn(partition, F.col(GOES_TO)).drop(GOES_TO)
+def _narrowed(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, bool]:
+    """Drop, without a shuffle, rows that have none of ``keys``; also say if those fit a broadcast.
 
-
-def _narrowed(rows: DataFrame, keys: DataFrame, key: Sequence[str], small: bool) -> DataFrame:
-    """Drop the rows of other keys before they are shuffled, if a broadcast can do so."""
-    return lookup_join(rows, keys, key, "semi", small=True, nulls_match=True) if small else rows
-
-
-def _join_unique(
-    changes: DataFrame, facts: DataFrame, key: Sequence[str], how: str, small: bool
-) -> DataFrame:
-    """Join two sides that both have one row per key, so that neither can be skewed."""
-    return join_on(changes, F.broadcast(facts) if small else facts, key, how, nulls_match=True)
+    The range of an integer key reaches the scan, so a batch of recent keys skips older row groups.
+    """
+    first = keys.schema[0]
+    leading = column(first.name)
+    bounds = [F.min(leading), F.max(leading)] if isinstance(first.dataType, T.IntegralType) else []
+    small, *key_range = keys.agg(broadcast_fits(keys), *bounds).first()
+    if key_range:
+        rows = rows.where(leading.isNull() | leading.between(*key_range))
+    if small:
+        rows = lookup_join(rows, keys, keys.columns, "semi", small=True, nulls_match=True)
+    return rows, small
+
+
+def _with_facts(rows: DataFrame, facts: DataFrame, key: Sequence[str], small: bool) -> DataFrame:
+    """Left-join two sides that both have one row per key, so that neither can be skewed."""
+    return join_on(rows, F.broadcast(facts) if small else facts, key, "left", nulls_match=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import or_default
 from lakeferry.functions.envelope import captured_before
+from lakeferry.functions.partitions import partition_names
 from lakeferry.functions.times import day_of
 from lakeferry.lake.changes import change_feed
 from lakeferry.lake.layout import Lake
@@ -49,7 +50,6 @@ from lakeferry.queries.retail import (
     label_versions,
     loaded_order_table,
 )
-from lakeferry.sources.dataset import partition_names
 from lakeferry.sources.parquet import read_table
 from lakeferry.spec import MergeRule, TableType
 
@@ -254,9 +254,9 @@ def refresh_changed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     full_copy = read_table(spark, sf_dir, "order_headers")
     loaded = orders.load(full_copy.select(*needed), precombine=True)
-    refresh_partitions(orders, summary, day_of("importdatetime"), state_summary)
+    refresh_partitions(orders, summary, day_of("importdatetime"), state_summary, nested=True)
     orders.upsert(read_table(spark, sf_dir, "order_changes").select(*needed, "primaryid"))
-    refresh_partitions(orders, summary, day_of("importdatetime"), state_summary)
+    refresh_partitions(orders, summary, day_of("importdatetime"), state_summary, nested=True)
 
     refreshed = F.col(SOURCE_COMMIT) > loaded.number
     return summary.read().withColumn("refreshed", refreshed).drop(SOURCE_COMMIT)

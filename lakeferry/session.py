@@ -56,12 +56,14 @@ def changed_settings(spark: SparkSession, values: Mapping[str, object]) -> Itera
 def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for listing and writing many partition folders, each of which has a fixed cost.
 
-    Left alone, Spark lists them with one task each and writes all the small ones with one task.
+    Left alone, Spark lists folders with one task each and writes all the small ones with one task.
     """
     return changed_settings(
         spark,
         {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+            # Without it, Spark ignores the hint that spreads a large partition over many tasks.
+            "spark.sql.adaptive.enabled": "true",
         },
     )

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from lakeferry.functions.columns import quoted
 from lakeferry.sources.dataset import WRITE_COLUMN, Dataset, decode_partition_name
 from lakeferry.sources.versioned import VersionedTable
+from lakeferry.workspace import in_run_folder
 
 _SYNCED_PATH = "lakeferry.path"
 _SYNCED_COMMIT = "lakeferry.commit"
@@ -77,16 +78,22 @@ class CatalogTable:
     def _adopt(
         self, table: VersionedTable, fields: Sequence[T.StructField], levels: Sequence[str]
     ) -> int | None:
-        """Widen an entry that fits ``table`` and return the commit it shows; else make room."""
+        """Widen an entry that fits ``table`` and return the commit it shows; else make room.
+
+        The name is never taken from another table, unless that belongs to a temporary lake.
+        """
         if not self._spark.catalog.tableExists(self.identifier):
             return None
         properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
         if _SYNCED_PATH not in properties:
             raise ValueError(f"{self.identifier} exists and is not a lake table")
+        path = properties[_SYNCED_PATH]
+        if path != table.folder.uri and not in_run_folder(path):
+            raise ValueError(f"{self.identifier} already names the lake table at {path}")
         listed = {field.name.lower(): field.dataType for field in self.read().schema}
         types = {field.name.lower(): field.dataType for field in fields}
         fits = (
-            properties[_SYNCED_PATH] == table.folder.uri
+            path == table.folder.uri
             and listed.items() <= types.items()
             and list(listed)[-len(levels) :] == [level.lower() for level in levels]
         )

@@ -6,29 +6,21 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeferry.functions.columns import ColumnOrName, column, or_default, quoted, type_of
+from lakeferry.functions.columns import column, quoted, type_of
 from lakeferry.operators.projection import no_rows
-from lakeferry.session import many_folders
+from lakeferry.session import many_folders, parallelism
 from lakeferry.sources.files import Folder
 
 WRITE_COLUMN = "_lake_write"
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _SMALL_FILE_BYTES = 4 * 1024 * 1024
-
-
-def partition_name(value: ColumnOrName) -> Column:
-    """The name of a value's partition: its text, with null and the empty string both as ``''``."""
-    return or_default(column(value).cast("string"), "")
-
-
-def partition_names(rows: DataFrame, value: ColumnOrName) -> set[str]:
-    """The names of the partitions that ``rows`` fall into."""
-    return {name for (name,) in rows.select(partition_name(value)).distinct().collect()}
+# Partitions that hash to one bucket share a task. Spare buckets cost nothing, as Spark merges them.
+_LEAST_BUCKETS = 200
 
 
 def decode_partition_name(folder: str) -> str:
@@ -113,6 +105,10 @@ class Dataset:
         """
         return self._written(self._rebalanced(rows), sort_by)
 
+    def plus_unshuffled(self, rows: DataFrame) -> "Dataset":
+        """Like :meth:`plus`, with a file per task: for rows that will be rewritten soon anyway."""
+        return self._written(rows, ())
+
     def replacing(self, rows: DataFrame) -> "Dataset":
         """Write ``rows`` in place of the partitions that they fall into."""
         written = self.only(()).plus(rows)
@@ -147,7 +143,10 @@ class Dataset:
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled so that a small partition has one task and a large one has many."""
-        return rows.hint("rebalance", *map(column, self._levels()))
+        if not self.partition:
+            return rows.hint("rebalance")
+        buckets = max(parallelism(rows.sparkSession), _LEAST_BUCKETS)
+        return rows.hint("rebalance", buckets, column(self.partition))
 
     def _written(self, rows: DataFrame, sort_by: Sequence[str]) -> "Dataset":
         widened = self.widened(rows.schema)

@@ -8,6 +8,8 @@ DEFAULT_DATABASE = "ods"
 DEFAULT_PARTITION = "lake_pt"
 MART_DATABASE = "mart"
 
+_REQUIRED = ("name", "key", "ordering", "partition")
+
 
 class TableType(StrEnum):
     """When changes are merged: as they are written, or on every read until a compaction."""
@@ -41,6 +43,7 @@ class TableSpec:
         derived_partition: SQL that computes ``partition`` for rows that come without it.
         tie_breakers: Columns of the changes that decide between equal ordering values.
         table_type: See :class:`TableType`.
+        max_pending_batches: How many batches a merge-on-read table holds before it compacts them.
         rule: See :class:`MergeRule`.
         move_partition: Whether a row follows its partition value, or stays where it first lay.
         hard_delete: Whether a deletion removes the row, or stays in the table as a tombstone.
@@ -55,6 +58,7 @@ class TableSpec:
     derived_partition: str | None = None
     tie_breakers: Sequence[str] = ()
     table_type: TableType = TableType.COPY_ON_WRITE
+    max_pending_batches: int = 24
     rule: MergeRule = MergeRule.ORDERING_WINS
     move_partition: bool = True
     hard_delete: bool = False
@@ -96,9 +100,6 @@ class TableSpec:
         return f"{self.database}.{self.name}"
 
 
-_REQUIRED = ("name", "key", "ordering", "partition")
-
-
 def _column_list(names: str | Sequence[str] | None) -> tuple[str, ...]:
     """Column names given as a list or as comma-separated text."""
     listed = names.split(",") if isinstance(names, str) else names or ()
