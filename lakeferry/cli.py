@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -16,10 +17,12 @@ SHOWN_ROWS = 100
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure ends the process with a non-zero status."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     parameters = arguments.parameters
     if not parameters.lstrip().startswith("{"):
         parameters = Path(parameters).read_text(encoding="utf-8")
-    spark = build_session(f"lakeferry {arguments.command}")
+    spark = build_session(f"lakeferry {arguments.command}", dict(arguments.conf))
     _deliver(run(spark, arguments.command, parameters), arguments.output)
 
 
@@ -34,9 +37,19 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("parameters", help=f"JSON, or a JSON file, with: {' '.join(entries)}")
         command.add_argument("--output", help="a new folder for all resulting rows, as Parquet")
+        command.add_argument(
+            "--conf", action="append", default=[], type=_setting, help="a Spark setting NAME=VALUE"
+        )
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text}")
+    return name, value
+
+
 def _deliver(result: object, output: str | None) -> None:
     match result:
         case DataFrame() if output:

@@ -66,9 +66,13 @@ def type_of(rows: DataFrame, name: str) -> T.DataType:
     return rows.select(quoted(name)).schema[0].dataType
 
 
+def has_column(rows: DataFrame, name: str) -> bool:
+    """Whether ``rows`` has the named column, in any case."""
+    return name.lower() in map(str.lower, rows.columns)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise ``ValueError`` unless ``rows`` has all the named columns, in any case."""
-    present = {name.lower() for name in rows.columns}
-    missing = [name for name in names if name.lower() not in present]
+    missing = [name for name in names if not has_column(rows, name)]
     if missing:
         raise ValueError(f"missing columns: {', '.join(missing)}")

@@ -35,8 +35,12 @@ class Lake:
 
     def open(self, name: str) -> LakeTable:
         """The existing keyed table ``database.table``; the database may be left out."""
+        return LakeTable.open(self.spark, self.storage(name).folder.uri)
+
+    def storage(self, name: str) -> VersionedTable:
+        """The commits and folders of ``database.table``, be it keyed or plain."""
         database, table = split_name(name)
-        return LakeTable.open(self.spark, self.path(table, database))
+        return VersionedTable(self.spark, self.path(table, database))
 
     def plain_table(
         self, name: str, partition: str | None = None, database: str = DEFAULT_DATABASE

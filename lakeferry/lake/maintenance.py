@@ -16,7 +16,7 @@ from lakeferry.functions.envelope import (
     is_tombstone,
 )
 from lakeferry.functions.partitions import in_partitions, partition_names
-from lakeferry.lake.table import LakeTable, as_lake_rows
+from lakeferry.lake.table import DELETED, LakeTable, as_lake_rows
 from lakeferry.operators.joins import fits_in_broadcast, lookup_join
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.projection import default_envelope
@@ -28,24 +28,30 @@ from lakeferry.workspace import checkpointed
 REPAIR_COLUMN = "_lake_repair"
 
 
-def delete_where(table: LakeTable, condition: Column) -> Commit:
+def delete_where(table: LakeTable, condition: Column, dataset: str = ROWS) -> Commit:
     """Physically remove the rows for which ``condition`` is true."""
     base = table.compact()
-    losing = partition_names(base.rows.read().where(condition), table.spec.partition)
+    stored = base.datasets.get(dataset)
+    if stored is None:
+        return base
+    losing = partition_names(stored.read().where(condition), stored.partition or F.lit(None))
     if not losing:
         return base
     stays = ~condition.eqNullSafe(True)
-    rows = base.rows.rewriting(losing, lambda stored: stored.where(stays), sort_by=table.spec.key)
-    return table.publish(base, "delete", {ROWS: rows})
+    thinned = stored.rewriting(losing, lambda rows: rows.where(stays), sort_by=table.spec.key)
+    return table.publish(base, "delete", {dataset: thinned})
 
 
 def purge_tombstones(table: LakeTable, run_date: date, retention_days: int) -> Commit:
     """Remove the tombstones captured more than ``retention_days`` before ``run_date``.
 
     A tombstone is what stops a late update from bringing its key back, so the retention should
-    exceed the longest capture delay. Tombstones with an unknown capture time stay.
+    exceed the longest capture delay. Tombstones with an unknown capture time stay. A table with
+    hard deletes forgets its deleted keys by the same rule.
     """
     expired = (F.col(CAPTURED) > 0) & captured_before(run_date - timedelta(days=retention_days))
+    if table.spec.hard_delete:
+        return delete_where(table, expired, DELETED)
     return delete_where(table, is_tombstone() & expired)
 
 

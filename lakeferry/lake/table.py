@@ -6,8 +6,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import ColumnOrName, require_columns
-from lakeferry.functions.envelope import is_live, is_tombstone
+from lakeferry.functions.columns import ColumnOrName, has_column, quoted, require_columns
+from lakeferry.functions.envelope import CAPTURED, is_live, is_tombstone
 from lakeferry.functions.partitions import partition_names
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.merge import PartitionedMerge
@@ -95,7 +95,7 @@ class LakeTable:
 
         Columns match by name: missing ones are null, and new ones are added to the table.
         """
-        base = self.storage.commit()
+        base = self._latest()
         changes = self.prepared(changes, base)
         if self.spec.table_type is TableType.COPY_ON_WRITE:
             return self.publish(base, "upsert", self._folded(base, changes), properties)
@@ -114,7 +114,7 @@ class LakeTable:
 
     def compact(self, due: Column | None = None) -> Commit:
         """Fold the pending changes into the rows: all of them, or those that are ``due``."""
-        base = self.storage.commit()
+        base = self._latest()
         pending = self.pending(base)
         if not pending.folders:
             return base
@@ -144,7 +144,7 @@ class LakeTable:
 
     def rank(self, rows: DataFrame) -> list[ColumnOrName]:
         """What rows of one key are compared by; a change has to exceed the stored row to win."""
-        ties = [name for name in self._tie_breakers() if name in rows.columns]
+        ties = [name for name in self._tie_breakers() if has_column(rows, name)]
         match self.spec.rule:
             case MergeRule.ARRIVAL_WINS:
                 return [COMMIT_COLUMN, self.spec.ordering, *ties]
@@ -160,6 +160,14 @@ class LakeTable:
         )
         return conform(stamped, base.rows.schema)
 
+    def _latest(self) -> Commit:
+        """The commit to build on; raises ``ValueError`` if it was written under other roles."""
+        base = self.storage.commit()
+        stored = TableSpec.from_dict(base.properties.get(SPEC) or self.spec.to_dict())
+        if stored.roles != self.spec.roles:
+            raise ValueError(f"only a load can change the roles {stored.roles} of {stored.name}")
+        return base
+
     def _tie_breakers(self) -> list[str]:
         return [*self.spec.tie_breakers, *POSITION_COLUMNS.values()]
 
@@ -213,9 +221,9 @@ class LakeTable:
 
     def _with_deletions(self, base: Commit, rows: DataFrame) -> Dataset:
         """Remember the keys that ``rows`` delete, so that no stale change brings one back."""
-        spec = self.spec
-        names = {*spec.key, spec.ordering, spec.partition, COMMIT_COLUMN, *self._tie_breakers()}
-        deletions = rows.where(is_tombstone()).select(*(c for c in rows.columns if c in names))
+        needed = [*self.spec.roles, *self._tie_breakers(), COMMIT_COLUMN, CAPTURED]
+        names = [name for name in rows.columns if name.lower() in map(str.lower, needed)]
+        deletions = rows.where(is_tombstone()).select(*map(quoted, names))
         known = base.datasets.get(DELETED) or self.storage.new_dataset(DELETED, None)
         return known.plus(deletions)
 
@@ -227,7 +235,7 @@ def as_lake_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """
     rows = numeric_version(rows, spec.ordering)
     rows = times_as_text(rows) if spec.times_as_text else zoneless_times(rows)
-    if spec.derived_partition and spec.partition.lower() not in map(str.lower, rows.columns):
+    if spec.derived_partition and not has_column(rows, spec.partition):
         rows = rows.withColumn(spec.partition, F.expr(spec.derived_partition))
-    require_columns(rows, [*spec.key, spec.ordering, spec.partition])
+    require_columns(rows, spec.roles)
     return rows

@@ -8,6 +8,7 @@ from lakeferry.marts.lookups import NAME_SOURCES, join_by_shop_name, reported_sh
 from lakeferry.marts.orders import live_orders
 from lakeferry.marts.rates import closing_dollar_rates
 from lakeferry.operators.joins import fits_in_broadcast, lookup_join
+from lakeferry.operators.reconcile import require_unique
 from lakeferry.operators.report import fixed_report
 
 
@@ -62,3 +63,9 @@ def join_fanout(orders: DataFrame, shops: DataFrame, exchange_rates: DataFrame)
         .withColumn("mart_rows", F.expr("shop_matches * greatest(rate_matches, 1)"))
         .where("mart_rows != 1")
     )
+
+
+def require_unique_lookups(shops: DataFrame, exchange_rates: DataFrame) -> None:
+    """Raise ``ValueError`` if a shop name or a day's dollar rate would multiply an order."""
+    require_unique(reported_shops(shops), ["shop_key"])
+    require_unique(closing_dollar_rates(exchange_rates), ["part_dt"])

@@ -1,11 +1,11 @@
 """The columns of the order mart, and how each derives from an order with its lookups."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import choose, or_default
+from lakeferry.functions.columns import ColumnOrName, choose, column, or_default
 from lakeferry.functions.times import utc_now
 from lakeferry.marts import labels
 from lakeferry.marts.managers import manager_id, manager_name
@@ -13,71 +13,16 @@ from lakeferry.marts.rates import in_yuan
 
 LOAD_TIME = "ins_date"
 
-# The mart's columns in their stored order.
-MART_COLUMNS = """
-    order_id import_time platform_id platform_name shop_id shop_name pay_amount pay_amount_cn
-    freight customer_id sale_time pay_time jiaoji_time send_time checkout_time change_state_time
-    sort_time receive_time carrier_user_id site order_type pay_type_id pay_type_name
-    order_status_id order_status_name country_id country_name post_type_id post_type_name
-    shipping_service processcenter_id processcenter_name jiaoji_user_name is_repeat_sent
-    profit_report is_delivery is_parent is_split is_replenishment is_pp_audit is_original
-    setting_code setting_name delivery_warehouse_id delivery_warehouse channel_track_status_id
-    channel_track_status order_source_type_id order_source_type receive_name phone city county
-    zip_code is_fba weight2 volume_weight trace_id product_manager_id product_manager_name
-    sales_user_id sales_user_name product_specialer_id product_specialer_name store_order
-    order_manager_id order_manager_name pay_transaction_id ins_date part_dt
-""".split()
-
-# A mart column reads the input column of its name, with or without underscores, except for these.
-_INPUTS = {
-    "channel_track_status_id": "channeltrackstatus",
-    "delivery_warehouse_id": "deliverywarehouse",
-    "import_time": "importdatetime",
-    "is_fba": "storeid",
-    "jiaoji_user_name": "jjuser",
-    "order_id": "id",
-    "order_source_type_id": "ordersourcetype",
-    "order_status_id": "stateid",
-    "pay_amount": "totalprice",
-    "pay_type_id": "paymenttype",
-    "post_type_id": "posttype",
-    "send_time": "senddate",
-    "setting_code": "setting",
-    "setting_name": "setting",
-    "sort_time": "sortgentime",
-    "zip_code": "zip",
-}
-
-_AMOUNTS = {"freight", "pay_amount", "volume_weight", "weight2"}
+# Stands for a step that the order has not reached.
+_NEVER = "1900-01-01 00:00:00"
 
-_LABELS = {
-    "channel_track_status": labels.TRACKING,
-    "delivery_warehouse": labels.WAREHOUSES,
-    "is_fba": labels.FULFILMENT,
-    "order_source_type": labels.ORDER_SOURCES,
-    "setting_name": labels.REQUESTS,
-}
-
-# What stands in for null.
-_DEFAULTS = {
-    **dict.fromkeys(["receive_time", "sort_time"], "1900-01-01 00:00:00"),
-    **dict.fromkeys(
-        """jiaoji_user_name order_type pay_transaction_id pay_type_name platform_name
-        post_type_name setting_code site""".split(),
-        "",
-    ),
-    **dict.fromkeys(
-        """is_delivery is_original is_parent is_pp_audit is_repeat_sent is_replenishment is_split
-        order_source_type_id post_type_id product_specialer_id profit_report sales_user_id
-        shop_id""".split(),
-        0,
-    ),
-}
+# An expression needs a running session, so each is built only when its column is selected.
+Definition = Callable[[], Column]
 
 
-def amount(value: Column) -> Column:
+def amount(value: ColumnOrName) -> Column:
     """A price or weight rounded half-up to four decimals; null if it is too large."""
-    return value.try_cast("decimal(18,4)")
+    return column(value).try_cast("decimal(18,4)")
 
 
 def customer_id() -> Column:
@@ -91,29 +36,104 @@ def _handover_time() -> Column:
     return choose("storeid", {labels.MARKETPLACE_STORE: F.col("importdatetime")}, F.col("jjdate"))
 
 
-_COMPUTED: dict[str, Callable[[], Column]] = {
+def _copied(source: str) -> Definition:
+    return lambda: F.col(source)
+
+
+def _filled(source: str, default: object) -> Definition:
+    return lambda: or_default(source, default)
+
+
+def _rounded(source: str) -> Definition:
+    return lambda: amount(source)
+
+
+def _labelled(source: str, names: Mapping) -> Definition:
+    return lambda: choose(source, names, "")
+
+
+# The mart's format: its columns in their stored order, each with its input and its default.
+_DEFINITIONS: dict[str, Definition] = {
+    "order_id": _copied("id"),
+    "import_time": _copied("importdatetime"),
+    "platform_id": _copied("platform_id"),
+    "platform_name": _filled("platform_name", ""),
+    "shop_id": _filled("shop_id", 0),
+    "shop_name": lambda: F.trim("detailshop"),
+    "pay_amount": _rounded("totalprice"),
+    "pay_amount_cn": lambda: in_yuan(amount("totalprice")),
+    "freight": _rounded("freight"),
     "customer_id": customer_id,
+    "sale_time": _copied("saletime"),
+    "pay_time": _copied("paytime"),
     "jiaoji_time": _handover_time,
+    "send_time": _copied("senddate"),
+    "checkout_time": _copied("checkouttime"),
+    "change_state_time": _copied("changestatetime"),
+    "sort_time": _filled("sortgentime", _NEVER),
+    "receive_time": _filled("receivetime", _NEVER),
+    "carrier_user_id": _copied("carrieruserid"),
+    "site": _filled("site", ""),
+    "order_type": _filled("ordertype", ""),
+    "pay_type_id": _copied("paymenttype"),
+    "pay_type_name": _filled("pay_type_name", ""),
+    "order_status_id": _copied("stateid"),
+    "order_status_name": _copied("order_status_name"),
+    "country_id": _copied("countryid"),
+    "country_name": _copied("country_name"),
+    "post_type_id": _filled("posttype", 0),
+    "post_type_name": _filled("post_type_name", ""),
+    "shipping_service": _copied("shipping_service"),
+    "processcenter_id": _copied("processcenterid"),
+    "processcenter_name": _copied("processcenter_name"),
+    "jiaoji_user_name": _filled("jjuser", ""),
+    "is_repeat_sent": _filled("isrepeatsent", 0),
+    "profit_report": _filled("profitreport", 0),
+    "is_delivery": _filled("isdelivery", 0),
+    "is_parent": _filled("isparent", 0),
+    "is_split": _filled("issplit", 0),
+    "is_replenishment": _filled("isreplenishment", 0),
+    "is_pp_audit": _filled("isppaudit", 0),
+    "is_original": _filled("isoriginal", 0),
+    "setting_code": _filled("setting", ""),
+    "setting_name": _labelled("setting", labels.REQUESTS),
+    "delivery_warehouse_id": _copied("deliverywarehouse"),
+    "delivery_warehouse": _labelled("deliverywarehouse", labels.WAREHOUSES),
+    "channel_track_status_id": _copied("channeltrackstatus"),
+    "channel_track_status": _labelled("channeltrackstatus", labels.TRACKING),
+    "order_source_type_id": _filled("ordersourcetype", 0),
+    "order_source_type": _labelled("ordersourcetype", labels.ORDER_SOURCES),
+    "receive_name": _copied("receivename"),
+    "phone": _copied("phone"),
+    "city": _copied("city"),
+    "county": _copied("county"),
+    "zip_code": _copied("zip"),
+    "is_fba": _labelled("storeid", labels.FULFILMENT),
+    "weight2": _rounded("weight2"),
+    "volume_weight": _rounded("volumeweight"),
+    "trace_id": _copied("traceid"),
+    "product_manager_id": _copied("productmanagerid"),
+    "product_manager_name": _copied("product_manager_name"),
+    "sales_user_id": _filled("salesuserid", 0),
+    "sales_user_name": _copied("sales_user_name"),
+    "product_specialer_id": _filled("productspecialerid", 0),
+    "product_specialer_name": _copied("product_specialer_name"),
+    "store_order": _copied("storeorder"),
     "order_manager_id": manager_id,
     "order_manager_name": manager_name,
-    "pay_amount_cn": lambda: in_yuan(amount(F.col("totalprice"))),
-    "shop_name": lambda: F.trim("detailshop"),
+    "pay_transaction_id": _filled("paytransactionid", ""),
     LOAD_TIME: utc_now,
+    "part_dt": _copied("part_dt"),
 }
 
+MART_COLUMNS = tuple(_DEFINITIONS)
+
+
+def mart_columns(*names: str) -> list[Column]:
+    """The named mart columns, for orders that have the lookups which those columns read."""
+    return [_DEFINITIONS[name]().alias(name) for name in names]
+
 
 def select_mart_columns(orders: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The named mart columns of ``orders``, which need only the lookups that those columns read."""
-    present = set(orders.columns)
-    return orders.select(*(_mart_column(name, present).alias(name) for name in names))
-
-
-def _mart_column(name: str, present: set[str]) -> Column:
-    if name in _COMPUTED:
-        return _COMPUTED[name]()
-    value = F.col(_INPUTS.get(name) or (name if name in present else name.replace("_", "")))
-    if name in _AMOUNTS:
-        return amount(value)
-    if name in _LABELS:
-        return choose(value, _LABELS[name], "")
-    return or_default(value, _DEFAULTS[name]) if name in _DEFAULTS else value
+    """Just the named mart columns of ``orders``."""
+    return orders.select(*mart_columns(*names))

@@ -24,13 +24,21 @@ def live_orders(orders: DataFrame) -> DataFrame:
     return orders.where(is_live()).withColumn("part_dt", day_of("importdatetime"))
 
 
-def recent_orders(orders: DataFrame, run_date: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def recent_orders(
+    orders: DataFrame,
+    run_date: date,
+    horizon_days: int = HORIZON_DAYS,
+    import_month: str | None = None,
+) -> DataFrame:
     """The live orders imported since ``horizon_days`` before ``run_date``.
 
     The bound takes the column's own type, timestamp or text, so that it reaches the Parquet scan.
+    If the partition column ``import_month`` follows the import time, older files are not opened.
     """
-    first_day = (run_date - timedelta(days=horizon_days)).isoformat()
-    bound = F.lit(first_day).cast(type_of(orders, "importdatetime"))
+    first_day = run_date - timedelta(days=horizon_days)
+    if import_month:
+        orders = orders.where(F.col(import_month) >= f"{first_day:%Y-%m}")
+    bound = F.lit(first_day.isoformat()).cast(type_of(orders, "importdatetime"))
     return live_orders(orders.where(F.col("importdatetime") >= bound))
 
 

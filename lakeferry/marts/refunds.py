@@ -12,6 +12,7 @@ from lakeferry.functions.times import utc_now
 from lakeferry.marts.labels import NO, REFUND_REASONS, YES
 from lakeferry.operators.joins import fits_in_broadcast, lookup_join
 from lakeferry.operators.profile import distinct_sketch
+from lakeferry.workspace import checkpointed
 
 LINE = ["order_id", "product_id", "property_id"]
 
@@ -144,10 +145,15 @@ def refunds_without_shipment(shipped: DataFrame, refunds: DataFrame) -> DataFram
     """
     lines = with_order_id(shipped).select(*LINE)
     refunded = after_shipping(refunds).groupBy(*LINE).agg(F.count("*").alias("refund_rows"))
-    unmatched = refunded.join(lines.distinct(), LINE, "anti")
-    for found, key in {"has_order": LINE[:1], "has_product": LINE[:2]}.items():
-        known = lines.select(*key).distinct().withColumn(found, F.lit(True))
-        unmatched = unmatched.join(known, key, "left")
+    unmatched = checkpointed(refunded.join(lines.distinct(), LINE, "anti"))
+    # Unlike a line, an order may stand for many rows: all those with an empty number share one.
+    orders, small = unmatched.select("order_id").distinct(), fits_in_broadcast(unmatched)
+    related = lookup_join(lines, orders, ["order_id"], "semi", small=small)
+    related = checkpointed(related.select("order_id", "product_id").distinct())
+    small = fits_in_broadcast(related)
+    for found, key in {"has_order": ["order_id"], "has_product": related.columns}.items():
+        known = related.select(*key).distinct().withColumn(found, F.lit(True))
+        unmatched = lookup_join(unmatched, known, key, small=small)
     cause = (
         F.when(F.expr("order_id IS NULL OR product_id IS NULL OR property_id IS NULL"), "null_key")
         .when(F.isnull("has_order"), "no_order")

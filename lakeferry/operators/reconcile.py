@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import or_default, row_of
+from lakeferry.functions.columns import has_column, or_default, row_of
 from lakeferry.functions.envelope import DELETE, EVENT, is_tombstone
 from lakeferry.functions.times import epoch_seconds, floor_multiple
 from lakeferry.operators.report import fixed_report
@@ -30,11 +30,19 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], version: str) -> DataFram
     )
 
 
+def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
+    """Raise ``ValueError``, with an example, if a key has more than one row."""
+    counts = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
+    example = counts.where("row_count > 1").first()
+    if example:
+        raise ValueError(f"a key is not unique: {example.asDict()}")
+
+
 def table_health(
     rows: DataFrame, key: Sequence[str], version: str, window: VersionWindow
 ) -> DataFrame:
     """One row: all rows, those in the closed version ``window``, keys, repeats and tombstones."""
-    deleted = is_tombstone() if EVENT in map(str.lower, rows.columns) else F.lit(False)
+    deleted = is_tombstone() if has_column(rows, EVENT) else F.lit(False)
     per_key = rows.groupBy(*key).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col(version).between(*window)).alias("window_count"),

@@ -23,6 +23,12 @@ DEFAULT_SLICE_ROWS = 25_000
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 
+# The cuts enter the plan as one JSON literal, whose times would otherwise lose their microseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class WindowFunction:
@@ -158,10 +164,10 @@ class SlicedWindow:
             places.sample(fraction=per_slice / slice_rows, seed=0)
             .withColumn("sampled", F.count("*").over(Window.partitionBy("key_hash")))
             .where(F.col("sampled") > 2 * per_slice)
-            .agg(F.collect_set("key_hash"), F.size(chosen), F.to_json(chosen))
+            .agg(F.collect_set("key_hash"), F.size(chosen), F.to_json(chosen, _EXACT_TIMES))
             .first()
         )
-        cuts = F.from_json(F.lit(cuts), T.ArrayType(places.schema["place"].dataType))
+        cuts = F.from_json(F.lit(cuts), T.ArrayType(places.schema["place"].dataType), _EXACT_TIMES)
         number = range_number(self._place, cuts, cut_count)
         return large_keys, F.when(self._key_hash.isin(large_keys), number).otherwise(0)
 

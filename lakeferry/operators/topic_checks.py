@@ -12,6 +12,7 @@ from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.report import fixed_report
 from lakeferry.operators.sliced_window import SlicedWindow, previous_row
 from lakeferry.operators.wire import from_wire, inspect, with_fields
+from lakeferry.workspace import checkpointed
 
 _MAX_ZONE_HOURS = 14
 
@@ -95,10 +96,13 @@ def time_encoding_verdicts(
     The verdicts are ``equal``, ``seconds``, ``microseconds``, ``zone_shift`` and ``other``.
     """
     numbers = T.StructType().add(key, "long").add(time, "long")
-    sent = (
+    # A salted join reads its left side twice, and parsing is too costly for that.
+    sent = checkpointed(
         inspect(messages, numbers, [key])
         .select(day_of("sent_at").alias("sent_day"), "record.*")
         .dropna(subset=[key, time])
+        .groupBy("sent_day", key, time)
+        .agg(F.count("*").alias("messages"))
     )
     known = source.dropna(subset=time).select(key, epoch_millis(time).alias("true_millis"))
 
@@ -114,5 +118,5 @@ def time_encoding_verdicts(
     return (
         lookup_join(sent, known, [key], "inner")
         .groupBy("sent_day", or_default(verdict, "other").alias("verdict"))
-        .agg(F.count("*").alias("message_count"), F.count_distinct(key).alias("key_count"))
+        .agg(F.sum("messages").alias("message_count"), F.count_distinct(key).alias("key_count"))
     )

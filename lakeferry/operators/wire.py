@@ -5,7 +5,7 @@ milliseconds, dates epoch days and binary values base64. A missing or null field
 value breaks its field's type, and the message is faulty rather than guessed at.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -30,9 +30,8 @@ _LAST_MILLIS = millis_at(date.max) + DAY_MILLIS - 1
 # that precedes it, skipping strings whole so that their content is never taken for a number.
 _MAY_HAVE_FRACTION = r":\s*-?[0-9]++[.eE]"
 _FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_UP_TO_FRACTION = (
-    rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
-)
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_FRACTION = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
 
 
 def wire_values(rows: DataFrame, bookkeeping_prefix: str = BOOKKEEPING_PREFIX) -> DataFrame:
@@ -94,17 +93,23 @@ def from_wire(text: Column, data_type: T.DataType) -> Column:
     raise ValueError(f"no wire type for {data_type.simpleString()}")
 
 
-def inspect(messages: DataFrame, schema: T.StructType, key: Sequence[str]) -> DataFrame:
+def inspect(
+    messages: DataFrame, schema: T.StructType, key: Sequence[str], expendable: Collection[str] = ()
+) -> DataFrame:
     """Add each message's decoded ``record`` and, if it cannot be applied, the ``reason``.
 
-    Reasons are ``empty``, ``malformed``, ``bad_value`` (see ``bad_fields``) and ``no_key``.
+    Reasons are ``empty``, ``malformed``, ``bad_value`` (see ``bad_fields``) and ``no_key``. A
+    broken value in an ``expendable`` field is no fault, but is read as null.
     """
     fields, record = F.col("fields"), F.col("record")
     values = [from_wire(fields[field.name], field.dataType).alias(field.name) for field in schema]
     decoded = with_fields(messages, schema.names).withColumn("record", F.struct(*values))
 
-    breakable = sorted(field.name for field in schema if field.dataType != T.StringType())
-    broken = [F.when(fields[name].isNotNull() & record[name].isNull(), name) for name in breakable]
+    breakable = {field.name for field in schema if field.dataType != T.StringType()}
+    broken = [
+        F.when(fields[name].isNotNull() & record[name].isNull(), name)
+        for name in sorted(breakable.difference(expendable))
+    ]
     reason = (
         F.when(F.col("payload").isNull() | (F.col("payload") == ""), "empty")
         .when(fields.isNull(), "malformed")

@@ -1,18 +1,27 @@
-"""Sources as a job's JSON parameters name them."""
+"""Tables, sources and topics as a job's JSON parameters name them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeferry.lake.layout import Lake
+from lakeferry.lake.table import LakeTable
 from lakeferry.sources.jdbc import read_database_table
 from lakeferry.sources.sql import run_query
 from lakeferry.sources.topic import FolderTopic, kafka_stream
+from lakeferry.spec import TableSpec
 
 Source = str | Mapping
+Table = str | Mapping
+
+
+def spec_of(lake: Lake, table: Table) -> TableSpec:
+    """The spec with the given fields, or that of the existing table of the given name."""
+    return lake.open(table).spec if isinstance(table, str) else TableSpec.from_dict(table)
 
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
-    """The rows of a catalog table given by name, or of a ``parquet``, ``sql`` or ``jdbc`` entry."""
+    """The rows of a catalog table given by name, or of an entry that says where they are."""
     match source:
         case str():
             return spark.table(source)
@@ -22,7 +31,11 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
             return run_query(spark, text, source.get("values", ()))
         case {"jdbc": url, **options}:
             return read_database_table(spark, url, **options)
-    raise ValueError("a source is a table name, or has one of the entries parquet, sql and jdbc")
+        case {"snapshot": path}:
+            return LakeTable.open(spark, path).read(source.get("commit"))
+        case {"folder": path}:
+            return FolderTopic(spark, path).read()
+    raise ValueError("a source is a name, or has one of: parquet, sql, jdbc, snapshot, folder")
 
 
 def read_messages(spark: SparkSession, topic: Mapping) -> DataFrame:
@@ -32,4 +45,4 @@ def read_messages(spark: SparkSession, topic: Mapping) -> DataFrame:
             return FolderTopic(spark, path).stream(**options)
         case {"kafka": servers, **options}:
             return kafka_stream(spark, servers, **options)
-    raise ValueError("a topic has one of the entries folder and kafka")
+    raise ValueError("a topic has one of: folder, kafka")

@@ -4,6 +4,7 @@ One Spark job encodes all outstanding pages side by side. They are then publishe
 a rename followed by a cursor entry, so the cost of a run does not multiply with its pages.
 """
 
+import logging
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Window
@@ -24,6 +25,8 @@ from lakeferry.workspace import checkpointed
 PAGE_SIZE = 100_000
 TEST_PAGE_SIZE = 100
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Cursor:
@@ -72,6 +75,7 @@ def extract_changes(
     for messages, version in sorted(tuple(map(int, end.split("_"))) for end in ends):
         cursor = Cursor(cursor.pages + 1, messages, version)
         pages.publish(draft / f"until={messages}_{version}", cursor)
+    _log.info("%s is extracted up to %s", spec.qualified_name, cursor)
     return cursor
 
 

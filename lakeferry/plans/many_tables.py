@@ -14,8 +14,8 @@ from lakeferry.lake.table import LakeTable
 from lakeferry.operators.paging import rows_after
 from lakeferry.operators.projection import numeric_version
 from lakeferry.plans.bootstrap import bootstrap
+from lakeferry.plans.configured import Source
 from lakeferry.session import many_folders
-from lakeferry.sources.configured import Source
 from lakeferry.spec import TableSpec
 
 # Commit property: the highest value of the position column that has been upserted.

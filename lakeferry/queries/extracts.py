@@ -15,7 +15,8 @@ from lakeferry.plans.extract import (
     published_pages,
     trial_page,
 )
-from lakeferry.queries.retail import LABELS, ORDER_LOG, SOURCE_LABELS_SQL, VERSION
+from lakeferry.queries.retail import LABELS, ORDER_LOG, VERSION
+from lakeferry.queries.shared_sql import SOURCE_LABELS_SQL
 from lakeferry.sources.parquet import read_table
 
 # The log number up to which the order log has been extracted.

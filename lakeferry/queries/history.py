@@ -12,16 +12,14 @@ from lakeferry.operators import history
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.queries.retail import (
     JUNE,
-    LIVE_SQL,
     ORDER_RANK,
-    ORDER_RANK_SQL,
-    ORDER_STATES_SQL,
     ORDER_SUMMARY,
     ORDERS,
     VERSION,
     current_orders,
     order_versions,
 )
+from lakeferry.queries.shared_sql import LIVE_SQL, ORDER_RANK_SQL, ORDER_STATES_SQL
 from lakeferry.sources.parquet import read_table
 
 

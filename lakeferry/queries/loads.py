@@ -21,17 +21,8 @@ from lakeferry.plans.many_tables import (
     sync_tables,
 )
 from lakeferry.plans.onboard import onboard
-from lakeferry.queries.retail import (
-    JUNE,
-    LABELS,
-    ORDER_LOG,
-    ORDER_STATES_SQL,
-    ORDERS,
-    SOURCE_LABELS_SQL,
-    VERSION,
-    as_text_sql,
-    capture_batches,
-)
+from lakeferry.queries.retail import JUNE, LABELS, ORDER_LOG, ORDERS, VERSION, capture_batches
+from lakeferry.queries.shared_sql import ORDER_STATES_SQL, SOURCE_LABELS_SQL, as_text_sql
 from lakeferry.sources.catalog import CatalogTable
 from lakeferry.sources.parquet import read_table, table_path
 from lakeferry.spec import DEFAULT_DATABASE, DEFAULT_PARTITION, TableSpec, month_rule

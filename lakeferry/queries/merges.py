@@ -13,17 +13,19 @@ from lakeferry.lake.table import COMMIT_COLUMN
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.merge import merge_by_arrival, merge_by_ordering
 from lakeferry.queries.retail import (
-    LIVE_SQL,
     LOG_COLUMNS,
     ORDER_RANK,
-    ORDER_RANK_SQL,
-    ORDER_STATES_SQL,
     ORDER_SUMMARY,
-    ORDER_SUMMARY_SQL,
     ORDERS,
     capture_batches,
     loaded_order_table,
 )
+from lakeferry.queries.shared_sql import (
+    LIVE_SQL,
+    ORDER_RANK_SQL,
+    ORDER_STATES_SQL,
+    ORDER_SUMMARY_SQL,
+)
 from lakeferry.sources.parquet import read_table
 from lakeferry.spec import TableType
 

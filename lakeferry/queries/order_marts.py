@@ -1,128 +1,85 @@
 """The order mart, its parts and audits, and smaller reports over the orders."""
 
-from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.lake.layout import Lake
-from lakeferry.marts import audits, labels, orders
+from lakeferry.marts import audits, orders
 from lakeferry.marts.lookups import NAME_SOURCES, with_shops
 from lakeferry.marts.managers import top_lines
-from lakeferry.marts.order_columns import LOAD_TIME, MART_COLUMNS, select_mart_columns
+from lakeferry.marts.order_columns import LOAD_TIME, MART_COLUMNS, mart_columns, select_mart_columns
 from lakeferry.marts.rates import closing_quotes
 from lakeferry.operators.latest import latest_per_key
+from lakeferry.queries.mart_column_sql import MART_COLUMN_SQL, columns_sql
 from lakeferry.queries.retail import (
     COPY_DATE,
-    LIVE_SQL,
     ORDER_RANK,
-    ORDER_STATES_SQL,
     ORDERS,
     RUN_DATE,
     copied_orders,
     current_orders,
     loaded_order_table,
 )
+from lakeferry.queries.shared_sql import LIVE_SQL, ORDER_STATES_SQL
 from lakeferry.sources.parquet import read_table
 
-_CORE_COLUMNS = """
-    order_id platform_id shop_id shop_name pay_amount pay_amount_cn platform_name pay_type_name
-    post_type_name order_status_name country_name processcenter_name product_manager_name
-    sales_user_name product_specialer_name part_dt
-""".split()
-
-_DECODED_COLUMNS = """
-    order_id setting_code setting_name delivery_warehouse channel_track_status order_source_type_id
-    order_source_type is_fba
-""".split()
-
-_DEFAULTED_COLUMNS = """
-    order_id customer_id pay_amount freight weight2 volume_weight jiaoji_time sort_time receive_time
-    site order_type pay_transaction_id post_type_id sales_user_id product_specialer_id
-    is_repeat_sent profit_report is_delivery is_parent is_split is_replenishment is_pp_audit
-    is_original
-""".split()
-
-
-def _case_sql(code: str, choices: Mapping, otherwise: str) -> str:
-    branches = " ".join(f"WHEN {key!r} THEN {value}" for key, value in choices.items())
-    return f"CASE {code} {branches} ELSE {otherwise} END"
-
-
-def _label_sql(code: str, names: Mapping) -> str:
-    return _case_sql(code, {key: f"'{name}'" for key, name in names.items()}, "''")
-
-
-def _manager_sql(attribute: str, specialist: str, otherwise: str) -> str:
-    by_product = {n: f"manager_{n}_{attribute}" for n in labels.PRODUCT_MANAGED_PLATFORMS}
-    return _case_sql("category", {12: specialist, **by_product}, otherwise)
+_CORE_COLUMNS = (
+    "order_id",
+    "platform_id",
+    "shop_id",
+    "shop_name",
+    "pay_amount",
+    "pay_amount_cn",
+    "platform_name",
+    "pay_type_name",
+    "post_type_name",
+    "order_status_name",
+    "country_name",
+    "processcenter_name",
+    "product_manager_name",
+    "sales_user_name",
+    "product_specialer_name",
+    "part_dt",
+)
 
+_DECODED_COLUMNS = (
+    "order_id",
+    "setting_code",
+    "setting_name",
+    "delivery_warehouse",
+    "channel_track_status",
+    "order_source_type_id",
+    "order_source_type",
+    "is_fba",
+)
 
-_NAME_SQL = {
-    name: f"(SELECT code_name FROM code_names WHERE kind = '{kind}' AND code_id = {code})"
-    for name, (code, kind) in {**NAME_SOURCES, "platform_name": ("category", "platform")}.items()
-}
-_MANAGER_ID_SQL = _manager_sql("id", "productspecialerid", "productmanagerid")
-_MANAGER_NAME_SQL = _manager_sql(
-    "name", _NAME_SQL["product_specialer_name"], _NAME_SQL["product_manager_name"]
+_DEFAULTED_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "pay_amount",
+    "freight",
+    "weight2",
+    "volume_weight",
+    "jiaoji_time",
+    "sort_time",
+    "receive_time",
+    "site",
+    "order_type",
+    "pay_transaction_id",
+    "post_type_id",
+    "sales_user_id",
+    "product_specialer_id",
+    "is_repeat_sent",
+    "profit_report",
+    "is_delivery",
+    "is_parent",
+    "is_split",
+    "is_replenishment",
+    "is_pp_audit",
+    "is_original",
 )
-_ZERO_IF_NULL = """
-    sales_user_id product_specialer_id is_repeat_sent profit_report is_delivery is_parent is_split
-    is_replenishment is_pp_audit is_original
-""".split()
-
-_MART_COLUMN_SQL = {
-    **_NAME_SQL,
-    **{
-        name: f"coalesce({_NAME_SQL[name]}, '')"
-        for name in ("pay_type_name", "platform_name", "post_type_name")
-    },
-    **{name: f"coalesce({name.replace('_', '')}, 0)" for name in _ZERO_IF_NULL},
-    "channel_track_status": _label_sql("channeltrackstatus", labels.TRACKING),
-    "channel_track_status_id": "channeltrackstatus",
-    "customer_id": "coalesce(nullif(trim(buyeruserid, ' '), ''), id)",
-    "delivery_warehouse": _label_sql("deliverywarehouse", labels.WAREHOUSES),
-    "delivery_warehouse_id": "deliverywarehouse",
-    "freight": "TRY_CAST(freight AS DECIMAL(18, 4))",
-    "import_time": "importdatetime",
-    "is_fba": _label_sql("storeid", labels.FULFILMENT),
-    "jiaoji_time": "if(storeid = 'fba.example', importdatetime, jjdate)",
-    "jiaoji_user_name": "coalesce(jjuser, '')",
-    "order_id": "id",
-    "order_manager_id": f"coalesce({_MANAGER_ID_SQL}, 0)",
-    "order_manager_name": f"coalesce({_MANAGER_NAME_SQL}, '')",
-    "order_source_type": _label_sql("ordersourcetype", labels.ORDER_SOURCES),
-    "order_source_type_id": "coalesce(ordersourcetype, 0)",
-    "order_status_id": "stateid",
-    "order_type": "coalesce(ordertype, '')",
-    "part_dt": "CAST(importdatetime AS DATE)",
-    "pay_amount": "TRY_CAST(totalprice AS DECIMAL(18, 4))",
-    "pay_amount_cn": "TRY_CAST(totalprice AS DECIMAL(18, 4)) / nullif(ratecn, 0)",
-    "pay_transaction_id": "coalesce(paytransactionid, '')",
-    "pay_type_id": "paymenttype",
-    "platform_id": "category",
-    "post_type_id": "coalesce(posttype, 0)",
-    "product_id": "main_product",
-    "receive_time": "coalesce(receivetime, '1900-01-01')",
-    "send_time": "senddate",
-    "setting_code": "coalesce(setting, '')",
-    "setting_name": _label_sql("setting", labels.REQUESTS),
-    "shipping_service": "shipping_service",
-    "shop_id": "coalesce(shop_id, 0)",
-    "shop_name": "trim(detailshop, ' ')",
-    "site": "coalesce(site, '')",
-    "sort_time": "coalesce(sortgentime, '1900-01-01')",
-    "volume_weight": "TRY_CAST(volumeweight AS DECIMAL(18, 4))",
-    "weight2": "TRY_CAST(weight2 AS DECIMAL(18, 4))",
-    "zip_code": "zip",
-}
-
-
-def _columns_sql(names: Sequence[str]) -> str:
-    return ", ".join(
-        f"{_MART_COLUMN_SQL.get(name, name.replace('_', ''))} AS {name}" for name in names
-    )
 
 
 def latest_rate_per_day(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -187,7 +144,7 @@ def build_order_mart(
 
 
 BUILD_ORDER_MART_SQL = f"""
-SELECT {_columns_sql(_CORE_COLUMNS)}
+SELECT {columns_sql(_CORE_COLUMNS)}
 FROM order_headers JOIN shops ON {_SHOP_MATCH_SQL} {_RATE_JOIN_SQL}
 WHERE importdatetime >= '2023-08-25' AND {LIVE_SQL}
 """
@@ -203,7 +160,7 @@ def build_order_mart_full_width(
     table = loaded_order_table(spark, sf_dir)
     table.upsert(read_table(spark, sf_dir, "order_changes"))
     rows = orders.order_mart(
-        orders.recent_orders(table.read(), run_date, horizon_days),
+        orders.recent_orders(table.read(), run_date, horizon_days, import_month=ORDERS.partition),
         *_tables(spark, sf_dir, "shops", "code_names", "exchange_rates", "order_lines", "products"),
     )
     mart = Lake.temporary(spark).mart("order_mart", "part_dt")
@@ -213,7 +170,7 @@ def build_order_mart_full_width(
 
 BUILD_ORDER_MART_FULL_WIDTH_SQL = f"""
 WITH {ORDER_STATES_SQL}
-SELECT {_columns_sql([name for name in MART_COLUMNS if name != LOAD_TIME])}
+SELECT {columns_sql([name for name in MART_COLUMNS if name != LOAD_TIME])}
 FROM current_orders JOIN shops ON {_SHOP_MATCH_SQL} {_RATE_JOIN_SQL} {_PRODUCT_JOIN_SQL}
 WHERE importdatetime >= '2023-10-25' AND {LIVE_SQL}
 """
@@ -227,11 +184,16 @@ def rerun_order_mart_after_upsert(spark: SparkSession, sf_dir: str) -> DataFrame
     lake = Lake.temporary(spark)
     table, mart = lake.table(ORDERS), lake.mart("order_mart_rolling", "part_dt")
     shops = read_table(spark, sf_dir, "shops")
-    names = ["order_id", "shop_id", "platform_id", "stateid", "totalprice", "run_date", "part_dt"]
 
     def run(source: DataFrame, run_date: date) -> None:
-        recent = orders.recent_orders(source, run_date).withColumn("run_date", F.lit(run_date))
-        mart.overwrite_partitions(select_mart_columns(with_shops(recent, shops), names))
+        rows = with_shops(orders.recent_orders(source, run_date), shops).select(
+            *mart_columns("order_id", "shop_id", "platform_id"),
+            "stateid",
+            "totalprice",
+            F.lit(run_date).alias("run_date"),
+            "part_dt",
+        )
+        mart.overwrite_partitions(rows)
 
     table.load(read_table(spark, sf_dir, "order_headers"))
     run(table.read(), COPY_DATE)
@@ -260,8 +222,8 @@ def route_order_managers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 ROUTE_ORDER_MANAGERS_SQL = f"""
-SELECT {_columns_sql(["order_id", "platform_id", "product_id"])},
-       {_columns_sql(["order_manager_id", "order_manager_name"])}
+SELECT {columns_sql(["order_id", "platform_id", "product_id"])},
+       {columns_sql(["order_manager_id", "order_manager_name"])}
 FROM order_headers JOIN shops ON {_SHOP_MATCH_SQL} {_PRODUCT_JOIN_SQL} WHERE {LIVE_SQL}
 """
 
@@ -271,7 +233,7 @@ def decode_order_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return select_mart_columns(read_table(spark, sf_dir, "order_headers"), _DECODED_COLUMNS)
 
 
-DECODE_ORDER_CODES_SQL = f"SELECT {_columns_sql(_DECODED_COLUMNS)} FROM order_headers"
+DECODE_ORDER_CODES_SQL = f"SELECT {columns_sql(_DECODED_COLUMNS)} FROM order_headers"
 
 
 def fill_order_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -279,7 +241,7 @@ def fill_order_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
     return select_mart_columns(read_table(spark, sf_dir, "order_headers"), _DEFAULTED_COLUMNS)
 
 
-FILL_ORDER_DEFAULTS_SQL = f"SELECT {_columns_sql(_DEFAULTED_COLUMNS)} FROM order_headers"
+FILL_ORDER_DEFAULTS_SQL = f"SELECT {columns_sql(_DEFAULTED_COLUMNS)} FROM order_headers"
 
 
 def convert_orders_as_of_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -349,7 +311,7 @@ def daily_shop_revenue(
 DAILY_SHOP_REVENUE_SQL = f"""
 WITH {ORDER_STATES_SQL}
 SELECT CAST(importdatetime AS DATE) AS part_dt, upper(trim(detailshop, ' ')) AS shop_key,
-       count(*) AS order_count, count(DISTINCT {_MART_COLUMN_SQL["customer_id"]}) AS customer_count,
+       count(*) AS order_count, count(DISTINCT {MART_COLUMN_SQL["customer_id"]}) AS customer_count,
        sum(totalprice) AS revenue
 FROM current_orders WHERE importdatetime >= '2023-10-25' AND {LIVE_SQL} GROUP BY ALL
 """

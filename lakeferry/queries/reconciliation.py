@@ -9,14 +9,12 @@ from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.projection import times_as_text
 from lakeferry.queries.retail import (
     CHECKED_VERSIONS,
-    LABEL_FIELDS_SQL,
     LABELS,
-    LAKE_LABELS_SQL,
-    SOURCE_LABELS_SQL,
     VERSION,
     label_versions,
     source_labels,
 )
+from lakeferry.queries.shared_sql import LABEL_FIELDS_SQL, LAKE_LABELS_SQL, SOURCE_LABELS_SQL
 from lakeferry.sources.parquet import read_table
 
 

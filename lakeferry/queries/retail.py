@@ -103,84 +103,3 @@ def label_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return as_lake_rows(read_table(spark, sf_dir, "label_copy"), LABELS).unionByName(
         decode(messages, label_wire_schema(spark, sf_dir), LABELS.key), allowMissingColumns=True
     )
-
-
-LIVE_SQL = "sysevent IS DISTINCT FROM 'DELETE'"
-ORDER_SUMMARY_SQL = ", ".join(ORDER_SUMMARY)
-ORDER_RANK_SQL = "modifytimestamp DESC NULLS LAST, primaryid DESC NULLS LAST"
-
-ORDER_STATES_SQL = f"""
-changes AS (
-    SELECT *, strftime(importdatetime, '%Y-%m') AS lake_pt, epoch_ms(record_timemillis) AS captured
-    FROM order_changes
-), headers AS (
-    SELECT *, strftime(importdatetime, '%Y-%m') AS lake_pt FROM order_headers
-), versions AS (
-    SELECT * FROM headers UNION ALL BY NAME SELECT * FROM changes
-), copied_orders AS (
-    SELECT * FROM headers
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY modifytimestamp DESC) = 1
-), orders_before_june AS (
-    SELECT * FROM versions WHERE primaryid IS NULL OR captured < '2024-06-01'
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {ORDER_RANK_SQL}) = 1
-), current_orders AS (
-    SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY id ORDER BY {ORDER_RANK_SQL}) = 1
-)"""
-
-SOURCE_LABELS_SQL = """
-source_labels AS (
-    SELECT * REPLACE (CAST('0x' || hex(modifytimestamp) AS BIGINT) AS modifytimestamp)
-    FROM label_source
-)"""
-
-_WHOLE_NUMBER_SQL = "CASE WHEN regexp_full_match({0}, '-?[0-9]+') THEN {0} END"
-_WIRE_VALUE_SQL = {
-    "{0}": """customerlabel keywords title productcode lang adduser upc marketuser markettitle
-        marketisnotonline hrowkey sysevent lake_pt""",
-    f"TRY_CAST({_WHOLE_NUMBER_SQL} AS INTEGER)": "enabled autochangeprice isdeleted",
-    f"TRY_CAST({_WHOLE_NUMBER_SQL} AS BIGINT)": """labelid productid propertyid smtisnotonline
-        marketshiparea lastsynctime modifytimestamp deleteduserid record_timemillis""",
-    f"""CASE WHEN TRY_CAST({_WHOLE_NUMBER_SQL} AS BIGINT)
-        BETWEEN -62135596800000 AND 253402300799999
-        THEN epoch_ms(TRY_CAST({{0}} AS BIGINT)) END""": "adddatetime deletedtime",
-    """CASE WHEN regexp_full_match({0}, '-?[0-9]{{1,20}}([.][0-9]{{1,10}})?')
-        THEN TRY_CAST({0} AS DECIMAL(30, 10)) END""": "marketprice",
-}
-LABEL_FIELDS_SQL = {
-    name: template.format(f"json_extract_string(object, '{name}')")
-    for template, names in _WIRE_VALUE_SQL.items()
-    for name in names.split()
-}
-_DECODED_SQL = ", ".join(f"{value} AS {name}" for name, value in LABEL_FIELDS_SQL.items())
-_BROKEN_SQL = ", ".join(
-    f"CASE WHEN json_type(object, '{name}') != 'NULL' AND {name} IS NULL THEN '{name}' END"
-    for name in sorted(LABEL_FIELDS_SQL)
-)
-
-MESSAGES_SQL = f"""
-parsed AS (
-    SELECT *, CASE WHEN NOT json_valid(payload) THEN NULL
-                   WHEN json_type(payload) = 'OBJECT' THEN payload END AS object
-    FROM label_topic
-), decoded AS (
-    SELECT *, {_DECODED_SQL} FROM parsed
-), messages AS (
-    SELECT *, nullif(concat_ws(',', {_BROKEN_SQL}), '') AS bad_fields FROM decoded
-), good_messages AS (
-    SELECT * FROM messages WHERE bad_fields IS NULL AND labelid IS NOT NULL
-)"""
-
-LAKE_LABELS_SQL = f"""{MESSAGES_SQL}, lake_labels AS (
-    SELECT * FROM (
-        SELECT *, strftime(adddatetime, '%Y-%m') AS lake_pt FROM label_copy
-        UNION ALL BY NAME SELECT * FROM good_messages
-    ) QUALIFY row_number() OVER (
-        PARTITION BY labelid ORDER BY modifytimestamp DESC NULLS LAST,
-        topic_partition DESC NULLS LAST, topic_offset DESC
-    ) = 1
-)"""
-
-
-def as_text_sql(*times: str) -> str:
-    """The ``REPLACE`` clause that turns the named timestamps into text."""
-    return "REPLACE (" + ", ".join(f"CAST({name} AS VARCHAR) AS {name}" for name in times) + ")"

@@ -8,18 +8,15 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.times import day_of
 from lakeferry.lake.layout import Lake
+from lakeferry.lake.table import LakeTable
 from lakeferry.plans.bootstrap import bootstrap
 from lakeferry.plans.schemas import register_schema
-from lakeferry.queries.retail import (
-    JUNE,
-    LABELS,
+from lakeferry.queries.retail import JUNE, LABELS, LOG_COLUMNS, ORDER_LOG, ORDERS, VERSION
+from lakeferry.queries.shared_sql import (
     LAKE_LABELS_SQL,
     LIVE_SQL,
-    LOG_COLUMNS,
-    ORDER_LOG,
     ORDER_STATES_SQL,
-    ORDERS,
-    VERSION,
+    lake_labels_sql,
 )
 from lakeferry.sources.parquet import read_table, table_path
 from lakeferry.sources.topic import MESSAGE_SCHEMA, FolderTopic
@@ -30,6 +27,7 @@ from lakeferry.streaming.orders import (
     enrich_changes,
     keep_live_totals,
 )
+from lakeferry.streaming.quarantine import release_quarantined
 from lakeferry.streaming.replay import replay_table
 from lakeferry.streaming.runner import StreamOptions
 from lakeferry.streaming.upsert import apply_topic, upsert_stream
@@ -40,14 +38,21 @@ _FIRST_BATCH_ONLY = StreamOptions(max_batches=1)
 # The day from which label messages carry a brand.
 _BRAND_ADDED = date(2024, 6, 10)
 
+# Label fields that are not worth holding a change back for.
+_MINOR_FIELDS = ("enabled", "marketprice")
+
+
+def _streamed_labels(lake: Lake, sf_dir: str, name: str) -> LakeTable:
+    spec = replace(LABELS, name=name)
+    table = bootstrap(lake, spec, read_table(lake.spark, sf_dir, "label_copy"), precombine=True)
+    register_schema(lake, spec.qualified_name, table.read())
+    topic = FolderTopic(lake.spark, table_path(sf_dir, "label_topic"))
+    return apply_topic(lake, spec, topic.stream())
+
 
 def apply_topic_to_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the labels, then decode their topic by the registered schema and upsert it."""
-    lake, spec = Lake.temporary(spark), replace(LABELS, name="label_streamed")
-    table = bootstrap(lake, spec, read_table(spark, sf_dir, "label_copy"), precombine=True)
-    register_schema(lake, spec.qualified_name, table.read())
-    topic = FolderTopic(spark, table_path(sf_dir, "label_topic"))
-    return apply_topic(lake, spec, topic.stream()).read()
+    return _streamed_labels(Lake.temporary(spark), sf_dir, "label_streamed").read()
 
 
 APPLY_TOPIC_TO_LAKE_SQL = f"""
@@ -57,6 +62,28 @@ FROM lake_labels
 """
 
 
+def replay_quarantined_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the label topic, then release the quarantined messages that only a minor field spoils.
+
+    A label is better off current and without that value than outdated.
+    """
+    lake = Lake.temporary(spark)
+    table = _streamed_labels(lake, sf_dir, "label_replayed")
+    released = release_quarantined(lake, table.spec, _MINOR_FIELDS)
+    return released.read().select("labelid", VERSION, "title", *_MINOR_FIELDS, "sysevent")
+
+
+_RELEASABLE_SQL = f"""(
+    FROM messages WHERE labelid IS NOT NULL
+    AND (bad_fields IS NULL OR list_has_all({list(_MINOR_FIELDS)}, string_split(bad_fields, ',')))
+)"""
+
+REPLAY_QUARANTINED_MESSAGES_SQL = f"""
+WITH {lake_labels_sql(_RELEASABLE_SQL)}
+SELECT labelid, modifytimestamp, title, {", ".join(_MINOR_FIELDS)}, sysevent FROM lake_labels
+"""
+
+
 def upsert_with_added_field(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the label topic in two runs, between which ``brand`` is added to the schema."""
     lake, spec = Lake.temporary(spark), replace(LABELS, name="label_branded")

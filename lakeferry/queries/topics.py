@@ -7,15 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeferry.lake.layout import Lake
 from lakeferry.operators import topic_checks
 from lakeferry.operators.wire import bad_messages, decode, inspect
-from lakeferry.queries.retail import (
-    COPY_DATE,
-    LABEL_FIELDS_SQL,
-    LABELS,
-    MESSAGES_SQL,
-    label_wire_schema,
-)
+from lakeferry.plans.positions import store_positions
+from lakeferry.queries.retail import COPY_DATE, LABELS, label_wire_schema
+from lakeferry.queries.shared_sql import LABEL_FIELDS_SQL, MESSAGES_SQL
 from lakeferry.sources.parquet import read_table
-from lakeferry.streaming.upsert import quarantine_of
+from lakeferry.streaming.quarantine import quarantine_of
 
 
 def decode_topic_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -129,10 +125,8 @@ QUALIFY missing_count > 0
 
 def topic_positions(spark: SparkSession, sf_dir: str, loaded_until: date = COPY_DATE) -> DataFrame:
     """Store where to resume the label topic after the full copy, and the backlog from there."""
-    positions = Lake.temporary(spark).positions
     messages = read_table(spark, sf_dir, "label_topic")
-    positions.store({LABELS.qualified_name: topic_checks.resume_positions(messages, loaded_until)})
-    return positions.read(LABELS.qualified_name).drop("topic")
+    return store_positions(Lake.temporary(spark), LABELS.qualified_name, messages, loaded_until)
 
 
 TOPIC_POSITIONS_SQL = """

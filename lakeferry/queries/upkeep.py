@@ -34,22 +34,24 @@ from lakeferry.queries.retail import (
     CHECKED_VERSIONS,
     JUNE,
     LABELS,
-    LAKE_LABELS_SQL,
-    LIVE_SQL,
     LOG_COLUMNS,
     ORDER_LOG,
-    ORDER_STATES_SQL,
     ORDER_SUMMARY,
-    ORDER_SUMMARY_SQL,
     ORDERS,
     RUN_DATE,
-    SOURCE_LABELS_SQL,
     VERSION,
     capture_batches,
     current_orders,
     label_versions,
     loaded_order_table,
 )
+from lakeferry.queries.shared_sql import (
+    LAKE_LABELS_SQL,
+    LIVE_SQL,
+    ORDER_STATES_SQL,
+    ORDER_SUMMARY_SQL,
+    SOURCE_LABELS_SQL,
+)
 from lakeferry.sources.parquet import read_table
 from lakeferry.spec import MergeRule, TableType
 

@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One upsert generates more classes than the default cache holds, and the next needs the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Otherwise every run of a stream gets a class loader of its own and compiles them all again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

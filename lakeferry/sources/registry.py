@@ -110,6 +110,10 @@ class SchemaRegistry:
             raise LookupError(f"no schema is registered for {subject}")
         return journal.read(versions - 1)
 
+    def columns(self, subject: str) -> T.StructType:
+        """The columns that messages of ``subject`` decode to under its newest schema."""
+        return to_spark_schema(self.latest(subject))
+
     def _journal(self, subject: str) -> Journal:
         if not re.fullmatch(r"\w[\w.-]*", subject):
             raise ValueError(f"not a subject name: {subject!r}")

@@ -5,6 +5,7 @@ A job that stops earlier has changed nothing. Publishing is a rename, so it need
 with atomic renames, or a single writer per table.
 """
 
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -17,6 +18,8 @@ from lakeferry.sources.files import Folder, Journal
 
 ROWS = "rows"
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another job changed the table after this one had read it."""
@@ -83,6 +86,11 @@ class VersionedTable:
             raise LookupError(f"there is no table at {self.folder.uri}")
         return found
 
+    def latest_commits(self, count: int) -> list[Commit]:
+        """The last ``count`` commits, oldest first."""
+        end = len(self._journal)
+        return [self.commit(number) for number in range(max(end - count, 0), end)]
+
     def new_dataset(self, name: str, partition: str | None) -> Dataset:
         """An empty dataset inside the table's folder."""
         return Dataset(self.spark, f"{self.folder.uri}/{name}", partition)
@@ -117,6 +125,7 @@ class VersionedTable:
         except FileExistsError as error:
             message = f"{self.folder.uri} is past commit {base.number}"
             raise ConcurrentCommitError(message) from error
+        _log.info("%s is at %s", self.folder.uri, new)
         return new
 
     def read(self, commit: int | None = None) -> DataFrame:

@@ -94,6 +94,11 @@ class TableSpec:
         """The spec in a form that JSON can hold."""
         return asdict(self)
 
+    @property
+    def roles(self) -> tuple[str, ...]:
+        """The columns that every row has to have: key, ordering and partition."""
+        return (*self.key, self.ordering, self.partition)
+
     @property
     def qualified_name(self) -> str:
         """The table's name in the catalog, which is also that of its topic and schema subject."""

@@ -4,6 +4,7 @@ Spark stores its position after a batch was handled, so a stop in between delive
 Each batch therefore commits a receipt together with its data, and is skipped if it finds one.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
@@ -16,6 +17,8 @@ from lakeferry.sources.versioned import VersionedTable
 
 Receipt = Mapping[str, int]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -74,6 +77,8 @@ def run_stream(
             if number > target.commit().properties.get(stream_name, -1):
                 write(batch, {stream_name: number})
                 written.append(number)
+            else:
+                _log.info("%s already has batch %d", target.folder.uri, number)
             if options.after_batch:
                 options.after_batch(number)
         except Exception as failure:

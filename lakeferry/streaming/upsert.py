@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lakeferry.functions.columns import choose
 from lakeferry.lake.layout import Lake
 from lakeferry.lake.table import LOADED_AT, POSITION_COLUMNS, LakeTable
-from lakeferry.operators.wire import POSITION, bad_messages, good_records, inspect
+from lakeferry.operators.wire import bad_messages, good_records, inspect
 from lakeferry.sources.files import Folder
-from lakeferry.sources.registry import to_spark_schema
-from lakeferry.spec import MergeRule, TableSpec, month_rule
+from lakeferry.spec import TableSpec
+from lakeferry.streaming.quarantine import quarantine_of
 from lakeferry.streaming.runner import RUN_ONCE, Receipt, StreamOptions, run_stream
 from lakeferry.workspace import checkpointed
 
@@ -49,7 +49,7 @@ def apply_topic(
     quarantine, and the catalog follows every batch.
     """
     table, quarantine = lake.table(spec), quarantine_of(lake, spec)
-    schema = to_spark_schema(lake.registry.latest(spec.qualified_name))
+    schema = lake.registry.columns(spec.qualified_name)
     if messages is None:
         messages = lake.topic(spec.qualified_name).stream()
     messages = _from_offsets(messages, table.storage.commit().properties.get(STREAM_START, {}))
@@ -68,21 +68,6 @@ def apply_topic(
     return table
 
 
-def quarantine_of(lake: Lake, spec: TableSpec) -> LakeTable:
-    """The table that holds each faulty message of the topic of ``spec`` once, by month."""
-    return lake.table(
-        TableSpec(
-            name=f"{spec.name}_quarantine",
-            database=spec.database,
-            key=POSITION,
-            ordering="sent_at",
-            partition="sent_month",
-            derived_partition=month_rule("sent_at"),
-            rule=MergeRule.INSERT_ONLY,
-        )
-    )
-
-
 def _from_offsets(messages: DataFrame, start: Mapping[str, int]) -> DataFrame:
     """Skip the messages before ``start``; a partition that it does not name is read whole."""
     skipped = {int(partition): offset for partition, offset in start.items() if offset > 0}

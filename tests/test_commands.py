@@ -7,7 +7,7 @@ import pytest
 
 from lakeferry import cli, commands
 from lakeferry.sources.parquet import table_path
-from tests.support import ITEM, bag, rows_of
+from tests.support import ITEM, bag, build_messages, rows_of
 
 TABLE = {"name": "stock", "key": "id", "ordering": "version", "partition": "shelf"}
 
@@ -22,7 +22,7 @@ def run(spark, lake):
 
 @pytest.fixture
 def main(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
@@ -65,6 +65,45 @@ def test_a_table_goes_into_the_lake_step_by_step(spark, make, run):
     assert on_stock("retired-folders", keep_commits=1)
 
 
+def test_a_topic_is_checked_archived_and_resumed_after_a_load(spark, make, lake, run):
+    make(ITEM, ("a", 1, "x", "0")).createOrReplaceTempView("stock_copy")
+    topic = lake.topic("ods.stock")
+    folder = {"folder": topic.folder.uri}
+    topic.append(build_messages(spark, [{"id": "covered", "colour": "red"}], first_offset=1))
+    run("store-positions", name="stock", messages=folder, loaded_until="2024-06-01")
+    run("bootstrap", source="stock_copy", table=TABLE, from_stored_positions=True)
+    run("register-schema", query="SELECT *, 0 AS price FROM ods.stock", name="stock")
+    topic.append(build_messages(spark, [{"id": "b", "version": 2, "price": "?"}], first_offset=2))
+
+    on_topic = partial(run, subject="ods.stock", messages=folder)
+    assert rows_of(run("offset-gaps", messages=folder), "missing_count") == bag((1,))
+    assert rows_of(on_topic("unknown-fields"), "field_name") == bag(("colour",))
+    broken = on_topic("field-violations").where("bad_count > 0")
+    assert rows_of(broken, "field_name") == bag(("price",))
+    assert run("archive", name="stock_messages", topic=folder).rows.read().count() == 2
+    assert rows_of(run("apply", table="stock").read(), "id") == bag(("a",))
+    released = run("release", name="stock", expendable=["price"])
+    assert rows_of(released.read(), "id") == bag(("a",), ("b",))
+
+    assert [commit.number for commit in run("history", name="stock", count=2)] == [1, 2]
+    loaded = {"snapshot": lake.path("stock"), "commit": 0}
+    counts = run("reconcile-counts", name="stock", source=loaded, window=[1, 1])
+    assert rows_of(counts) == bag(("lake", 2, 1, 1, 0), ("source", 1, 1, 0, 0))
+
+
+def test_a_source_is_sized_up_and_copied(run):
+    source = {"sql": "SELECT id, id AS version, 'x' AS shelf FROM range(10)"}
+    on_source = partial(run, source=source)
+    assert on_source("profile").count() == 3
+    assert on_source("check-roles", table=TABLE).first().key_count == 10
+    assert rows_of(on_source("split-points", key="id", ranges=2), "row_count") == bag((5,), (5,))
+    pages = on_source("page-bounds", cursor="version", time="id", offset=2, page_size=4)
+    assert rows_of(pages, "first_offset", "last_offset") == bag((3, 6), (7, 9))
+    assert on_source("sample", seed=1, count=3).count() == 3
+    assert on_source("full-sync", table=TABLE).read().count() == 10
+    assert on_source("onboard", table="stock").storage.commit().number == 0
+
+
 def test_tables_come_from_a_configuration(spark, run):
     row = "SELECT 'a' AS id, CAST(? AS BIGINT) AS version, 'x' AS shelf"
     sources = {"load": {"sql": row, "values": [1]}, "increment": {"sql": row, "values": [2]}}

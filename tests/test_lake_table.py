@@ -97,7 +97,8 @@ def test_an_upsert_rewrites_only_what_it_changes(make, lake):
         ("entered", 0, 1, "created"),
         (None, 2, 2, "rewritten"),
     )
-    assert rows_of(change_feed(table, before.number, after.number), "id", "version", "change") == bag(
+    feed = change_feed(table, before.number, after.number)
+    assert rows_of(feed, "id", "version", "change") == bag(
         ("b", 1, "removed"), ("b", 2, "added"), ("c", 1, "removed"), ("c", 2, "added")
     )
 
@@ -160,3 +161,36 @@ def test_large_files_are_carried_over_and_small_ones_merged(spark, make, lake):
         table.upsert(make(ITEM, (key, 2, "x", None)))
     assert len(table.read().inputFiles()) == 2
     assert rows_of(table.read(), "version") == bag(*[(1,)] * 4997, *[(2,)] * 3)
+
+
+def test_too_many_pending_batches_are_compacted(make, lake):
+    table = lake.table(replace(ITEMS, table_type=TableType.MERGE_ON_READ, max_pending_batches=2))
+    commits = [table.upsert(make(ITEM, ("a", version, "x", None))) for version in (1, 3, 2)]
+    assert [len(table.pending(commit).folders) for commit in commits] == [1, 2, 0]
+    assert rows_of(commits[-1].rows.read(), "id", "version") == bag(("a", 3))
+
+
+@pytest.mark.parametrize("keys", [[3, 5], [None], [None, -(2**63), 2**63 - 1]], ids=len)
+def test_the_range_of_a_batchs_keys_hides_no_stored_row(make, lake, any_scale, keys):
+    table, numbered = lake.table(ITEMS), "id long, version long, shelf string"
+    stored = [None, -(2**63), 3, 4, 5, 2**63 - 1]
+    table.load(make(numbered, *[(key, 1, "x") for key in stored]))
+    table.upsert(make(numbered, *[(key, 2, "x") for key in keys]))
+    assert rows_of(table.read()) == bag(*[(key, 2 if key in keys else 1, "x") for key in stored])
+
+
+def test_only_a_load_changes_the_roles(make, lake):
+    rows = make(ITEM, ("a", 1, "x", "0"))
+    lake.table(ITEMS).load(rows)
+    repartitioned = lake.table(replace(ITEMS, partition="sysevent"))
+    with pytest.raises(ValueError, match="roles"):
+        repartitioned.upsert(rows)
+    assert repartitioned.load(rows).rows.partitions().keys() == {"0"}
+
+
+def test_roles_match_their_columns_in_any_case(make, lake):
+    table = lake.table(TableSpec("items", "ID", "Version", "SHELF", hard_delete=True))
+    table.load(make(ITEM, ("a", 1, "x", None), ("b", 1, "x", None)))
+    table.upsert(make(ITEM, ("a", 3, "x", "DELETE")))
+    table.upsert(make(ITEM, ("a", 2, "x", None), ("b", 2, "y", None)))
+    assert rows_of(table.read()) == bag(("b", 2, "y", None))

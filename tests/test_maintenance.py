@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,15 @@ def test_only_old_tombstones_with_a_known_time_are_purged(make, lake):
     assert maintenance.purge_tombstones(table, date(2024, 7, 1), 30).number == purged.number
 
 
+def test_hard_deletes_are_remembered_until_they_are_purged(make, lake):
+    limit, table = millis_at(date(2024, 6, 1)), lake.table(replace(ITEMS, hard_delete=True))
+    deletions = [("old", 2, "x", "DELETE", limit - 1), ("new", 2, "x", "DELETE", limit)]
+    table.load(make(f"{ITEM}, record_timemillis long", *deletions))
+    maintenance.purge_tombstones(table, date(2024, 7, 1), 30)
+    table.upsert(make(ITEM, ("old", 1, "x", None), ("new", 1, "x", None)))
+    assert rows_of(table.read(), "id") == bag(("old",))
+
+
 def test_repeats_are_removed_across_partitions(make, lake, any_scale):
     table = lake.table(ITEMS)
     staying = [("moved", 2, "kept", None), ("copied", 1, None, None), ("single", 1, None, None)]
@@ -77,7 +87,8 @@ def test_consolidation_leaves_one_folder_per_partition(make, lake):
     assert maintenance.consolidate(table).number == merged.number
 
 
-def test_a_summary_rebuilds_changed_partitions_and_drops_emptied_ones(make, lake):
+@pytest.mark.parametrize("nested", [False, True])
+def test_a_summary_rebuilds_changed_partitions_and_drops_emptied_ones(make, lake, nested):
     table, summary = lake.table(ITEMS), lake.plain_table("per_shelf", "shelf")
 
     def per_shelf(rows: DataFrame) -> DataFrame:
@@ -87,5 +98,6 @@ def test_a_summary_rebuilds_changed_partitions_and_drops_emptied_ones(make, lake
     refresh_partitions(table, summary, F.col("shelf"), per_shelf)
     table.upsert(make(ITEM, ("b", 2, "emptied", "DELETE"), ("d", 1, None, None)))
     for _ in range(2):
-        assert refresh_partitions(table, summary, F.col("shelf"), per_shelf).number == 1
+        refreshed = refresh_partitions(table, summary, F.col("shelf"), per_shelf, nested=nested)
+        assert refreshed.number == 1
     assert rows_of(summary.read()) == bag(("kept", 1, 0), (None, 2, 1))

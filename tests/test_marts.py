@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lakeferry.marts import lookups, managers, orders, rates, refunds
+from lakeferry.marts import audits, lookups, managers, orders, rates, refunds
 from lakeferry.marts.labels import NO, REFUND_REASONS, YES
 from lakeferry.marts.order_columns import select_mart_columns
 from lakeferry.operators.projection import times_as_text
@@ -57,6 +57,16 @@ def test_shops_match_by_name_and_may_multiply_an_order(make, any_scale):
     )
 
 
+def test_lookups_that_would_multiply_an_order_can_be_refused(make, quotes):
+    shop = make("shop_id long, shop_name string, category long, companyid int", (1, "One", 1, 6))
+    one_name = quotes.where("rate_name = 'dollar'")
+    audits.require_unique_lookups(shop, one_name)
+    with pytest.raises(ValueError, match="ONE"):
+        audits.require_unique_lookups(shop.union(shop), one_name)
+    with pytest.raises(ValueError, match="part_dt"):
+        audits.require_unique_lookups(shop, quotes)
+
+
 def test_an_unsuitable_top_line_is_not_replaced_by_the_next(make):
     day, other_day = date(2024, 5, 1), date(2024, 5, 2)
     lines = make(
@@ -68,7 +78,8 @@ def test_an_unsuitable_top_line_is_not_replaced_by_the_next(make):
     )
     ordered = make("id string, part_dt date", *[(key, day) for key in ("tied", "platform", "day")])
     found = managers.with_main_product(ordered, lines, make("product_id long"))
-    assert rows_of(found, "id", "product_id") == bag(("tied", 10), ("platform", None), ("day", None))
+    expected = bag(("tied", 10), ("platform", None), ("day", None))
+    assert rows_of(found, "id", "product_id") == expected
 
 
 def test_the_horizon_starts_at_midnight_for_timestamps_and_text(make):
@@ -107,3 +118,22 @@ def test_an_order_counts_once_per_refund_reason(make):
     )
     counts = ["bl_send_sale_qty", "bl_send_refund_qty", "big_refund_qty", "other_refund_qty"]
     assert rows_of(refunds.refund_mart(shipped, refunded), *counts) == bag((3, 3, 1, 1))
+
+
+def test_an_unmatched_refund_names_the_first_part_of_its_key_that_fails(make, any_scale):
+    shipped = make(
+        "s_order_id string, i_order_id string, product_id long, property_id long",
+        *[("a", "x", 1, 1), ("a", "x", 1, 2), ("", "", 1, 1), (None, "b", 1, 1)] * 2,
+    )
+    causes = {
+        ("a", 1, None): "null_key",
+        ("b", 1, 1): "no_order",
+        ("", 2, 1): "no_product",
+        ("a", 1, 3): "no_variant",
+    }
+    refunded = make(
+        "order_id string, product_id long, property_id long, is_delivery string",
+        *[(*line, YES) for line in [*causes, ("a", 1, 1), ("", 1, 1)] * 2],
+    )
+    found = refunds.refunds_without_shipment(shipped, refunded)
+    assert rows_of(found) == bag(*[(*line, 2, cause) for line, cause in causes.items()])

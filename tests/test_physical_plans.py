@@ -5,11 +5,14 @@ import re
 import pytest
 
 from lakeferry.marts.orders import order_mart, recent_orders
+from lakeferry.operators.joins import BROADCAST_SETTING
+from lakeferry.operators.merge import PartitionedMerge
 from lakeferry.operators.paging import rows_after
 from lakeferry.queries import merges, order_marts, previews, upkeep
-from lakeferry.queries.retail import RUN_DATE
+from lakeferry.queries.retail import RUN_DATE, loaded_order_table
+from lakeferry.session import changed_settings
 from lakeferry.sources.parquet import read_table
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture
@@ -52,6 +55,22 @@ def test_the_mart_filters_at_the_scan_and_broadcasts_small_lookups(spark, folder
     assert {step for step in steps(plan) if "Join" in step} == {"BroadcastHashJoin"}
 
 
+def test_the_horizon_prunes_the_months_of_a_lake_table(spark, folder):
+    recent = recent_orders(loaded_order_table(spark, folder).read(), RUN_DATE, 250, "lake_pt")
+    assert re.search(r"PartitionFilters: .*lake_pt#\d+ >= 2023-10", plan_of(recent))
+
+
+def test_a_large_batch_of_mostly_new_keys_shuffles_no_whole_row(spark):
+    stored = spark.range(1000).selectExpr("id", "1 AS version", "'x' AS shelf")
+    changes = spark.range(995, 2000).selectExpr("id", "2 AS version", "'x' AS shelf")
+    limits = {BROADCAST_SETTING: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with changed_settings(spark, limits):
+        merge = PartitionedMerge(stored, changes, ["id"], ["version"], "shelf", move=True)
+        merged = merge.surviving(stored).unionByName(merge.incoming(changes))
+        assert "Exchange" not in steps(plan_of(merged))
+    assert rows_of(merged) == rows_of(stored.where("id < 995").union(changes))
+
+
 def test_random_rows_need_no_sort_of_the_table(spark, folder):
     found = steps(plan_of(previews.sample_random_rows(spark, folder)))
     assert "TakeOrderedAndProject" in found and "Exchange" not in found

@@ -6,8 +6,8 @@ from unittest.mock import Mock
 
 import pytest
 
+from lakeferry.plans.configured import read_source
 from lakeferry.plans.export import export_columns
-from lakeferry.sources.configured import read_source
 from lakeferry.sources.jdbc import even_cuts, range_predicates
 from lakeferry.sources.sql import run_query, store_scratch_table
 from lakeferry.workspace import shared_folder

@@ -1,18 +1,21 @@
 """Streams that are stopped, restarted and handed a batch twice."""
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
+from lakeferry import MergeRule
 from lakeferry.plans.bootstrap import bootstrap
 from lakeferry.plans.schemas import register_schema
 from lakeferry.sources.parquet import read_stream
 from lakeferry.streaming.archive import archive_topic
 from lakeferry.streaming.orders import count_changes_hourly, keep_live_totals
+from lakeferry.streaming.quarantine import quarantine_of, release_quarantined
 from lakeferry.streaming.replay import replay_table
 from lakeferry.streaming.runner import StreamOptions
-from lakeferry.streaming.upsert import apply_topic, quarantine_of, upsert_stream
+from lakeferry.streaming.upsert import apply_topic, upsert_stream
 from tests.support import ITEM, ITEMS, bag, build_messages, rows_of
 
 
@@ -50,7 +53,8 @@ def test_a_batch_handed_over_twice_is_archived_once(spark, lake, topic):
         archive_topic(lake, "archive", topic.stream(), CRASHING)
     topic.append(build_messages(spark, ["later"], first_offset=3))
     handed = []
-    archive = archive_topic(lake, "archive", topic.stream(), StreamOptions(after_batch=handed.append))
+    recording = StreamOptions(after_batch=handed.append)
+    archive = archive_topic(lake, "archive", topic.stream(), recording)
     assert handed == [0, 1]
     assert rows_of(archive.read().drop("sent_day")) == rows_of(topic.read())
 
@@ -82,6 +86,31 @@ def test_faulty_messages_are_quarantined_once_and_the_catalog_catches_up(spark,
     assert rows_of(quarantined, "topic_offset", "reason") == bag((2, "malformed"))
 
 
+def test_released_messages_compete_by_version_and_leave_the_quarantine(spark, make, lake, topic):
+    register_schema(lake, ITEMS.qualified_name, make(f"{ITEM}, price int, weight int"))
+    # The prices and the weight are broken on purpose.
+    payloads = [
+        change("outdated", 1, price="?"),
+        change("outdated", 2, price=5),
+        change("new", 1, price="?"),
+        change("worse", 1, price="?", weight="?"),
+    ]
+    topic.append(build_messages(spark, payloads))
+    apply_topic(lake, ITEMS)
+    for _ in range(2):
+        release_quarantined(lake, ITEMS, expendable=["price"])
+        stored, held = spark.table("ods.items"), quarantine_of(lake, ITEMS).read()
+        assert rows_of(stored, "id", "price") == bag(("outdated", 5), ("new", None))
+        assert rows_of(held, "topic_offset", "bad_fields") == bag((3, "weight"))
+
+
+def test_a_release_that_could_corrupt_the_table_is_refused(lake):
+    with pytest.raises(ValueError, match="version"):
+        release_quarantined(lake, ITEMS, expendable=["version"])
+    with pytest.raises(ValueError, match="overwrite"):
+        release_quarantined(lake, replace(ITEMS, rule=MergeRule.ARRIVAL_WINS))
+
+
 def test_a_new_load_restarts_the_topic_at_its_stored_position(spark, make, lake, topic):
     topic.append(build_messages(spark, [change("covered", 1), change("later", 2)]))
     apply_topic(lake, ITEMS)

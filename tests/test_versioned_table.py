@@ -13,7 +13,7 @@ from lakeferry.sources.versioned import ConcurrentCommitError, VersionedTable
 from tests.support import bag, rows_of
 
 ROW = "id long, shelf string"
-ODD_NAMES = ["007", "en", "EN", "en/gb", "a b ", "中文", "%41+", "a=b", "{x}*", "it's\\", "null", None]
+ODD_NAMES = ["007", "en", "EN", "e/g", "a b ", "中文", "%41+", "a=b", "{x}*", "it's\\", "null", None]
 
 
 @pytest.fixture
@@ -119,3 +119,14 @@ def test_a_table_that_the_lake_did_not_register_is_left_alone(spark, make, table
     with pytest.raises(ValueError, match="not a lake table"):
         CatalogTable(spark, "default", "foreign_table").sync(table)
     assert rows_of(spark.table("foreign_table")) == bag((9, "z"))
+
+
+def test_a_name_is_not_taken_from_the_table_of_a_lasting_lake(spark, make, table, tmp_path):
+    lasting = VersionedTable(spark, str(tmp_path / "lasting"), "shelf")
+    lasting.overwrite(make(ROW, (9, "z")))
+    entry = CatalogTable(spark, "ods", "lasting")
+    entry.sync(lasting)
+    table.overwrite(make(ROW, (1, "a")))
+    with pytest.raises(ValueError, match="already names"):
+        entry.sync(table)
+    assert rows_of(entry.read()) == bag((9, "z"))
