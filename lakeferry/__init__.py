@@ -2,6 +2,6 @@
 
 from lakeferry.lake.layout import Lake
 from lakeferry.lake.table import LakeTable
-from lakeferry.spec import MergeRule, TableSpec, TableType, month_rule
+from lakeferry.spec import MergeRule, TableSpec, TableType, bucket_rule, month_rule
 
-__all__ = ["Lake", "LakeTable", "MergeRule", "TableSpec", "TableType", "month_rule"]
+__all__ = ["Lake", "LakeTable", "MergeRule", "TableSpec", "TableType", "bucket_rule", "month_rule"]

@@ -12,7 +12,7 @@ from lakeferry.functions.text import name_key
 from lakeferry.functions.times import day_of
 from lakeferry.marts.lookups import NAME_SOURCES, with_names, with_shops
 from lakeferry.marts.managers import with_main_product
-from lakeferry.marts.order_columns import MART_COLUMNS, amount, customer_id, select_mart_columns
+from lakeferry.marts.order_columns import MART_COLUMNS, amount, customer_id, mart_columns
 from lakeferry.marts.rates import closing_dollar_rates, in_yuan, with_last_dollar_rate
 from lakeferry.operators.joins import fits_in_broadcast, lookup_join
 
@@ -60,7 +60,7 @@ def order_mart(
         rows = with_main_product(rows, order_lines, products)
     rates = closing_dollar_rates(exchange_rates)
     rows = lookup_join(rows, rates, ["part_dt"], small=fits_in_broadcast(exchange_rates))
-    return select_mart_columns(with_names(rows, code_names, NAME_SOURCES), columns)
+    return with_names(rows, code_names, NAME_SOURCES).select(mart_columns(*columns))
 
 
 def order_managers(
@@ -73,15 +73,17 @@ def order_managers(
     """Each live order's platform, main product and responsible manager, once per matching shop."""
     rows = with_main_product(with_shops(live_orders(orders), shops), order_lines, products)
     named = with_names(rows, code_names, ["product_manager_name", "product_specialer_name"])
-    return select_mart_columns(
-        named, ["order_id", "platform_id", "product_id", "order_manager_id", "order_manager_name"]
+    return named.select(
+        *mart_columns("order_id", "platform_id"),
+        "product_id",
+        *mart_columns("order_manager_id", "order_manager_name"),
     )
 
 
 def converted_amounts(orders: DataFrame, exchange_rates: DataFrame) -> DataFrame:
     """Each live order's amount in yuan at the last dollar rate known on its import day."""
     rated = with_last_dollar_rate(live_orders(orders), F.col("part_dt"), exchange_rates)
-    dollars = amount(F.col("totalprice"))
+    dollars = amount("totalprice")
     return rated.select(
         "id",
         dollars.alias("pay_amount"),

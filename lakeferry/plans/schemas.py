@@ -1,16 +1,18 @@
 """Register the wire schema of a table or query, and show what is registered."""
 
+import json
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeferry.lake.layout import Lake
 from lakeferry.sources.registry import to_wire_schema
 from lakeferry.sources.sql import run_query
 from lakeferry.spec import DEFAULT_DATABASE
 
-_FIELD_SCHEMA = (
-    "subject string, field_no int, field_name string, first_type string, second_type string,"
-    " logical_type string, decimal_precision int, decimal_scale int"
-)
+# What is shown of an Avro field. A type is text: its name, or the JSON that gives its details.
+_FIELDS = "array<struct<name: string, type: array<string>>>"
+_TYPE_DETAILS = "type string, logicalType string, precision int, scale int"
 
 
 def register_schema(lake: Lake, subject: str, rows: DataFrame) -> int:
@@ -30,10 +32,17 @@ def register_query_schema(
 
 def describe_schema(lake: Lake, subject: str) -> DataFrame:
     """One row per field of the latest version of ``subject``."""
-    described = []
-    for number, field in enumerate(lake.registry.latest(subject)["fields"], start=1):
-        first, second = field["type"]
-        details = second if isinstance(second, dict) else {"type": second}
-        attributes = [details.get(name) for name in ("type", "logicalType", "precision", "scale")]
-        described.append((subject, number, field["name"], first, *attributes))
-    return lake.spark.createDataFrame(described, _FIELD_SCHEMA)
+    fields = F.from_json(F.lit(json.dumps(lake.registry.latest(subject)["fields"])), _FIELDS)
+    listed = lake.spark.range(1, numPartitions=1).select(F.posexplode(fields).alias("at", "field"))
+    first, second = F.col("field.type")[0], F.col("field.type")[1]
+    details = F.from_json(second, _TYPE_DETAILS)
+    return listed.select(
+        F.lit(subject).alias("subject"),
+        (F.col("at") + 1).alias("field_no"),
+        F.col("field.name").alias("field_name"),
+        first.alias("first_type"),
+        F.coalesce(details["type"], second).alias("second_type"),
+        details["logicalType"].alias("logical_type"),
+        details["precision"].alias("decimal_precision"),
+        details["scale"].alias("decimal_scale"),
+    )

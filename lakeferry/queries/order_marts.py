@@ -9,7 +9,7 @@ from lakeferry.lake.layout import Lake
 from lakeferry.marts import audits, orders
 from lakeferry.marts.lookups import NAME_SOURCES, with_shops
 from lakeferry.marts.managers import top_lines
-from lakeferry.marts.order_columns import LOAD_TIME, MART_COLUMNS, mart_columns, select_mart_columns
+from lakeferry.marts.order_columns import LOAD_TIME, MART_COLUMNS, mart_columns
 from lakeferry.marts.rates import closing_quotes
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.queries.mart_column_sql import MART_COLUMN_SQL, columns_sql
@@ -230,7 +230,7 @@ FROM order_headers JOIN shops ON {_SHOP_MATCH_SQL} {_PRODUCT_JOIN_SQL} WHERE {LI
 
 def decode_order_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The labels that the mart shows for each order's codes."""
-    return select_mart_columns(read_table(spark, sf_dir, "order_headers"), _DECODED_COLUMNS)
+    return read_table(spark, sf_dir, "order_headers").select(mart_columns(*_DECODED_COLUMNS))
 
 
 DECODE_ORDER_CODES_SQL = f"SELECT {columns_sql(_DECODED_COLUMNS)} FROM order_headers"
@@ -238,7 +238,7 @@ DECODE_ORDER_CODES_SQL = f"SELECT {columns_sql(_DECODED_COLUMNS)} FROM order_hea
 
 def fill_order_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each order's amounts, times, customer and flags with the mart's types and defaults."""
-    return select_mart_columns(read_table(spark, sf_dir, "order_headers"), _DEFAULTED_COLUMNS)
+    return read_table(spark, sf_dir, "order_headers").select(mart_columns(*_DEFAULTED_COLUMNS))
 
 
 FILL_ORDER_DEFAULTS_SQL = f"SELECT {columns_sql(_DEFAULTED_COLUMNS)} FROM order_headers"

@@ -65,7 +65,7 @@ def many_folders(spark: SparkSession) -> AbstractContextManager[None]:
         spark,
         {
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             # Without it, Spark ignores the hint that spreads a large partition over many tasks.
             "spark.sql.adaptive.enabled": "true",
         },

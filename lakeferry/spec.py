@@ -120,3 +120,12 @@ def split_name(name: str) -> tuple[str, str]:
 def month_rule(time: str) -> str:
     """The ``derived_partition`` that partitions by the month of the column ``time``."""
     return f"substr(cast({time} AS string), 1, 7)"
+
+
+def bucket_rule(rule: str, key: str, buckets: int) -> str:
+    """The ``derived_partition`` that splits each partition of ``rule`` by a hash of ``key``.
+
+    A few late changes then rewrite a few buckets rather than a whole month. Names such as
+    ``2024-05_17`` still sort by month, so range filters prune as before.
+    """
+    return f"concat_ws('_', nvl({rule}, ''), pmod(xxhash64(cast({key} AS string)), {buckets}))"

@@ -18,7 +18,8 @@ from tests.support import build_rows
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         # The tables are so small that the optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

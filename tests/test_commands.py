@@ -2,6 +2,7 @@
 
 import json
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from lakeferry import cli, commands
 from lakeferry.sources.parquet import table_path
 from tests.support import ITEM, bag, build_messages, rows_of
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
 TABLE = {"name": "stock", "key": "id", "ordering": "version", "partition": "shelf"}
 
 
@@ -127,6 +129,20 @@ def test_marts_can_be_queried_by_name(spark, data_dir, lake, run):
         assert stored and rows_of(spark.table(f"mart.{name}")) == stored
 
 
+def test_the_examples_lead_from_the_source_tables_to_the_mart(spark, data_dir, lake, run):
+    def run_example(command: str, **replaced):
+        parameters = json.loads((EXAMPLES / f"{command}.json").read_text())
+        return run(command, **{**parameters, "lake": lake.root, **replaced})
+
+    for path in (data_dir / "sf0.001").glob("*.parquet"):
+        spark.read.parquet(str(path)).createOrReplaceTempView(path.stem)
+    labels = run_example("onboard", source="label_source")
+    assert labels.read().count() == spark.table("label_source").count()
+    run_example("sync-tables")
+    run_example("order-mart")
+    assert not spark.table("mart.order_mart").isEmpty()
+
+
 def test_the_command_line_shows_a_result(lake, main, capsys):
     main("preview", json.dumps({"lake": lake.root, "source": {"sql": "SELECT 'shown'"}}))
     assert "shown" in capsys.readouterr().out

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from lakeferry import MergeRule, TableSpec, TableType
+from lakeferry import MergeRule, TableSpec, TableType, bucket_rule
 from lakeferry.lake.changes import change_feed, partition_report
 from lakeferry.sources.versioned import VersionedTable
 from tests.support import ITEM, ITEMS, bag, rows_of
@@ -194,3 +194,13 @@ def test_roles_match_their_columns_in_any_case(make, lake):
     table.upsert(make(ITEM, ("a", 3, "x", "DELETE")))
     table.upsert(make(ITEM, ("a", 2, "x", None), ("b", 2, "y", None)))
     assert rows_of(table.read()) == bag(("b", 2, "y", None))
+
+
+def test_a_late_change_rewrites_one_bucket_of_its_partition(make, lake):
+    spec = replace(ITEMS, partition="bucket", derived_partition=bucket_rule("shelf", "id", 4))
+    table = lake.table(spec)
+    before = table.load(make(ITEM, *[(str(key), 1, "x", None) for key in range(40)]))
+    after = table.upsert(make(ITEM, ("7", 2, "x", None)))
+    assert after.rows.partitions().keys() == {"x_0", "x_1", "x_2", "x_3"}
+    assert len(after.rows.minus(before.rows).folders) == 1
+    assert rows_of(table.read(), "version") == bag(*[(1,)] * 39, (2,))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.marts import audits, lookups, managers, orders, rates, refunds
 from lakeferry.marts.labels import NO, REFUND_REASONS, YES
-from lakeferry.marts.order_columns import select_mart_columns
+from lakeferry.marts.order_columns import mart_columns
 from lakeferry.operators.projection import times_as_text
 from tests.support import bag, rows_of
 
@@ -97,7 +97,7 @@ def test_amounts_round_half_up_and_blank_buyers_fall_back(make):
         ("b", " buyer ", Decimal("99999999999999.99995"), 0),
     )
     names = ["customer_id", "pay_amount", "order_source_type_id", "order_source_type"]
-    assert rows_of(select_mart_columns(rows, names)) == bag(
+    assert rows_of(rows.select(mart_columns(*names))) == bag(
         ("a", Decimal("-0.0001"), 0, ""), ("buyer", None, 0, "接口传输")
     )
 
