@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import ColumnOrName, column, quoted, row_of, sort_key
+from lakeferry.functions.columns import ColumnOrName, column, quoted
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], rank: Sequence[ColumnOrName]) -> DataFrame:
@@ -27,10 +27,18 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], rank: Sequence[ColumnOrN
 def latest_with_totals(
     rows: DataFrame, key: Sequence[str], rank: Sequence[ColumnOrName], **totals: Column
 ) -> DataFrame:
-    """Like :func:`latest_per_key`, followed by the named aggregates over all rows of the key."""
-    values = [name for name in rows.columns if name not in key]
+    """Like :func:`latest_per_key`, followed by the named aggregates over all rows of the key.
+
+    The other columns break any tie that ``rank`` leaves, so they have to be sortable.
+    """
+    ranked = [part for part in rank if isinstance(part, str)]
+    leading = [
+        column(part) if isinstance(part, str) else part.alias(f"_rank_{index}")
+        for index, part in enumerate(rank)
+    ]
+    others = [quoted(name) for name in rows.columns if name not in (*key, *ranked)]
     grouped = rows.groupBy(*map(quoted, key)).agg(
-        F.max_by(row_of(values), sort_key(rank)).alias("_latest"),
+        F.max(F.struct(*leading, *others)).alias("_latest"),
         *(total.alias(name) for name, total in totals.items()),
     )
     restored = [quoted(name) if name in key else f"_latest.{quoted(name)}" for name in rows.columns]

@@ -21,8 +21,6 @@ def spark(tmp_path_factory) -> SparkSession:
         # As on a cluster, a task that fails is tried again.
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
-        # The tables are so small that the optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the time zone, so the tests run in one with daylight saving.
