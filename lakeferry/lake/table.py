@@ -65,7 +65,7 @@ class LakeTable:
             changes = self.pending(state).widened(state.rows.schema).read()
             merge = self._merge(state, changes)
             incoming = merge.incoming(self._newest(changes))
-            rows = merge.surviving(rows).unionByName(self._kept(incoming))
+            rows = merge.replaced_keys().others(rows).unionByName(self._kept(incoming))
         return rows if bookkeeping else without_bookkeeping(rows)
 
     def pending(self, commit: Commit) -> Dataset:
@@ -208,13 +208,16 @@ class LakeTable:
             return {} if rows == base.rows else {ROWS: rows}
 
         incoming = merge.incoming(changes)
-        merged = rows.rewriting(
-            () if spec.rule is MergeRule.INSERT_ONLY else touched,
-            keep=merge.surviving,
-            added=self._kept(incoming),
-            sort_by=spec.key,
-            keep_shuffles=merge.shuffles_stored,
-        )
+        if spec.rule is MergeRule.INSERT_ONLY:
+            merged = rows.plus(self._kept(incoming), spec.key)
+        else:
+            replaced = merge.replaced_keys()
+            merged = rows.rewriting(
+                touched,
+                keep=replaced.cleared,
+                add=lambda stored: replaced.rechecked(stored).unionByName(self._kept(incoming)),
+                sort_by=spec.key,
+            )
         if spec.hard_delete:
             return {ROWS: merged, DELETED: self._with_deletions(base, incoming)}
         return {ROWS: merged}

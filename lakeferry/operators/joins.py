@@ -6,7 +6,7 @@ the overloaded keys of the left side salted over as many tasks as their share ca
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,11 @@ _FIELD_BYTES = 16
 _BUCKETS_PER_TASK = 64
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that a broadcast may have, uncompressed."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_in_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` uncompressed and compare with ``spark.lakeferry.maxBroadcastBytes``."""
     return rows.agg(broadcast_fits(rows)).first()[0]
@@ -29,14 +34,13 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
 
 def broadcast_fits(rows: DataFrame) -> Column:
     """The aggregate behind :func:`fits_in_broadcast`, for a pass that measures other things too."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     sizes = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.schema)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):
             sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif not isinstance(field.dataType, T.AtomicType):
             sizes.append(f"coalesce(octet_length(cast({quoted(field.name)} AS string)), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)") <= limit
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)") <= broadcast_limit(rows.sparkSession)
 
 
 def lookup_join(

@@ -1,16 +1,16 @@
 """Keyed merges of a batch of changes into stored rows. Null is a key value like any other."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeferry.functions.columns import ColumnOrName, column, or_default, sort_key
 from lakeferry.functions.partitions import partition_name, partition_names
-from lakeferry.operators.joins import broadcast_fits, fits_in_broadcast, join_on, lookup_join
+from lakeferry.operators.joins import fits_in_broadcast, join_on
+from lakeferry.operators.key_set import KeySet
 from lakeferry.operators.latest import latest_per_key, latest_with_totals
+from lakeferry.operators.projection import conform
 from lakeferry.workspace import checkpointed
 
 
@@ -45,12 +45,13 @@ def merge_by_arrival(
     Stored rows of other keys stay as they are, repeats included. ``outcome`` is ``inserted``,
     ``updated`` or ``untouched``.
     """
-    batch_keys = checkpointed(batch.select(*key).distinct())
-    candidates, small = _narrowed(stored.select(*key), batch_keys)
-    untouched = lookup_join(stored, batch_keys, key, "anti", small=small, nulls_match=True)
-    replaced = candidates.distinct().withColumn("outcome", F.lit("updated"))
-    incoming = _with_facts(latest_per_key(batch, key, rank), replaced, key, small)
-    return untouched.withColumn("outcome", F.lit("untouched")).unionByName(
+    batch = conform(batch, stored.schema)
+    changed = KeySet.measure(checkpointed(batch.select(*key).distinct()))
+    held = changed.candidates(stored.select(*key)).distinct()
+    held = held.withColumn("outcome", F.lit("updated"))
+    incoming = _with_facts(latest_per_key(batch, key, rank), held, key, changed.small)
+    untouched = changed.others(stored).withColumn("outcome", F.lit("untouched"))
+    return untouched.unionByName(
         incoming.withColumn("outcome", or_default("outcome", "inserted")), allowMissingColumns=True
     )
 
@@ -60,8 +61,8 @@ class PartitionedMerge:
 
     A key's best change wins if it outranks all stored rows of the key. Unless rows ``move``, it
     takes the partition of the best of them. That is decided once, from the key, rank and partition
-    columns alone. Whole rows then meet only the keys that concern them, which tend to be few enough
-    for a broadcast even when the batch is not.
+    columns alone. Whole rows then meet only the keys that concern them: stored rows those that are
+    replaced, and changes those that lose or are held back in another partition.
     """
 
     def __init__(
@@ -76,30 +77,25 @@ class PartitionedMerge:
     ) -> None:
         self._key = key
         self._partition = partition
-        candidates, self._few_keys = _narrowed(stored, changes.select(*key))
+        self._changed = KeySet.measure(changes.select(*key))
+        candidates = self._changed.candidates(stored)
         self._verdicts = checkpointed(_verdicts(candidates, changes, key, rank, partition, move))
-        self._replaced = self._verdicts.where("_wins AND size(_stored_in) > 0").select(*key)
 
     def touched_partitions(self) -> set[str]:
         """The partitions that a winning change enters or takes a row from."""
         names = F.explode(F.array_append("_stored_in", partition_name("_goes_to"))).alias("name")
         return partition_names(self._verdicts.where("_wins").select(names), "name")
 
-    @cached_property
-    def shuffles_stored(self) -> bool:
-        """Whether too many keys are replaced for :meth:`surviving` to broadcast them."""
-        return not (self._few_keys or fits_in_broadcast(self._replaced))
-
-    def surviving(self, stored: DataFrame) -> DataFrame:
-        """Those of the ``stored`` rows that no change replaces."""
-        small = not self.shuffles_stored
-        return lookup_join(stored, self._replaced, self._key, "anti", small=small, nulls_match=True)
+    def replaced_keys(self) -> KeySet:
+        """The keys whose stored rows give way to a change."""
+        replacing = self._verdicts.where("_wins AND size(_stored_in) > 0")
+        return self._changed.subset(replacing.select(*self._key))
 
     def incoming(self, best_changes: DataFrame) -> DataFrame:
         """Of the best change of each key, those that win, each with the partition it goes to."""
         exceptions = self._verdicts.where("NOT _wins OR _held_back")
         exceptions = exceptions.select(*self._key, "_wins", "_goes_to")
-        small = self._few_keys or fits_in_broadcast(exceptions)
+        small = self._changed.small or fits_in_broadcast(exceptions)
         home = F.when(F.col("_wins"), F.col("_goes_to")).otherwise(column(self._partition))
         return (
             _with_facts(best_changes, exceptions, self._key, small)
@@ -142,22 +138,6 @@ def _verdicts(
     )
 
 
-def _narrowed(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, bool]:
-    """Drop, without a shuffle, rows that have none of ``keys``; also say if those fit a broadcast.
-
-    The range of an integer key reaches the scan, so a batch of recent keys skips older row groups.
-    """
-    first = keys.schema[0]
-    leading = column(first.name)
-    bounds = [F.min(leading), F.max(leading)] if isinstance(first.dataType, T.IntegralType) else []
-    small, *key_range = keys.agg(broadcast_fits(keys), *bounds).first()
-    if key_range:
-        rows = rows.where(leading.isNull() | leading.between(*key_range))
-    if small:
-        rows = lookup_join(rows, keys, keys.columns, "semi", small=True, nulls_match=True)
-    return rows, small
-
-
 def _with_facts(rows: DataFrame, facts: DataFrame, key: Sequence[str], small: bool) -> DataFrame:
     """Left-join two sides that both have one row per key, so that neither can be skewed."""
     return join_on(rows, F.broadcast(facts) if small else facts, key, "left", nulls_match=True)

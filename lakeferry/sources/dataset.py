@@ -118,27 +118,22 @@ class Dataset:
         self,
         names: Collection[str],
         keep: Callable[[DataFrame], DataFrame],
-        added: DataFrame | None = None,
+        add: Callable[[DataFrame], DataFrame] | None = None,
         sort_by: Sequence[str] = (),
-        *,
-        keep_shuffles: bool = False,
     ) -> "Dataset":
-        """Write the named partitions anew: the rows that ``keep`` leaves of them, and ``added``.
+        """Write the named partitions anew, with what ``keep`` and ``add`` make of their rows.
 
-        Rows of large files are grouped by partition already, so unless ``keep`` shuffles them they
-        go straight from file to file. Rows of small files join the added ones, which stops small
-        files from piling up.
+        Rows of large files are grouped by partition already, so they go straight from file to file;
+        ``keep`` filters them and must not shuffle. Rows of small files are regrouped with those of
+        ``add``, which stops small files from piling up.
         """
         old, others = self.only(names), self.without(names)
         stored = old.read()
-
-        def with_added(rows: DataFrame) -> DataFrame:
-            return rows if added is None else rows.unionByName(added)
-
-        if keep_shuffles or not old.folders:
-            return others.plus(with_added(keep(stored)), sort_by)
+        added = add(stored) if add else stored.limit(0)
+        if not old.folders:
+            return others.plus(added, sort_by)
         in_small_file = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
-        loose = self._rebalanced(with_added(keep(stored.where(in_small_file))))
+        loose = self._rebalanced(keep(stored.where(in_small_file)).unionByName(added))
         return others._written(loose.unionByName(keep(stored.where(~in_small_file))), sort_by)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:

@@ -5,10 +5,13 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry import MergeRule, TableSpec, TableType, bucket_rule
 from lakeferry.lake.changes import change_feed, partition_report
+from lakeferry.operators.joins import BROADCAST_SETTING
+from lakeferry.session import changed_settings
 from lakeferry.sources.versioned import VersionedTable
 from tests.support import ITEM, ITEMS, bag, rows_of
 
@@ -152,11 +155,26 @@ def test_partial_compaction_changes_no_reading(make, lake):
     assert rows_of(table.read()) == rows_of(table.read(1)) == bag(*changes[1:])
 
 
-def test_large_files_are_carried_over_and_small_ones_merged(spark, make, lake):
+@pytest.fixture
+def large_file(spark) -> DataFrame:
+    """5000 rows of one partition that are too many bytes for a small file."""
     noise = "concat_ws('', transform(sequence(1, 40), n -> md5(concat(id, '-', n)))) AS sysevent"
-    stored = spark.range(5000).selectExpr("string(id) AS id", "1L AS version", "'x' shelf", noise)
+    return spark.range(5000).selectExpr("string(id) AS id", "1L AS version", "'x' shelf", noise)
+
+
+def test_keys_that_only_fit_as_a_filter_replace_exactly_their_rows(spark, lake, large_file):
+    table = lake.table(ITEMS)
+    table.load(large_file)
+    changes = spark.range(0, 5000, 5).selectExpr("string(id) id", "id % 2 * 2 version", "'y' shelf")
+    with changed_settings(spark, {BROADCAST_SETTING: 1300}):
+        table.upsert(changes)
+    expected = [(str(key), 2, "y") if key % 10 == 5 else (str(key), 1, "x") for key in range(5000)]
+    assert rows_of(table.read().drop("sysevent")) == bag(*expected)
+
+
+def test_large_files_are_carried_over_and_small_ones_merged(make, lake, large_file):
     table = lake.table(ITEMS)
-    table.load(stored)
+    table.load(large_file)
     for key in "123":
         table.upsert(make(ITEM, (key, 2, "x", None)))
     assert len(table.read().inputFiles()) == 2

@@ -66,7 +66,7 @@ def test_a_large_batch_of_mostly_new_keys_shuffles_no_whole_row(spark):
     limits = {BROADCAST_SETTING: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
     with changed_settings(spark, limits):
         merge = PartitionedMerge(stored, changes, ["id"], ["version"], "shelf", move=True)
-        merged = merge.surviving(stored).unionByName(merge.incoming(changes))
+        merged = merge.replaced_keys().others(stored).unionByName(merge.incoming(changes))
         assert "Exchange" not in steps(plan_of(merged))
     assert rows_of(merged) == rows_of(stored.where("id < 995").union(changes))
 
