@@ -31,6 +31,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "dedupe": upkeep.dedupe,
     "purge": upkeep.purge,
     "repair": upkeep.repair,
+    "restore": upkeep.restore,
     "retired-folders": upkeep.retired_folders,
     "verify": checks.verify,
     "reconcile": checks.reconcile_keys,

@@ -43,6 +43,12 @@ def repair(lake: Lake, name: str, source: Source) -> Commit:
         return maintenance.repair_from_source(table, read_source(lake.spark, source))
 
 
+def restore(lake: Lake, name: str, commit: int) -> Commit:
+    """Undo what was done to a table after a commit."""
+    with _maintained(lake, name) as table:
+        return maintenance.restore(table, commit)
+
+
 def retired_folders(lake: Lake, name: str, keep_commits: int, since: int = 0) -> list[str]:
     """List the folders that none of a table's latest commits needs."""
     return lake.storage(name).retired_folders(keep_commits, since)

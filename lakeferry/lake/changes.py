@@ -1,11 +1,12 @@
 """What changed between two commits of a lake table, read from the folders that differ."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.partitions import in_partitions
+from lakeferry.functions.partitions import in_partitions, partition_name
 from lakeferry.lake.table import COMMIT_COLUMN, LakeTable
-from lakeferry.operators.joins import lookup_join
+from lakeferry.operators.key_set import KeySet
+from lakeferry.workspace import checkpointed
 
 
 def exchanged_rows(table: LakeTable, since: int, until: int) -> tuple[DataFrame, DataFrame]:
@@ -25,16 +26,30 @@ def exchanged_rows(table: LakeTable, since: int, until: int) -> tuple[DataFrame,
 def change_feed(table: LakeTable, since: int, until: int) -> DataFrame:
     """The row versions that the commits after ``since`` up to ``until`` added or removed.
 
-    An update shows as both; the column ``change`` is ``added`` or ``removed``.
+    An update shows as both; the column ``change`` is ``added`` or ``removed``. Of the rows that
+    stayed, only the keys and versions are shuffled.
     """
     before, after = exchanged_rows(table, since, until)
-    added = after.where(F.col(COMMIT_COLUMN) > since)
-    identity = list(dict.fromkeys([*table.spec.key, table.spec.ordering, COMMIT_COLUMN]))
-    carried_over = after.where(F.col(COMMIT_COLUMN) <= since).select(*identity).distinct()
-    removed = lookup_join(before, carried_over, identity, "anti", nulls_match=True)
-    return added.withColumn("change", F.lit("added")).unionByName(
-        removed.withColumn("change", F.lit("removed"))
+    identity = _identity(table)
+    differing = checkpointed(_one_sided(before.select(identity), after.select(identity)))
+
+    def found_in(rows: DataFrame, change: str) -> DataFrame:
+        versions = KeySet.measure(differing.where(F.col("_change") == change).select(identity))
+        return versions.matching(rows).withColumn("change", F.lit(change))
+
+    added, removed = found_in(after, "added"), found_in(before, "removed")
+    return added.unionByName(removed, allowMissingColumns=True)
+
+
+def changed_partitions(table: LakeTable, since: int, until: int, *by: Column) -> list[set[str]]:
+    """For each way to partition the table's rows, the partitions that its change feed lies in."""
+    names = {f"_name_{index}": partition_name(value) for index, value in enumerate(by)}
+    before, after = (
+        rows.withColumns(names).select(*_identity(table), *names)
+        for rows in exchanged_rows(table, since, until)
     )
+    found = _one_sided(before, after).agg(*map(F.collect_set, names)).first()
+    return [set(partitions) for partitions in found]
 
 
 def partition_report(table: LakeTable, since: int, until: int) -> DataFrame:
@@ -59,3 +74,20 @@ def partition_report(table: LakeTable, since: int, until: int) -> DataFrame:
         )
         .withColumn("outcome", outcome)
     )
+
+
+def _identity(table: LakeTable) -> list[str]:
+    """The columns that tell one version of a row from all others."""
+    return list(dict.fromkeys([*table.spec.key, table.spec.ordering, COMMIT_COLUMN]))
+
+
+def _one_sided(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows of just one side, with ``_change`` as ``removed`` or ``added``."""
+    change = F.when(F.bool_and("_is_new"), "added").when(~F.bool_or("_is_new"), "removed")
+    return (
+        before.withColumn("_is_new", F.lit(False))
+        .unionByName(after.withColumn("_is_new", F.lit(True)))
+        .groupBy(before.columns)
+        .agg(change.alias("_change"))
+        .dropna(subset="_change")
+    )

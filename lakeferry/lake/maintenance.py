@@ -16,8 +16,9 @@ from lakeferry.functions.envelope import (
     is_tombstone,
 )
 from lakeferry.functions.partitions import in_partitions, partition_names
-from lakeferry.lake.table import DELETED, LakeTable, as_lake_rows
+from lakeferry.lake.table import DELETED, LOADED_AT, LakeTable, as_lake_rows
 from lakeferry.operators.joins import fits_in_broadcast, lookup_join
+from lakeferry.operators.key_set import KeySet
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.projection import default_envelope
 from lakeferry.operators.reconcile import compare_keys
@@ -65,6 +66,21 @@ def consolidate(table: LakeTable) -> Commit:
     return table.publish(base, "consolidate", merged)
 
 
+def restore(table: LakeTable, number: int) -> Commit:
+    """Undo all commits after ``number`` by a new one that lists its folders; no row is written.
+
+    Stream and sync positions stay where they are, so the changes undone are not read again.
+    """
+    base, earlier = table.storage.existing_commit(), table.storage.existing_commit(number)
+    if earlier.properties.get(LOADED_AT) != base.properties.get(LOADED_AT):
+        raise ValueError(f"commit {number} lies before the last full load of {table.spec.name}")
+    restored = {
+        name: earlier.datasets.get(name, dataset.only(())).widened(dataset.schema)
+        for name, dataset in base.datasets.items()
+    }
+    return table.publish(base, "restore", restored)
+
+
 def reload_partitions(table: LakeTable, source: DataFrame, names: Collection[str]) -> Commit:
     """Replace the named partitions by what ``source`` has for them; ``''`` names the null one.
 
@@ -82,31 +98,38 @@ def reload_partitions(table: LakeTable, source: DataFrame, names: Collection[str
 def remove_repeats(table: LakeTable) -> DataFrame:
     """Keep only the newest row of each key; return the repeated keys with ``rows_removed``."""
     base = table.compact()
-    key, partition = list(table.spec.key), table.spec.partition
-    stored = base.rows.read()
-    rank = table.rank(stored)
-
-    # The window sees one row per key and partition, however often a key repeats.
-    same_key = Window.partitionBy(*key)
-    best_first = same_key.orderBy(F.desc("best"), "place")
-    repeats = checkpointed(
-        stored.groupBy(*key, F.col(partition).alias("place"))
-        .agg(F.count("*").alias("copies"), F.max(sort_key(rank)).alias("best"))
-        .withColumn("keeps", F.row_number().over(best_first) == 1)
-        .withColumn("rows_removed", F.sum("copies").over(same_key) - 1)
+    key, partition = table.spec.key, table.spec.partition
+    repeats = checkpointed(_repeats_by_partition(table, base.rows.read()))
+    homes = repeats.where("_keeps").select(*key, "_place")
+    repeated = KeySet.measure(homes.select(*key))
+
+    def rest_of(stored: DataFrame) -> DataFrame:
+        placed = lookup_join(repeated.candidates(stored), homes, key, "inner", nulls_match=True)
+        at_home = placed.where(F.col(partition).eqNullSafe(F.col("_place"))).drop("_place")
+        newest = latest_per_key(at_home, key, table.rank(stored))
+        return repeated.rechecked(stored).unionByName(newest)
+
+    losing = partition_names(repeats.where("_copies > 1 OR NOT _keeps"), "_place")
+    if losing:
+        unique = base.rows.rewriting(losing, keep=repeated.cleared, add=rest_of, sort_by=key)
+        table.publish(base, "remove_repeats", {ROWS: unique})
+    return repeats.where("_keeps").select(*key, "rows_removed")
+
+
+def _repeats_by_partition(table: LakeTable, stored: DataFrame) -> DataFrame:
+    """Per repeated key and partition: its ``_copies``, and whether that one ``_keeps`` the key.
+
+    The window sees one row per key and partition, however often a key repeats.
+    """
+    same_key = Window.partitionBy(*table.spec.key)
+    best_first = same_key.orderBy(F.desc("_best"), "_place")
+    return (
+        stored.groupBy(*table.spec.key, F.col(table.spec.partition).alias("_place"))
+        .agg(F.count("*").alias("_copies"), F.max(sort_key(table.rank(stored))).alias("_best"))
+        .withColumn("_keeps", F.row_number().over(best_first) == 1)
+        .withColumn("rows_removed", F.sum("_copies").over(same_key) - 1)
         .where("rows_removed > 0")
     )
-    losing = partition_names(repeats.where("copies > 1 OR NOT keeps"), "place")
-    if losing:
-        homes = repeats.where("keeps").select(*key, F.col("place").alias("_home"))
-        small = fits_in_broadcast(homes)
-        affected = base.rows.only(losing).read()
-        unique = lookup_join(affected, homes, key, "anti", small=small, nulls_match=True)
-        repeated = lookup_join(affected, homes, key, "inner", small=small, nulls_match=True)
-        at_home = repeated.where(F.col(partition).eqNullSafe(F.col("_home"))).drop("_home")
-        kept = unique.unionByName(latest_per_key(at_home, key, rank))
-        table.publish(base, "remove_repeats", {ROWS: base.rows.without(losing).plus(kept, key)})
-    return repeats.where("keeps").select(*key, "rows_removed")
 
 
 def repair_from_source(table: LakeTable, source: DataFrame) -> Commit:

@@ -9,8 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.partitions import in_partitions, partition_name
-from lakeferry.lake.changes import change_feed, exchanged_rows
+from lakeferry.functions.columns import column
+from lakeferry.functions.partitions import in_partitions
+from lakeferry.lake.changes import changed_partitions, exchanged_rows
 from lakeferry.lake.table import LakeTable
 from lakeferry.sources.versioned import Commit, VersionedTable
 
@@ -58,14 +59,11 @@ def refresh_partitions(
         return summary.commit()
     rows, changed = table.read(until), set()
     if since != -1:
-        places = change_feed(table, since, until).select(
-            F.collect_set(partition_name(partition)),
-            F.collect_set(partition_name(table.spec.partition)),
-        )
-        changed, stored_in = places.first()
+        home = column(table.spec.partition)
+        changed, changed_homes = changed_partitions(table, since, until, partition, home)
         rows = rows.where(in_partitions(partition, changed))
         if nested:
-            rows = rows.where(in_partitions(table.spec.partition, stored_in))
+            rows = rows.where(in_partitions(home, changed_homes))
     rebuilt = summarise(rows).withColumn(SOURCE_COMMIT, F.lit(until))
     return summary.overwrite_partitions(rebuilt, {SOURCE_COMMIT: until}, clear=changed)
 

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import ColumnOrName, has_column, quoted, require_columns
+from lakeferry.functions.columns import ColumnOrName, all_of, has_column, quoted, require_columns
 from lakeferry.functions.envelope import CAPTURED, is_live, is_tombstone
 from lakeferry.functions.partitions import partition_names
 from lakeferry.operators.latest import latest_per_key
@@ -151,7 +151,9 @@ class LakeTable:
             case MergeRule.INSERT_ONLY:
                 return [-F.col(COMMIT_COLUMN), self.spec.ordering, *ties]
             case MergeRule.ORDERING_WINS:
-                return [self.spec.ordering, *(ties or [COMMIT_COLUMN])]
+                # Equal tie breakers mark a redelivery; without any, the later row is the newer.
+                untied = all_of(F.isnull(quoted(name)) for name in ties)
+                return [self.spec.ordering, *ties, F.when(untied, F.col(COMMIT_COLUMN))]
 
     def prepared(self, rows: DataFrame, base: Commit) -> DataFrame:
         """``rows`` as the commit after ``base`` stores them."""

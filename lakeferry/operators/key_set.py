@@ -67,6 +67,11 @@ class KeySet:
             rows = rows.where(first.isNull() | first.between(*self.bounds))
         return self._sifted(rows, "semi")
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that have one of the keys."""
+        candidates = self.candidates(rows)
+        return candidates if self.small else self._joined(candidates, "semi")
+
     def cleared(self, rows: DataFrame) -> DataFrame:
         """The rows that are known without a shuffle to have none of the keys."""
         return self._sifted(rows, "anti")

@@ -89,7 +89,7 @@ def stored_mark(lake: Lake, spec: TableSpec) -> int | None:
 def published_pages(topic: FolderTopic) -> DataFrame:
     """The messages that extraction has published to ``topic``, each with its ``page_no``."""
     page = F.regexp_extract(F.input_file_name(), r"/page_([0-9]+)/[^/]+/[^/]+$", 1)
-    return topic.read().withColumn("page_no", page.try_cast("bigint"))
+    return topic.spread(topic.read().withColumn("page_no", page.try_cast("bigint")))
 
 
 def _paged_messages(payloads: DataFrame, cursor: Cursor, page_size: int) -> DataFrame:

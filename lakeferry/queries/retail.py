@@ -13,7 +13,8 @@ from lakeferry.lake.table import LakeTable, as_lake_rows
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.projection import numeric_version
 from lakeferry.operators.wire import decode
-from lakeferry.sources.parquet import read_table
+from lakeferry.sources.parquet import read_table, table_path
+from lakeferry.sources.topic import FolderTopic
 from lakeferry.spec import DEFAULT_PARTITION, MergeRule, TableSpec, month_rule
 
 VERSION = "modifytimestamp"
@@ -91,6 +92,11 @@ def source_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return numeric_version(read_table(spark, sf_dir, "label_source"), VERSION)
 
 
+def label_topic(spark: SparkSession, sf_dir: str) -> FolderTopic:
+    """The change messages of the labels."""
+    return FolderTopic(spark, table_path(sf_dir, "label_topic"))
+
+
 def label_wire_schema(spark: SparkSession, sf_dir: str) -> T.StructType:
     """The fields of a label message: the table's columns and its partition."""
     columns = read_table(spark, sf_dir, "label_copy").schema
@@ -99,7 +105,7 @@ def label_wire_schema(spark: SparkSession, sf_dir: str) -> T.StructType:
 
 def label_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row of every label that reached the lake: the full copy's and the topic's."""
-    messages = read_table(spark, sf_dir, "label_topic")
+    messages = label_topic(spark, sf_dir).read_for_parsing()
     return as_lake_rows(read_table(spark, sf_dir, "label_copy"), LABELS).unionByName(
         decode(messages, label_wire_schema(spark, sf_dir), LABELS.key), allowMissingColumns=True
     )

@@ -11,7 +11,15 @@ from lakeferry.lake.layout import Lake
 from lakeferry.lake.table import LakeTable
 from lakeferry.plans.bootstrap import bootstrap
 from lakeferry.plans.schemas import register_schema
-from lakeferry.queries.retail import JUNE, LABELS, LOG_COLUMNS, ORDER_LOG, ORDERS, VERSION
+from lakeferry.queries.retail import (
+    JUNE,
+    LABELS,
+    LOG_COLUMNS,
+    ORDER_LOG,
+    ORDERS,
+    VERSION,
+    label_topic,
+)
 from lakeferry.queries.shared_sql import (
     LAKE_LABELS_SQL,
     LIVE_SQL,
@@ -19,7 +27,7 @@ from lakeferry.queries.shared_sql import (
     lake_labels_sql,
 )
 from lakeferry.sources.parquet import read_table, table_path
-from lakeferry.sources.topic import MESSAGE_SCHEMA, FolderTopic
+from lakeferry.sources.topic import MESSAGE_SCHEMA
 from lakeferry.streaming.archive import archive_topic
 from lakeferry.streaming.orders import (
     TOTALS_CHANGE_COLUMNS,
@@ -46,8 +54,7 @@ def _streamed_labels(lake: Lake, sf_dir: str, name: str) -> LakeTable:
     spec = replace(LABELS, name=name)
     table = bootstrap(lake, spec, read_table(lake.spark, sf_dir, "label_copy"), precombine=True)
     register_schema(lake, spec.qualified_name, table.read())
-    topic = FolderTopic(lake.spark, table_path(sf_dir, "label_topic"))
-    return apply_topic(lake, spec, topic.stream())
+    return apply_topic(lake, spec, label_topic(lake.spark, sf_dir).stream())
 
 
 def apply_topic_to_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,7 +95,7 @@ def upsert_with_added_field(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the label topic in two runs, between which ``brand`` is added to the schema."""
     lake, spec = Lake.temporary(spark), replace(LABELS, name="label_branded")
     table = bootstrap(lake, spec, read_table(spark, sf_dir, "label_copy"), precombine=True)
-    messages = read_table(spark, sf_dir, "label_topic")
+    messages = label_topic(spark, sf_dir).read()
 
     def run(shape: DataFrame, arrived: DataFrame) -> None:
         register_schema(lake, spec.qualified_name, shape)

@@ -8,7 +8,7 @@ from lakeferry.lake.layout import Lake
 from lakeferry.operators import topic_checks
 from lakeferry.operators.wire import bad_messages, decode, inspect
 from lakeferry.plans.positions import store_positions
-from lakeferry.queries.retail import COPY_DATE, LABELS, label_wire_schema
+from lakeferry.queries.retail import COPY_DATE, LABELS, label_topic, label_wire_schema
 from lakeferry.queries.shared_sql import LABEL_FIELDS_SQL, MESSAGES_SQL
 from lakeferry.sources.parquet import read_table
 from lakeferry.streaming.quarantine import quarantine_of
@@ -16,7 +16,7 @@ from lakeferry.streaming.quarantine import quarantine_of
 
 def decode_topic_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed row of every label message that can be applied."""
-    messages = read_table(spark, sf_dir, "label_topic")
+    messages = label_topic(spark, sf_dir).read_for_parsing()
     return decode(messages, label_wire_schema(spark, sf_dir), LABELS.key)
 
 
@@ -30,7 +30,7 @@ FROM ((FROM label_copy LIMIT 0) UNION ALL BY NAME FROM good_messages)
 
 def quarantine_bad_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set aside the label messages that cannot be applied, with the reason and their payload."""
-    messages = read_table(spark, sf_dir, "label_topic")
+    messages = label_topic(spark, sf_dir).read_for_parsing()
     quarantine = quarantine_of(Lake.temporary(spark), LABELS)
     quarantine.upsert(bad_messages(inspect(messages, label_wire_schema(spark, sf_dir), LABELS.key)))
     return quarantine.read().drop(quarantine.spec.partition)
@@ -48,7 +48,7 @@ FROM messages WHERE bad_fields IS NOT NULL OR labelid IS NULL
 
 def contract_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per field of the label schema, how many messages lack it, leave it null or break its type."""
-    messages = read_table(spark, sf_dir, "label_topic")
+    messages = label_topic(spark, sf_dir).read_for_parsing()
     return topic_checks.field_violations(messages, label_wire_schema(spark, sf_dir))
 
 
@@ -66,7 +66,7 @@ CONTRACT_VIOLATIONS_SQL = f"WITH {MESSAGES_SQL}" + " UNION ALL ".join(
 
 def schema_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields that producers send but the label schema lacks, and since when."""
-    messages = read_table(spark, sf_dir, "label_topic")
+    messages = label_topic(spark, sf_dir).read_for_parsing()
     return topic_checks.unknown_fields(messages, label_wire_schema(spark, sf_dir))
 
 
@@ -83,7 +83,7 @@ WHERE field_name NOT IN {tuple(LABEL_FIELDS_SQL)} GROUP BY ALL
 def check_time_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day, whether messages give a label's creation time right, shifted or in another unit."""
     return topic_checks.time_encoding_verdicts(
-        read_table(spark, sf_dir, "label_topic"),
+        label_topic(spark, sf_dir).read_for_parsing(),
         read_table(spark, sf_dir, "label_source"),
         key="labelid",
         time="adddatetime",
@@ -111,7 +111,7 @@ WHERE regexp_full_match(spelled, '-?[0-9]+') AND sent IS NOT NULL AND known IS N
 
 def topic_offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The label messages that were lost, as runs of missing offsets."""
-    return topic_checks.offset_gaps(read_table(spark, sf_dir, "label_topic"))
+    return topic_checks.offset_gaps(label_topic(spark, sf_dir).read())
 
 
 TOPIC_OFFSET_GAPS_SQL = """
@@ -125,7 +125,7 @@ QUALIFY missing_count > 0
 
 def topic_positions(spark: SparkSession, sf_dir: str, loaded_until: date = COPY_DATE) -> DataFrame:
     """Store where to resume the label topic after the full copy, and the backlog from there."""
-    messages = read_table(spark, sf_dir, "label_topic")
+    messages = label_topic(spark, sf_dir).read()
     return store_positions(Lake.temporary(spark), LABELS.qualified_name, messages, loaded_until)
 
 

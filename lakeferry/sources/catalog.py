@@ -71,8 +71,11 @@ class CatalogTable:
         elif synced == commit.number:
             return
         known = {} if synced is None else _locations(table.commit(synced).rows, appended)
+        if known:
+            # After a stop from here on, the next sync must not rely on any location.
+            self._record(-1)
         self._sync_partitions(levels, wanted, known)
-        self._alter(f"SET TBLPROPERTIES ('{_SYNCED_COMMIT}' = '{commit.number}')")
+        self._record(commit.number)
         self._spark.catalog.refreshTable(self.identifier)
 
     def _adopt(
@@ -142,6 +145,9 @@ class CatalogTable:
         for group in batched(sorted(listed - wanted.keys()), _PARTITIONS_PER_STATEMENT):
             self._alter(f"DROP {', '.join(map(clause, group))}")
 
+    def _record(self, commit: int) -> None:
+        self._alter(f"SET TBLPROPERTIES ('{_SYNCED_COMMIT}' = '{commit}')")
+
     def _alter(self, change: str) -> None:
         self._spark.sql(f"ALTER TABLE {self.identifier} {change}")
 

@@ -29,20 +29,24 @@ def read_database_table(
     spark: SparkSession,
     url: str,
     table: str,
-    key: str,
+    key: str | None = None,
     *,
     connections: int = 80,
     cuts: Sequence[int] | None = None,
+    predicates: Sequence[str] | None = None,
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read ``table`` with one connection per range of its integer ``key``.
 
     Ranges are of equal width unless ``cuts`` are given; for unevenly spread keys, pass the
     ``last_key`` values that :func:`lakeferry.operators.profile.key_ranges` finds in an older copy.
+    A table without an integer key needs ``predicates`` that together match every row once.
     """
+    if (key is None) == (predicates is None):
+        raise ValueError(f"{table} is split either by a key or by predicates")
     properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **(properties or {})}
-    if cuts is None:
+    if key and cuts is None:
         bounds = f"(SELECT min({key}) AS low_key, max({key}) AS high_key FROM {table}) key_bounds"
         cuts = even_cuts(*spark.read.jdbc(url, bounds, properties=properties).first(), connections)
-    predicates = range_predicates(key, cuts)
-    return spark.read.jdbc(url, table, predicates=predicates, properties=properties)
+    parts = range_predicates(key, cuts) if key else list(predicates)
+    return spark.read.jdbc(url, table, predicates=parts, properties=properties)

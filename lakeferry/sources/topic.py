@@ -10,6 +10,7 @@ from lakeferry.functions.columns import or_default
 from lakeferry.functions.times import utc_clock, utc_now
 from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.projection import no_rows
+from lakeferry.session import parallelism
 from lakeferry.sources.files import Folder
 from lakeferry.sources.parquet import read_stream
 from lakeferry.workspace import unique_name
@@ -40,9 +41,49 @@ class FolderTopic:
         reader = self.spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         return reader.parquet(self.folder.uri)
 
+    def read_for_parsing(self) -> DataFrame:
+        """Like :meth:`read`, in enough tasks to keep every core busy with the payloads."""
+        return self.spread(self.read())
+
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The messages as a stream, from the earliest on."""
-        return read_stream(self.spark, self.folder.uri, MESSAGE_SCHEMA, max_files_per_batch)
+        messages = read_stream(self.spark, self.folder.uri, MESSAGE_SCHEMA, max_files_per_batch)
+        return self.spread(messages)
+
+    def spread(self, messages: DataFrame) -> DataFrame:
+        """Shuffle the topic's ``messages`` over all cores if it has fewer files than that.
+
+        A file may be read by a single task, and parsing a payload costs far more than moving it.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if len(self.read().inputFiles()) >= cores:
+            return messages
+        return messages.repartition(cores, "topic_partition", "topic_offset")
+
+
+def kafka_stream(
+    spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A Kafka topic of JSON messages as a stream; it needs Spark's Kafka connector."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        # Otherwise one task decodes all of a topic partition, however few or uneven they are.
+        .option("minPartitions", parallelism(spark))
+    )
+    return from_kafka(reader.options(**(options or {})).load())
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """The records of Spark's Kafka source as messages."""
+    return records.select(
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("topic_offset"),
+        utc_clock("timestamp").alias("sent_at"),
+        F.col("value").cast("string").alias("payload"),
+    )
 
     def new_draft(self) -> Folder:
         """A place inside the topic, hidden from its readers, for messages not yet published."""
@@ -72,26 +113,3 @@ class FolderTopic:
             "payload",
         )
         self.append(messages)
-
-
-def kafka_stream(
-    spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """A Kafka topic of JSON messages as a stream; it needs Spark's Kafka connector."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-    )
-    return from_kafka(reader.options(**(options or {})).load())
-
-
-def from_kafka(records: DataFrame) -> DataFrame:
-    """The records of Spark's Kafka source as messages."""
-    return records.select(
-        F.col("partition").alias("topic_partition"),
-        F.col("offset").alias("topic_offset"),
-        utc_clock("timestamp").alias("sent_at"),
-        F.col("value").cast("string").alias("payload"),
-    )

@@ -65,6 +65,8 @@ def test_a_table_goes_into_the_lake_step_by_step(spark, make, run):
     assert on_stock("dedupe").isEmpty()
     assert rows_of(on_stock("verify", window=[3, 4])) == bag((3, 2, 3, 0, 1))
     assert on_stock("retired-folders", keep_commits=1)
+    on_stock("restore", commit=0)
+    assert rows_of(spark.table("ods.stock"), "id", "version") == bag(("a", 1), ("b", 2))
 
 
 def test_a_topic_is_checked_archived_and_resumed_after_a_load(spark, make, lake, run):

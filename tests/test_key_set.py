@@ -26,7 +26,7 @@ def test_rows_are_told_apart_exactly(spark, rows, limit):
     with changed_settings(spark, {BROADCAST_SETTING: limit}):
         key_set = KeySet.measure(keys)
         cleared, rechecked = rows_of(key_set.cleared(rows)), rows_of(key_set.rechecked(rows))
-        assert rows_of(keys) <= rows_of(key_set.candidates(rows))
+        assert rows_of(key_set.matching(rows)) == rows_of(keys)
     assert cleared + rechecked == others
     assert rechecked.total() <= SHUFFLED_SHARES[limit] * others.total()
 

@@ -134,6 +134,8 @@ def test_tie_breakers_decide_across_batches(make, lake):
     table.upsert(make(logged, ("a", 1, "x", "DELETE", 8)))
     table.upsert(make(logged, ("a", 1, "x", "UPDATE", 7)))
     assert rows_of(table.read()) == bag(("a", 1, "x", "DELETE", 8), ("b", 1, "y", "0", None))
+    table.upsert(make(ITEM, ("a", 1, "x", "later"), ("b", 1, "y", "later")))
+    assert rows_of(table.read(), "id", "sysevent") == bag(("a", "DELETE"), ("b", "later"))
 
 
 def test_a_log_ignores_redeliveries_and_rewrites_nothing(spark, make, lake):

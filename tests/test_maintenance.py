@@ -11,6 +11,7 @@ from lakeferry import MergeRule
 from lakeferry.functions.envelope import is_live
 from lakeferry.functions.times import millis_at
 from lakeferry.lake import maintenance
+from lakeferry.lake.changes import change_feed
 from lakeferry.lake.summaries import refresh_partitions
 from tests.support import ITEM, ITEMS, bag, rows_of
 
@@ -68,6 +69,23 @@ def test_a_repair_is_one_commit_and_a_second_changes_nothing(make, lake):
     )
 
 
+def test_a_restore_undoes_rows_and_deletions_and_shows_in_the_feed(make, lake):
+    table, stored = lake.table(replace(ITEMS, hard_delete=True)), [("a", 1), ("b", 1), ("c", 1)]
+    loaded = table.load(make(ITEM, *[(*row, "x", None) for row in stored]))
+    faulty = table.upsert(make(ITEM, ("a", 9, "y", None), ("b", 9, "x", "DELETE")))
+    restored = maintenance.restore(table, loaded.number)
+    assert restored.rows.folders == loaded.rows.folders
+    feed = change_feed(table, faulty.number, restored.number)
+    assert rows_of(feed, "id", "version", "change") == bag(
+        ("a", 9, "removed"), ("a", 1, "added"), ("b", 1, "added")
+    )
+    table.upsert(make(ITEM, ("b", 2, "x", None)))
+    assert rows_of(table.read(), "id", "version") == bag(("a", 1), ("b", 2), ("c", 1))
+    table.load(make(ITEM))
+    with pytest.raises(ValueError, match="full load"):
+        maintenance.restore(table, loaded.number)
+
+
 def test_a_reload_replaces_the_named_partitions_only(make, lake):
     table = lake.table(ITEMS)
     table.load(make(ITEM, ("a", 1, "kept", None), ("b", 1, None, None), ("c", 1, "gone", None)))

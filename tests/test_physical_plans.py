@@ -9,7 +9,7 @@ from lakeferry.operators.joins import BROADCAST_SETTING
 from lakeferry.operators.merge import PartitionedMerge
 from lakeferry.operators.paging import rows_after
 from lakeferry.queries import merges, order_marts, previews, upkeep
-from lakeferry.queries.retail import RUN_DATE, loaded_order_table
+from lakeferry.queries.retail import RUN_DATE, label_topic, loaded_order_table
 from lakeferry.session import changed_settings
 from lakeferry.sources.parquet import read_table
 from tests.support import plan_of, rows_of
@@ -71,6 +71,13 @@ def test_a_large_batch_of_mostly_new_keys_shuffles_no_whole_row(spark):
     assert rows_of(merged) == rows_of(stored.where("id < 995").union(changes))
 
 
+def test_only_a_topic_of_few_files_is_shuffled_for_parsing(spark, folder, lake):
+    single_file, many_files = label_topic(spark, folder), lake.topic("ods.labels")
+    many_files.append(single_file.read().repartition(spark.sparkContext.defaultParallelism))
+    assert "Exchange" in steps(plan_of(single_file.read_for_parsing()))
+    assert "Exchange" not in steps(plan_of(many_files.read_for_parsing()))
+
+
 def test_random_rows_need_no_sort_of_the_table(spark, folder):
     found = steps(plan_of(previews.sample_random_rows(spark, folder)))
     assert "TakeOrderedAndProject" in found and "Exchange" not in found

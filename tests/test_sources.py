@@ -53,6 +53,14 @@ def test_a_database_table_is_read_in_ranges_between_its_bounds():
     assert session.read.jdbc.call_args.kwargs["predicates"] == ["id <= 50 OR id IS NULL", "id > 50"]
 
 
+def test_a_database_table_without_an_integer_key_needs_predicates():
+    session, source = Mock(), {"jdbc": "jdbc:made-up", "table": "items"}
+    with pytest.raises(ValueError, match="predicates"):
+        read_source(session, source)
+    read_source(session, {**source, "predicates": ["id < 'M'", "id >= 'M'"]})
+    assert session.read.jdbc.call_args.kwargs["predicates"] == ["id < 'M'", "id >= 'M'"]
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     session = Mock()
     session.sparkContext.master = "yarn"

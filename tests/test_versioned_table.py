@@ -113,6 +113,24 @@ def test_the_catalog_follows_added_moved_and_dropped_partitions(make, table, ent
     assert table.read(0).count() == 3
 
 
+def test_a_sync_that_stopped_halfway_leaves_no_stale_location(make, table, entry, monkeypatch):
+    first = table.overwrite(make(ROW, (1, "a")))
+    entry.sync(table)
+    second = table.overwrite(make(ROW, (2, "a")))
+    move_partitions = CatalogTable._sync_partitions
+
+    def move_and_stop(*arguments) -> None:
+        move_partitions(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(CatalogTable, "_sync_partitions", move_and_stop)
+        entry.sync(table)
+    table.publish(second, "restore", first.datasets)
+    entry.sync(table)
+    assert rows_of(entry.read()) == bag((1, "a"))
+
+
 def test_a_table_that_the_lake_did_not_register_is_left_alone(spark, make, table, tmp_path):
     make(ROW, (9, "z")).write.option("path", str(tmp_path / "other")).saveAsTable("foreign_table")
     table.overwrite(make(ROW, (1, "a")))
