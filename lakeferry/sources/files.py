@@ -34,6 +34,16 @@ class Folder:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def count_data_files(self, at_most: int) -> int:
+        """Count the files that Spark would read here, listing no more of them than ``at_most``."""
+        count = 0
+        if self.exists():
+            files = self._system.listFiles(self._path, True)
+            while count < at_most and files.hasNext():
+                below = files.next().getPath().toString().removeprefix(self.uri)
+                count += "/_" not in below and "/." not in below
+        return count
+
     def read_json(self, name: str) -> dict:
         """Parse the JSON file ``name``."""
         stream = self._system.open(self._child(name))

@@ -56,35 +56,10 @@ class FolderTopic:
         A file may be read by a single task, and parsing a payload costs far more than moving it.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        if len(self.read().inputFiles()) >= cores:
+        if self.folder.count_data_files(at_most=cores) == cores:
             return messages
         return messages.repartition(cores, "topic_partition", "topic_offset")
 
-
-def kafka_stream(
-    spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """A Kafka topic of JSON messages as a stream; it needs Spark's Kafka connector."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-        # Otherwise one task decodes all of a topic partition, however few or uneven they are.
-        .option("minPartitions", parallelism(spark))
-    )
-    return from_kafka(reader.options(**(options or {})).load())
-
-
-def from_kafka(records: DataFrame) -> DataFrame:
-    """The records of Spark's Kafka source as messages."""
-    return records.select(
-        F.col("partition").alias("topic_partition"),
-        F.col("offset").alias("topic_offset"),
-        utc_clock("timestamp").alias("sent_at"),
-        F.col("value").cast("string").alias("payload"),
-    )
-
     def new_draft(self) -> Folder:
         """A place inside the topic, hidden from its readers, for messages not yet published."""
         return self.folder / f"_drafts/{unique_name('draft')}"
@@ -113,3 +88,28 @@ def from_kafka(records: DataFrame) -> DataFrame:
             "payload",
         )
         self.append(messages)
+
+
+def kafka_stream(
+    spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """A Kafka topic of JSON messages as a stream; it needs Spark's Kafka connector."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        # Otherwise one task decodes all of a topic partition, however few or uneven they are.
+        .option("minPartitions", parallelism(spark))
+    )
+    return from_kafka(reader.options(**(options or {})).load())
+
+
+def from_kafka(records: DataFrame) -> DataFrame:
+    """The records of Spark's Kafka source as messages."""
+    return records.select(
+        F.col("partition").alias("topic_partition"),
+        F.col("offset").alias("topic_offset"),
+        utc_clock("timestamp").alias("sent_at"),
+        F.col("value").cast("string").alias("payload"),
+    )
