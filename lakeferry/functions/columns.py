@@ -31,6 +31,11 @@ def sort_key(parts: Iterable[ColumnOrName]) -> Column:
     return F.struct(*(column(part).alias(f"_{index}") for index, part in enumerate(parts)))
 
 
+def key_hash(key: T.StructType) -> Column:
+    """A hash of the columns of ``key`` in its types, so that both sides of a join agree on it."""
+    return F.xxhash64(*(column(field.name).try_cast(field.dataType) for field in key))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
     return reduce(and_, conditions, F.lit(True))

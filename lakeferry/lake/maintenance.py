@@ -152,9 +152,12 @@ def repair_from_source(table: LakeTable, source: DataFrame) -> Commit:
     repairs = checkpointed(
         findings.select(*spec.key, repair.alias(REPAIR_COLUMN)).dropna(subset=REPAIR_COLUMN)
     )
-    small = fits_in_broadcast(repairs)
-    fetched = lookup_join(source, repairs, spec.key, "inner", small=small)
-    erased = repairs.where(F.col(REPAIR_COLUMN) == "deleted")
-    tombstones = lookup_join(stored.where(is_live()), erased, spec.key, "inner", small=small)
-    tombstones = tombstones.withColumn(EVENT, F.lit(DELETE))
+    keys, small = KeySet.measure(repairs.select(*spec.key)), fits_in_broadcast(repairs)
+
+    def with_repair(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+        return lookup_join(keys.candidates(rows), chosen, spec.key, "inner", small=small)
+
+    fetched = with_repair(source, repairs)
+    erased = with_repair(stored.where(is_live()), repairs.where(F.col(REPAIR_COLUMN) == "deleted"))
+    tombstones = erased.withColumn(EVENT, F.lit(DELETE))
     return table.overwrite_keys(fetched.unionByName(tombstones, allowMissingColumns=True))

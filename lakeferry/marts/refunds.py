@@ -11,6 +11,7 @@ from lakeferry.functions.columns import choose
 from lakeferry.functions.times import utc_now
 from lakeferry.marts.labels import NO, REFUND_REASONS, YES
 from lakeferry.operators.joins import fits_in_broadcast, lookup_join
+from lakeferry.operators.key_set import KeySet
 from lakeferry.operators.profile import distinct_sketch
 from lakeferry.workspace import checkpointed
 
@@ -146,11 +147,10 @@ def refunds_without_shipment(shipped: DataFrame, refunds: DataFrame) -> DataFram
     lines = with_order_id(shipped).select(*LINE)
     refunded = after_shipping(refunds).groupBy(*LINE).agg(F.count("*").alias("refund_rows"))
     unmatched = checkpointed(refunded.join(lines.distinct(), LINE, "anti"))
-    # Unlike a line, an order may stand for many rows: all those with an empty number share one.
-    orders, small = unmatched.select("order_id").distinct(), fits_in_broadcast(unmatched)
-    related = lookup_join(lines, orders, ["order_id"], "semi", small=small)
+    related = KeySet.measure(unmatched.select("order_id").distinct()).matching(lines)
     related = checkpointed(related.select("order_id", "product_id").distinct())
     small = fits_in_broadcast(related)
+    # Unlike a line, an order may stand for many rows: all those with an empty number share one.
     for found, key in {"has_order": ["order_id"], "has_product": related.columns}.items():
         known = related.select(*key).distinct().withColumn(found, F.lit(True))
         unmatched = lookup_join(unmatched, known, key, small=small)

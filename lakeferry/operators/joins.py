@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeferry.functions.columns import all_of, column, or_default, quoted
+from lakeferry.functions.columns import all_of, column, key_hash, or_default, quoted
 from lakeferry.session import parallelism
 from lakeferry.workspace import checkpointed
 
@@ -86,8 +86,7 @@ def _salted(left: DataFrame, right: DataFrame, key: Sequence[str]) -> tuple[Data
     """
     tasks = parallelism(left.sparkSession)
     key_fields = left.select(*map(quoted, key)).schema
-    key_hash = F.xxhash64(*(column(field.name).try_cast(field.dataType) for field in key_fields))
-    bucket = F.pmod(key_hash, F.lit(tasks * _BUCKETS_PER_TASK))
+    bucket = F.pmod(key_hash(key_fields), F.lit(tasks * _BUCKETS_PER_TASK))
 
     sizes = checkpointed(left.groupBy(bucket.alias("_bucket")).count())
     fair_share = sizes.select(F.sum("count") / tasks).scalar()

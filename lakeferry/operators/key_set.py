@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeferry.functions.columns import all_of, column
+from lakeferry.functions.columns import all_of, column, key_hash
 from lakeferry.operators.joins import broadcast_fits, broadcast_limit, lookup_join
 
 _WORDS = [f"_word_{index}" for index in range(8)]
@@ -26,7 +26,7 @@ _LEAST_BITS_PER_KEY = 5
 
 @dataclass(frozen=True)
 class KeySet:
-    """Keys to match with columns of the same names and types; null is a value like any other.
+    """Keys to match with columns of the same names; null is a value like any other.
 
     Attributes:
         keys: The keys, which may repeat.
@@ -105,9 +105,9 @@ class KeySet:
         return self._hashed(rows).join(F.broadcast(blocks), passes, how).drop("_block", "_pattern")
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
-        key_hash = F.xxhash64(*map(column, self.keys.columns))
-        block = F.pmod(key_hash, F.lit(self.filter_blocks))
-        return rows.withColumns({"_block": block, "_pattern": F.xxhash64(key_hash)})
+        hashed = key_hash(self.keys.schema)
+        block = F.pmod(hashed, F.lit(self.filter_blocks))
+        return rows.withColumns({"_block": block, "_pattern": F.xxhash64(hashed)})
 
 
 def _bit(word: int) -> Column:

@@ -19,7 +19,12 @@ from lakeferry.operators.projection import BOOKKEEPING_PREFIX, without_bookkeepi
 
 POSITION = ("topic_partition", "topic_offset")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_CORRUPT = "corrupt"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _CORRUPT,
+}
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _FLOAT = r"\A(-?([0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|Infinity)|NaN)\z"
 _BASE64 = r"\A([A-Za-z0-9+/]{4})*+([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
@@ -58,11 +63,13 @@ def with_fields(messages: DataFrame, names: Sequence[str] | None = None) -> Data
     # The parser stops after the first value and would overlook text behind it. So the payload is
     # read as the first element of an array, which has to end in an object with its length.
     length = F.octet_length("payload").cast("string")
-    framed = F.concat(F.lit("["), _fractions_quoted(), F.lit(',{"":'), length, F.lit("}]"))
-    elements = F.from_json(framed, T.ArrayType(shape), _STRICT_JSON)
-    parsed = _evaluated_once(messages, "fields", elements)
-    is_whole = (F.size("fields") == 2) & (F.get("fields", 1)[""] == length)
-    return parsed.withColumn("fields", F.when(is_whole, F.get("fields", 0)))
+    framed = F.concat(F.lit('{"all":['), _fractions_quoted(), F.lit(',{"":'), length, F.lit("}]}"))
+    # It also carries on after a broken string, and tells so only by filling the second column.
+    frame = T.StructType().add("all", T.ArrayType(shape)).add(_CORRUPT, T.StringType())
+    parsed = _evaluated_once(messages, "fields", F.from_json(framed, frame, _STRICT_JSON))
+    elements, corrupt = F.col("fields.all"), F.col("fields")[_CORRUPT]
+    is_whole = corrupt.isNull() & (F.size(elements) == 2) & (F.get(elements, 1)[""] == length)
+    return parsed.withColumn("fields", F.when(is_whole, F.get(elements, 0)))
 
 
 def from_wire(text: Column, data_type: T.DataType) -> Column:

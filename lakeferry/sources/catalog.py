@@ -19,13 +19,14 @@ from lakeferry.workspace import in_run_folder
 _SYNCED_PATH = "lakeferry.path"
 _SYNCED_COMMIT = "lakeferry.commit"
 _PARTITIONS_PER_STATEMENT = 500
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 
 PartitionValues = tuple[str, ...]
 
 
 def literal(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a SQL string literal, in which Spark expands no ``${variable}``."""
+    return f"'{text.translate(_ESCAPES)}'"
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:

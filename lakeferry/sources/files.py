@@ -1,6 +1,8 @@
 """Small metadata files on whatever file system Spark reads. Nothing here deletes or overwrites."""
 
 import json
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -35,14 +37,9 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def count_data_files(self, at_most: int) -> int:
-        """Count the files that Spark would read here, listing no more of them than ``at_most``."""
-        count = 0
-        if self.exists():
-            files = self._system.listFiles(self._path, True)
-            while count < at_most and files.hasNext():
-                below = files.next().getPath().toString().removeprefix(self.uri)
-                count += "/_" not in below and "/." not in below
-        return count
+        """Count the files that Spark would read here, and stop looking at ``at_most``."""
+        files = self._data_files(self._path) if self.exists() else ()
+        return sum(1 for _ in islice(files, at_most))
 
     def read_json(self, name: str) -> dict:
         """Parse the JSON file ``name``."""
@@ -70,6 +67,12 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
 
+    def _data_files(self, path) -> Iterator:
+        for entry in self._system.listStatus(path):
+            child = entry.getPath()
+            if not child.getName().startswith(("_", ".")):
+                yield from self._data_files(child) if entry.isDirectory() else [child]
+
     def _rename(self, source, target) -> None:
         if self._system.exists(target):
             raise FileExistsError(target.toString())

@@ -77,6 +77,7 @@ def test_a_topic_is_checked_archived_and_resumed_after_a_load(spark, make, lake,
     run("store-positions", name="stock", messages=folder, loaded_until="2024-06-01")
     run("bootstrap", source="stock_copy", table=TABLE, from_stored_positions=True)
     run("register-schema", query="SELECT *, 0 AS price FROM ods.stock", name="stock")
+    # The broken price is made up for the test.
     topic.append(build_messages(spark, [{"id": "b", "version": 2, "price": "?"}], first_offset=2))
 
     on_topic = partial(run, subject="ods.stock", messages=folder)

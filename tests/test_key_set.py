@@ -34,3 +34,9 @@ def test_rows_are_told_apart_exactly(spark, rows, limit):
 def test_no_keys_leave_every_row(rows, any_scale):
     key_set = KeySet.measure(rows.limit(0))
     assert key_set.others(rows).count() == ROWS
+
+
+def test_the_filter_finds_keys_in_a_narrower_column(spark):
+    narrow = spark.range(ROWS).selectExpr("int(id) AS id")
+    with changed_settings(spark, {BROADCAST_SETTING: 10_000}):
+        assert KeySet.measure(spark.range(1000)).matching(narrow).count() == 1000

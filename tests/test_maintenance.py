@@ -52,7 +52,7 @@ def test_repeats_are_removed_across_partitions(make, lake, any_scale):
     assert maintenance.remove_repeats(table).isEmpty()
 
 
-def test_a_repair_is_one_commit_and_a_second_changes_nothing(make, lake):
+def test_a_repair_is_one_commit_and_a_second_changes_nothing(make, lake, any_scale):
     table = lake.table(ITEMS)
     stored = [("ahead", 9, "x", None), ("behind", None, "x", None), ("erased", 1, "x", None)]
     loaded = table.load(make(ITEM, *stored, ("buried", 1, "x", "DELETE")))

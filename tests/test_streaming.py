@@ -76,7 +76,7 @@ def test_a_replay_can_be_worked_off_batch_by_batch(spark, make, lake, tmp_path,
 
 
 def test_faulty_messages_are_quarantined_once_and_the_catalog_catches_up(spark, lake, topic):
-    # The last payload is cut off on purpose.
+    # The cut-off payload at the end is made up for the test.
     topic.append(build_messages(spark, [change("a", 1), change("a", 1, sysevent="DELETE"), '{"i']))
     with pytest.raises(InterruptedError):
         apply_topic(lake, ITEMS, options=CRASHING)
@@ -88,7 +88,7 @@ def test_faulty_messages_are_quarantined_once_and_the_catalog_catches_up(spark,
 
 def test_released_messages_compete_by_version_and_leave_the_quarantine(spark, make, lake, topic):
     register_schema(lake, ITEMS.qualified_name, make(f"{ITEM}, price int, weight int"))
-    # The prices and the weight are broken on purpose.
+    # The broken prices and weight are made up for the test.
     payloads = [
         change("outdated", 1, price="?"),
         change("outdated", 2, price=5),

@@ -13,7 +13,10 @@ from lakeferry.sources.versioned import ConcurrentCommitError, VersionedTable
 from tests.support import bag, rows_of
 
 ROW = "id long, shelf string"
-ODD_NAMES = ["007", "en", "EN", "e/g", "a b ", "中文", "%41+", "a=b", "{x}*", "it's\\", "null", None]
+ODD_NAMES = [
+    *["007", "en", "EN", "en/gb", "a b ", "中文", "null", None],
+    *["%41+", "a=b", "{x}*", "it's\\", "${x}", "..", "a\nb"],
+]
 
 
 @pytest.fixture
