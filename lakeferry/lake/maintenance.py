@@ -78,6 +78,9 @@ def restore(table: LakeTable, number: int) -> Commit:
         name: earlier.datasets.get(name, dataset.only(())).widened(dataset.schema)
         for name, dataset in base.datasets.items()
     }
+    for dataset in restored.values():
+        # Opening lists the folders, and so fails if one was retired and removed in the meantime.
+        dataset.read()
     return table.publish(base, "restore", restored)
 
 

@@ -157,7 +157,7 @@ def _to_wire(field: T.StructField) -> Column | None:
 
 
 def _fractions_quoted() -> Column:
-    """The payload with its fractional numbers quoted, lest the parser round them to doubles."""
+    """The payload with its fractional numbers quoted, which the parser would read as doubles."""
     payload = F.col("payload")
     requoted = F.regexp_replace(payload, _UP_TO_FRACTION, '$1"$2"')
     return F.when(payload.rlike(_MAY_HAVE_FRACTION), requoted).otherwise(payload)

@@ -69,7 +69,7 @@ def sync_table(lake: Lake, config: TableConfig, read: Reader) -> LakeTable:
     start = table.storage.commit().properties.get(SYNCED_UNTIL)
     increment = read(config.increment)
     if start is not None:
-        # The last position is read again, since more rows with that value may have come.
+        # More rows may have come at the last position; they go along with the next higher one.
         increment = rows_after(increment, position, start - 1)
     increment = numeric_version(increment, position)
     (end,) = increment.agg(F.max(position)).first()

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from lakeferry.functions.times import millis_at
 from lakeferry.lake import maintenance
 from lakeferry.lake.changes import change_feed
 from lakeferry.lake.summaries import refresh_partitions
+from lakeferry.sources.versioned import ROWS
 from tests.support import ITEM, ITEMS, bag, rows_of
 
 SOURCE = "id string, version long, shelf string"
@@ -86,6 +88,17 @@ def test_a_restore_undoes_rows_and_deletions_and_shows_in_the_feed(make, lake):
         maintenance.restore(table, loaded.number)
 
 
+def test_a_commit_whose_folders_are_gone_is_not_restored(make, lake):
+    table = lake.table(ITEMS)
+    loaded = table.load(make(ITEM, ("a", 1, "x", None)))
+    gone = replace(loaded.rows, folders=("_lake_write=gone/shelf=x",))
+    retired = table.publish(loaded, "upsert", {ROWS: gone})
+    table.publish(retired, "upsert", loaded.datasets)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        maintenance.restore(table, retired.number)
+    assert table.read().count() == 1
+
+
 def test_a_reload_replaces_the_named_partitions_only(make, lake):
     table = lake.table(ITEMS)
     table.load(make(ITEM, ("a", 1, "kept", None), ("b", 1, None, None), ("c", 1, "gone", None)))
