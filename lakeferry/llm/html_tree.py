@@ -4,6 +4,7 @@ Inline markup does not divide text, so it makes no node: each run of text betwee
 boundaries is one leaf, which counts the links inside it.
 """
 
+import re
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -32,6 +33,7 @@ _ENDS = {
     "tbody": {"td", "th", "tr", "thead", "tbody"},
     "tfoot": {"td", "th", "tr", "thead", "tbody"},
 }
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 
 
 class Node:
@@ -105,6 +107,9 @@ class _TreeBuilder(HTMLParser):
                 self._link_chars += len(" ".join(data.split()))
 
     def close(self) -> None:
+        # What is left unparsed of a page cut off within a tag or comment is not text.
+        if _MARKUP_START.match(self.rawdata):
+            self.reset()
         super().close()
         self._end_run()
 

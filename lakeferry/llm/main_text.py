@@ -12,6 +12,7 @@ itself marks as such are removed first.
 import math
 import re
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,17 +133,32 @@ def _content_roots(nodes: list[Node], densest: Node, threshold: float) -> set[No
     while core.parent and (core.tag in _PROSE or core.parent.chars == core.chars):
         core = core.parent
     around = set(_path_to_body(core))
+    with_paragraphs = {node.parent for node in nodes if node.tag == "p"}
 
-    def belongs(node: Node) -> bool:
-        if node in around or _is_link_list(node):
+    def is_further_part(node: Node) -> bool:
+        if node in around or node not in with_paragraphs or _is_link_list(node):
             return False
-        twin = (node.tag, node.attributes.get("class")) == (core.tag, core.attributes.get("class"))
-        if node.parent is core.parent and (node.tag in _PROSE or (twin and node.tags > 1)):
-            return True
-        return node.tags > 1 and node.density_sum >= _RIVAL_SHARE * densest.density_sum
+        rivals = node.tags > 1 and node.density_sum >= _RIVAL_SHARE * densest.density_sum
+        return rivals or (node.parent is core.parent and _are_twins(node, core))
+
+    dense = _pruned(nodes, lambda node: node.density < threshold)
+    return {core, *filter(is_further_part, dense), *_adjoining_prose(nodes, core)}
+
+
+def _are_twins(one: Node, other: Node) -> bool:
+    """Whether two blocks come from the same named part of a template."""
+    name = one.attributes.get("class")
+    alike = one.tag == other.tag and name == other.attributes.get("class")
+    return alike and (one.tag == "section" or bool(name) and one.tags > 1)
+
 
-    dense = _pruned(nodes, lambda node: node.density < threshold and node.tag not in HEADINGS)
-    return {core, *filter(belongs, dense)}
+def _adjoining_prose(nodes: list[Node], core: Node) -> Iterator[Node]:
+    """The headings and paragraphs next to ``core``; straight below the body, only the headings."""
+    wanted = HEADINGS if core.parent is nodes[0] else _PROSE
+    siblings = [node for node in nodes if node is core or node.parent is core.parent and node.chars]
+    place = siblings.index(core)
+    for side in (reversed(siblings[:place]), siblings[place + 1 :]):
+        yield from takewhile(lambda node: node.tag in wanted and not _is_link_list(node), side)
 
 
 def _without_furniture(nodes: list[Node]) -> list[Node]:
