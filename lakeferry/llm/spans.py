@@ -19,6 +19,7 @@ from lakeferry.functions.columns import (
     range_number,
     type_of,
 )
+from lakeferry.workspace import unique_name
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int, start_byte: int, end_byte: int>>"
 
@@ -135,11 +136,12 @@ def placeholder(span: Column) -> Column:
 
 def with_new_text(docs: DataFrame, text: Column) -> DataFrame:
     """Replace the text; where that changes it, a column ``n_chars`` is brought up to date."""
-    changes = {"text": text}
+    new = unique_name("text")
+    rows = docs.withColumn(new, text)
     if has_column(docs, "n_chars"):
-        length = let(text, lambda new: F.when(new != F.col("text"), F.length(new)))
-        changes["n_chars"] = F.coalesce(length.cast(type_of(docs, "n_chars")), "n_chars")
-    return docs.withColumns(changes)
+        length = F.when(F.col(new) != F.col("text"), F.length(new)).cast(type_of(docs, "n_chars"))
+        rows = rows.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    return rows.withColumn("text", F.col(new)).drop(new)
 
 
 def _cut(data: Column, start: Column, end: Column) -> Column:
