@@ -54,6 +54,6 @@ ODD_ROWS = [
     (None, f"{prose(2, 40)} {TAIL}", None),
     (None, prose(4, 30), "de"),
     (None, None, None),
-    (5, f"😀 İÉ  \x1c\x00\x85 漢字 K {TAIL}", "zh"),
+    (5, f"😀 İÉ\xa0\u2003\x1c\x00\x85 漢字 K {TAIL}", "zh"),
     (6, LONG_TEXT, "en"),
 ]

@@ -40,7 +40,7 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, make, corpus, encod
 
 @pytest.mark.parametrize("chunk_chars", [1, 7])
 def test_cutting_at_safe_boundaries_changes_no_id(texts, tokenizer, encode, chunk_chars):
-    parts = ["it", "'s", "'", "ll", " ", " ", "\n", "\t", " ", "\x1c", "42", "é", "漢", "😀", "!"]
+    parts = ["it", "'s", "'", "ll", " ", " ", "\n", "\t", "\xa0", "\x1c", "42", "é", "漢", "😀", "!"]
     chance = random.Random(chunk_chars)
     samples = ["".join(chance.choices(parts, k=40)) for _ in range(500)]
     found = encode_documents(texts(*samples), replace(tokenizer, chunk_chars=chunk_chars))
