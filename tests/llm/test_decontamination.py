@@ -48,8 +48,8 @@ def index_of(tmp_path):
 
 
 def test_the_corpus_matches_the_full_scan(spark, folder, corpus):
-    items = [tuple(row.values()) for row in pq.read_table(f"{folder}/benchmark.parquet").to_pylist()]
-    expected = overlap(corpus, items)
+    items = pq.read_table(f"{folder}/benchmark.parquet").to_pylist()
+    expected = overlap(corpus, [(item["item_id"], item["text"]) for item in items])
     assert any(row[-1] for row in expected)
     assert rows_of(benchmark_overlap(spark, folder), *COLUMNS) == bag(*expected)
 

@@ -81,7 +81,8 @@ def test_seeds_lose_no_match_within_the_edit_bound(texts, max_edits):
 def test_a_match_reports_its_span_in_the_original_text_and_its_edits(texts):
     text = "😀 é -- see the APACHE\n#  Licence; All rihts reserved"
     (row,) = find_notices(with_extras(texts(text), "notices")).collect()
-    assert [(m.label, text[m.start : m.end], m.substitutions, m.deletions) for m in row.notices] == [
+    found = [(m.label, text[m.start : m.end], m.substitutions, m.deletions) for m in row.notices]
+    assert found == [
         ("apache", "APACHE\n#  Licence", 1, 0),
         ("all-rights-reserved", "All rihts reserved", 0, 1),
     ]
