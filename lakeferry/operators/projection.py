@@ -1,6 +1,6 @@
 """Schema-driven projections that shape rows on their way into and out of the lake."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,6 +10,8 @@ from lakeferry.functions.times import utc_clock
 
 BOOKKEEPING_PREFIX = "_lake"
 
+_FINEST_TYPES = {T.DecimalType: "decimal(38, 18)", T.DateType: "timestamp_ntz"}
+
 
 def _names_of_type(rows: DataFrame, data_type: type) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, data_type)]
@@ -52,12 +54,32 @@ def without_bookkeeping(rows: DataFrame, prefix: str = BOOKKEEPING_PREFIX) -> Da
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Give ``rows`` every column of ``schema``, by name and in its type; extra columns stay."""
-    types = {field.name.lower(): field.dataType for field in rows.schema}
+    """Give ``rows`` every column of ``schema``, by name and in its type; extra columns stay.
+
+    A value that its new type would change, such as 7.99 as an integer, fails the job.
+    """
+    types = {field.name.lower(): field.dataType for field in rows.schema.toNullable()}
     changed = {}
-    for field in schema:
-        given = types.get(field.name.lower())
-        if given != field.dataType:
-            value = F.lit(None) if given is None else column(field.name)
-            changed[field.name] = value.cast(field.dataType)
+    for field in schema.toNullable():
+        given = types.get(field.name.lower(), T.NullType())
+        if given == T.NullType():
+            changed[field.name] = F.lit(None).cast(field.dataType)
+        elif given != field.dataType:
+            changed[field.name] = _without_loss(field, given)
     return rows.withColumns(changed) if changed else rows
+
+
+def _without_loss(field: T.StructField, given: T.DataType) -> Column:
+    value = column(field.name)
+    converted = value.cast(field.dataType)
+    if field.dataType == T.StringType():
+        return converted
+    intact = converted.try_cast(given).eqNullSafe(value)
+    if given == T.StringType():
+        # Text has many spellings of a value, so it is compared in the finest type of its kind.
+        finest = _FINEST_TYPES.get(type(field.dataType), field.dataType)
+        intact = converted.try_cast(finest).eqNullSafe(value.try_cast(finest))
+    complaint = f" does not fit the {field.dataType.simpleString()} column {field.name}"
+    return F.when(intact, converted).otherwise(
+        F.raise_error(F.concat(value.cast("string"), F.lit(complaint)))
+    )

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +88,24 @@ def test_changes_take_the_tables_form_of_time_and_partition(make, lake):
     )
 
 
+@pytest.mark.parametrize(
+    "stored, fitting, lossy",
+    [
+        ("7", "7.00", "7.99"),
+        ("7.25", "'07.250'", "'7.251'"),
+        ("DATE '2024-05-01'", "TIMESTAMP_NTZ '2024-05-01'", "TIMESTAMP_NTZ '2024-05-01 09:00'"),
+    ],
+)
+def test_a_value_is_never_cut_to_fit_its_stored_type(make, lake, stored, fitting, lossy):
+    table, row = lake.table(ITEMS), make(ITEM, ("a", 1, "x", None))
+    table.load(row.withColumn("value", F.expr(stored)))
+    accepted = table.upsert(row.withColumn("value", F.expr(fitting)))
+    with pytest.raises(SparkRuntimeException, match="does not fit"):
+        table.upsert(row.withColumn("value", F.expr(lossy)))
+    assert table.storage.commit().number == accepted.number == 1
+    assert rows_of(table.read()) == rows_of(table.read(0))
+
+
 def test_an_upsert_rewrites_only_what_it_changes(make, lake):
     table = lake.table(ITEMS)
     stored = [("a", 5, "stale", None), ("b", 1, "left", None), ("c", 1, None, None)]
