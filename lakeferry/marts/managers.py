@@ -1,11 +1,14 @@
 """Who is responsible for an order: decided by its platform and its main product."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import choose, or_default
 from lakeferry.marts.labels import PRODUCT_MANAGED_PLATFORMS, SPECIALIST_PLATFORM
-from lakeferry.operators.joins import lookup_join
+from lakeferry.operators.joins import fits_in_broadcast, lookup_join
+from lakeferry.operators.key_set import KeySet
 from lakeferry.operators.latest import latest_per_key, latest_with_totals
 from lakeferry.workspace import checkpointed
 
@@ -26,21 +29,50 @@ def top_lines(order_lines: DataFrame) -> DataFrame:
     )
 
 
-def with_main_product(orders: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``product_id`` and the managers of the product on each order's top line.
+def with_main_product(
+    orders: DataFrame,
+    order_lines: DataFrame,
+    products: DataFrame,
+    using: Sequence[str] = (),
+    **derived: Column,
+) -> DataFrame:
+    """Add the ``product_id`` of each order's top line, and columns ``derived`` from that product.
 
     The line counts only if it lies on the order's ``part_dt`` and on a product-managed platform.
-    Products are joined to the narrow top lines first, so wide order rows are shuffled once at most.
+    Only the lines of these orders are ranked, but all of those, since one of another day may be
+    the top one. Products are joined once, to the top lines and the order columns named in
+    ``using``, so wide order rows are shuffled once at most.
     """
-    top = latest_per_key(order_lines.dropna(subset="order_id"), ["order_id"], _by_amount())
+    key = ["id", "part_dt", *using]
+    wanted = checkpointed(orders.select(*key).distinct())
+    in_scope = KeySet.measure(wanted.select(F.col("id").alias("order_id")))
+    lines = in_scope.candidates(order_lines.dropna(subset="order_id"))
+    top = latest_per_key(lines, ["order_id"], _by_amount())
     eligible = top.where(F.col("platform_id").isin(*PRODUCT_MANAGED_PLATFORMS))
-    main = checkpointed(eligible.select(F.col("order_id").alias("id"), "part_dt", "product_id"))
-    managed = lookup_join(main, products.drop("product_code"), ["product_id"])
-    return lookup_join(orders, managed, ["id", "part_dt"])
+    main = eligible.select(F.col("order_id").alias("id"), "part_dt", "product_id")
+    main = main.join(wanted, ["id", "part_dt"])
 
+    products = products.drop("product_code")
+    small = fits_in_broadcast(products)
+    main = main if small else checkpointed(main)
+    managed = lookup_join(main, products, ["product_id"], small=small)
+    narrow = checkpointed(managed.withColumns(derived).select(*key, "product_id", *derived))
+    return lookup_join(orders, narrow, key, nulls_match=True)
 
-def _responsible(attribute: str, specialist: str, otherwise: str) -> Column:
+
+def with_main_manager(orders: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Add each order's main product, and who manages that on the order's platform."""
+    managers = {f"main_{attribute}": _on_platform(attribute) for attribute in ("id", "name")}
+    return with_main_product(orders, order_lines, products, ["platform_id"], **managers)
+
+
+def _on_platform(attribute: str) -> Column:
     choices = {n: F.col(f"manager_{n}_{attribute}") for n in PRODUCT_MANAGED_PLATFORMS}
+    return choose("platform_id", choices, None)
+
+
+def _responsible(attribute: str, specialist: str, otherwise: str) -> Column:
+    choices = dict.fromkeys(PRODUCT_MANAGED_PLATFORMS, F.col(f"main_{attribute}"))
     choices[SPECIALIST_PLATFORM] = F.col(specialist)
     return choose("platform_id", choices, F.col(otherwise))
 

@@ -11,7 +11,7 @@ from lakeferry.functions.envelope import is_live
 from lakeferry.functions.text import name_key
 from lakeferry.functions.times import day_of
 from lakeferry.marts.lookups import NAME_SOURCES, with_names, with_shops
-from lakeferry.marts.managers import with_main_product
+from lakeferry.marts.managers import with_main_manager
 from lakeferry.marts.order_columns import MART_COLUMNS, amount, customer_id, mart_columns
 from lakeferry.marts.rates import closing_dollar_rates, in_yuan, with_last_dollar_rate
 from lakeferry.operators.joins import fits_in_broadcast, lookup_join
@@ -57,7 +57,7 @@ def order_mart(
     """
     rows = with_shops(orders, shops)
     if order_lines is not None and products is not None:
-        rows = with_main_product(rows, order_lines, products)
+        rows = with_main_manager(rows, order_lines, products)
     rates = closing_dollar_rates(exchange_rates)
     rows = lookup_join(rows, rates, ["part_dt"], small=fits_in_broadcast(exchange_rates))
     return with_names(rows, code_names, NAME_SOURCES).select(mart_columns(*columns))
@@ -71,7 +71,7 @@ def order_managers(
     products: DataFrame,
 ) -> DataFrame:
     """Each live order's platform, main product and responsible manager, once per matching shop."""
-    rows = with_main_product(with_shops(live_orders(orders), shops), order_lines, products)
+    rows = with_main_manager(with_shops(live_orders(orders), shops), order_lines, products)
     named = with_names(rows, code_names, ["product_manager_name", "product_specialer_name"])
     return named.select(
         *mart_columns("order_id", "platform_id"),
