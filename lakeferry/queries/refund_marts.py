@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lakeferry.lake.layout import Lake
 from lakeferry.marts import refunds
-from lakeferry.marts.labels import REFUND_REASONS
 from lakeferry.models.refund_risk import RefundRiskModel, labelled_lines
 from lakeferry.sources.parquet import read_table
 
@@ -47,8 +46,15 @@ def build_refund_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 _REASON_TESTS_SQL = {
-    **{name: f"= '{reason}'" for name, reason in REFUND_REASONS.items()},
-    "other_refund_qty": f"NOT IN {tuple(REFUND_REASONS.values())}",
+    "big_refund_qty": "= '服装；尺寸偏大'",
+    "small_refund_qty": "= '服装；尺寸偏小'",
+    "n_like_refund_qty": "= '不喜欢面料'",
+    "n_color_refund_qty": "= '不喜欢颜色'",
+    "n_situable_refund_qty": "= '与网站描述不符'",
+    "quality_refund_qty": "= '质量问题'",
+    "defect_refund_qty": "= '瑕疵品'",
+    "other_refund_qty": """NOT IN ('服装；尺寸偏大', '服装；尺寸偏小', '不喜欢面料', '不喜欢颜色',
+        '与网站描述不符', '质量问题', '瑕疵品')""",
 }
 _REASON_COUNTS_SQL = ", ".join(
     f"count(DISTINCT nullif(refunded_order, '')) FILTER (lable_sub {test}) AS {name}"
