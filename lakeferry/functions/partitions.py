@@ -1,10 +1,20 @@
 """The names by which partitions are listed, kept and replaced."""
 
+import re
 from collections.abc import Collection
+from datetime import date
+from functools import reduce
+from operator import ge, lt, or_
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import ColumnOrName, column, or_default
+from lakeferry.functions.cursors import against, is_time
+from lakeferry.functions.times import millis_at
+
+# Every commit lists a table's partitions, and jobs hold their names in memory.
+MAX_PARTITIONS = 100_000
 
 
 def partition_name(value: ColumnOrName) -> Column:
@@ -19,4 +29,31 @@ def in_partitions(value: ColumnOrName, names: Collection[str]) -> Column:
 
 def partition_names(rows: DataFrame, value: ColumnOrName) -> set[str]:
     """The names of the partitions that ``rows`` fall into: one per folder, however many rows."""
-    return {name for (name,) in rows.select(partition_name(value)).distinct().collect()}
+    found = rows.select(partition_name(value)).distinct().limit(MAX_PARTITIONS + 1).collect()
+    check_partition_count(len(found))
+    return {name for (name,) in found}
+
+
+def within_months(rows: DataFrame, time: str, names: Collection[str]) -> DataFrame:
+    """Narrow ``rows`` to the named months of ``time``, by ranges that their source can apply.
+
+    All rows are returned if the column is no time, or a name is neither ``yyyy-MM`` nor ``''``.
+    """
+    months = [re.fullmatch(r"(\d{4})-(0[1-9]|1[0-2])", name) for name in names if name]
+    if not is_time(rows, time) or not all(month and 0 < int(month[1]) < 9999 for month in months):
+        return rows
+
+    def start_of(number: int) -> tuple[Column, Column]:
+        return against(rows, time, 1000 * millis_at(date(number // 12, number % 12 + 1, 1)))
+
+    numbers = {12 * int(month[1]) + int(month[2]) - 1 for month in months}
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    lasts = sorted(number for number in numbers if number + 1 not in numbers)
+    ranges = (ge(*start_of(first)) & lt(*start_of(last + 1)) for first, last in zip(firsts, lasts))
+    return rows.where(reduce(or_, ranges, column(time).isNull() if "" in names else F.lit(False)))
+
+
+def check_partition_count(count: int) -> None:
+    """Raise ``ValueError`` if a column has too many values to partition a table by."""
+    if count > MAX_PARTITIONS:
+        raise ValueError(f"over {MAX_PARTITIONS} partitions: partition by a coarser column")

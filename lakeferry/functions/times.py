@@ -38,6 +38,11 @@ def epoch_millis(time: ColumnOrName) -> Column:
     return floor_divide(epoch_micros(time), 1000)
 
 
+def whole_millis_sql(time: str) -> str:
+    """SQL for a number that orders like the timestamp ``time`` cut to milliseconds."""
+    return f"({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL '0.001' SECOND"
+
+
 def epoch_seconds(time: ColumnOrName) -> Column:
     """Seconds since the epoch, rounded down, of a timestamp or of its text."""
     return floor_divide(epoch_micros(column(time).try_cast("timestamp_ntz")), 1_000_000)

@@ -1,26 +1,44 @@
 """What changed between two commits of a lake table, read from the folders that differ."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.partitions import in_partitions, partition_name
-from lakeferry.lake.table import COMMIT_COLUMN, LakeTable
+from lakeferry.functions.partitions import in_partitions, partition_name, partition_names
+from lakeferry.lake.bookkeeping import COMMIT_COLUMN
+from lakeferry.lake.table import LakeTable
 from lakeferry.operators.key_set import KeySet
+from lakeferry.sources.versioned import Commit
 from lakeferry.workspace import checkpointed
 
+# Commits that change a key only by bringing a newer row for it.
+_UPSERTING = {"upsert", "overwrite_keys", "compact", "consolidate"}
+
 
 def exchanged_rows(table: LakeTable, since: int, until: int) -> tuple[DataFrame, DataFrame]:
     """The rows to take from commit ``since``, and those to add to it, to arrive at ``until``.
 
-    Rows that were only carried over into a rewritten partition are in both. ``since`` may be -1.
+    After upserts and compactions, these are the rows of the changed keys alone. After any other
+    commit, rows that were only carried over into a rewritten partition are in both. ``since`` may
+    be -1.
     """
     old, new = table.storage.commit(since), table.storage.existing_commit(until)
     if table.pending(old).folders or table.pending(new).folders:
         after = table.read(until, bookkeeping=True)
         before = after.limit(0) if since == -1 else table.read(since, bookkeeping=True)
-        return before.unionByName(after.limit(0), allowMissingColumns=True), after
-    retired = old.rows.minus(new.rows).widened(new.rows.schema)
-    return retired.read(), new.rows.minus(old.rows).read()
+        before = before.unionByName(after.limit(0), allowMissingColumns=True)
+    else:
+        retired = old.rows.minus(new.rows).widened(new.rows.schema)
+        before, after = retired.read(), new.rows.minus(old.rows).read()
+        if not retired.folders:
+            return before, after
+
+    between = map(table.storage.commit, range(since + 1, until + 1))
+    if not -1 < since < until or any(commit.operation not in _UPSERTING for commit in between):
+        return before, after
+    changed = KeySet.measure(checkpointed(_keys_brought(table, old, new)))
+    return changed.matching(before), changed.matching(after)
 
 
 def change_feed(table: LakeTable, since: int, until: int) -> DataFrame:
@@ -48,8 +66,8 @@ def changed_partitions(table: LakeTable, since: int, until: int, *by: Column) ->
         rows.withColumns(names).select(*_identity(table), *names)
         for rows in exchanged_rows(table, since, until)
     )
-    found = _one_sided(before, after).agg(*map(F.collect_set, names)).first()
-    return [set(partitions) for partitions in found]
+    found = checkpointed(_one_sided(before, after).select(*names).distinct())
+    return [partition_names(found, name) for name in names]
 
 
 def partition_report(table: LakeTable, since: int, until: int) -> DataFrame:
@@ -76,6 +94,17 @@ def partition_report(table: LakeTable, since: int, until: int) -> DataFrame:
     )
 
 
+def _keys_brought(table: LakeTable, old: Commit, new: Commit) -> DataFrame:
+    """The keys of the rows, pending changes and deletions that came after ``old``."""
+    written = (
+        dataset.minus(old.datasets.get(name, dataset.only(()))).widened(new.rows.schema).read()
+        for name, dataset in new.datasets.items()
+    )
+    is_new = F.col(COMMIT_COLUMN) > old.number
+    keys = (rows.where(is_new).select(*table.spec.key) for rows in written)
+    return reduce(DataFrame.union, keys).distinct()
+
+
 def _identity(table: LakeTable) -> list[str]:
     """The columns that tell one version of a row from all others."""
     return list(dict.fromkeys([*table.spec.key, table.spec.ordering, COMMIT_COLUMN]))

@@ -15,15 +15,19 @@ from lakeferry.workspace import run_folder
 
 @dataclass(frozen=True)
 class Lake:
-    """Everything below the folder ``root``, which all executors have to reach."""
+    """Everything below the folder ``root``, which all executors have to reach.
+
+    The tables of a ``disposable`` lake give up their catalog names to those of any other lake.
+    """
 
     spark: SparkSession
     root: str
+    disposable: bool = False
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, run_folder(spark, "lake"))
+        return cls(spark, run_folder(spark, "lake"), disposable=True)
 
     def path(self, name: str, database: str = DEFAULT_DATABASE) -> str:
         """The folder of a table."""
@@ -31,22 +35,24 @@ class Lake:
 
     def table(self, spec: TableSpec) -> LakeTable:
         """The keyed table of ``spec``, whether or not it exists yet."""
-        return LakeTable(self.spark, self.path(spec.name, spec.database), spec)
+        path = self.path(spec.name, spec.database)
+        return LakeTable(self.spark, path, spec, disposable=self.disposable)
 
     def open(self, name: str) -> LakeTable:
         """The existing keyed table ``database.table``; the database may be left out."""
-        return LakeTable.open(self.spark, self.storage(name).folder.uri)
+        return LakeTable.open(self.spark, self.storage(name).folder.uri, disposable=self.disposable)
 
     def storage(self, name: str) -> VersionedTable:
         """The commits and folders of ``database.table``, be it keyed or plain."""
         database, table = split_name(name)
-        return VersionedTable(self.spark, self.path(table, database))
+        return self.plain_table(table, database=database)
 
     def plain_table(
         self, name: str, partition: str | None = None, database: str = DEFAULT_DATABASE
     ) -> VersionedTable:
         """A table without a key, such as a summary or an archive."""
-        return VersionedTable(self.spark, self.path(name, database), partition)
+        path = self.path(name, database)
+        return VersionedTable(self.spark, path, partition, disposable=self.disposable)
 
     def mart(self, name: str, partition: str) -> VersionedTable:
         """A table of the mart database."""

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import sort_key
+from lakeferry.functions.columns import has_column, sort_key
 from lakeferry.functions.envelope import (
     CAPTURED,
     DELETE,
@@ -15,8 +15,9 @@ from lakeferry.functions.envelope import (
     is_live,
     is_tombstone,
 )
-from lakeferry.functions.partitions import in_partitions, partition_names
-from lakeferry.lake.table import DELETED, LOADED_AT, LakeTable, as_lake_rows
+from lakeferry.functions.partitions import in_partitions, partition_names, within_months
+from lakeferry.lake.bookkeeping import REPAIR_COLUMN
+from lakeferry.lake.table import BACKLOGS, DELETED, LOADED_AT, LakeTable, as_lake_rows
 from lakeferry.operators.joins import fits_in_broadcast, lookup_join
 from lakeferry.operators.key_set import KeySet
 from lakeferry.operators.latest import latest_per_key
@@ -25,9 +26,6 @@ from lakeferry.operators.reconcile import compare_keys
 from lakeferry.sources.versioned import ROWS, Commit
 from lakeferry.workspace import checkpointed
 
-# Bookkeeping column that says how a row was repaired, until a regular change replaces it.
-REPAIR_COLUMN = "_lake_repair"
-
 
 def delete_where(table: LakeTable, condition: Column, dataset: str = ROWS) -> Commit:
     """Physically remove the rows for which ``condition`` is true."""
@@ -81,17 +79,21 @@ def restore(table: LakeTable, number: int) -> Commit:
     for dataset in restored.values():
         # Opening lists the folders, and so fails if one was retired and removed in the meantime.
         dataset.read()
-    return table.publish(base, "restore", restored)
+    backlogs = {BACKLOGS: earlier.properties.get(BACKLOGS, {})}
+    return table.publish(base, "restore", restored, backlogs)
 
 
 def reload_partitions(table: LakeTable, source: DataFrame, names: Collection[str]) -> Commit:
     """Replace the named partitions by what ``source`` has for them; ``''`` names the null one.
 
     A row that moved has to be reloaded in both its partitions, as a reconciliation reports it.
+    Months are asked of the source as ranges of their time column, so it sends no other row.
     """
     base = table.compact()
     if not names:
         return base
+    if table.spec.month_column and not has_column(source, table.spec.partition):
+        source = within_months(source, table.spec.month_column, names)
     rows = table.prepared(default_envelope(source), base)
     fresh = rows.where(in_partitions(table.spec.partition, names))
     reloaded = base.rows.without(names).plus(fresh, table.spec.key)

@@ -1,76 +1,74 @@
 """A partitioned Parquet table whose rows are upserted by key."""
 
 from collections.abc import Mapping
-from dataclasses import replace
+from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakeferry.functions.columns import ColumnOrName, all_of, has_column, quoted, require_columns
+from lakeferry.functions.columns import has_column, quoted, require_columns
 from lakeferry.functions.envelope import CAPTURED, is_live, is_tombstone
 from lakeferry.functions.partitions import partition_names
+from lakeferry.functions.times import whole_millis_sql
+from lakeferry.lake.bookkeeping import BOOKKEEPING_COLUMNS, COMMIT_COLUMN, POSITION_COLUMNS
+from lakeferry.lake.pending import Backlog, first_home_sql, grown_backlogs, merged_sql
+from lakeferry.operators.joins import broadcast_limit, join_on
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.merge import PartitionedMerge
-from lakeferry.operators.projection import (
-    conform,
-    numeric_version,
-    times_as_text,
-    without_bookkeeping,
-    zoneless_times,
-)
+from lakeferry.operators.projection import conform, numeric_version, times_as_text, zoneless_times
 from lakeferry.sources.catalog import CatalogTable
 from lakeferry.sources.dataset import Dataset
+from lakeferry.sources.sql import query_over
 from lakeferry.sources.versioned import ROWS, Commit, VersionedTable
 from lakeferry.spec import MergeRule, TableSpec, TableType
 from lakeferry.workspace import checkpointed
 
-# Bookkeeping columns: the commit that brought a row, and the position of its message if it had one.
-COMMIT_COLUMN = "_lake_commit"
-POSITION_COLUMNS = {
-    "topic_partition": "_lake_topic_partition",
-    "topic_offset": "_lake_topic_offset",
-}
-
 # Datasets beside the rows: changes not merged yet, and the keys and versions of hard deletes.
 PENDING = "pending"
 DELETED = "deleted"
 
-# Commit properties: the table's spec, and the number of the commit that last loaded it in full.
+# Commit properties: the table's spec, the number of the commit that last loaded it in full, and
+# the size of each partition's pending changes.
 SPEC = "spec"
 LOADED_AT = "loaded_at"
+BACKLOGS = "backlogs"
 
 
 class LakeTable:
     """The keyed table at ``path``. Every change is one commit, which readers see whole or not."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, *, disposable: bool = False
+    ) -> None:
         self.spark = spark
         self.spec = spec
-        self.storage = VersionedTable(spark, path, spec.partition)
+        self.storage = VersionedTable(spark, path, spec.partition, disposable=disposable)
 
     def __str__(self) -> str:
         return f"{self.spec.qualified_name} at {self.storage.commit()}"
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "LakeTable":
+    def open(cls, spark: SparkSession, path: str, *, disposable: bool = False) -> "LakeTable":
         """An existing table, with the spec that it was last written under."""
         commit = VersionedTable(spark, path).existing_commit()
-        return cls(spark, path, TableSpec.from_dict(commit.properties[SPEC]))
+        return cls(spark, path, TableSpec.from_dict(commit.properties[SPEC]), disposable=disposable)
 
     def read(self, commit: int | None = None, *, bookkeeping: bool = False) -> DataFrame:
-        """The rows as of ``commit`` or the latest, with any pending changes merged in."""
+        """The rows as of ``commit`` or the latest, with any pending changes merged in lazily."""
         state = self.storage.existing_commit(commit)
-        rows = state.rows.read()
         if self.pending(state).folders:
-            changes = self.pending(state).widened(state.rows.schema).read()
-            merge = self._merge(state, changes)
-            incoming = merge.incoming(self._newest(changes))
-            rows = merge.replaced_keys().others(rows).unionByName(self._kept(incoming))
-        return rows if bookkeeping else without_bookkeeping(rows)
+            relations = {name: dataset.read() for name, dataset in self._parts(state).items()}
+            rows = query_over(partial(self._merged_sql, state, state.rows.schema.names), relations)
+        else:
+            rows = state.rows.read()
+        return rows if bookkeeping else rows.drop(*BOOKKEEPING_COLUMNS)
 
     def pending(self, commit: Commit) -> Dataset:
         """The changes that a merge-on-read table has accepted but not compacted."""
-        return commit.datasets.get(PENDING) or self.storage.new_dataset(PENDING, None)
+        empty = self.storage.new_dataset(PENDING, self.spec.partition)
+        return commit.datasets.get(PENDING, empty).widened(commit.rows.schema)
 
     def load(
         self,
@@ -90,19 +88,24 @@ class LakeTable:
         properties = {LOADED_AT: start.number + 1, **(properties or {})}
         return self.publish(start, "load", datasets, properties)
 
-    def upsert(self, changes: DataFrame, properties: Mapping[str, object] | None = None) -> Commit:
+    def upsert(
+        self,
+        changes: DataFrame,
+        properties: Mapping[str, object] | None = None,
+        *,
+        stable: bool = False,
+    ) -> Commit:
         """Apply full row images by key, and store ``properties`` in the same commit.
 
-        Columns match by name: missing ones are null, and new ones are added to the table.
+        Columns match by name: missing ones are null, and new ones are added to the table. A value
+        that does not fit its stored type fails the upsert. The changes are read once, so a source
+        that is costly or still moving does no harm; ``stable`` ones are spared that copy.
         """
         base = self._latest()
         changes = self.prepared(changes, base)
-        if self.spec.table_type is TableType.COPY_ON_WRITE:
-            return self.publish(base, "upsert", self._folded(base, changes), properties)
-        pending = self.pending(base).plus_unshuffled(changes)
-        datasets = {ROWS: base.rows.widened(changes.schema), PENDING: pending}
-        appended = self.publish(base, "upsert", datasets, properties)
-        return self.compact() if len(pending.folders) > self.spec.max_pending_batches else appended
+        if self.spec.table_type is TableType.MERGE_ON_READ or self.pending(base).folders:
+            return self._append(base, changes, properties)
+        return self.publish(base, "upsert", self._folded(base, changes, stable), properties)
 
     def overwrite_keys(self, rows: DataFrame) -> Commit:
         """Store ``rows`` in place of whatever their keys hold, regardless of the merge rule."""
@@ -120,14 +123,23 @@ class LakeTable:
             return base
         changes, left = pending.read(), pending.only(())
         if due is not None:
-            left = left.plus(changes.where(~due.eqNullSafe(True)))
+            left = left.plus(changes.where(~due.eqNullSafe(True)), self.spec.key)
             changes = changes.where(due)
-        return self.publish(base, "compact", {**self._folded(base, changes), PENDING: left})
+        datasets = {ROWS: base.rows, **self._folded(base, changes, stable=True), PENDING: left}
+        backlogs = grown_backlogs({}, left, datasets[ROWS], self.spec.key)
+        return self.publish(base, "compact", datasets, _recorded(backlogs))
 
     def sync_catalog(self) -> None:
-        """Show the latest commit under the table's name; pending changes show once compacted."""
+        """Show the rows of the latest commit, pending changes included, under the table's name."""
         entry = CatalogTable(self.spark, self.spec.database, self.spec.name)
-        entry.sync(self.storage, appended=self.spec.rule is MergeRule.INSERT_ONLY)
+        state = self.storage.existing_commit()
+        if self.spec.table_type is TableType.MERGE_ON_READ or self.pending(state).folders:
+            shown = [name for name in state.rows.schema.names if name not in BOOKKEEPING_COLUMNS]
+            query = partial(self._merged_sql, state, shown)
+            entry.sync_view(self.storage, self._parts(state), query)
+        else:
+            appended = self.spec.rule is MergeRule.INSERT_ONLY
+            entry.sync(self.storage, appended=appended, hidden=BOOKKEEPING_COLUMNS)
 
     def publish(
         self,
@@ -142,18 +154,9 @@ class LakeTable:
         properties = {SPEC: self.spec.to_dict(), **(properties or {})}
         return self.storage.publish(base, operation, datasets, properties)
 
-    def rank(self, rows: DataFrame) -> list[ColumnOrName]:
+    def rank(self, rows: DataFrame) -> list[Column]:
         """What rows of one key are compared by; a change has to exceed the stored row to win."""
-        ties = [name for name in self._tie_breakers() if has_column(rows, name)]
-        match self.spec.rule:
-            case MergeRule.ARRIVAL_WINS:
-                return [COMMIT_COLUMN, self.spec.ordering, *ties]
-            case MergeRule.INSERT_ONLY:
-                return [-F.col(COMMIT_COLUMN), self.spec.ordering, *ties]
-            case MergeRule.ORDERING_WINS:
-                # Equal tie breakers mark a redelivery; without any, the later row is the newer.
-                untied = all_of(F.isnull(quoted(name)) for name in ties)
-                return [self.spec.ordering, *ties, F.when(untied, F.col(COMMIT_COLUMN))]
+        return [F.expr(part) for part in self._rank_sql(rows.schema)]
 
     def prepared(self, rows: DataFrame, base: Commit) -> DataFrame:
         """``rows`` as the commit after ``base`` stores them."""
@@ -173,8 +176,75 @@ class LakeTable:
     def _tie_breakers(self) -> list[str]:
         return [*self.spec.tie_breakers, *POSITION_COLUMNS.values()]
 
+    def _rank_sql(self, schema: T.StructType) -> list[str]:
+        types = {field.name.lower(): field.dataType for field in schema}
+        ties = [quoted(name) for name in self._tie_breakers() if name.lower() in types]
+        ordering = quoted(self.spec.ordering)
+        order = [ordering, *ties]
+        from_topic = POSITION_COLUMNS["topic_offset"] in types
+        if from_topic and types[self.spec.ordering.lower()] == T.TimestampNTZType():
+            # A message has milliseconds only, and must not lose to a loaded row by what it lacks.
+            order = [whole_millis_sql(ordering), *ties, ordering]
+        match self.spec.rule:
+            case MergeRule.ARRIVAL_WINS:
+                return [COMMIT_COLUMN, *order]
+            case MergeRule.INSERT_ONLY:
+                return [f"-{COMMIT_COLUMN}", *order]
+            case MergeRule.ORDERING_WINS:
+                # Equal tie breakers mark a redelivery; without any, the later row is the newer.
+                untied = " AND ".join(["true", *(f"{name} IS NULL" for name in ties)])
+                return [*order, f"if({untied}, {COMMIT_COLUMN}, NULL)"]
+
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.spec.key, self.rank(rows))
+        return latest_per_key(rows, self.spec.key, [*self.rank(rows), self.spec.partition])
+
+    def _in_first_homes(self, newest: DataFrame, changes: DataFrame) -> DataFrame:
+        """Put each key into the partition where the first of several batches would have left it."""
+        first = F.max(F.expr(first_home_sql(self.spec, self._rank_sql(changes.schema))))
+        homes = changes.groupBy(*map(quoted, self.spec.key)).agg(first["home"].alias("_home"))
+        placed = join_on(newest, homes, self.spec.key, "inner", nulls_match=True)
+        return placed.withColumn(self.spec.partition, F.col("_home")).drop("_home")
+
+    def _parts(self, state: Commit) -> dict[str, Dataset]:
+        """The datasets that a merged reading needs, each with all of the table's columns."""
+        parts = {**state.datasets, PENDING: self.pending(state)}
+        return {name: dataset.widened(state.rows.schema) for name, dataset in parts.items()}
+
+    def _merged_sql(self, state: Commit, columns: list[str], **relations: str) -> str:
+        rank, limit = self._rank_sql(state.rows.schema), broadcast_limit(self.spark)
+        return merged_sql(self.spec, columns, rank, _backlogs(state).values(), limit, **relations)
+
+    def _append(
+        self, base: Commit, changes: DataFrame, properties: Mapping[str, object] | None
+    ) -> Commit:
+        """Add to the pending changes and, in the same commit, compact what is due."""
+        spec, rows = self.spec, base.rows.widened(changes.schema)
+        added = self.pending(base).only(()).plus(changes, spec.key)
+        if not added.folders and rows == base.rows:
+            return self.publish(base, "upsert", {}, properties)
+        pending = self.pending(base).union(added)
+        backlogs = grown_backlogs(_backlogs(base), added, rows, spec.key)
+
+        batches = {name: len(folders) for name, folders in pending.partitions().items()}
+        scattered = {name for name, count in batches.items() if count > spec.max_pending_batches}
+        due, datasets = self._due(backlogs, scattered), {ROWS: rows}
+        if due:
+            datasets |= self._folded(base, pending.only(due).read(), stable=True)
+        if scattered - due:
+            pending = pending.rewriting(scattered - due, lambda kept: kept, sort_by=spec.key)
+        datasets[PENDING] = pending.without(due)
+        left = _recorded({name: backlogs[name] for name in backlogs.keys() - due})
+        return self.publish(base, "upsert", datasets, {**left, **(properties or {})})
+
+    def _due(self, backlogs: Mapping[str, Backlog], scattered: set[str]) -> set[str]:
+        """The partitions to compact."""
+        spec, due = self.spec, scattered
+        if (share := spec.max_pending_share) is not None:
+            due = {name for name, own in backlogs.items() if own.rows > share * own.stored_rows}
+        # Where a key stays depends on its first change, which may lie in any partition.
+        if spec.table_type is TableType.COPY_ON_WRITE or (due and not spec.move_partition):
+            return set(backlogs)
+        return due
 
     def _kept(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_live()) if self.spec.hard_delete else rows
@@ -193,23 +263,24 @@ class LakeTable:
             stored, changes, spec.key, self.rank(changes), spec.partition, move=spec.move_partition
         )
 
-    def _folded(self, base: Commit, changes: DataFrame) -> dict[str, Dataset]:
-        """Write the partitions that ``changes`` affect and return the datasets that differ.
-
-        The changes are read once, so a source that is costly or still moving does no harm.
-        """
+    def _folded(self, base: Commit, changes: DataFrame, stable: bool = False) -> dict[str, Dataset]:
+        """Write the partitions that ``changes`` affect and return the datasets that differ."""
         spec = self.spec
-        rows, changes = base.rows.widened(changes.schema), self._newest(changes)
+        rows, newest = base.rows.widened(changes.schema), self._newest(changes)
+        if not spec.move_partition and self.pending(base).folders:
+            newest, stable = self._in_first_homes(newest, changes), False
         if not rows.folders and not spec.hard_delete:
-            return {ROWS: rows.plus(changes, spec.key)}
+            return {ROWS: rows.plus(newest, spec.key)}
 
-        changes = checkpointed(changes)
+        # Hard deletes read the newest rows twice, and both readings must break ties alike.
+        if not stable or spec.hard_delete:
+            changes = newest = checkpointed(newest)
         merge = self._merge(base, changes)
         touched = merge.touched_partitions()
         if not touched:
             return {} if rows == base.rows else {ROWS: rows}
 
-        incoming = merge.incoming(changes)
+        incoming = merge.incoming(newest)
         if spec.rule is MergeRule.INSERT_ONLY:
             merged = rows.plus(self._kept(incoming), spec.key)
         else:
@@ -233,6 +304,14 @@ class LakeTable:
         return known.plus(deletions)
 
 
+def _backlogs(commit: Commit) -> dict[str, Backlog]:
+    return {name: Backlog(**entry) for name, entry in commit.properties.get(BACKLOGS, {}).items()}
+
+
+def _recorded(backlogs: Mapping[str, Backlog]) -> dict[str, object]:
+    return {BACKLOGS: {name: asdict(backlog) for name, backlog in backlogs.items()}}
+
+
 def as_lake_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """``rows`` with the version, times and partition that a table of ``spec`` stores.
 

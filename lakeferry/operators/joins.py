@@ -34,13 +34,18 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
 
 def broadcast_fits(rows: DataFrame) -> Column:
     """The aggregate behind :func:`fits_in_broadcast`, for a pass that measures other things too."""
+    return broadcast_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def broadcast_bytes(rows: DataFrame) -> Column:
+    """An aggregate of what ``rows`` take in a broadcast."""
     sizes = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(rows.schema)}L"]
     for field in rows.schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):
             sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif not isinstance(field.dataType, T.AtomicType):
             sizes.append(f"coalesce(octet_length(cast({quoted(field.name)} AS string)), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)") <= broadcast_limit(rows.sparkSession)
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 def lookup_join(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.envelope import is_live
 from lakeferry.functions.times import day_of, month_of
+from lakeferry.lake.bookkeeping import COMMIT_COLUMN
 from lakeferry.lake.changes import partition_report
-from lakeferry.lake.table import COMMIT_COLUMN
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.merge import merge_by_arrival, merge_by_ordering
 from lakeferry.queries.retail import (

@@ -1,12 +1,14 @@
 """Whether the labels in the full copy, the lake and the source database agree."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.lake.layout import Lake
 from lakeferry.lake.table import as_lake_rows
 from lakeferry.operators import reconcile
 from lakeferry.operators.latest import latest_per_key
-from lakeferry.operators.projection import times_as_text
 from lakeferry.queries.retail import (
     CHECKED_VERSIONS,
     LABELS,
@@ -15,6 +17,7 @@ from lakeferry.queries.retail import (
     source_labels,
 )
 from lakeferry.queries.shared_sql import LABEL_FIELDS_SQL, LAKE_LABELS_SQL, SOURCE_LABELS_SQL
+from lakeferry.queries.streams import streamed_labels
 from lakeferry.sources.parquet import read_table
 
 
@@ -124,19 +127,23 @@ RECONCILE_COLUMNS_SQL = f"WITH {SOURCE_LABELS_SQL}" + " UNION ALL ".join(
 
 
 def compare_stored_times(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each label's creation time as the lake's text, and how far that lies from the source's."""
-    newest = latest_per_key(read_table(spark, sf_dir, "label_copy"), LABELS.key, [VERSION])
+    """Store the labels and their topic with times as text; how far is each from the source's?
+
+    A message that was sent in another time zone or unit shows as drift.
+    """
+    spec = replace(LABELS, name="label_times", times_as_text=True)
+    stored = streamed_labels(Lake.temporary(spark), sf_dir, spec).read()
     source = read_table(spark, sf_dir, "label_source")
-    return reconcile.time_differences(times_as_text(newest), source, LABELS.key, "adddatetime")
+    return reconcile.time_differences(stored, source, LABELS.key, "adddatetime")
 
 
-COMPARE_STORED_TIMES_SQL = """
+COMPARE_STORED_TIMES_SQL = f"""
+WITH {LAKE_LABELS_SQL}
 SELECT labelid, CAST(c.adddatetime AS VARCHAR) AS adddatetime,
        CAST(epoch(date_trunc('second', c.adddatetime)) AS BIGINT) AS lake_seconds,
        CAST(epoch(date_trunc('second', s.adddatetime)) AS BIGINT) AS source_seconds,
        lake_seconds - source_seconds AS drift_seconds
-FROM label_copy c JOIN label_source s USING (labelid)
-QUALIFY row_number() OVER (PARTITION BY labelid ORDER BY c.modifytimestamp DESC) = 1
+FROM lake_labels c JOIN label_source s USING (labelid)
 """
 
 

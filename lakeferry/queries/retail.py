@@ -1,5 +1,6 @@
 """The retailer's tables: their lake specs, and the states of them that several jobs start from."""
 
+from dataclasses import replace
 from datetime import date
 from itertools import pairwise
 
@@ -15,13 +16,21 @@ from lakeferry.operators.projection import numeric_version
 from lakeferry.operators.wire import decode
 from lakeferry.sources.parquet import read_table, table_path
 from lakeferry.sources.topic import FolderTopic
-from lakeferry.spec import DEFAULT_PARTITION, MergeRule, TableSpec, month_rule
+from lakeferry.spec import (
+    DEFAULT_PARTITION,
+    STREAM_PENDING_SHARE,
+    MergeRule,
+    TableSpec,
+    TableType,
+    month_rule,
+)
 
 VERSION = "modifytimestamp"
 
 # The day of the full copies, and the first day after the change feeds end.
 COPY_DATE = date(2024, 5, 1)
 RUN_DATE = date(2024, 7, 1)
+MID_MAY = date(2024, 5, 16)
 JUNE = date(2024, 6, 1)
 
 # The first and the last row version of the day whose changes are spot-checked.
@@ -35,6 +44,9 @@ ORDERS = TableSpec(
     partition=DEFAULT_PARTITION,
     derived_partition=month_rule("importdatetime"),
 )
+STREAMED_ORDERS = replace(
+    ORDERS, table_type=TableType.MERGE_ON_READ, max_pending_share=STREAM_PENDING_SHARE
+)
 ORDER_LOG = TableSpec(
     name="order_log",
     key="primaryid",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.times import day_of
 from lakeferry.lake.layout import Lake
-from lakeferry.lake.table import LakeTable
+from lakeferry.lake.table import LakeTable, as_lake_rows
 from lakeferry.plans.bootstrap import bootstrap
 from lakeferry.plans.schemas import register_schema
 from lakeferry.queries.retail import (
@@ -16,7 +16,7 @@ from lakeferry.queries.retail import (
     LABELS,
     LOG_COLUMNS,
     ORDER_LOG,
-    ORDERS,
+    STREAMED_ORDERS,
     VERSION,
     label_topic,
 )
@@ -28,16 +28,20 @@ from lakeferry.queries.shared_sql import (
 )
 from lakeferry.sources.parquet import read_table, table_path
 from lakeferry.sources.topic import MESSAGE_SCHEMA
+from lakeferry.spec import TableSpec
 from lakeferry.streaming.archive import archive_topic
 from lakeferry.streaming.orders import (
+    CHANGES_ENRICHED,
+    CHANGES_SEEN,
     TOTALS_CHANGE_COLUMNS,
+    TOTALS_INPUT,
     count_changes_hourly,
     enrich_changes,
     keep_live_totals,
 )
 from lakeferry.streaming.quarantine import release_quarantined
 from lakeferry.streaming.replay import replay_table
-from lakeferry.streaming.runner import StreamOptions
+from lakeferry.streaming.runner import RUN_ONCE, StreamOptions
 from lakeferry.streaming.upsert import apply_topic, upsert_stream
 
 _BATCHES = 3
@@ -50,16 +54,18 @@ _BRAND_ADDED = date(2024, 6, 10)
 _MINOR_FIELDS = ("enabled", "marketprice")
 
 
-def _streamed_labels(lake: Lake, sf_dir: str, name: str) -> LakeTable:
-    spec = replace(LABELS, name=name)
-    table = bootstrap(lake, spec, read_table(lake.spark, sf_dir, "label_copy"), precombine=True)
-    register_schema(lake, spec.qualified_name, table.read())
+def streamed_labels(lake: Lake, sf_dir: str, spec: TableSpec) -> LakeTable:
+    """The label table as ``spec`` stores it: the full copy, with the topic applied."""
+    full_copy = read_table(lake.spark, sf_dir, "label_copy")
+    bootstrap(lake, spec, full_copy, precombine=True)
+    register_schema(lake, spec.qualified_name, as_lake_rows(full_copy, LABELS))
     return apply_topic(lake, spec, label_topic(lake.spark, sf_dir).stream())
 
 
 def apply_topic_to_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the labels, then decode their topic by the registered schema and upsert it."""
-    return _streamed_labels(Lake.temporary(spark), sf_dir, "label_streamed").read()
+    spec = replace(LABELS, name="label_streamed")
+    return streamed_labels(Lake.temporary(spark), sf_dir, spec).read()
 
 
 APPLY_TOPIC_TO_LAKE_SQL = f"""
@@ -75,7 +81,7 @@ def replay_quarantined_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     A label is better off current and without that value than outdated.
     """
     lake = Lake.temporary(spark)
-    table = _streamed_labels(lake, sf_dir, "label_replayed")
+    table = streamed_labels(lake, sf_dir, replace(LABELS, name="label_replayed"))
     released = release_quarantined(lake, table.spec, _MINOR_FIELDS)
     return released.read().select("labelid", VERSION, "title", *_MINOR_FIELDS, "sysevent")
 
@@ -117,12 +123,16 @@ FROM lake_labels
 
 
 def stream_upsert_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the orders and upsert their change stream: one batch, a stop, and then the rest."""
-    lake, spec = Lake.temporary(spark), replace(ORDERS, name="order_streamed")
-    table = bootstrap(lake, spec, read_table(spark, sf_dir, "order_headers"), precombine=True)
-    changes = replay_table(spark, table_path(sf_dir, "order_changes"), _BATCHES)
-    upsert_stream(changes, table, _FIRST_BATCH_ONLY)
-    upsert_stream(changes, table)
+    """Load the orders and upsert their change stream: one batch, a stop, and a new run.
+
+    Batches are appended as pending changes, and a month is rewritten only once it has many.
+    """
+    lake, spec = Lake.temporary(spark), replace(STREAMED_ORDERS, name="order_streamed")
+    bootstrap(lake, spec, read_table(spark, sf_dir, "order_headers"), precombine=True)
+    for options in (_FIRST_BATCH_ONLY, RUN_ONCE):
+        table = lake.open(spec.name)
+        changes = replay_table(table_path(sf_dir, "order_changes"), table.storage, _BATCHES)
+        upsert_stream(changes, table, options)
     table.sync_catalog()
     return table.read().drop(*LOG_COLUMNS)
 
@@ -137,7 +147,7 @@ def ingest_change_log_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     until_may = read_table(spark, sf_dir, "order_changes").where(day_of("updatetime") < JUNE)
     spec = replace(ORDER_LOG, name="order_log_streamed")
     table = bootstrap(Lake.temporary(spark), spec, until_may, precombine=True)
-    upsert_stream(replay_table(spark, table_path(sf_dir, "order_changes")), table)
+    upsert_stream(replay_table(table_path(sf_dir, "order_changes"), table.storage), table)
     table.sync_catalog()
     return table.read()
 
@@ -150,14 +160,15 @@ SELECT DISTINCT *, strftime(updatetime, '%Y-%m') AS lake_pt FROM order_changes
 def stream_land_topic_exactly_once(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive the label topic in several batches, with a stop at the worst moment.
 
-    The first batch is written, but the job stops before its position is stored. The restart is
-    handed that batch again and must not append it twice.
+    The first batch is written, but the job is stopped while Spark has yet to store its position.
+    The next run builds its stream anew, and must not append that batch twice.
     """
     lake, name = Lake.temporary(spark), "label_topic_archive"
     path = table_path(sf_dir, "label_topic")
-    messages = replay_table(spark, path, _BATCHES, MESSAGE_SCHEMA.names)
-    archive_topic(lake, name, messages, _FIRST_BATCH_ONLY)
-    return archive_topic(lake, name, messages).read()
+    for options in (_FIRST_BATCH_ONLY, RUN_ONCE):
+        messages = replay_table(path, lake.storage(name), _BATCHES, MESSAGE_SCHEMA.names)
+        archive = archive_topic(lake, name, messages, options)
+    return archive.read()
 
 
 STREAM_LAND_TOPIC_EXACTLY_ONCE_SQL = """
@@ -168,8 +179,9 @@ FROM label_topic
 
 def stream_hourly_change_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inserts, updates and deletes per hour of change time, each change counted once."""
-    changes = replay_table(spark, table_path(sf_dir, "order_changes"))
-    return count_changes_hourly(Lake.temporary(spark), changes)
+    lake = Lake.temporary(spark)
+    changes = replay_table(table_path(sf_dir, "order_changes"), lake.storage(CHANGES_SEEN))
+    return count_changes_hourly(lake, changes)
 
 
 STREAM_HOURLY_CHANGE_COUNTS_SQL = """
@@ -184,10 +196,9 @@ FROM (SELECT DISTINCT * FROM order_changes) GROUP BY hour_start
 
 def stream_live_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live orders and their amount per country and state, published after each batch."""
-    path = table_path(sf_dir, "order_changes")
-    changes = replay_table(spark, path, _BATCHES, TOTALS_CHANGE_COLUMNS)
-    full_copy = read_table(spark, sf_dir, "order_headers")
-    return keep_live_totals(Lake.temporary(spark), full_copy, changes)
+    lake, path = Lake.temporary(spark), table_path(sf_dir, "order_changes")
+    changes = replay_table(path, lake.storage(TOTALS_INPUT), _BATCHES, TOTALS_CHANGE_COLUMNS)
+    return keep_live_totals(lake, read_table(spark, sf_dir, "order_headers"), changes)
 
 
 STREAM_LIVE_TOTALS_SQL = f"""
@@ -199,9 +210,10 @@ FROM current_orders WHERE {LIVE_SQL} GROUP BY ALL
 
 def stream_enrich_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish each order change once, with its shop and the names of its platform and state."""
+    lake = Lake.temporary(spark)
     enriched = enrich_changes(
-        Lake.temporary(spark),
-        replay_table(spark, table_path(sf_dir, "order_changes")),
+        lake,
+        replay_table(table_path(sf_dir, "order_changes"), lake.storage(CHANGES_ENRICHED)),
         read_table(spark, sf_dir, "shops"),
         read_table(spark, sf_dir, "code_names"),
     )

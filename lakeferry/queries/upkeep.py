@@ -11,10 +11,10 @@ from lakeferry.functions.columns import or_default
 from lakeferry.functions.envelope import captured_before
 from lakeferry.functions.partitions import partition_names
 from lakeferry.functions.times import day_of
+from lakeferry.lake.bookkeeping import COMMIT_COLUMN, POSITION_COLUMNS, REPAIR_COLUMN
 from lakeferry.lake.changes import change_feed
 from lakeferry.lake.layout import Lake
 from lakeferry.lake.maintenance import (
-    REPAIR_COLUMN,
     consolidate,
     purge_tombstones,
     reload_partitions,
@@ -22,7 +22,7 @@ from lakeferry.lake.maintenance import (
     repair_from_source,
 )
 from lakeferry.lake.summaries import SOURCE_COMMIT, refresh_partitions
-from lakeferry.lake.table import COMMIT_COLUMN, POSITION_COLUMNS, as_lake_rows
+from lakeferry.lake.table import as_lake_rows
 from lakeferry.marts.orders import state_summary
 from lakeferry.operators.joins import lookup_join
 from lakeferry.operators.preview import rows_by_key
@@ -35,6 +35,7 @@ from lakeferry.queries.retail import (
     JUNE,
     LABELS,
     LOG_COLUMNS,
+    MID_MAY,
     ORDER_LOG,
     ORDER_SUMMARY,
     ORDERS,
@@ -95,7 +96,7 @@ SELECT * EXCLUDE (primaryid, updatetime, captured) FROM current_orders WHERE id
 def snapshot_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert three batches, then read the orders as the second of them left them."""
     table = loaded_order_table(spark, sf_dir)
-    batches = capture_batches(read_table(spark, sf_dir, "order_changes"), date(2024, 5, 16), JUNE)
+    batches = capture_batches(read_table(spark, sf_dir, "order_changes"), MID_MAY, JUNE)
     _, end_of_may, _ = [table.upsert(batch) for batch in batches]
     return table.read(end_of_may.number).select(*ORDER_SUMMARY)
 
@@ -229,9 +230,9 @@ def reload_stale_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the label copy, then fetch from the source again just the months that differ from it."""
     table = Lake.temporary(spark).table(LABELS)
     loaded = table.load(read_table(spark, sf_dir, "label_copy"))
-    source = as_lake_rows(read_table(spark, sf_dir, "label_source"), LABELS)
-    identity = ["labelid", VERSION]
-    months = partition_differences(table.read(), source, LABELS.partition, identity, "marketprice")
+    source, identity = read_table(spark, sf_dir, "label_source"), ["labelid", VERSION]
+    current = as_lake_rows(source, LABELS)
+    months = partition_differences(table.read(), current, LABELS.partition, identity, "marketprice")
     reload_partitions(table, source, partition_names(months.where("NOT in_step"), LABELS.partition))
     reloaded = (F.col(COMMIT_COLUMN) > loaded.number).alias("reloaded")
     return table.read(bookkeeping=True).select(*identity, "title", LABELS.partition, reloaded)

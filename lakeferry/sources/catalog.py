@@ -1,11 +1,11 @@
-"""Keep a catalog table in step with a versioned table, so that SQL can read it by name.
+"""Keep a catalog entry in step with a versioned table, so that SQL can read it by name.
 
-The catalog table is external, and each of its partitions points at a folder of the latest commit.
-Readers by name see a commit partition by partition while it is synced; readers by path see it all
-at once.
+An entry is an external table whose partitions point at the folders of the latest commit, or a view
+over several such tables. Readers of a table see a commit partition by partition while it is
+synced. Readers of a view, like readers by path, see it all at once.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,12 @@ from pyspark.sql import types as T
 from lakeferry.functions.columns import quoted
 from lakeferry.sources.dataset import WRITE_COLUMN, Dataset, decode_partition_name
 from lakeferry.sources.versioned import VersionedTable
-from lakeferry.workspace import in_run_folder
+from lakeferry.workspace import shared_folder
 
 _SYNCED_PATH = "lakeferry.path"
 _SYNCED_COMMIT = "lakeferry.commit"
+_DISPOSABLE = "lakeferry.disposable"
+_KIND = "lakeferry.kind"
 _PARTITIONS_PER_STATEMENT = 500
 _ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 
@@ -40,6 +42,7 @@ class CatalogTable:
     def __init__(self, spark: SparkSession, database: str, name: str) -> None:
         self._spark = spark
         self._database = database
+        self._name = name
         self.identifier = f"{quoted(database)}.{quoted(name)}"
 
     def read(self) -> DataFrame:
@@ -47,31 +50,27 @@ class CatalogTable:
         return self._spark.table(self.identifier)
 
     def partitions(self) -> set[PartitionValues]:
-        """The partitions that the catalog lists, with ``''`` for null."""
+        """The partitions that the catalog lists, one per folder, with ``''`` for null."""
         listed = self._spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
         return {tuple(map(decode_partition_name, path.split("/"))) for (path,) in listed}
 
-    def sync(self, table: VersionedTable, *, appended: bool = False) -> None:
-        """Create or update the entry from the latest commit of a partitioned ``table``.
+    def sync(
+        self, table: VersionedTable, *, appended: bool = False, hidden: Collection[str] = ()
+    ) -> None:
+        """Show the latest commit of a partitioned ``table``, without its ``hidden`` columns.
 
         A catalog partition has one location. So a table whose partitions are ``appended`` to gets
         ``_lake_write`` as a second partition column. A sync that stopped halfway can be repeated.
         """
         commit = table.existing_commit()
-        dataset = commit.rows
-        levels = [dataset.partition, WRITE_COLUMN] if appended else [dataset.partition]
-        wanted = _locations(dataset, appended)
-        if len(wanted) < len(dataset.folders):
+        levels, wanted = _levels(commit.rows, appended), _locations(commit.rows, appended)
+        if len(wanted) < len(commit.rows.folders):
             raise ValueError(f"{table.folder.uri} has several folders in one partition")
-        added = [T.StructField(WRITE_COLUMN, T.StringType())] if appended else []
-        fields = [*dataset.schema, *added]
-
-        synced = self._adopt(table, fields, levels)
-        if synced is None:
-            self._create(table, fields, levels)
-        elif synced == commit.number:
+        shown = [field for field in commit.rows.schema if field.name not in hidden]
+        synced = self._prepare(table, shown, levels)
+        if synced == commit.number:
             return
-        known = {} if synced is None else _locations(table.commit(synced).rows, appended)
+        known = _locations(table.commit(synced).rows, appended)
         if known:
             # After a stop from here on, the next sync must not rely on any location.
             self._record(-1)
@@ -79,47 +78,87 @@ class CatalogTable:
         self._record(commit.number)
         self._spark.catalog.refreshTable(self.identifier)
 
-    def _adopt(
-        self, table: VersionedTable, fields: Sequence[T.StructField], levels: Sequence[str]
-    ) -> int | None:
-        """Widen an entry that fits ``table`` and return the commit it shows; else make room.
+    def sync_view(
+        self, table: VersionedTable, datasets: Mapping[str, Dataset], query: Callable[..., str]
+    ) -> None:
+        """Make the entry a view; ``query`` gives its SQL from a relation for each named dataset.
 
-        The name is never taken from another table, unless that belongs to a temporary lake.
+        The datasets are registered as ``<name>__<dataset>``. New folders are added to those first
+        and old ones dropped last, and the view names the folders that count. So replacing it is the
+        one step that readers see.
+        """
+        parts, relations = [], {}
+        self._claim(table, "VIEW")
+        for name, dataset in datasets.items():
+            part = CatalogTable(self._spark, self._database, f"{self._name}__{name}")
+            levels, wanted = _levels(dataset, True), _locations(dataset, True)
+            part._prepare(table, dataset.schema, levels)
+            listed = part.partitions()
+            part._add_partitions(levels, {key: wanted[key] for key in wanted.keys() - listed})
+            parts.append((part, levels, listed - wanted.keys()))
+            relations[name] = f"(SELECT * FROM {part.identifier} WHERE {_among(levels, wanted)})"
+        self._spark.sql(
+            f"CREATE OR REPLACE VIEW {self.identifier} {_ownership(table, 'VIEW')}"
+            f" AS {query(**relations)}"
+        )
+        for part, levels, retired in parts:
+            part._drop_partitions(levels, retired)
+
+    def _claim(self, table: VersionedTable, kind: str) -> int | None:
+        """The commit that the entry shows if it is of that ``kind`` and ``table``; else make room.
+
+        The name is never taken from another table, unless that was registered as disposable.
         """
         if not self._spark.catalog.tableExists(self.identifier):
+            # A database outlives a disposable lake, so it must not lie inside one.
+            location = table.folder.uri.rpartition("/")[0]
+            if table.disposable:
+                location = f"{shared_folder(self._spark)}/lakeferry/{self._database}.db"
+            create_database(self._spark, self._database, location)
             return None
         properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
         if _SYNCED_PATH not in properties:
             raise ValueError(f"{self.identifier} exists and is not a lake table")
-        path = properties[_SYNCED_PATH]
-        if path != table.folder.uri and not in_run_folder(path):
+        path, listed_kind = properties[_SYNCED_PATH], properties.get(_KIND, "TABLE")
+        if (path, listed_kind) == (table.folder.uri, kind):
+            return int(properties[_SYNCED_COMMIT])
+        if path != table.folder.uri and properties.get(_DISPOSABLE) != "true":
             raise ValueError(f"{self.identifier} already names the lake table at {path}")
+        self._drop(listed_kind)
+        return None
+
+    def _prepare(
+        self, table: VersionedTable, columns: Iterable[T.StructField], levels: Sequence[str]
+    ) -> int:
+        """Create or widen the entry as an external table, and return the commit that it shows."""
+        writes = [T.StructField(WRITE_COLUMN, T.StringType())] if WRITE_COLUMN in levels else []
+        fields = [*columns, *writes]
+        synced = self._claim(table, "TABLE")
+        if synced is not None:
+            if self._widen(fields, levels):
+                return synced
+            self._drop("TABLE")
+        self._spark.sql(
+            f"CREATE TABLE {self.identifier} ({_column_list(fields)}) USING parquet"
+            f" PARTITIONED BY ({', '.join(map(quoted, levels))})"
+            f" LOCATION {literal(table.folder.uri)} {_ownership(table, 'TABLE')}"
+        )
+        return -1
+
+    def _widen(self, fields: Sequence[T.StructField], levels: Sequence[str]) -> bool:
+        """Add the missing columns, or return false if the entry differs in any other way."""
         listed = {field.name.lower(): field.dataType for field in self.read().schema}
         types = {field.name.lower(): field.dataType for field in fields}
-        fits = (
-            path == table.folder.uri
-            and listed.items() <= types.items()
-            and list(listed)[-len(levels) :] == [level.lower() for level in levels]
-        )
-        if not fits:
-            # The entry is external, so dropping it leaves every file where it is.
-            self._spark.sql(f"DROP TABLE {self.identifier}")
-            return None
-        missing = [field for field in fields if field.name.lower() not in listed]
-        if missing:
+        same_levels = list(listed)[-len(levels) :] == [level.lower() for level in levels]
+        if not (same_levels and listed.items() <= types.items()):
+            return False
+        if missing := [field for field in fields if field.name.lower() not in listed]:
             self._alter(f"ADD COLUMNS ({_column_list(missing)})")
-        return int(properties[_SYNCED_COMMIT])
+        return True
 
-    def _create(
-        self, table: VersionedTable, fields: Sequence[T.StructField], levels: Sequence[str]
-    ) -> None:
-        path = table.folder.uri
-        create_database(self._spark, self._database, path.rpartition("/")[0])
-        self._spark.sql(
-            f"CREATE TABLE {self.identifier} ({_column_list(fields)}) USING parquet"
-            f" PARTITIONED BY ({', '.join(map(quoted, levels))}) LOCATION {literal(path)}"
-            f" TBLPROPERTIES ('{_SYNCED_PATH}' = {literal(path)}, '{_SYNCED_COMMIT}' = '-1')"
-        )
+    def _drop(self, kind: str) -> None:
+        """Drop the entry, which is external or a view, so that every file stays where it is."""
+        self._spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.identifier}")
 
     def _sync_partitions(
         self,
@@ -128,23 +167,21 @@ class CatalogTable:
         known: dict[PartitionValues, str],
     ) -> None:
         """Add, move and drop partitions; ``known`` has the locations of the last full sync."""
-
-        def clause(values: PartitionValues) -> str:
-            pairs = (
-                f"{quoted(level)} = {literal(value) if value else 'NULL'}"
-                for level, value in zip(levels, values, strict=True)
-            )
-            return f"PARTITION ({', '.join(pairs)})"
-
         listed = self.partitions()
-        for group in batched(sorted(wanted.keys() - listed), _PARTITIONS_PER_STATEMENT):
-            located = (f"{clause(values)} LOCATION {literal(wanted[values])}" for values in group)
-            self._alter(f"ADD {' '.join(located)}")
+        self._add_partitions(levels, {values: wanted[values] for values in wanted.keys() - listed})
         for values in sorted(wanted.keys() & listed):
             if wanted[values] != known.get(values):
-                self._alter(f"{clause(values)} SET LOCATION {literal(wanted[values])}")
-        for group in batched(sorted(listed - wanted.keys()), _PARTITIONS_PER_STATEMENT):
-            self._alter(f"DROP {', '.join(map(clause, group))}")
+                self._alter(f"{_clause(levels, values)} SET LOCATION {literal(wanted[values])}")
+        self._drop_partitions(levels, listed - wanted.keys())
+
+    def _add_partitions(self, levels: Sequence[str], added: Mapping[PartitionValues, str]) -> None:
+        for group in batched(sorted(added.items()), _PARTITIONS_PER_STATEMENT):
+            located = (f"{_clause(levels, key)} LOCATION {literal(path)}" for key, path in group)
+            self._alter(f"ADD {' '.join(located)}")
+
+    def _drop_partitions(self, levels: Sequence[str], gone: Collection[PartitionValues]) -> None:
+        for group in batched(sorted(gone), _PARTITIONS_PER_STATEMENT):
+            self._alter(f"DROP {', '.join(_clause(levels, values) for values in group)}")
 
     def _record(self, commit: int) -> None:
         self._alter(f"SET TBLPROPERTIES ('{_SYNCED_COMMIT}' = '{commit}')")
@@ -153,14 +190,47 @@ class CatalogTable:
         self._spark.sql(f"ALTER TABLE {self.identifier} {change}")
 
 
+def _ownership(table: VersionedTable, kind: str) -> str:
+    properties = {
+        _SYNCED_PATH: table.folder.uri,
+        _DISPOSABLE: str(table.disposable).lower(),
+        _KIND: kind,
+        _SYNCED_COMMIT: "-1",
+    }
+    pairs = (f"{literal(name)} = {literal(value)}" for name, value in properties.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
+
+
+def _levels(dataset: Dataset, appended: bool) -> list[str]:
+    return [level for level in (dataset.partition, appended and WRITE_COLUMN) if level]
+
+
 def _locations(dataset: Dataset, appended: bool) -> dict[PartitionValues, str]:
     """The location of each catalog partition."""
-    depth = 2 if appended else 1
+    readers = {dataset.partition: dataset.partition_of, WRITE_COLUMN: dataset.write_of}
+    levels = _levels(dataset, appended)
     return {
-        (dataset.partition_of(folder), dataset.write_of(folder))[:depth]: f"{dataset.root}/{folder}"
+        tuple(readers[level](folder) for level in levels): f"{dataset.root}/{folder}"
         for folder in dataset.folders
     }
 
 
+def _clause(levels: Sequence[str], values: PartitionValues) -> str:
+    pairs = (
+        f"{quoted(level)} = {literal(value) if value else 'NULL'}"
+        for level, value in zip(levels, values, strict=True)
+    )
+    return f"PARTITION ({', '.join(pairs)})"
+
+
+def _among(levels: Sequence[str], partitions: Collection[PartitionValues]) -> str:
+    """A condition on the partition columns alone that holds for just these partitions."""
+    if not partitions:
+        return "false"
+    names = ", ".join(f"nvl(string({quoted(level)}), '')" for level in levels)
+    listed = ", ".join(literal("/".join(values)) for values in sorted(partitions))
+    return f"concat_ws('/', {names}) IN ({listed})"
+
+
 def _column_list(fields: Iterable[T.StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)

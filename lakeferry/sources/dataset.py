@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.functions.columns import column, quoted, type_of
+from lakeferry.functions.partitions import check_partition_count
 from lakeferry.operators.projection import no_rows
 from lakeferry.session import many_folders, parallelism
 from lakeferry.sources.files import Folder
@@ -105,10 +106,6 @@ class Dataset:
         """
         return self._written(self._rebalanced(rows), sort_by)
 
-    def plus_unshuffled(self, rows: DataFrame) -> "Dataset":
-        """Like :meth:`plus`, with a file per task: for rows that will be rewritten soon anyway."""
-        return self._written(rows, ())
-
     def replacing(self, rows: DataFrame) -> "Dataset":
         """Write ``rows`` in place of the partitions that they fall into."""
         written = self.only(()).plus(rows)
@@ -159,6 +156,7 @@ class Dataset:
         with many_folders(rows.sparkSession):
             writer.partitionBy(*levels).parquet(target.uri)
         leaves = [f"{write}/{name}" for name in target.names() if "=" in name]
+        check_partition_count(len(leaves))
         return replace(widened, folders=(*self.folders, *leaves))
 
     def _levels(self) -> list[str]:

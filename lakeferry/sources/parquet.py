@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+BATCH_SETTING = "spark.lakeferry.maxBatchBytes"
+
+_BATCH_BYTES = str(16 * 1024**3)
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of Parquet tables."""
@@ -20,12 +24,18 @@ def read_stream(
     schema: T.StructType | str,
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The Parquet files at or below ``path`` as a stream with a declared schema."""
+    """The Parquet files at or below ``path`` as a stream with a declared schema.
+
+    A backlog is read to its end in batches of ``max_files_per_batch``, or else of
+    ``spark.lakeferry.maxBatchBytes``.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     # By default a file is ignored if it is a week older than the newest one seen.
     reader = reader.option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_SETTING, _BATCH_BYTES))
     # A stream takes a single file only through a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

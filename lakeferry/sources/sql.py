@@ -1,6 +1,6 @@
 """SQL text as a source: with bound parameters, or stored as a scratch table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -33,6 +33,19 @@ def run_query(
         raise
 
 
+def query_over(query: Callable[..., str], relations: Mapping[str, DataFrame]) -> DataFrame:
+    """Plan the SQL that ``query`` makes when it is given a name for each of the ``relations``."""
+    spark = next(iter(relations.values())).sparkSession
+    views = {name: unique_name(name) for name in relations}
+    try:
+        for name, rows in relations.items():
+            rows.createTempView(views[name])
+        return spark.sql(query(**views))
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
+
+
 def _parameter(value: object) -> object:
     """A zoneless ``datetime`` stays zoneless instead of taking this machine's time zone."""
     if isinstance(value, datetime) and value.tzinfo is None:

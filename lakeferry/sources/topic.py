@@ -1,5 +1,6 @@
 """Change topics. Whatever carries them, messages have the columns of ``MESSAGE_SCHEMA``."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,10 @@ MESSAGE_SCHEMA = (
     .add("payload", T.StringType())
 )
 
+MAX_BATCH_MESSAGES = 50_000_000
+
+# The Kafka connector's number for the oldest offset that a partition still has.
+_EARLIEST = -2
 # ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
@@ -91,20 +96,38 @@ class FolderTopic:
 
 
 def kafka_stream(
-    spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    options: Mapping[str, str] | None = None,
+    *,
+    partitions: int | None = None,
+    start: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """A Kafka topic of JSON messages as a stream; it needs Spark's Kafka connector."""
+    """A Kafka topic of JSON messages as a stream; it needs Spark's Kafka connector.
+
+    Kafka takes offsets only for all of a topic's ``partitions``. Given their number, it is asked
+    for no message before ``start``.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
+        .option("startingOffsets", starting_offsets(topic, partitions, start))
+        .option("maxOffsetsPerTrigger", MAX_BATCH_MESSAGES)
         # Otherwise one task decodes all of a topic partition, however few or uneven they are.
         .option("minPartitions", parallelism(spark))
     )
     return from_kafka(reader.options(**(options or {})).load())
 
 
+def starting_offsets(topic: str, partitions: int | None, start: Mapping[int, int] | None) -> str:
+    """The connector's option for ``start``; a partition that it does not name is read whole."""
+    if not partitions or not start:
+        return "earliest"
+    return json.dumps({topic: {at: start.get(at) or _EARLIEST for at in range(partitions)}})
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """The records of Spark's Kafka source as messages."""
     return records.select(

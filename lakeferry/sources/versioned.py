@@ -48,12 +48,23 @@ class Commit:
 
 
 class VersionedTable:
-    """The table at ``path``, partitioned by the column ``partition`` if one is given."""
+    """The table at ``path``, partitioned by the column ``partition`` if one is given.
 
-    def __init__(self, spark: SparkSession, path: str, partition: str | None = None) -> None:
+    A ``disposable`` table gives up its name in the catalog to any other table that asks for it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: str | None = None,
+        *,
+        disposable: bool = False,
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition = partition
+        self.disposable = disposable
         self._journal = Journal(self.folder / "commits")
 
     def exists(self) -> bool:

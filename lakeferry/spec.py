@@ -1,5 +1,6 @@
 """The roles and rules of a keyed lake table."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
 from enum import StrEnum
@@ -8,6 +9,9 @@ DEFAULT_DATABASE = "ods"
 DEFAULT_PARTITION = "lake_pt"
 MART_DATABASE = "mart"
 
+# A ``max_pending_share`` for frequent small batches: at most two rows are rewritten per change.
+STREAM_PENDING_SHARE = 0.5
+
 _REQUIRED = ("name", "key", "ordering", "partition")
 
 
@@ -43,7 +47,10 @@ class TableSpec:
         derived_partition: SQL that computes ``partition`` for rows that come without it.
         tie_breakers: Columns of the changes that decide between equal ordering values.
         table_type: See :class:`TableType`.
-        max_pending_batches: How many batches a merge-on-read table holds before it compacts them.
+        max_pending_batches: How many batches a partition of a merge-on-read table holds apart.
+            Beyond that they are compacted or, with ``max_pending_share``, only joined into one.
+        max_pending_share: Compact a partition once its pending changes exceed this share of its
+            rows, which bounds the rows rewritten per change. Neither limit affects any result.
         rule: See :class:`MergeRule`.
         move_partition: Whether a row follows its partition value, or stays where it first lay.
         hard_delete: Whether a deletion removes the row, or stays in the table as a tombstone.
@@ -59,6 +66,7 @@ class TableSpec:
     tie_breakers: Sequence[str] = ()
     table_type: TableType = TableType.COPY_ON_WRITE
     max_pending_batches: int = 24
+    max_pending_share: float | None = None
     rule: MergeRule = MergeRule.ORDERING_WINS
     move_partition: bool = True
     hard_delete: bool = False
@@ -99,6 +107,12 @@ class TableSpec:
         """The columns that every row has to have: key, ordering and partition."""
         return (*self.key, self.ordering, self.partition)
 
+    @property
+    def month_column(self) -> str | None:
+        """The column whose month is the partition, if the table has a :func:`month_rule`."""
+        column = re.search(r"cast\((\w+) AS", self.derived_partition or "")
+        return column[1] if column and self.derived_partition == month_rule(column[1]) else None
+
     @property
     def qualified_name(self) -> str:
         """The table's name in the catalog, which is also that of its topic and schema subject."""

@@ -14,15 +14,27 @@ from lakeferry.lake.layout import Lake
 from lakeferry.lake.summaries import SIGN, refresh_totals
 from lakeferry.lake.table import LakeTable
 from lakeferry.marts.lookups import with_names, with_one_shop
-from lakeferry.spec import DEFAULT_PARTITION, MergeRule, TableSpec, month_rule
+from lakeferry.spec import (
+    DEFAULT_PARTITION,
+    STREAM_PENDING_SHARE,
+    MergeRule,
+    TableSpec,
+    TableType,
+    month_rule,
+)
 from lakeferry.streaming.runner import RUN_ONCE, StreamOptions
 from lakeferry.streaming.upsert import upsert_stream
 
+# The lake tables that the streams are written into.
+CHANGES_ENRICHED = "order_changes_enriched"
+CHANGES_SEEN = "order_changes_seen"
+TOTALS_INPUT = "order_totals_input"
+
 _EVENT_COUNTS = {"inserts": "INSERT", "updates": "UPDATE", "deletes": DELETE}
 
 _TOTALS_GROUP = ["countryid", "stateid"]
-_TOTALS_INPUT = ["id", "modifytimestamp", "importdatetime", EVENT, *_TOTALS_GROUP, "totalprice"]
-TOTALS_CHANGE_COLUMNS = [*_TOTALS_INPUT, "primaryid"]
+_TOTALS_COLUMNS = ["id", "modifytimestamp", "importdatetime", EVENT, *_TOTALS_GROUP, "totalprice"]
+TOTALS_CHANGE_COLUMNS = [*_TOTALS_COLUMNS, "primaryid"]
 
 _PASSED_ON = ["primaryid", "id", "updatetime", EVENT, "totalprice"]
 
@@ -53,7 +65,7 @@ def enrich_changes(
             *_PASSED_ON, "shop_id", "platform_id", "platform_name", "order_status_name state_name"
         )
 
-    table = lake.table(_log_spec("order_changes_enriched"))
+    table = lake.table(_log_spec(CHANGES_ENRICHED))
     # Columns are chosen ahead of the batch, because a batch no longer prunes its source.
     upsert_stream(changes.select(*_PASSED_ON, "detailshop", "stateid"), table, options, enriched)
     return table
@@ -66,17 +78,18 @@ def count_changes_hourly(
 
     A narrow log of the changes seen filters out redeliveries; only its new rows are counted.
     """
-    seen = lake.table(_log_spec("order_changes_seen"))
+    seen = lake.table(_log_spec(CHANGES_SEEN))
     counts = lake.plain_table("order_changes_hourly")
     counters = ["changes", *_EVENT_COUNTS, "unmarked"]
 
     def contribution(rows: DataFrame) -> DataFrame:
+        sign = F.col(SIGN)
         kinds = {name: F.col(EVENT).eqNullSafe(e).cast("long") for name, e in _EVENT_COUNTS.items()}
         return rows.select(
             hour_of("updatetime").alias("hour_start"),
-            F.lit(1).alias("changes"),
-            *(flag.alias(name) for name, flag in kinds.items()),
-            (1 - sum(kinds.values())).alias("unmarked"),
+            sign.alias("changes"),
+            *((sign * flag).alias(name) for name, flag in kinds.items()),
+            (sign * (1 - sum(kinds.values()))).alias("unmarked"),
             F.col("modifytimestamp").alias("max_version"),
         )
 
@@ -105,12 +118,14 @@ def keep_live_totals(
     """
     current = lake.table(
         TableSpec(
-            name="order_totals_input",
+            name=TOTALS_INPUT,
             key="id",
             ordering="modifytimestamp",
             tie_breakers="primaryid",
             partition=DEFAULT_PARTITION,
             derived_partition=month_rule("importdatetime"),
+            table_type=TableType.MERGE_ON_READ,
+            max_pending_share=STREAM_PENDING_SHARE,
         )
     )
     totals = lake.plain_table("order_totals")
@@ -135,7 +150,7 @@ def keep_live_totals(
         refresh_totals(current, totals, contribution, add_up)
 
     if not current.storage.exists():
-        current.load(full_copy.select(*_TOTALS_INPUT), precombine=True)
+        current.load(full_copy.select(*_TOTALS_COLUMNS), precombine=True)
     upsert_stream(changes.select(*TOTALS_CHANGE_COLUMNS), current, options.preceded_by(publish))
     publish()
     return totals.read().drop("priced_count")

@@ -2,8 +2,9 @@
 
 from collections.abc import Collection
 
+from lakeferry.lake.bookkeeping import POSITION_COLUMNS
 from lakeferry.lake.layout import Lake
-from lakeferry.lake.table import POSITION_COLUMNS, LakeTable
+from lakeferry.lake.table import LakeTable
 from lakeferry.operators.wire import POSITION, bad_messages, good_records, inspect
 from lakeferry.sources.versioned import ROWS
 from lakeferry.spec import MergeRule, TableSpec, month_rule
@@ -11,7 +12,7 @@ from lakeferry.workspace import checkpointed
 
 
 def quarantine_of(lake: Lake, spec: TableSpec) -> LakeTable:
-    """The table that holds each faulty message of the topic of ``spec`` once, by month."""
+    """The table that holds each faulty message of the topic of ``spec``, from the first on."""
     return lake.table(
         TableSpec(
             name=f"{spec.name}_quarantine",
@@ -38,6 +39,8 @@ def release_quarantined(lake: Lake, spec: TableSpec, expendable: Collection[str]
         raise ValueError(f"the table cannot do without: {', '.join(sorted(roles))}")
 
     table, quarantine = lake.table(spec), quarantine_of(lake, spec)
+    if not quarantine.storage.exists():
+        return table
     held = quarantine.storage.existing_commit()
     schema = lake.registry.columns(spec.qualified_name)
     inspected = checkpointed(inspect(quarantine.read(held.number), schema, spec.key, expendable))

@@ -3,27 +3,55 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from lakeferry.sources.files import Folder
 from lakeferry.sources.parquet import read_stream
-from lakeferry.workspace import run_folder
+from lakeferry.sources.versioned import VersionedTable
+from lakeferry.workspace import unique_name
+
+_PLAN = "_plan.json"
 
 
 def replay_table(
-    spark: SparkSession, path: str, batches: int = 1, columns: Sequence[str] = ("*",)
+    path: str, target: VersionedTable, batches: int = 1, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """The ``columns`` of the Parquet table at ``path`` as a stream of at least ``batches``.
+    """The ``columns`` of the Parquet table at ``path`` as a stream into ``target``.
 
-    The table is read where it lies. But a batch is made of whole files, so a table of too few is
-    first copied to smaller files in the shared folder.
+    The table is read where it lies, in at least ``batches``. But a batch is made of whole files, so
+    if the first run finds too few, it splits those into smaller ones inside the target's folder.
+    What it decided is stored there too. Every later run thus builds the same stream, in which each
+    row comes once, also if the table has gained files since.
     """
-    rows = spark.read.parquet(path).select(*columns)
-    files = len(rows.inputFiles())
+    rows = target.spark.read.parquet(path)
+    schema, staged = rows.select(*columns).schema, target.folder / "replay"
+    if not staged.exists():
+        draft = target.folder / unique_name("_replay")
+        _plan_replay(rows, columns, batches, draft)
+        draft.move_to(staged)
+
+    plan = staged.read_json(_PLAN)
+    in_place = read_stream(target.spark, path, schema, plan["files_per_batch"])
+    if not plan["split_files"]:
+        return in_place
+    split = read_stream(target.spark, staged.uri, schema, plan["files_per_batch"])
+    return split.union(in_place.where(~_file().isin(plan["split_files"])))
+
+
+def _plan_replay(rows: DataFrame, columns: Sequence[str], batches: int, draft: Folder) -> None:
+    files, sizes = len(rows.inputFiles()), {}
     if files < batches:
-        path = run_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", _share(rows.count(), batches)).parquet(path)
-        files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return read_stream(spark, path, rows.schema, _share(files, batches))
+        sizes = dict(rows.groupBy(_file()).count().collect())
+        rows_per_file = _share(sum(sizes.values()), batches)
+        rows.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(draft.uri)
+        files = sum(name.endswith(".parquet") for name in draft.names())
+    draft.create_json(_PLAN, {"split_files": [*sizes], "files_per_batch": _share(files, batches)})
+
+
+def _file() -> Column:
+    """The path of a row's file, without the scheme that batch and stream readers spell apart."""
+    return F.regexp_replace("_metadata.file_path", "^[^/]*/+", "")
 
 
 def _share(total: int, parts: int) -> int:

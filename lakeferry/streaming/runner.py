@@ -5,11 +5,15 @@ Each batch therefore commits a receipt together with its data, and is skipped if
 """
 
 import logging
+import time
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass, replace
+from threading import Thread
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.operators.projection import no_rows
 from lakeferry.sources.files import Folder
@@ -17,6 +21,8 @@ from lakeferry.sources.versioned import VersionedTable
 
 Receipt = Mapping[str, int]
 
+_POLL_SECONDS = 0.01
+
 _log = logging.getLogger(__name__)
 
 
@@ -30,8 +36,8 @@ class StreamOptions:
         after_batch: Called with the batch's number once it is committed, before Spark stores the
             position. If it raises, the job stops, and the next run calls it for that batch again.
         max_batches: Stop as soon as this many batches are committed, to work off a backlog in
-            portions. Spark logs the stop as a failure and has not stored the last position, so the
-            next run is handed that batch again and skips it.
+            portions. Spark may not have stored the last position; then the next run is handed
+            that batch again and skips it.
     """
 
     interval: str | None = None
@@ -52,10 +58,6 @@ class StreamOptions:
 RUN_ONCE = StreamOptions()
 
 
-class BatchLimitReached(Exception):
-    """Ends a stream from within once it has committed ``max_batches``."""
-
-
 def run_stream(
     stream: DataFrame,
     target: VersionedTable,
@@ -69,6 +71,7 @@ def run_stream(
     """
     written: list[int] = []
     failures: list[Exception] = []
+    started: Future[StreamingQuery] = Future()
 
     def handle(batch: DataFrame, number: int) -> None:
         # The id belongs to the checkpoint, so a new checkpoint's batch 0 is not taken for a replay.
@@ -85,11 +88,12 @@ def run_stream(
             failures.append(failure)
             raise
         if len(written) == options.max_batches:
-            raise BatchLimitReached
+            _stop_from_within(started.result())
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint.uri)
     query = writer.trigger(**trigger).start()
+    started.set_result(query)
     try:
         query.awaitTermination()
     except StreamingQueryException:
@@ -102,3 +106,10 @@ def run_stream(
     if not target.exists():
         # A first run without input still leaves a table, with its columns, for readers to find.
         write(no_rows(stream.sparkSession, stream.schema), {})
+
+
+def _stop_from_within(query: StreamingQuery) -> None:
+    """Make the running batch the last; ``stop`` waits for it, so another thread must call it."""
+    Thread(target=query.stop, daemon=True).start()
+    while query.isActive:
+        time.sleep(_POLL_SECONDS)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import choose
+from lakeferry.lake.bookkeeping import POSITION_COLUMNS
 from lakeferry.lake.layout import Lake
-from lakeferry.lake.table import LOADED_AT, POSITION_COLUMNS, LakeTable
+from lakeferry.lake.table import LOADED_AT, LakeTable
 from lakeferry.operators.wire import bad_messages, good_records, inspect
 from lakeferry.sources.files import Folder
 from lakeferry.spec import TableSpec
@@ -51,7 +52,7 @@ def apply_topic(
     table, quarantine = lake.table(spec), quarantine_of(lake, spec)
     if messages is None:
         messages = lake.topic(spec.qualified_name).stream()
-    messages = _from_offsets(messages, table.storage.commit().properties.get(STREAM_START, {}))
+    messages = _from_offsets(messages, stream_start(table))
 
     def write(batch: DataFrame, receipt: Receipt) -> None:
         schema = lake.registry.columns(spec.qualified_name)
@@ -60,17 +61,25 @@ def apply_topic(
             inspect(batch, schema, spec.key).withColumn("payload", faulty_payload)
         )
         # The quarantine goes first and ignores what it has, so a stop in between is harmless.
-        quarantine.upsert(bad_messages(inspected))
-        table.upsert(good_records(inspected).withColumnsRenamed(POSITION_COLUMNS), receipt)
+        if bad_messages(inspected).count():
+            quarantine.upsert(bad_messages(inspected))
+        changes = good_records(inspected).withColumnsRenamed(POSITION_COLUMNS)
+        table.upsert(changes, receipt, stable=True)
 
     options = options.preceded_by(table.sync_catalog)
     run_stream(messages, table.storage, _checkpoint(table, "topic"), write, options)
     return table
 
 
-def _from_offsets(messages: DataFrame, start: Mapping[str, int]) -> DataFrame:
+def stream_start(table: LakeTable) -> dict[int, int]:
+    """Per topic partition, the first offset that the table's last full load does not cover."""
+    start = table.storage.commit().properties.get(STREAM_START, {})
+    return {int(partition): offset for partition, offset in start.items()}
+
+
+def _from_offsets(messages: DataFrame, start: Mapping[int, int]) -> DataFrame:
     """Skip the messages before ``start``; a partition that it does not name is read whole."""
-    skipped = {int(partition): offset for partition, offset in start.items() if offset > 0}
+    skipped = {partition: offset for partition, offset in start.items() if offset > 0}
     if not skipped:
         return messages
     return messages.where(F.col("topic_offset") >= choose("topic_partition", skipped, 0))

@@ -35,11 +35,6 @@ def run_folder(spark: SparkSession, stem: str = "run") -> str:
     return f"{shared_folder(spark)}/lakeferry/{unique_name(stem)}"
 
 
-def in_run_folder(path: str) -> bool:
-    """Whether ``path`` lies below a :func:`run_folder` of this session or an earlier one."""
-    return re.search(r"/lakeferry/\w+_[0-9a-f]{32}/", path) is not None
-
-
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, so that every later reader and every retry sees the same result."""
     shared_folder(rows.sparkSession)

@@ -8,8 +8,17 @@ import re
 import pytest
 
 import lakeferry.queries
-from lakeferry.queries import extracts, history, order_marts, refund_marts, topics
-from tests.support import assert_matches_sql
+from lakeferry.queries import (
+    extracts,
+    history,
+    order_marts,
+    reconciliation,
+    refund_marts,
+    topics,
+    upkeep,
+)
+from lakeferry.sources.dataset import Dataset
+from tests.support import assert_matches_sql, plan_of
 
 MODULES = [
     importlib.import_module(found.name)
@@ -53,3 +62,23 @@ def test_refund_mart_matches_its_sql_and_has_one_load_time(spark, data_dir):
     assert_matches_sql(mart.drop("ins_date"), folder, refund_marts.REFUND_MART_COUNTS_SQL)
     ((load_time,),) = mart.select("ins_date").distinct().collect()
     assert re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", load_time)
+
+
+def test_a_message_from_another_time_zone_shows_as_drift_in_the_stored_table(spark, data_dir):
+    compared = reconciliation.compare_stored_times(spark, str(data_dir / "sf0.1"))
+    drifts = dict(compared.groupBy("drift_seconds").count().collect())
+    assert 0 < drifts.get(8 * 3600, 0) + drifts.get(-8 * 3600, 0) < drifts[0]
+
+
+def test_a_reload_asks_the_source_for_the_stale_months_alone(spark, data_dir, monkeypatch):
+    folder, plans, plus = str(data_dir / "sf0.001"), [], Dataset.plus
+
+    def recording(dataset: Dataset, rows, *arguments) -> Dataset:
+        plans.append(plan_of(rows))
+        return plus(dataset, rows, *arguments)
+
+    monkeypatch.setattr(Dataset, "plus", recording)
+    table = upkeep.reload_stale_partitions(spark, folder)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(adddatetime", plans[-1])
+    assert {reloaded for (reloaded,) in table.select("reloaded").collect()} == {True, False}
+    assert_matches_sql(table, folder, upkeep.RELOAD_STALE_PARTITIONS_SQL)

@@ -7,14 +7,23 @@ from decimal import Decimal
 import pytest
 
 from lakeferry import MergeRule
+from lakeferry.lake.maintenance import consolidate, restore
 from lakeferry.plans.bootstrap import bootstrap
 from lakeferry.plans.schemas import register_schema
-from lakeferry.sources.parquet import read_stream
+from lakeferry.session import changed_settings
+from lakeferry.sources.parquet import BATCH_SETTING, read_stream
+from lakeferry.sources.topic import starting_offsets
 from lakeferry.streaming.archive import archive_topic
-from lakeferry.streaming.orders import count_changes_hourly, keep_live_totals
+from lakeferry.streaming.orders import (
+    CHANGES_SEEN,
+    TOTALS_INPUT,
+    count_changes_hourly,
+    enrich_changes,
+    keep_live_totals,
+)
 from lakeferry.streaming.quarantine import quarantine_of, release_quarantined
 from lakeferry.streaming.replay import replay_table
-from lakeferry.streaming.runner import StreamOptions
+from lakeferry.streaming.runner import RUN_ONCE, StreamOptions
 from lakeferry.streaming.upsert import apply_topic, upsert_stream
 from tests.support import ITEM, ITEMS, bag, build_messages, rows_of
 
@@ -60,10 +69,11 @@ def test_a_batch_handed_over_twice_is_archived_once(spark, lake, topic):
 
 
 @pytest.mark.parametrize("files", [1, 4])
-def test_a_replay_can_be_worked_off_batch_by_batch(spark, make, lake, tmp_path, files):
+def test_a_replay_can_be_worked_off_batch_by_batch(make, lake, tmp_path, files):
     rows = make(ITEM, *[(str(key), 1, "x", None) for key in range(12)])
     rows.repartitionByRange(files, "id").write.parquet(str(tmp_path / "log"))
-    changes, table = replay_table(spark, str(tmp_path / "log"), batches=3), lake.table(ITEMS)
+    table = lake.table(ITEMS)
+    changes = replay_table(str(tmp_path / "log"), table.storage, batches=3)
     for commit in range(2):
         upsert_stream(changes, table, StreamOptions(max_batches=1))
         assert table.storage.commit().number == commit
@@ -75,6 +85,44 @@ def test_a_replay_can_be_worked_off_batch_by_batch(spark, make, lake, tmp_path,
     assert rows_of(table.read()) == rows_of(rows)
 
 
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_restart_that_builds_its_stream_anew_archives_each_message_once(
+    spark, lake, tmp_path, files
+):
+    path = str(tmp_path / "topic")
+    messages = build_messages(spark, [str(number) for number in range(12)])
+    messages.repartitionByRange(files, "topic_offset").write.parquet(path)
+
+    def run(options: StreamOptions = RUN_ONCE):
+        stream = replay_table(path, lake.storage("archive"), batches=3)
+        return archive_topic(lake, "archive", stream, options)
+
+    with pytest.raises(InterruptedError):
+        run(CRASHING)
+    assert run(StreamOptions(max_batches=1)).commit().number == 1
+    caught_up = run().commit().number
+    assert run().commit().number == caught_up
+    assert rows_of(lake.storage("archive").read().drop("sent_day")) == rows_of(messages)
+
+    build_messages(spark, ["x", "y", "z"], first_offset=12).write.mode("append").parquet(path)
+    assert rows_of(run().read().drop("sent_day")) == rows_of(spark.read.parquet(path))
+
+
+def test_a_backlog_is_drained_in_bounded_batches_without_an_empty_quarantine(spark, lake, topic):
+    for offset in range(3):
+        topic.append(build_messages(spark, [change(str(offset), 1)], offset).coalesce(1))
+    with changed_settings(spark, {BATCH_SETTING: 1}):
+        table = apply_topic(lake, ITEMS)
+    assert (table.storage.commit().number, table.read().count()) == (2, 3)
+    assert not quarantine_of(lake, ITEMS).storage.exists()
+    assert release_quarantined(lake, ITEMS).storage.commit().number == 2
+
+
+def test_kafka_is_asked_for_the_offsets_of_the_last_load():
+    assert starting_offsets("t", 3, {0: 0, 1: 7}) == '{"t": {"0": -2, "1": 7, "2": -2}}'
+    assert starting_offsets("t", None, {1: 7}) == "earliest"
+
+
 def test_faulty_messages_are_quarantined_once_and_the_catalog_catches_up(spark, lake, topic):
     # The cut-off payload at the end is made up for the test.
     topic.append(build_messages(spark, [change("a", 1), change("a", 1, sysevent="DELETE"), '{"i']))
@@ -141,6 +189,27 @@ def test_hourly_counts_take_late_changes_and_ignore_redeliveries(lake, deliver):
     counts = count_changes_hourly(lake, deliver(log, *first, (2, january, 4, "DELETE")))
     assert rows_of(counts) == bag((january, 2, 1, 0, 1, 0, 5), (june, 1, 0, 0, 0, 1, None))
 
+    consolidate(lake.open(CHANGES_SEEN))
+    assert rows_of(count_changes_hourly(lake, deliver(log))) == rows_of(counts)
+    restore(lake.open(CHANGES_SEEN), 1)
+    assert rows_of(count_changes_hourly(lake, deliver(log))) == rows_of(counts)
+
+
+def test_enrichment_resumes_and_passes_each_change_on_once(make, lake, deliver):
+    log = (
+        "primaryid long, detailshop string, stateid long, updatetime timestamp_ntz, id string,"
+        " sysevent string, totalprice int"
+    )
+    shops = make("shop_id long, shop_name string, category long, companyid int", (3, "A", 1, 6))
+    names = make("code_id long, kind string, code_name string", (1, "platform", "web"))
+    first, second = (1, " a", 1, *[None] * 4), (2, "unknown", 1, *[None] * 4)
+    with pytest.raises(InterruptedError):
+        enrich_changes(lake, deliver(log, first), shops, names, CRASHING)
+    enriched = enrich_changes(lake, deliver(log, first, second), shops, names).read()
+    assert rows_of(enriched, "primaryid", "shop_id", "platform_name", "state_name") == bag(
+        (1, 3, "web", None), (2, None, None, None)
+    )
+
 
 def test_totals_take_back_what_a_change_supersedes(make, lake, deliver):
     order = (
@@ -157,3 +226,8 @@ def test_totals_take_back_what_a_change_supersedes(make, lake, deliver):
 
     late = [("a", 4, "DELETE", 2, price, None, None, 2), ("b", 0, "UPDATE", 9, price, 9, None, 3)]
     assert rows_of(keep_live_totals(lake, copy, deliver(log, *late))) == bag((None, 1, 1, None))
+
+    priced = deliver(log, ("b", 5, "UPDATE", 1, price, None, None, 4))
+    assert rows_of(keep_live_totals(lake, copy, priced)) == bag((None, 1, 1, price))
+    assert consolidate(lake.open(TOTALS_INPUT)).operation == "compact"
+    assert rows_of(keep_live_totals(lake, copy, priced)) == bag((None, 1, 1, price))
