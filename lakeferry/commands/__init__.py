@@ -1,7 +1,8 @@
 """The jobs as commands that take their parameters as one JSON object.
 
-The entry ``lake`` is the lake's root folder; every other entry is a keyword argument of the
-command. :mod:`lakeferry.plans.configured` says how tables, sources and topics are given.
+The entry ``lake`` is the lake's root folder, or an object with ``root`` and ``disposable``; every
+other entry is a keyword argument of the command. :mod:`lakeferry.plans.configured` says how tables,
+sources and topics are given.
 """
 
 import inspect
@@ -24,6 +25,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "apply": ingest.apply,
     "archive": ingest.archive,
     "onboard": ingest.onboard_table,
+    "onboard-tables": ingest.onboard_many,
     "bootstrap-tables": ingest.bootstrap_tables,
     "sync-tables": ingest.sync_tables,
     "release": upkeep.release,
@@ -60,4 +62,5 @@ def run(spark: SparkSession, command: str, parameters: str) -> object:
         inspect.signature(job).bind(**arguments)
     except TypeError as error:
         raise ValueError(f"{command}: {error}") from None
-    return job(**{**arguments, "lake": Lake(spark, arguments["lake"])})
+    lake = arguments["lake"] if isinstance(arguments["lake"], dict) else {"root": arguments["lake"]}
+    return job(**{**arguments, "lake": Lake(spark, **lake)})

@@ -6,22 +6,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from lakeferry.functions.cursors import cursor_number
 from lakeferry.lake.layout import Lake
 from lakeferry.lake.table import LakeTable
-from lakeferry.operators.paging import page_bounds
-from lakeferry.operators.projection import numeric_version
+from lakeferry.operators.paging import page_bounds, rows_after
 from lakeferry.plans import many_tables
 from lakeferry.plans.bootstrap import TOPIC_START, bootstrap, full_sync
 from lakeferry.plans.configured import Source, Table, read_messages, read_source, spec_of
 from lakeferry.plans.extract import PAGE_SIZE, TEST_PAGE_SIZE, Cursor, extract_changes, trial_page
-from lakeferry.plans.onboard import onboard
+from lakeferry.plans.onboard import onboard, onboard_tables
 from lakeferry.plans.positions import store_positions, stored_offsets
 from lakeferry.plans.schemas import register_query_schema
 from lakeferry.sources.versioned import Commit
 from lakeferry.spec import split_name
 from lakeferry.streaming.archive import archive_topic
 from lakeferry.streaming.runner import StreamOptions
-from lakeferry.streaming.upsert import apply_topic
+from lakeferry.streaming.upsert import apply_topic, stream_start
 
 
 def bootstrap_table(
@@ -67,8 +67,9 @@ def plan_pages(
     lake: Lake, source: Source, cursor: str, time: str, offset: int, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """List the cursor range and time span of every page after an offset."""
-    rows = numeric_version(read_source(lake.spark, source), cursor)
-    return page_bounds(rows, cursor, time, offset, page_size)
+    rows = rows_after(read_source(lake.spark, source), cursor, offset)
+    numbered = rows.withColumn("_cursor", cursor_number(rows, cursor))
+    return page_bounds(numbered, "_cursor", time, offset, page_size)
 
 
 def extract(lake: Lake, source: Source, table: Table, page_size: int = PAGE_SIZE) -> Cursor:
@@ -84,9 +85,10 @@ def apply(
     max_batches: int | None = None,
 ) -> LakeTable:
     """Upsert the new messages of a table's topic."""
-    messages = read_messages(lake.spark, topic) if topic else None
+    spec = spec_of(lake, table)
+    messages = read_messages(lake.spark, topic, stream_start(lake.table(spec))) if topic else None
     options = StreamOptions(interval=interval, max_batches=max_batches)
-    return apply_topic(lake, spec_of(lake, table), messages, options)
+    return apply_topic(lake, spec, messages, options)
 
 
 def archive(lake: Lake, name: str, topic: Mapping, interval: str | None = None) -> Commit:
@@ -103,6 +105,12 @@ def onboard_table(
     return onboard(lake, spec_of(lake, table), read_source(lake.spark, source), copy)
 
 
+def onboard_many(lake: Lake, tables: Sequence[Mapping]) -> list[LakeTable]:
+    """Onboard each of a list of tables, from its increment and, if given, its full copy."""
+    configs = [many_tables.TableConfig.from_dict(entry) for entry in tables]
+    return onboard_tables(lake, configs, partial(read_source, lake.spark))
+
+
 def bootstrap_tables(lake: Lake, tables: Sequence[Mapping]) -> list[LakeTable]:
     """Replace each of a list of tables by its full copy."""
     configs = [many_tables.TableConfig.from_dict(entry) for entry in tables]

@@ -1,7 +1,6 @@
 """Commands that rebuild the marts and show them in the catalog."""
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +8,7 @@ from lakeferry.lake.layout import Lake
 from lakeferry.marts.audits import require_unique_lookups
 from lakeferry.marts.orders import HORIZON_DAYS, order_mart, recent_orders
 from lakeferry.marts.refunds import refund_mart
-from lakeferry.plans.configured import Source, read_source
+from lakeferry.plans.configured import Source, day_or_today, read_source
 from lakeferry.sources.catalog import CatalogTable
 from lakeferry.sources.versioned import Commit
 from lakeferry.spec import MART_DATABASE
@@ -19,16 +18,16 @@ def build_order_mart(
     lake: Lake,
     orders: Source,
     lookups: Mapping[str, Source],
-    run_date: str,
+    run_date: str | None = None,
     horizon_days: int = HORIZON_DAYS,
     import_month: str | None = None,
     unique_lookups: bool = False,
 ) -> Commit:
-    """Rebuild the recent days of the order mart."""
+    """Rebuild the recent days of the order mart, by default as of today."""
     tables = {name: read_source(lake.spark, source) for name, source in lookups.items()}
     if unique_lookups:
         require_unique_lookups(tables["shops"], tables["exchange_rates"])
-    day = date.fromisoformat(run_date)
+    day = day_or_today(run_date)
     recent = recent_orders(read_source(lake.spark, orders), day, horizon_days, import_month)
     return _publish(lake, "order_mart", "part_dt", order_mart(recent, **tables))
 

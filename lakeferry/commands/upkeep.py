@@ -2,14 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import DataFrame
 
 from lakeferry.lake import maintenance
 from lakeferry.lake.layout import Lake
 from lakeferry.lake.table import LakeTable
-from lakeferry.plans.configured import Source, read_source
+from lakeferry.plans.configured import Source, day_or_today, read_source
 from lakeferry.sources.versioned import Commit
 from lakeferry.streaming.quarantine import release_quarantined
 
@@ -31,10 +30,10 @@ def dedupe(lake: Lake, name: str) -> DataFrame:
         return maintenance.remove_repeats(table)
 
 
-def purge(lake: Lake, name: str, run_date: str, retention_days: int) -> Commit:
+def purge(lake: Lake, name: str, retention_days: int, run_date: str | None = None) -> Commit:
     """Remove the tombstones that are past their retention."""
     with _maintained(lake, name) as table:
-        return maintenance.purge_tombstones(table, date.fromisoformat(run_date), retention_days)
+        return maintenance.purge_tombstones(table, day_or_today(run_date), retention_days)
 
 
 def repair(lake: Lake, name: str, source: Source) -> Commit:

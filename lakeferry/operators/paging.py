@@ -1,25 +1,36 @@
-"""Cut a table into pages along a rising cursor column, such as a row version or log number."""
+"""Cut a table into pages along a rising cursor column: a row version, a log number or a time."""
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from lakeferry.functions.columns import type_of
+from lakeferry.functions.columns import column, range_number
+from lakeferry.functions.cursors import against, highest_cursor
 from lakeferry.functions.times import floor_divide
-from lakeferry.operators.sliced_window import SlicedWindow, previous_row, rank, row_number
+from lakeferry.operators.joins import lookup_join
+from lakeferry.operators.sliced_window import SlicedWindow, previous_row, row_number
+from lakeferry.workspace import checkpointed
 
-_ROW_VERSION_BYTES = 8
+MAX_PAGES = 1_000_000
 
 
-def rows_after(rows: DataFrame, cursor_column: str, cursor: int | None) -> DataFrame:
-    """The rows strictly above ``cursor``; ``None`` lies below every value.
+def rows_after(
+    rows: DataFrame, cursor_column: str, cursor: int | None, *, inclusive: bool = False
+) -> DataFrame:
+    """The rows above ``cursor``, or ``inclusive`` of those at it; ``None`` lies below all."""
+    if cursor is None:
+        return rows.where(column(cursor_column).isNotNull())
+    value, bound = against(rows, cursor_column, cursor)
+    return rows.where(value >= bound if inclusive else value > bound)
 
-    A binary row version is compared as it is stored, so that the source can apply the condition.
-    """
-    value, bound = F.col(cursor_column), cursor
-    if cursor is not None and type_of(rows, cursor_column) == T.BinaryType():
-        bound = cursor.to_bytes(_ROW_VERSION_BYTES, "big") if cursor >= 0 else None
-    return rows.where(value.isNotNull() if bound is None else value > bound)
+
+def rows_until(rows: DataFrame, cursor_column: str, cursor: int | None) -> DataFrame:
+    """The rows at or below ``cursor``."""
+    if cursor is None:
+        return rows.limit(0)
+    value, bound = against(rows, cursor_column, cursor)
+    return rows.where(value <= bound)
 
 
 def next_page(rows: DataFrame, cursor_column: str, cursor: int | None, page_size: int) -> DataFrame:
@@ -30,19 +41,40 @@ def next_page(rows: DataFrame, cursor_column: str, cursor: int | None, page_size
     _check_page_size(page_size)
     remaining = rows_after(rows, cursor_column, cursor)
     values = remaining.select(cursor_column).distinct().orderBy(cursor_column).limit(page_size)
-    last = values.agg(F.max(cursor_column)).first()[0]
-    return remaining.where(F.col(cursor_column) <= F.lit(last)).distinct().orderBy(cursor_column)
+    last = highest_cursor(values, cursor_column)
+    return rows_until(remaining, cursor_column, last).distinct().orderBy(cursor_column)
 
 
 def numbered_pages(rows: DataFrame, cursor_column: str, page_size: int) -> DataFrame:
-    """Add ``row_no`` and ``page_no``, both from 1, for all pages at once.
+    """Add ``row_no``, from 1, and the ``last_row_no`` and ``last_value`` of each row's page.
 
-    Rows with the same cursor value stay on one page, since a cursor cannot stop between them.
+    Rows with the same integer cursor value stay on one page, since a cursor cannot stop between
+    them. The pages' ends are found from that column alone, and whole rows are shuffled once. Only
+    a page's last value can have many rows; those are numbered in a slice for each task that holds
+    some. So ``rows`` must give each task the same rows on every reading, as a checkpoint does.
     """
-    _check_page_size(page_size)
-    window = SlicedWindow(rows, [], [cursor_column])
-    numbered = window.with_columns(rows, row_no=row_number(), page_no=rank())
-    return numbered.withColumn("page_no", _page_of("page_no", page_size))
+    ends = _page_ends(rows, cursor_column, page_size)
+    cuts, value = F.from_json(F.lit(json.dumps(ends)), "array<bigint>"), column(cursor_column)
+    sliced = rows.withColumn("_page", range_number(value, cuts, len(ends))).withColumn(
+        "_slice", F.when(value == F.get(cuts, "_page"), F.spark_partition_id()).otherwise(-1)
+    )
+    sizes = sliced.groupBy("_page", "_slice").agg(
+        F.count("*").alias("n"), F.max(value).alias("top")
+    )
+    by_slice, by_page = Window.orderBy("_page", "_slice"), Window.orderBy("_page")
+    starts = sizes.select(
+        "_page",
+        "_slice",
+        (F.sum("n").over(by_slice) - F.col("n")).alias("_before"),
+        F.sum("n").over(by_page).alias("last_row_no"),
+        F.max("top").over(by_page).alias("last_value"),
+    )
+    place = F.row_number().over(Window.partitionBy("_page", "_slice").orderBy(value))
+    return (
+        lookup_join(sliced, checkpointed(starts), ["_page", "_slice"], "inner")
+        .withColumn("row_no", F.col("_before") + place)
+        .drop("_page", "_slice", "_before")
+    )
 
 
 def page_bounds(
@@ -68,6 +100,20 @@ def page_bounds(
     )
 
 
+def _page_ends(rows: DataFrame, cursor_column: str, page_size: int) -> list[int]:
+    """The distinct cursor values of every ``page_size``-th row, in order."""
+    _check_page_size(page_size)
+    total = rows.count()
+    if total > MAX_PAGES * page_size:
+        raise ValueError(f"{total} rows make over {MAX_PAGES} pages: choose a larger page size")
+    if total <= page_size:
+        return []
+    values = rows.select(column(cursor_column).alias("value"), F.spark_partition_id().alias("task"))
+    numbered = SlicedWindow(values, [], values.columns).with_columns(values, place=row_number())
+    ends = numbered.where(F.col("place") % page_size == 0).select("value")
+    return sorted({value for (value,) in ends.collect()})
+
+
 def _page_of(place: str, page_size: int) -> Column:
     return floor_divide(F.col(place) - 1, page_size) + 1
 

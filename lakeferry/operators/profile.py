@@ -14,6 +14,7 @@ from lakeferry.functions.columns import (
     quoted,
     range_number,
 )
+from lakeferry.functions.cursors import cursor_number
 from lakeferry.functions.envelope import capture_lag, capture_time
 from lakeferry.functions.times import HOUR_MILLIS, day_of
 from lakeferry.operators.report import fixed_report
@@ -153,9 +154,9 @@ def key_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
 
 
 def high_water_mark(rows: DataFrame, version: str, time: str | None = None) -> DataFrame:
-    """One row: the table's ``row_count``, ``max_version`` and ``max_time``."""
+    """One row: the table's ``row_count``, ``max_version`` as a number, and ``max_time``."""
     return rows.agg(
         F.count("*").alias("row_count"),
-        F.max(version).cast("bigint").alias("max_version"),
+        F.max(cursor_number(rows, version)).alias("max_version"),
         (F.max(time) if time else F.lit(None)).cast("timestamp_ntz").alias("max_time"),
     )

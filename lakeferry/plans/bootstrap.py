@@ -3,9 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lakeferry.functions.cursors import highest_cursor
 from lakeferry.lake.layout import Lake
-from lakeferry.lake.table import LOADED_AT, LakeTable
+from lakeferry.lake.table import LOADED_AT, LakeTable, as_lake_rows
 from lakeferry.operators.profile import high_water_mark
 from lakeferry.plans.extract import as_change_records
 from lakeferry.plans.schemas import register_schema
@@ -14,6 +16,9 @@ from lakeferry.streaming.upsert import STREAM_START
 
 TOPIC_START = {0: 0}
 
+# Commit property: the highest version that a live source had before it was loaded.
+COMPLETE_UNTIL = "complete_until"
+
 
 def bootstrap(
     lake: Lake,
@@ -22,15 +27,22 @@ def bootstrap(
     *,
     precombine: bool = False,
     stream_start: Mapping[int, int] = TOPIC_START,
+    live: bool = False,
 ) -> LakeTable:
     """Replace the table of ``spec`` by ``rows`` and register it in the catalog.
 
     ``stream_start``, the offset per topic partition from which changes are applied, is part of the
     same commit. The default replays the whole topic, which is safe while the ordering decides.
+
+    ``live`` rows may change while they are read, so their highest version is noted beforehand: the
+    load is complete only up to that.
     """
     table = lake.table(spec)
     start = {str(partition): offset for partition, offset in stream_start.items()}
-    table.load(rows, {STREAM_START: start}, precombine=precombine)
+    properties = {STREAM_START: start}
+    if live:
+        properties[COMPLETE_UNTIL] = highest_cursor(as_lake_rows(rows, spec), spec.ordering)
+    table.load(rows, properties, precombine=precombine)
     table.sync_catalog()
     return table
 
@@ -38,10 +50,12 @@ def bootstrap(
 def store_mark(lake: Lake, table: LakeTable, time: str | None = None) -> None:
     """Store the highest ordering value of the table's last full load, where extraction starts.
 
-    It is read from the loaded rows: the source may have moved on since it was copied.
+    It is read from the load: the source may have moved on since it was copied.
     """
-    loaded = table.read(table.storage.existing_commit().properties[LOADED_AT])
-    mark = high_water_mark(loaded, table.spec.ordering, time)
+    properties = table.storage.existing_commit().properties
+    mark = high_water_mark(table.read(properties[LOADED_AT]), table.spec.ordering, time)
+    if COMPLETE_UNTIL in properties:
+        mark = mark.withColumn("max_version", F.lit(properties[COMPLETE_UNTIL]).cast("bigint"))
     lake.marks.store({table.spec.qualified_name: mark})
 
 
@@ -53,6 +67,6 @@ def full_sync(lake: Lake, spec: TableSpec, source: DataFrame, time: str | None =
     view = f"{spec.name}_source"
     source.createOrReplaceTempView(view)
     register_schema(lake, spec.qualified_name, as_change_records(source, spec))
-    table = bootstrap(lake, spec, lake.spark.table(view))
+    table = bootstrap(lake, spec, lake.spark.table(view), live=True)
     store_mark(lake, table, time)
     return table

@@ -1,6 +1,7 @@
 """Tables, sources and topics as a job's JSON parameters name them."""
 
 from collections.abc import Mapping
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,11 +39,21 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
     raise ValueError("a source is a name, or has one of: parquet, sql, jdbc, snapshot, folder")
 
 
-def read_messages(spark: SparkSession, topic: Mapping) -> DataFrame:
-    """The message stream of a ``folder`` entry, or of a ``kafka`` entry with the servers."""
+def day_or_today(day: str | None) -> date:
+    """The day given as ``yyyy-MM-dd``, or else today in UTC."""
+    return date.fromisoformat(day) if day else datetime.now(UTC).date()
+
+
+def read_messages(
+    spark: SparkSession, topic: Mapping, start: Mapping[int, int] | None = None
+) -> DataFrame:
+    """The message stream of a ``folder`` entry, or of a ``kafka`` entry with the servers.
+
+    Messages before the offsets in ``start`` need not be delivered.
+    """
     match topic:
         case {"folder": path, **options}:
             return FolderTopic(spark, path).stream(**options)
         case {"kafka": servers, **options}:
-            return kafka_stream(spark, servers, **options)
+            return kafka_stream(spark, servers, **options, start=start)
     raise ValueError("a topic has one of: folder, kafka")

@@ -5,16 +5,17 @@ a rename followed by a cursor entry, so the cost of a run does not multiply with
 """
 
 import logging
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import quoted
+from lakeferry.functions.columns import quoted, row_of
+from lakeferry.functions.cursors import checksum, cursor_number, highest_cursor, is_time
 from lakeferry.functions.times import utc_now
 from lakeferry.lake.layout import Lake
 from lakeferry.lake.table import as_lake_rows
-from lakeferry.operators.paging import next_page, numbered_pages, rows_after
+from lakeferry.operators.paging import next_page, numbered_pages, rows_after, rows_until
 from lakeferry.operators.projection import default_envelope
 from lakeferry.operators.wire import wire_values
 from lakeferry.sources.files import Folder, Journal
@@ -30,11 +31,15 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Cursor:
-    """How far extraction has come: pages and messages published, and the last version in them."""
+    """How far extraction has come: pages and messages published, and the last version in them.
+
+    Where versions are times, ``last_rows`` is a checksum of the rows that had the last one.
+    """
 
     pages: int
     messages: int
     version: int | None
+    last_rows: int | None = field(default=None, compare=False, repr=False)
 
 
 def as_change_records(source: DataFrame, spec: TableSpec) -> DataFrame:
@@ -58,27 +63,39 @@ def extract_changes(
     """Publish the rows of ``source`` above the cursor until none is left; return the new cursor.
 
     The first run starts at the table's stored high-water mark, or at the beginning without one.
+    Unlike a row version, a time may be given to a later row too. So the rows at a cursor that is a
+    time are published again, unless they are just those that the last page ended with.
     """
-    pages = _PageLog(lake.topic(spec.qualified_name))
-    cursor = pages.recover() or Cursor(0, 0, stored_mark(lake, spec))
-    changed = as_change_records(rows_after(source, spec.ordering, cursor.version), spec)
-    # A database moves on while it is read, so it is read once and all later steps see that state.
-    payloads = checkpointed(
-        wire_values(changed).select(
-            F.col(spec.ordering).alias("version"), F.to_json(F.struct("*")).alias("payload")
-        )
-    )
+    pages, cursor = _PageLog(lake.topic(spec.qualified_name)), current_cursor(lake, spec)
+    by_time = is_time(source, spec.ordering)
+    # A database moves on while its ranges are read. Every version up to the highest that it had
+    # beforehand is seen; a higher one may have skipped another, and is left to the next run.
+    bound = highest_cursor(source, spec.ordering)
+    changed = rows_after(source, spec.ordering, cursor.version, inclusive=by_time)
+    payloads = checkpointed(_payloads(rows_until(changed, spec.ordering, bound), spec))
+
+    at_bound = None
+    if by_time:
+        at_cursor, at_bound = payloads.agg(_rows_at(cursor.version), _rows_at(bound)).first()
+        if at_cursor == cursor.last_rows:
+            payloads = rows_after(payloads, "version", cursor.version)
     draft = pages.topic.new_draft()
     _paged_messages(payloads, cursor, page_size).write.partitionBy("until").parquet(draft.uri)
 
     ends = [name.removeprefix("until=") for name in draft.names() if name.startswith("until=")]
     for messages, version in sorted(tuple(map(int, end.split("_"))) for end in ends):
-        cursor = Cursor(cursor.pages + 1, messages, version)
+        cursor = Cursor(cursor.pages + 1, messages, version, at_bound if version == bound else None)
         pages.publish(draft / f"until={messages}_{version}", cursor)
     _log.info("%s is extracted up to %s", spec.qualified_name, cursor)
     return cursor
 
 
+def current_cursor(lake: Lake, spec: TableSpec) -> Cursor:
+    """Where the table's next extraction starts."""
+    stored = _PageLog(lake.topic(spec.qualified_name)).recover()
+    return stored or Cursor(0, 0, stored_mark(lake, spec))
+
+
 def stored_mark(lake: Lake, spec: TableSpec) -> int | None:
     """The high-water mark stored for the table, if there is one."""
     if not lake.marks.has(spec.qualified_name):
@@ -92,17 +109,26 @@ def published_pages(topic: FolderTopic) -> DataFrame:
     return topic.spread(topic.read().withColumn("page_no", page.try_cast("bigint")))
 
 
+def _payloads(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each row's ``payload``, and its ``version`` from before the wire cuts times short."""
+    records = as_change_records(rows, spec)
+    sent = wire_values(records.withColumn("_version", cursor_number(records, spec.ordering)))
+    payload = F.to_json(row_of(name for name in sent.columns if name != "_version"))
+    return sent.select(F.col("_version").alias("version"), payload.alias("payload"))
+
+
+def _rows_at(version: int | None) -> Column:
+    return checksum(F.col("payload"), F.col("version") == version)
+
+
 def _paged_messages(payloads: DataFrame, cursor: Cursor, page_size: int) -> DataFrame:
     """Messages with gapless offsets; ``until`` has their page's end offset and last version."""
-    offset = F.col("row_no") + (cursor.messages - 1)
-    page = Window.partitionBy("page_no")
-    until = F.concat_ws("_", F.max(offset + 1).over(page), F.max("version").over(page))
     return numbered_pages(payloads, "version", page_size).select(
         F.lit(0).alias("topic_partition"),
-        offset.alias("topic_offset"),
+        (F.col("row_no") + (cursor.messages - 1)).alias("topic_offset"),
         utc_now().alias("sent_at"),
         "payload",
-        until.alias("until"),
+        F.concat_ws("_", F.col("last_row_no") + cursor.messages, "last_value").alias("until"),
     )
 
 

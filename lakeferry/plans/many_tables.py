@@ -9,17 +9,22 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.columns import column, row_of
+from lakeferry.functions.cursors import against, checksum, highest_cursor
 from lakeferry.lake.layout import Lake
 from lakeferry.lake.table import LakeTable
-from lakeferry.operators.paging import rows_after
+from lakeferry.operators.key_set import KeySet
 from lakeferry.operators.projection import numeric_version
 from lakeferry.plans.bootstrap import bootstrap
 from lakeferry.plans.configured import Source
 from lakeferry.session import many_folders
-from lakeferry.spec import TableSpec
+from lakeferry.spec import MergeRule, TableSpec
+from lakeferry.workspace import checkpointed
 
-# Commit property: the highest value of the position column that has been upserted.
+# Commit properties: the highest position that has been upserted, and a checksum of the rows that
+# had that position or none.
 SYNCED_UNTIL = "synced_until"
+OPEN_ROWS = "open_rows"
 TABLES_AT_A_TIME = 8
 
 Reader = Callable[[Source], DataFrame]
@@ -33,8 +38,8 @@ class TableConfig:
         spec: The lake table.
         load: The source of its full copy; without one, the table starts empty.
         increment: The source of its changes.
-        position: An integer column of the increment that never falls as rows arrive; by default
-            the ordering column.
+        position: A number, row version or time in the increment that never falls as rows arrive;
+            by default the ordering column.
     """
 
     spec: TableSpec
@@ -51,30 +56,38 @@ class TableConfig:
 
 def bootstrap_tables(lake: Lake, configs: Iterable[TableConfig], read: Reader) -> list[LakeTable]:
     """Replace each table by its full copy; ``read`` turns a configured source into rows."""
-    return _for_each(lake, configs, lambda config: bootstrap(lake, config.spec, read(config.load)))
+    return for_each_table(lake, configs, lambda each: bootstrap(lake, each.spec, read(each.load)))
 
 
 def sync_tables(lake: Lake, configs: Iterable[TableConfig], read: Reader) -> list[LakeTable]:
     """Run :func:`sync_table` for each table. A rerun after a failure does only what is left."""
-    return _for_each(lake, configs, lambda config: sync_table(lake, config, read))
+    return for_each_table(lake, configs, lambda config: sync_table(lake, config, read))
 
 
 def sync_table(lake: Lake, config: TableConfig, read: Reader) -> LakeTable:
-    """Load the table if it is new, then upsert its increment from the stored position on."""
+    """Load the table if it is new, then upsert its increment from the stored position on.
+
+    Rows may still arrive at that position or without one. Those are therefore read on every run,
+    and upserted unless a checksum shows that nothing has changed.
+    """
     table = lake.table(config.spec)
     if config.load is not None and not table.storage.exists():
         table.load(read(config.load), precombine=True)
 
-    position = config.position or config.spec.ordering
-    start = table.storage.commit().properties.get(SYNCED_UNTIL)
-    increment = read(config.increment)
-    if start is not None:
-        # More rows may have come at the last position; they go along with the next higher one.
-        increment = rows_after(increment, position, start - 1)
-    increment = numeric_version(increment, position)
-    (end,) = increment.agg(F.max(position)).first()
-    if end not in (None, start) or not table.storage.exists():
-        table.upsert(increment, {SYNCED_UNTIL: end})
+    position, increment = config.position or config.spec.ordering, read(config.increment)
+    stored = table.storage.commit().properties
+    start = stored.get(SYNCED_UNTIL)
+    increment = _open_rows(increment, position, start)
+    end = highest_cursor(increment, position)
+    end = start if end is None else end
+    still_open = checksum(row_of(increment.columns).cast("string"), F.lit(True))
+    (open_rows,) = _open_rows(increment, position, end).agg(still_open).first()
+
+    reached = {SYNCED_UNTIL: end, OPEN_ROWS: open_rows}
+    if not reached.items() <= stored.items():
+        if OPEN_ROWS in stored and config.spec.rule is MergeRule.ARRIVAL_WINS:
+            increment = _not_overtaken(increment, position, table)
+        table.upsert(numeric_version(increment, position), reached)
     table.sync_catalog()
     return table
 
@@ -92,7 +105,7 @@ def partition_summary(
     return reduce(DataFrame.union, summaries)
 
 
-def _for_each(
+def for_each_table(
     lake: Lake, configs: Iterable[TableConfig], job: Callable[[TableConfig], LakeTable]
 ) -> list[LakeTable]:
     """Run ``job`` for all tables, then raise the failures together as an ``ExceptionGroup``."""
@@ -105,3 +118,20 @@ def _for_each(
     if failures:
         raise ExceptionGroup(f"failed tables: {', '.join(failures)}", list(failures.values()))
     return [run.result() for _, run in runs]
+
+
+def _open_rows(rows: DataFrame, position: str, start: int | None) -> DataFrame:
+    """The rows from the position ``start`` on, and those that have none."""
+    if start is None:
+        return rows
+    value, bound = against(rows, position, start)
+    return rows.where(value.isNull() | (value >= bound))
+
+
+def _not_overtaken(rows: DataFrame, position: str, table: LakeTable) -> DataFrame:
+    """Where arrival decides, a row without a position must not displace one that has one."""
+    key, unplaced = table.spec.key, column(position).isNull()
+    doubtful = rows.where(unplaced)
+    placed = KeySet.measure(doubtful.select(*key)).candidates(table.read().where(~unplaced))
+    overtaken = KeySet.measure(checkpointed(placed.select(*key).distinct()))
+    return rows.where(~unplaced).unionByName(overtaken.others(doubtful))

@@ -1,4 +1,6 @@
-"""One call that takes a database table into the lake and, repeated, keeps it up to date."""
+"""One call that takes database tables into the lake and, repeated, keeps them up to date."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -7,6 +9,7 @@ from lakeferry.lake.table import LakeTable
 from lakeferry.operators.projection import default_envelope
 from lakeferry.plans.bootstrap import bootstrap, store_mark
 from lakeferry.plans.extract import PAGE_SIZE, as_change_records, extract_changes
+from lakeferry.plans.many_tables import Reader, TableConfig, for_each_table
 from lakeferry.plans.schemas import register_schema
 from lakeferry.spec import TableSpec
 from lakeferry.streaming.upsert import apply_topic
@@ -26,9 +29,23 @@ def onboard(
     """
     table = lake.table(spec)
     if not table.storage.exists():
-        bootstrap(lake, spec, default_envelope(source) if full_copy is None else full_copy)
+        live = full_copy is None
+        bootstrap(lake, spec, default_envelope(source) if live else full_copy, live=live)
     if not lake.marks.has(spec.qualified_name):
         store_mark(lake, table)
     register_schema(lake, spec.qualified_name, as_change_records(source, spec))
     extract_changes(lake, spec, source, page_size)
     return apply_topic(lake, spec)
+
+
+def onboard_tables(lake: Lake, configs: Iterable[TableConfig], read: Reader) -> list[LakeTable]:
+    """Run :func:`onboard` for each table, with its ``increment`` as the source.
+
+    A table that fails spares the others, and a rerun does only what is left.
+    """
+
+    def onboard_one(config: TableConfig) -> LakeTable:
+        full_copy = None if config.load is None else read(config.load)
+        return onboard(lake, config.spec, read(config.increment), full_copy)
+
+    return for_each_table(lake, configs, onboard_one)

@@ -38,7 +38,7 @@ _ORDER_TIMES_SQL = as_text_sql(
 def bootstrap_order_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bulk-load the full copy of the orders by import month, every row kept and times as text."""
     parameters = {
-        "lake": Lake.temporary(spark).root,
+        "lake": {"root": Lake.temporary(spark).root, "disposable": True},
         "source": {"parquet": table_path(sf_dir, "order_headers")},
         "table": replace(ORDERS, name="order_copy", times_as_text=True).to_dict(),
     }

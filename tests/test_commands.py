@@ -17,7 +17,8 @@ TABLE = {"name": "stock", "key": "id", "ordering": "version", "partition": "shel
 @pytest.fixture
 def run(spark, lake):
     def run_command(command: str, **parameters):
-        return commands.run(spark, command, json.dumps({"lake": lake.root, **parameters}))
+        parameters["lake"] = {"root": lake.root, "disposable": True}
+        return commands.run(spark, command, json.dumps(parameters))
 
     return run_command
 
@@ -135,7 +136,7 @@ def test_marts_can_be_queried_by_name(spark, data_dir, lake, run):
 def test_the_examples_lead_from_the_source_tables_to_the_mart(spark, data_dir, lake, run):
     def run_example(command: str, **replaced):
         parameters = json.loads((EXAMPLES / f"{command}.json").read_text())
-        return run(command, **{**parameters, "lake": lake.root, **replaced})
+        return run(command, **{**parameters, **replaced})
 
     for path in (data_dir / "sf0.001").glob("*.parquet"):
         spark.read.parquet(str(path)).createOrReplaceTempView(path.stem)
@@ -143,9 +144,23 @@ def test_the_examples_lead_from_the_source_tables_to_the_mart(spark, data_dir, l
     assert labels.read().count() == spark.table("label_source").count()
     run_example("sync-tables")
     run_example("order-mart")
+    assert spark.table("mart.order_mart").isEmpty(), "no order lies within a month of today"
+    run_example("order-mart", run_date="2024-07-01")
     assert not spark.table("mart.order_mart").isEmpty()
 
 
+def test_onboarding_a_list_spares_the_other_tables_and_a_rerun_finishes(spark, make, lake, run):
+    tables = [{"table": {**TABLE, "name": name}, "increment": f"{name}_db"} for name in "pq"]
+    make(ITEM, ("a", 1, "x", "0")).createOrReplaceTempView("q_db")
+    with pytest.raises(ExceptionGroup, match="ods.p"):
+        run("onboard-tables", tables=tables)
+    finished = lake.open("q").storage.commit().number
+
+    make(ITEM, ("b", 1, "x", "0")).createOrReplaceTempView("p_db")
+    assert run("onboard-tables", tables=tables)[1].storage.commit().number == finished
+    assert [spark.table(f"ods.{name}").first().id for name in "pq"] == ["b", "a"]
+
+
 def test_the_command_line_shows_a_result(lake, main, capsys):
     main("preview", json.dumps({"lake": lake.root, "source": {"sql": "SELECT 'shown'"}}))
     assert "shown" in capsys.readouterr().out
