@@ -6,6 +6,7 @@ boundaries is one leaf, which counts the links inside it.
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 TEXT = "#text"
@@ -33,6 +34,7 @@ _ENDS = {
     "tbody": {"td", "th", "tr", "thead", "tbody"},
     "tfoot": {"td", "th", "tr", "thead", "tbody"},
 }
+_HUGE_REFERENCE = re.compile("&#[0-9]{1000,}")
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
 
 
@@ -43,18 +45,56 @@ class Node:
         self.tag, self.parent, self.attributes = tag, parent, attributes or {}
         self.text = ""
         self.chars = self.link_chars = self.tags = self.links = 0
+        self.runs = int(tag == TEXT)
         self.density = self.density_sum = 0.0
 
 
 def parse_blocks(html: str) -> list[Node]:
-    """The nodes of a page in document order, the body first. Any text can be parsed."""
+    """The nodes of a page in document order. Any text can be parsed.
+
+    The first is the body, which has the page's title as its attribute ``title``.
+    """
     builder = _TreeBuilder()
-    # Browsers read a marked section as a comment, whereas the parser may refuse it.
-    builder.feed(html.replace("<![", "<! ["))
+    # The parser refuses two things that browsers read as a comment and as an unknown character.
+    builder.feed(_HUGE_REFERENCE.sub("&#0", html.replace("<![", "<! [")))
     builder.close()
     return builder.nodes
 
 
+def path_to_body(node: Node | None) -> Iterator[Node]:
+    """The node and all that it lies in."""
+    while node:
+        yield node
+        node = node.parent
+
+
+def pruned(nodes: list[Node], goes: Callable[[Node], bool]) -> list[Node]:
+    """The body and the nodes below it, less those that ``goes`` names and their subtrees."""
+    kept = {nodes[0]: None}
+    for node in nodes[1:]:
+        if node.parent in kept and not goes(node):
+            kept[node] = None
+    return list(kept)
+
+
+def add_counts(nodes: list[Node]) -> None:
+    """Give every block the sums over those of its descendants that are among ``nodes``."""
+    for node in nodes:
+        if node.tag != TEXT:
+            node.chars = node.link_chars = node.tags = node.links = node.runs = 0
+    has_run = set()
+    for node in reversed(nodes[1:]):
+        parent = node.parent
+        parent.chars += node.chars
+        parent.link_chars += node.link_chars
+        parent.links += node.links
+        parent.runs += node.runs
+        # A run of text is no tag, but each further one stands for the break before it.
+        parent.tags += node.tags + (node.tag != TEXT or parent in has_run)
+        if node.tag == TEXT:
+            has_run.add(parent)
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -101,7 +141,9 @@ class _TreeBuilder(HTMLParser):
             self._end_run()
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen:
+        if self._unseen == ["title"]:
+            self.nodes[0].attributes.setdefault("title", " ".join(data.split()))
+        elif not self._unseen:
             self._run.append(data)
             if self._in_link:
                 self._link_chars += len(" ".join(data.split()))

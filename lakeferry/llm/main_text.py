@@ -5,39 +5,36 @@ the node whose children have the greatest sum of densities. The lowest density o
 to the body is the page's threshold, which decides what else belongs to the article and which
 link lists inside it do not.
 
-Density cannot tell a reader's comment or a cookie notice from prose, so blocks that the page
-itself marks as such are removed first.
+Density cannot tell a reader's comment or a cookie notice from prose, so blocks that the markup
+shows to be such are removed first.
 """
 
 import math
-import re
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.documents import per_text
-from lakeferry.llm.html_tree import HEADINGS, TEXT, Node, parse_blocks
-
-# Elements, ARIA roles, and words in a class or id, by which pages mark what is not the article.
-_FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-_FURNITURE_WORDS = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ad|advert|advertisement|banner|breadcrumb|comment"
-    r"|consent|cookie|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo"
-    r"|related|replies|reply|share|sidebar|social|sponsor|sponsored|subscribe)s?(?![a-z])"
+from lakeferry.llm.furniture import headline, without_furniture
+from lakeferry.llm.html_tree import (
+    HEADINGS,
+    TEXT,
+    Node,
+    add_counts,
+    parse_blocks,
+    path_to_body,
+    pruned,
 )
-_HEADER_WORD = re.compile(r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)header(?![a-z])")
-_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements that are parts of a text rather than containers of one.
 _PROSE = HEADINGS | {TEXT, "blockquote", "dd", "dl", "li", "ol", "p", "pre", "ul"}
 # The share of the greatest density sum that makes a distant block a part of the article.
 _RIVAL_SHARE = 0.5
+# The share of a density sum beyond which one child is all that makes its parent dense.
+_LONE_SHARE = 0.6
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -52,53 +49,37 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 
 def _main_text(html: bytes) -> str:
-    nodes = _without_furniture(parse_blocks(html.decode("utf-8-sig", errors="replace")))
+    nodes = without_furniture(parse_blocks(html.decode("utf-8-sig", errors="replace")))
     _add_densities(nodes)
-    # Of nodes with equal sums, the innermost.
-    densest = max(reversed(nodes), key=lambda node: node.density_sum)
-    if _is_link_list(densest):
-        return ""
-    threshold = min(node.density for node in _path_to_body(densest))
+    densest = _densest(nodes)
+    threshold = min(node.density for node in path_to_body(densest))
     content = _content_roots(nodes, densest, threshold)
+    spine = set(path_to_body(densest)) if densest.density_sum else set()
     for node in nodes:
-        if node.parent in content and not (node.density < threshold and _is_link_list(node)):
+        stays = node.density > threshold or node in spine or not _is_link_list(node)
+        if node.parent in content and stays:
             content.add(node)
     return " ".join(node.text for node in nodes if node.text and node in content)
 
 
-def _path_to_body(node: Node | None) -> Iterator[Node]:
-    while node:
-        yield node
-        node = node.parent
-
-
-def _pruned(nodes: list[Node], goes: Callable[[Node], bool]) -> list[Node]:
-    """The body and the nodes below it, less those that ``goes`` names and their subtrees."""
-    kept = {nodes[0]: None}
-    for node in nodes[1:]:
-        if node.parent in kept and not goes(node):
-            kept[node] = None
-    return list(kept)
-
+def _densest(nodes: list[Node]) -> Node:
+    """The node with the greatest density sum; of several, the innermost.
 
-def _add_counts(nodes: list[Node]) -> None:
-    for node in nodes:
-        if node.tag != TEXT:
-            node.chars = node.link_chars = node.tags = node.links = 0
-    has_run = set()
-    for node in reversed(nodes[1:]):
-        parent = node.parent
-        parent.chars += node.chars
-        parent.link_chars += node.link_chars
-        parent.links += node.links
-        # A run of text is no tag, but each further one stands for the break before it.
-        parent.tags += node.tags + (node.tag != TEXT or parent in has_run)
-        if node.tag == TEXT:
-            has_run.add(parent)
+    A notice or teaser can outweigh a very short article. So a node that owes its sum to a single
+    child gives way to the block with the headline and some text, unless it continues that text.
+    """
+    densest, title = max(reversed(nodes), key=lambda node: node.density_sum), headline(nodes)
+    if not title or title.parent is nodes[0] or title.parent.runs == title.runs:
+        return densest
+    greatest = max((node.density for node in nodes if node.parent is densest), default=0)
+    between = nodes[nodes.index(title.parent) : nodes.index(densest)]
+    follows = sum(node.tag == TEXT for node in between) == title.parent.runs
+    continues = follows and 2 * densest.links <= densest.runs
+    return densest if continues or greatest <= _LONE_SHARE * densest.density_sum else title.parent
 
 
 def _add_densities(nodes: list[Node]) -> None:
-    _add_counts(nodes)
+    add_counts(nodes)
     # On a page without links, one linked character keeps the logarithm's base above 1.
     page_link_share = max(nodes[0].link_chars, 1) / max(nodes[0].chars, 1)
     for node in nodes:
@@ -126,23 +107,31 @@ def _is_link_list(node: Node) -> bool:
 
 def _content_roots(nodes: list[Node], densest: Node, threshold: float) -> set[Node]:
     """The whole text around the densest node, and the dense blocks that go with it."""
-    for node in _path_to_body(densest):
+    for node in path_to_body(densest):
         if node.tag == "article":
             return {node}
-    core = densest
-    while core.parent and (core.tag in _PROSE or core.parent.chars == core.chars):
-        core = core.parent
-    around = set(_path_to_body(core))
-    with_paragraphs = {node.parent for node in nodes if node.tag == "p"}
+    core = _whole_text_around(densest, nodes)
+    around = set(path_to_body(core))
+    paragraphs = Counter(node.parent for node in nodes if node.tag == "p")
 
     def is_further_part(node: Node) -> bool:
-        if node in around or node not in with_paragraphs or _is_link_list(node):
+        if node in around or not paragraphs[node] or _is_link_list(node):
             return False
-        rivals = node.tags > 1 and node.density_sum >= _RIVAL_SHARE * densest.density_sum
+        rivals = paragraphs[node] > 2 and node.density_sum >= _RIVAL_SHARE * densest.density_sum
         return rivals or (node.parent is core.parent and _are_twins(node, core))
 
-    dense = _pruned(nodes, lambda node: node.density < threshold)
-    return {core, *filter(is_further_part, dense), *_adjoining_prose(nodes, core)}
+    dense = pruned(nodes, lambda node: node.density < threshold)
+    roots = {core, *filter(is_further_part, dense), *_adjoining_prose(nodes, core), headline(nodes)}
+    return roots - {None}
+
+
+def _whole_text_around(node: Node, nodes: list[Node]) -> Node:
+    """Climb out of a paragraph or list, and out of a container that has only prose beside it."""
+    containers = Counter(each.parent for each in nodes if each.chars and each.tag not in _PROSE)
+    outside = (nodes[0], None)
+    while node.tag in _PROSE or (node.parent not in outside and containers[node.parent] == 1):
+        node = node.parent
+    return node
 
 
 def _are_twins(one: Node, other: Node) -> bool:
@@ -159,39 +148,3 @@ def _adjoining_prose(nodes: list[Node], core: Node) -> Iterator[Node]:
     place = siblings.index(core)
     for side in (reversed(siblings[:place]), siblings[place + 1 :]):
         yield from takewhile(lambda node: node.tag in wanted and not _is_link_list(node), side)
-
-
-def _without_furniture(nodes: list[Node]) -> list[Node]:
-    _add_counts(nodes)
-    body = nodes[0]
-    landmarks = (next((n for n in nodes if n.tag == tag), None) for tag in ("main", "h1"))
-    frames = {frame for landmark in landmarks for frame in _path_to_body(landmark)}
-    in_article = set()
-    for node in nodes:
-        if node.tag in ("article", "main") or node.parent in in_article:
-            in_article.add(node)
-
-    def wraps_article(node: Node) -> bool:
-        """Some sites put a form or a class such as ``sidebar-left`` around the whole page."""
-        share = (node.chars - node.link_chars) / max(body.chars - body.link_chars, 1)
-        return share > 0.5 if node in frames else share > 0.95 and node.tags - node.links > 2
-
-    def is_furniture(node: Node) -> bool:
-        if node.tag in _FURNITURE_TAGS or _is_hidden_or_aside(node.attributes):
-            return True
-        names = " ".join(node.attributes.get(name, "") for name in ("class", "id"))
-        names = _CAMEL_HUMP.sub("-", names).lower()
-        header = node not in in_article and (node.tag == "header" or _HEADER_WORD.search(names))
-        marked = header or node.tag == "form" or _FURNITURE_WORDS.search(names)
-        return bool(marked) and not wraps_article(node)
-
-    return _pruned(nodes, lambda node: node.tag != TEXT and is_furniture(node))
-
-
-def _is_hidden_or_aside(attributes: dict[str, str]) -> bool:
-    return (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or attributes.get("role") in _FURNITURE_ROLES
-        or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
-    )

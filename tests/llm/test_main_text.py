@@ -2,6 +2,7 @@
 
 import html
 import math
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from lakeferry.llm.html_tree import Node
 from lakeferry.llm.main_text import composite_density, extract_main_text
 from lakeferry.llm.queries import page_main_texts
+from tests.llm.layouts import random_page
 from tests.llm.samples import LONG_TEXT, prose, with_extras
 from tests.support import bag, rows_of
 
@@ -46,12 +48,23 @@ PAGES = {
         f"{MENU}<div><h1>Title</h1><div><p>{A}<p>Short.<p>{B}</div></div>",
         TOLD,
     ),
+    "byline in a block of its own": (
+        f"<title>Title</title>{MENU}<div><div><h1>Title</h1><div>by Ann</div></div>"
+        f"<div><p>{A}<p>Short.</div></div>",
+        f"Title {A} Short.",
+    ),
+    "steps that look like remarks": (
+        f"<title>Title</title>{MENU}<div><h1>Title</h1><p>{A}"
+        f"<ol><li>First<br>{B}<li>Then<br>{C}</ol><p>End.</div>",
+        f"Title {A} First {B} Then {C} End.",
+    ),
     "article in two parts": (
         f"{MENU}<div><div class=part>{STORY}<p>{C}</div>{MENU}"
         f"<div class=part><p>{REMARK}<p>End.</div></div>",
         f"{TOLD} {C} {REMARK} End.",
     ),
     "link list inside": (f"{MENU}<div>{STORY}<ul>{LINKS}</ul></div>", TOLD),
+    "more links than text": (f"<div><p>Short.</p><ul>{LINKS * 9}</ul></div>", "Short."),
     "dominant list": (
         f"{MENU}<div><p>Intro.</p><ul><li>{A}<li>{B}<li>{C}</ul><p>End.</p></div>",
         f"Intro. {A} {B} {C} End.",
@@ -70,6 +83,8 @@ PAGES = {
     "no markup": ("just  words", "just words"),
     "broken markup": ("</div></p><![odd[ x ]]><p>still <i>here</span></b><div", "still here"),
     "deep nesting": ("<div>" * 20_000 + A, A),
+    "unclosed blocks": ("<div><p>x</p>" * 50, " ".join("x" * 50)),
+    "huge character number": (f"a&#{'9' * 5000};", "a\N{REPLACEMENT CHARACTER}"),
     "very long": (f"{MENU}<p>{LONG_TEXT}</p>", LONG_TEXT),
     "empty": ("", ""),
     "null": (None, ""),
@@ -84,6 +99,21 @@ def test_each_layout_gives_its_article(make):
     assert all(len(text) == n_chars for text, n_chars in found.values())
 
 
+def test_articles_are_found_among_furniture_that_nothing_marks(make):
+    pages = make("html string, article string", *map(random_page, range(10_000, 10_500)))
+    assert extract_main_text(pages).where("text = article").count() >= 0.97 * 500
+
+
+def test_any_soup_of_markup_gives_a_text(make):
+    # The broken pages are made up for the test.
+    tags = "a article br div form h1 li main nav p script svg table td title ul".split()
+    parts = [*(f"<{tag} href=x>" for tag in tags), *(f"</{tag}>" for tag in tags)]
+    parts += ["<", ">", "<!", "<!--", "<?", "&#", "&#x110000;", "&#xD800;", '"', *["word"] * 12]
+    chance = random.Random(1)
+    pages = make("html string", *(["".join(chance.choices(parts, k=30))] for _ in range(5000)))
+    assert extract_main_text(pages).where("n_chars >= 0").count() == 5000
+
+
 def test_every_stored_page_gives_the_text_of_its_article_element(spark, data_dir):
     def article(page: dict) -> tuple:
         inner = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
