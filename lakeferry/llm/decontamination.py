@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import or_default
 from lakeferry.llm.documents import DOCUMENT_KEY, document_key, match_rows
-from lakeferry.llm.phrase_index import PhraseIndex, words_of
+from lakeferry.llm.phrase_index import PhraseIndex, word_count, words_of
 from lakeferry.llm.spans import let
 from lakeferry.operators.joins import join_on, lookup_join
 from lakeferry.workspace import checkpointed
@@ -32,7 +32,7 @@ def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFr
 def contamination(
     index: PhraseIndex, benchmark: DataFrame, *, width: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """One row for each indexed row: ``doc_id``, ``n_words``, and what it has of the benchmark.
+    """The indexed documents with their ``n_words`` and what they have of the benchmark.
 
     ``n_hit`` counts the words inside exact occurrences of windows, ``item_ids`` lists their items
     in order, and ``contaminated`` says whether there are any. ``near_item_ids`` lists the further
@@ -57,30 +57,25 @@ def contamination(
             F.collect_set("item_id").alias("items"),
         )
     )
-    found = join_on(items, hits, DOCUMENT_KEY, "left", nulls_match=True)
-
-    def listed(ids: Column) -> Column:
-        return F.sort_array(F.coalesce(ids, F.array()))
-
-    return join_on(index.documents(), found, DOCUMENT_KEY, "left", nulls_match=True).select(
-        "doc_id",
-        "n_words",
-        or_default("n_hit", 0).alias("n_hit"),
-        listed(F.col("exact_items")).alias("item_ids"),
-        listed(F.array_except("items", "exact_items")).alias("near_item_ids"),
-        F.col("n_hit").isNotNull().alias("contaminated"),
+    found = join_on(items, hits, DOCUMENT_KEY, "left", nulls_match=True).select(
+        *DOCUMENT_KEY,
+        "n_hit",
+        F.sort_array("exact_items").alias("item_ids"),
+        F.sort_array(F.array_except("items", "exact_items")).alias("near_item_ids"),
+    )
+    counted = index.docs.withColumn("n_words", word_count(F.col("text")))
+    lists = {name: F.coalesce(name, F.array()) for name in ("item_ids", "near_item_ids")}
+    return (
+        match_rows(counted, checkpointed(found), document_key())
+        .withColumns({"n_hit": or_default("n_hit", 0), **lists})
+        .withColumn("contaminated", F.col("n_hit") > 0)
     )
 
 
 def drop_contaminated(
-    docs: DataFrame,
-    index: PhraseIndex,
-    benchmark: DataFrame,
-    *,
-    width: int = WINDOW_WORDS,
-    slop: int = 0,
+    index: PhraseIndex, benchmark: DataFrame, *, width: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which their ``index`` finds no window within ``slop``."""
+    """The indexed documents, unchanged, that have no window of the benchmark within ``slop``."""
     matches = index.search(benchmark_windows(benchmark, width), slop)
     leaked = checkpointed(matches.select(*DOCUMENT_KEY).distinct())
-    return match_rows(docs, leaked, document_key(), "anti")
+    return match_rows(index.docs, leaked, document_key(), "anti")

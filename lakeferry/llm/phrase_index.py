@@ -5,7 +5,7 @@ writes them as one Parquet segment, so building needs no shuffle and a frequent
 task. A search moves only the lists of each phrase's two rarest terms.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Postings
-hold a word's 64-bit hash; every match is confirmed on the words themselves.
+hold 64-bit hashes of word and document; every match is confirmed on the words themselves.
 """
 
 import string
@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from lakeferry.functions.columns import or_default
 from lakeferry.llm.documents import DOCUMENT_KEY, document_key, whole_text
 from lakeferry.llm.spans import let
-from lakeferry.operators.joins import fits_in_broadcast, join_on, lookup_join
+from lakeferry.operators.joins import fits_in_broadcast, lookup_join
+from lakeferry.operators.key_set import KeySet
 from lakeferry.workspace import checkpointed
 
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
-# Each document ends with a posting of the empty word, whose position is its number of words.
-_WORD_OR_END = rf"{_WORD}|\z"
 _PROBE = ["term", "partner", "distance"]
 
 
@@ -30,31 +29,31 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(_lower_ascii(whole_text(text)), F.lit(_WORD), 0)
 
 
+def word_count(text: Column) -> Column:
+    """The number of :func:`words_of` the text."""
+    return F.regexp_count(whole_text(text), F.lit(_WORD)).cast("long")
+
+
 class PhraseIndex:
     """The index that :meth:`build` wrote for ``docs`` at ``path``."""
 
     def __init__(self, docs: DataFrame, path: str) -> None:
-        self._texts = _keyed_texts(docs)
+        self.docs = docs
         self.postings = docs.sparkSession.read.parquet(path)
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> "PhraseIndex":
         """Store a posting for every word of every whole text in the new folder ``path``."""
-        words = F.regexp_extract_all("text", F.lit(_WORD_OR_END), 0)
+        words = F.regexp_extract_all("text", F.lit(_WORD), 0)
         (
             _keyed_texts(docs)
-            .select(*DOCUMENT_KEY, F.posexplode(words).alias("position", "word"))
-            .select(_term(_lower_ascii(F.col("word"))).alias("term"), *DOCUMENT_KEY, "position")
+            .select("doc", F.posexplode(words).alias("position", "word"))
+            .select(_term(_lower_ascii(F.col("word"))).alias("term"), "doc", "position")
             .sortWithinPartitions("term")
             .write.parquet(path)
         )
         return cls(docs, path)
 
-    def documents(self) -> DataFrame:
-        """The key and ``n_words`` of each indexed row, repeated rows included."""
-        ends = self.postings.where(F.col("term") == _term(F.lit("")))
-        return ends.select(*DOCUMENT_KEY, F.col("position").cast("long").alias("n_words"))
-
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every place where a document has the words of a ``phrase`` in their order.
 
@@ -68,21 +67,23 @@ class PhraseIndex:
         plans = self._plan(phrases)
         small = fits_in_broadcast(plans)
         anchors = self._intersect(plans.select(*_PROBE).distinct(), slop, small)
-        # Gaps before the rarest term move the start of the phrase to the left.
-        latest = F.col("position") - F.col("offset")
+        candidate = F.struct("phrase", (F.col("position") - F.col("offset")).alias("latest_start"))
         candidates = checkpointed(
             lookup_join(anchors, plans, _PROBE, "inner", small=small)
-            .withColumn("start", F.explode(F.sequence(latest - slop, latest)))
-            .where(F.col("start") >= 0)
-            .groupBy(*DOCUMENT_KEY)
-            .agg(F.collect_set(F.struct("phrase", "start")).alias("candidates"))
+            .groupBy("doc")
+            .agg(F.collect_set(candidate).alias("candidates"))
         )
-        texts = lookup_join(self._texts, candidates, DOCUMENT_KEY, "inner", nulls_match=True)
+        texts = KeySet.measure(candidates.select("doc")).candidates(_keyed_texts(self.docs))
         matches = let(
             words_of(F.col("text")),
             lambda words: F.transform("candidates", lambda place: _confirm(words, place, slop)),
         )
-        return texts.select(*DOCUMENT_KEY, F.inline(F.array_compact(matches))).distinct()
+        return (
+            texts.dropDuplicates(DOCUMENT_KEY)
+            .join(candidates, "doc")
+            .select(*DOCUMENT_KEY, F.inline(F.flatten(matches)))
+            .distinct()
+        )
 
     def _plan(self, phrases: DataFrame) -> DataFrame:
         """Each phrase with its rarest ``term``, at ``offset``, and the next rarest, ``partner``.
@@ -132,12 +133,13 @@ class PhraseIndex:
         lists = self.postings.withColumnsRenamed(as_partner)
         partners = probes.select("partner").distinct()
         present = lookup_join(lists, partners, ["partner"], "semi", small=small)
-        return join_on(expected, present, present.columns, "semi", nulls_match=True)
+        return expected.join(present, present.columns, "semi")
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
     key = (value.alias(name) for name, value in document_key().items())
-    return docs.select(*key, whole_text().alias("text"))
+    texts = docs.select(*key, whole_text().alias("text"))
+    return texts.withColumn("doc", F.xxhash64(*DOCUMENT_KEY))
 
 
 def _term(word: Column) -> Column:
@@ -151,25 +153,37 @@ def _lower_ascii(text: Column) -> Column:
 
 
 def _confirm(words: Column, candidate: Column, slop: int) -> Column:
-    """The match of a candidate in the ``words`` of its document, or null."""
-    start = candidate["start"]
-
-    def match(wanted: Column) -> Column:
-        def read(state: Column, word: Column) -> Column:
-            found, gaps = state["found"], state["gaps"]
-            return (
-                F.when(found == F.size(wanted), state)
-                .when(word == wanted[found], state.withField("found", found + 1))
-                .otherwise(state.withField("gaps", gaps + 1))
-            )
+    """The matches of a candidate; gaps before its rarest term move the start to the left."""
+    phrase, latest = candidate["phrase"], candidate["latest_start"]
+
+    def matches(wanted: Column) -> Column:
+        def match_at(start: Column) -> Column:
+            def described(gaps: Column) -> Column:
+                parts = {"phrase": phrase, "start": start, "end": start + F.size(wanted) + gaps}
+                named = (value.alias(name) for name, value in (parts | {"gaps": gaps}).items())
+                return F.when(gaps.isNotNull(), F.struct(*named))
 
-        def finish(state: Column) -> Column:
-            end = start + state["found"] + state["gaps"]
-            place = candidate.withField("end", end).withField("gaps", state["gaps"])
-            return F.when(state["found"] == F.size(wanted), place)
+            stretch = F.slice(words, start + 1, F.size(wanted) + slop)
+            return F.when(F.get(words, start) == wanted[0], let(_gaps(stretch, wanted), described))
+
+        return F.array_compact(F.transform(F.sequence(latest - slop, latest), match_at))
+
+    return let(words_of(phrase), matches)
+
+
+def _gaps(stretch: Column, wanted: Column) -> Column:
+    """The fewest words of ``stretch`` to skip until all ``wanted`` were read in order, or null."""
+
+    def read(state: Column, word: Column) -> Column:
+        found, gaps = state["found"], state["gaps"]
+        return (
+            F.when(found == F.size(wanted), state)
+            .when(word == wanted[found], state.withField("found", found + 1))
+            .otherwise(state.withField("gaps", gaps + 1))
+        )
 
-        nothing = F.struct(F.lit(0).alias("found"), F.lit(0).alias("gaps"))
-        stretch = F.slice(words, start + 1, F.size(wanted) + slop)
-        return F.when(F.get(words, start) == wanted[0], F.aggregate(stretch, nothing, read, finish))
+    def finish(state: Column) -> Column:
+        return F.when(state["found"] == F.size(wanted), state["gaps"])
 
-    return let(words_of(candidate["phrase"]), match)
+    nothing = F.struct(F.lit(0).alias("found"), F.lit(0).alias("gaps"))
+    return F.aggregate(stretch, nothing, read, finish)

@@ -102,12 +102,12 @@ def test_a_passage_with_a_word_put_in_is_a_near_match(make, texts, index_of):
     index, benchmark = index_of(docs), make(BENCHMARK, (5, " ".join(words)))
     found = contamination(index, benchmark, slop=1).orderBy("doc_id").collect()
     assert [(row.item_ids, row.near_item_ids) for row in found] == [([5], []), ([], [5]), ([], [])]
-    assert rows_of(drop_contaminated(docs, index, benchmark, slop=1), "doc_id") == bag([2])
+    assert rows_of(drop_contaminated(index, benchmark, slop=1), "doc_id") == bag([2])
 
 
 def test_a_clean_row_survives_a_contaminated_one_with_its_id(make, odd_docs, index_of):
     docs = with_extras(odd_docs, "text_hash")
-    kept = drop_contaminated(docs, index_of(docs), make(BENCHMARK, (1, prose(2, 15))))
+    kept = drop_contaminated(index_of(docs), make(BENCHMARK, (1, prose(2, 15))))
     clean = [row for row in ODD_ROWS if not (row[1] or "").startswith(prose(2, 15))]
     assert rows_of(kept) == bag(*((*row, "text_hash") for row in clean))
 
