@@ -41,7 +41,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Null and empty texts stay, as does a clean row that shares its id with a contaminated one.
     """
     index = PhraseIndex.build(docs, run_folder(spark, "phrase_index"))
-    return drop_contaminated(docs, index, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(index, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
