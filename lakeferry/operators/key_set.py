@@ -32,7 +32,7 @@ class KeySet:
         keys: The keys, which may repeat.
         small: Whether they fit in a broadcast.
         filter_blocks: The size of their Bloom filter; 0 if no useful one fits in a broadcast.
-        bounds: The least and greatest value of the first column, if that is an integer.
+        bounds: The least and greatest value of the first column, if that is an integer or text.
     """
 
     keys: DataFrame
@@ -44,10 +44,14 @@ class KeySet:
     def measure(cls, keys: DataFrame) -> "KeySet":
         """Size up ``keys`` in one pass."""
         first = keys.schema[0]
-        extremes = [F.min, F.max] if isinstance(first.dataType, T.IntegralType) else []
+        ordered = isinstance(first.dataType, T.IntegralType | T.StringType)
+        extremes = [F.min, F.max] if ordered else []
         small, count, *bounds = keys.agg(
             broadcast_fits(keys), F.count("*"), *(end(column(first.name)) for end in extremes)
         ).first()
+        if any("\N{REPLACEMENT CHARACTER}" in str(bound) for bound in bounds):
+            # Text that is not UTF-8 was changed on its way here, and no longer bounds the keys.
+            bounds = []
         affordable = broadcast_limit(keys.sparkSession) // _BROADCAST_BYTES_PER_BLOCK
         blocks = min(ceil(count * _BEST_BITS_PER_KEY / _BITS_PER_BLOCK), affordable)
         useful = blocks * _BITS_PER_BLOCK >= count * _LEAST_BITS_PER_KEY

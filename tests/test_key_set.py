@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from lakeferry.operators.joins import BROADCAST_SETTING, join_on
 from lakeferry.operators.key_set import KeySet
 from lakeferry.session import changed_settings
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 ROWS = 30_000
 
@@ -40,3 +40,11 @@ def test_the_filter_finds_keys_in_a_narrower_column(spark):
     narrow = spark.range(ROWS).selectExpr("int(id) AS id")
     with changed_settings(spark, {BROADCAST_SETTING: 10_000}):
         assert KeySet.measure(spark.range(1000)).matching(narrow).count() == 1000
+
+
+@pytest.mark.parametrize("key, pushed", [("'c'", True), ("string(X'FF')", False)])
+def test_the_range_of_text_keys_reaches_the_scan_and_hides_no_row(spark, tmp_path, key, pushed):
+    spark.sql(f"SELECT explode(array('a', 'b', {key})) id").write.parquet(str(tmp_path / "stored"))
+    keys = KeySet.measure(spark.sql(f"SELECT explode(array('b', {key})) id"))
+    found = keys.matching(spark.read.parquet(str(tmp_path / "stored")))
+    assert (found.count(), "GreaterThanOrEqual(id,b)" in plan_of(found)) == (2, pushed)
