@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterator
-from itertools import islice
+from itertools import accumulate, islice
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +41,11 @@ class Folder:
         files = self._data_files(self._path) if self.exists() else ()
         return sum(1 for _ in islice(files, at_most))
 
+    def is_smaller_than(self, size: int) -> bool:
+        """Whether Spark would read under ``size`` bytes here, found without listing all."""
+        sizes = (self._system.getFileStatus(file).getLen() for file in self._data_files(self._path))
+        return all(total < size for total in accumulate(sizes))
+
     def read_json(self, name: str) -> dict:
         """Parse the JSON file ``name``."""
         stream = self._system.open(self._child(name))

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lakeferry.sources.files import Folder
+
 BATCH_SETTING = "spark.lakeferry.maxBatchBytes"
 
 _BATCH_BYTES = str(16 * 1024**3)
+_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def table_path(folder: str, name: str) -> str:
@@ -18,6 +21,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for work on each row that costs far more than moving it.
+
+    A table too small for Spark to give every core a part of it is dealt out by a shuffle.
+    """
+    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    if Folder(spark, table_path(folder, name)).is_smaller_than(cores * _LEAST_SPLIT_BYTES):
+        return rows.repartition(cores)
+    return rows
+
+
 def read_stream(
     spark: SparkSession,
     path: str,

@@ -8,7 +8,9 @@ import pytest
 
 from lakeferry.plans.configured import read_source
 from lakeferry.plans.export import export_columns
+from lakeferry.sources.files import Folder
 from lakeferry.sources.jdbc import even_cuts, range_predicates
+from lakeferry.sources.parquet import read_spread
 from lakeferry.sources.sql import run_query, store_scratch_table
 from lakeferry.workspace import shared_folder
 from tests.support import bag, rows_of
@@ -70,3 +72,10 @@ def test_a_cluster_has_to_name_its_shared_folder():
         shared_folder(session)
     session.conf.get.return_value = "hdfs:///shared/"
     assert shared_folder(session) == "hdfs:///shared"
+
+
+def test_only_a_table_too_small_for_all_cores_is_dealt_out(spark, tmp_path):
+    spark.range(0, 1000, 1, 1).write.parquet(str(tmp_path / "small.parquet"))
+    spread = read_spread(spark, str(tmp_path), "small").selectExpr("spark_partition_id()")
+    assert spread.distinct().count() == spark.sparkContext.defaultParallelism
+    assert not Folder(spark, str(tmp_path)).is_smaller_than(100)
