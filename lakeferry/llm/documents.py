@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from lakeferry.functions.columns import ColumnOrName, column, or_default
 from lakeferry.operators.joins import lookup_join
+from lakeferry.workspace import unique_name
 
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
@@ -80,3 +81,18 @@ def per_text(
 ) -> Column:
     """:func:`per_value` over the UTF-8 bytes of each whole text."""
     return per_value(prepare, result_type)(whole_text(text).cast("binary"))
+
+
+def with_text_fields(
+    docs: DataFrame,
+    prepare: Callable[[], Callable[[bytes], object]],
+    fields: str,
+    text: ColumnOrName = "text",
+) -> DataFrame:
+    """``docs`` with the ``fields`` that a function makes of the UTF-8 bytes of each whole text."""
+    # Otherwise Spark copies the call into any filter on its result, and every text is done twice.
+    once = per_value(prepare, fields).asNondeterministic()
+    result = unique_name("result")
+    rows = docs.withColumn(result, once(whole_text(text).cast("binary")))
+    names = rows.schema[result].dataType.names
+    return rows.withColumns({name: F.col(result)[name] for name in names}).drop(result)

@@ -19,7 +19,7 @@ import ahocorasick
 import regex
 from pyspark.sql import DataFrame
 
-from lakeferry.llm.documents import per_text
+from lakeferry.llm.documents import with_text_fields
 
 _MATCHES_TYPE = """array<struct<
     label: string, phrase: string, word: long, start: long, end: long,
@@ -98,8 +98,8 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     """
     if not notices:
         raise ValueError("give at least one notice")
-    found = per_text(lambda: _Scanner(notices).scan, f"n_words long, notices {_MATCHES_TYPE}")
-    return docs.withColumns({"n_words": found["n_words"], "notices": found["notices"]})
+    fields = f"n_words long, notices {_MATCHES_TYPE}"
+    return with_text_fields(docs, lambda: _Scanner(notices).scan, fields)
 
 
 class _Scanner:

@@ -15,9 +15,8 @@ from collections.abc import Iterator
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakeferry.llm.documents import per_text
+from lakeferry.llm.documents import with_text_fields
 from lakeferry.llm.furniture import headline, without_furniture
 from lakeferry.llm.html_tree import (
     HEADINGS,
@@ -44,8 +43,12 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     joined by one space in page order. A page that is null, empty or all furniture gives the empty
     text. Broken markup and any depth of nesting are accepted.
     """
-    text = per_text(lambda: _main_text, "string", html)
-    return pages.withColumns({"text": text, "n_chars": F.length(text).cast("long")})
+
+    def extract(page: bytes) -> tuple[str, int]:
+        text = _main_text(page)
+        return text, len(text)
+
+    return with_text_fields(pages, lambda: extract, "text string, n_chars long", html)
 
 
 def _main_text(html: bytes) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.columns import column
 from lakeferry.llm.binomial import lower_tail, upper_bound
 from lakeferry.llm.documents import restore, set_aside
-from lakeferry.llm.text_statistics import STATISTICS, text_statistics
+from lakeferry.llm.text_statistics import STATISTICS, with_statistics
 from lakeferry.operators.joins import fits_in_broadcast, lookup_join
 from lakeferry.workspace import checkpointed
 
@@ -115,8 +115,7 @@ def drop_low_quality(
 
 
 def _measured(rows: DataFrame) -> DataFrame:
-    statistics = text_statistics()
-    return rows.withColumns({name: statistics[name] for name in STATISTICS}).drop("text")
+    return with_statistics(rows).drop("text")
 
 
 def _base_failed() -> Column:
@@ -149,8 +148,7 @@ def _holdout(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
         labelled = _measured(texts.join(F.broadcast(verdicts), "doc_id")).distinct()
     else:
         labelled = _measured(texts).distinct().join(verdicts, "doc_id")
-    # Without the checkpoint Spark moves the filter below the join and measures every text.
-    return checkpointed(labelled).where(~_base_failed())
+    return labelled.where(~_base_failed())
 
 
 def _count_by_step(holdout: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -3,9 +3,9 @@
 import string
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 
-from lakeferry.llm.documents import per_text
+from lakeferry.llm.documents import with_text_fields
 from lakeferry.llm.shingles import window_hashes, word_hashes
 
 REPEAT_WINDOW = 8
@@ -29,9 +29,10 @@ _CAPITALS = slice(ord("A"), ord("Z") + 1)
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
-def text_statistics() -> Column:
-    """A struct with the ``STATISTICS`` of the whole text; all are 0 for a null or empty one."""
-    return per_text(lambda: _measure, ", ".join(f"{name} long" for name in STATISTICS))
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """``docs`` with the ``STATISTICS`` of each whole text; all are 0 for a null or empty one."""
+    fields = ", ".join(f"{name} long" for name in STATISTICS)
+    return with_text_fields(docs, lambda: _measure, fields)
 
 
 def _measure(text: bytes) -> dict[str, int]:

@@ -112,12 +112,13 @@ def test_repeats_add_no_evidence_and_null_is_a_stratum(make):
     assert drop_low_quality(docs, cutoffs).count() == 120
 
 
-def test_filtering_keeps_clashing_columns_and_shuffles_nothing(make):
+def test_filtering_keeps_clashing_columns_and_takes_one_pass(make):
     docs, labels = labelled(make, en=[(0, 1)] * 60 + [(40, 0)] * 5)
     extras = ["kept", "n_words", "stratum", "cutoffs", "_carried_0"]
     docs = with_extras(docs, *extras)
     kept = drop_low_quality(docs, calibrate(docs, labels))
     assert kept.columns == docs.columns and "hashpartitioning" not in plan_of(kept)
+    assert plan_of(kept).count(") ArrowEvalPython") == 1
     assert rows_of(kept, *extras) == bag(*[extras] * 60)
 
 
