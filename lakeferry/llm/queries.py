@@ -24,7 +24,7 @@ from lakeferry.llm.secrets import GENERIC_RULES, SecretLedger
 from lakeferry.llm.sharding import assign_shards, stored_size
 from lakeferry.llm.spans import of_kinds, span_list
 from lakeferry.llm.token_counts import length_histogram
-from lakeferry.sources.parquet import read_table
+from lakeferry.sources.parquet import read_spread, read_table
 from lakeferry.workspace import run_folder
 
 SHARDS = 16
@@ -33,7 +33,7 @@ NEAR_MATCH_SLOP = 2
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every document by cutoffs calibrated for its language on the labelled ones."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_spread(spark, sf_dir, "documents")
     cutoffs = quality.calibrate(docs, read_table(spark, sf_dir, "labels"))
     return quality.judge(docs, cutoffs).select(
         "doc_id",
@@ -51,13 +51,16 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Locate the identifiers in every document, and the terms that would give them away."""
-    found = sanitise(read_table(spark, sf_dir, "documents"))
+    found = sanitise(read_spread(spark, sf_dir, "documents"))
     return found.select("doc_id", *_span_report("spans", [each.kind for each in IDENTIFIERS]))
 
 
-def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Locate the secrets in every document, scanning each distinct text once for a new ledger."""
-    ledger = SecretLedger(spark, run_folder(spark, "secret_ledger"))
+def secret_spans(spark: SparkSession, sf_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Locate the secrets in every document, scanning only the texts that the ledger has not seen.
+
+    Without a ``ledger_path`` that lasts from run to run, a new ledger is begun.
+    """
+    ledger = SecretLedger(spark, ledger_path or run_folder(spark, "secret_ledger"))
     found = ledger.scan(read_table(spark, sf_dir, "documents"))
     return found.select("doc_id", *_span_report("secrets", [rule.kind for rule in GENERIC_RULES]))
 
@@ -67,7 +70,7 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     ``n_near_items`` counts the further items that show only with up to two words put in between.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_spread(spark, sf_dir, "documents")
     index = PhraseIndex.build(docs, run_folder(spark, "phrase_index"))
     found = contamination(index, read_table(spark, sf_dir, "benchmark"), slop=NEAR_MATCH_SLOP)
     return found.select(
@@ -83,14 +86,14 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract the article of every web page."""
-    pages = extract_main_text(read_table(spark, sf_dir, "pages"))
+    pages = extract_main_text(read_spread(spark, sf_dir, "pages"))
     return pages.select("page_id", "url", "text", "n_chars")
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the bytes."""
     trip = ByteBpe.load().round_trip()
-    return read_table(spark, sf_dir, "documents").select(
+    return read_spread(spark, sf_dir, "documents").select(
         "doc_id",
         (F.length(trip["packed_ids"]) / 4).cast("long").alias("n_tokens"),
         F.sha2(trip["packed_ids"], 256).alias("ids_sha256"),
@@ -100,12 +103,12 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the documents of each encoded length, with what that context limit would keep."""
-    return length_histogram(read_table(spark, sf_dir, "documents"), ByteBpe.load())
+    return length_histogram(read_spread(spark, sf_dir, "documents"), ByteBpe.load())
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents that share at least 80 % of their word pairs."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_spread(spark, sf_dir, "documents")
     return near_duplicate_groups(docs, Similarity(shingle_words=2))
 
 
@@ -113,7 +116,7 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Label every document by its license notices; the base is exact names of three licenses."""
     names = [notice.phrase for notice in LICENSE_NAMES]
     base = F.filter("notices", lambda found: (found["edits"] == 0) & found["phrase"].isin(names))
-    return find_notices(read_table(spark, sf_dir, "documents")).select(
+    return find_notices(read_spread(spark, sf_dir, "documents")).select(
         "doc_id",
         "n_words",
         _count(base).alias("n_base"),
