@@ -136,7 +136,7 @@ class LakeTable:
         if self.spec.table_type is TableType.MERGE_ON_READ or self.pending(state).folders:
             shown = [name for name in state.rows.schema.names if name not in BOOKKEEPING_COLUMNS]
             query = partial(self._merged_sql, state, shown)
-            entry.sync_view(self.storage, self._parts(state), query)
+            entry.sync_view(self.storage, replace(state, datasets=self._parts(state)), query)
         else:
             appended = self.spec.rule is MergeRule.INSERT_ONLY
             entry.sync(self.storage, appended=appended, hidden=BOOKKEEPING_COLUMNS)

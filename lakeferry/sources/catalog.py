@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from lakeferry.functions.columns import quoted
 from lakeferry.sources.dataset import WRITE_COLUMN, Dataset, decode_partition_name
-from lakeferry.sources.versioned import VersionedTable
+from lakeferry.sources.versioned import Commit, VersionedTable
 from lakeferry.workspace import shared_folder
 
 _SYNCED_PATH = "lakeferry.path"
@@ -21,6 +21,7 @@ _SYNCED_COMMIT = "lakeferry.commit"
 _DISPOSABLE = "lakeferry.disposable"
 _KIND = "lakeferry.kind"
 _PARTITIONS_PER_STATEMENT = 500
+_RECENT_COMMITS = 10
 _ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
 
 PartitionValues = tuple[str, ...]
@@ -78,31 +79,29 @@ class CatalogTable:
         self._record(commit.number)
         self._spark.catalog.refreshTable(self.identifier)
 
-    def sync_view(
-        self, table: VersionedTable, datasets: Mapping[str, Dataset], query: Callable[..., str]
-    ) -> None:
-        """Make the entry a view; ``query`` gives its SQL from a relation for each named dataset.
+    def sync_view(self, table: VersionedTable, commit: Commit, query: Callable[..., str]) -> None:
+        """Show ``commit`` as a view; ``query`` gives its SQL from a relation for each dataset.
 
-        The datasets are registered as ``<name>__<dataset>``. New folders are added to those first
-        and old ones dropped last, and the view names the folders that count. So replacing it is the
-        one step that readers see.
+        The datasets are registered as ``<name>__<dataset>``, and the view names the folders of
+        theirs that count. So replacing it is the one step that readers see. The folders of the
+        view before and of recent commits stay registered, for queries that are under way.
         """
-        parts, relations = [], {}
-        self._claim(table, "VIEW")
-        for name, dataset in datasets.items():
+        shown = self._claim(table, "VIEW")
+        recent = [*table.latest_commits(_RECENT_COMMITS), table.commit(shown)]
+        relations = {}
+        for name, dataset in commit.datasets.items():
             part = CatalogTable(self._spark, self._database, f"{self._name}__{name}")
             levels, wanted = _levels(dataset, True), _locations(dataset, True)
             part._prepare(table, dataset.schema, levels)
             listed = part.partitions()
+            in_use = (_locations(old.datasets.get(name, dataset), True) for old in recent)
+            part._drop_partitions(levels, listed.difference(wanted, *in_use))
             part._add_partitions(levels, {key: wanted[key] for key in wanted.keys() - listed})
-            parts.append((part, levels, listed - wanted.keys()))
             relations[name] = f"(SELECT * FROM {part.identifier} WHERE {_among(levels, wanted)})"
         self._spark.sql(
-            f"CREATE OR REPLACE VIEW {self.identifier} {_ownership(table, 'VIEW')}"
+            f"CREATE OR REPLACE VIEW {self.identifier} {_ownership(table, 'VIEW', commit.number)}"
             f" AS {query(**relations)}"
         )
-        for part, levels, retired in parts:
-            part._drop_partitions(levels, retired)
 
     def _claim(self, table: VersionedTable, kind: str) -> int | None:
         """The commit that the entry shows if it is of that ``kind`` and ``table``; else make room.
@@ -190,12 +189,12 @@ class CatalogTable:
         self._spark.sql(f"ALTER TABLE {self.identifier} {change}")
 
 
-def _ownership(table: VersionedTable, kind: str) -> str:
+def _ownership(table: VersionedTable, kind: str, commit: int = -1) -> str:
     properties = {
         _SYNCED_PATH: table.folder.uri,
         _DISPOSABLE: str(table.disposable).lower(),
         _KIND: kind,
-        _SYNCED_COMMIT: "-1",
+        _SYNCED_COMMIT: str(commit),
     }
     pairs = (f"{literal(name)} = {literal(value)}" for name, value in properties.items())
     return f"TBLPROPERTIES ({', '.join(pairs)})"

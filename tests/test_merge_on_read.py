@@ -66,16 +66,16 @@ def test_a_restore_shows_by_name_all_at_once(spark, make, lake, monkeypatch):
     faulty, restored = rows_of(table.read()), rows_of(table.read(sound.number))
     restore(table, sound.number)
 
-    seen, alter = [], CatalogTable._alter
+    under_way, seen, add = spark.table("ods.items"), [], CatalogTable._add_partitions
 
-    def alter_and_read(entry: CatalogTable, change: str) -> None:
-        alter(entry, change)
+    def add_and_read(*arguments) -> None:
+        add(*arguments)
         seen.append(rows_of(spark.table("ods.items")))
 
-    monkeypatch.setattr(CatalogTable, "_alter", alter_and_read)
+    monkeypatch.setattr(CatalogTable, "_add_partitions", add_and_read)
     table.sync_catalog()
-    assert (seen[0], seen[-1]) == (faulty, restored)
-    assert all(reading in (faulty, restored) for reading in seen)
+    assert seen == [faulty, faulty] and rows_of(under_way) == faulty
+    assert rows_of(spark.table("ods.items")) == restored != faulty
 
 
 def test_hourly_batches_write_little_more_than_their_own_rows(spark, data_dir):
