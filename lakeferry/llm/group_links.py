@@ -26,18 +26,22 @@ from lakeferry.workspace import checkpointed
 # From the payloads of a tile, a test of which of some members, by number, are linked with one.
 Neighbours = Callable[[Sequence], Callable[[int, np.ndarray], np.ndarray]]
 
+# Smaller blocks balance the tasks better, but copy each member to more tiles.
+_BLOCK_WEIGHT_RANGE = 32
 _MEMBERS_PER_ANCHOR = 32
 _EDGES_AT_ONCE = 10_000
 
 
 def link_within_groups(
-    members: DataFrame, neighbours: Neighbours, weight: Column, block_weight: int
+    members: DataFrame, neighbours: Neighbours, weight: Column, max_block_weight: int
 ) -> DataFrame:
     """Edges from ``node`` to ``root`` that connect just what the links within each group connect.
 
-    ``members`` has ``group``, ``node`` and ``payload``, and is read several times. Its blocks have
-    about ``block_weight`` in all.
+    ``members`` has ``group``, ``node`` and ``payload``, and is read several times. A block weighs
+    about a task's share of all members, but no more than ``max_block_weight``.
     """
+    share = (members.agg(F.sum(weight)).first()[0] or 0) / parallelism(members.sparkSession)
+    block_weight = min(max(share, max_block_weight / _BLOCK_WEIGHT_RANGE), max_block_weight)
     blocks = F.least(F.ceil(F.sum(weight) / block_weight), F.count("*"))
     large = checkpointed(members.groupBy("group").agg(blocks.alias("blocks")).where("blocks > 1"))
     if not large.count():

@@ -16,7 +16,7 @@ def signature_clusters(signed: DataFrame, layout: SignatureLayout, block_rows: i
     """``node`` and ``component`` for each ``signature`` that has another within reach.
 
     Every pair within ``layout.max_distance`` is in one component, and nothing else connects a
-    component. Buckets of any size are searched whole, ``block_rows`` signatures at a time.
+    component. Buckets of any size are searched whole, up to ``block_rows`` signatures at a time.
     """
     buckets = _shared_buckets(_index_keys(signed, layout))
     members = checkpointed(

@@ -41,7 +41,7 @@ _SKETCH_TYPE = "n_shingles long, set_digest binary, signature array<long>"
 class Similarity:
     """Two texts are linked if their sets of shingles share ``min_percent`` of their union.
 
-    A task compares blocks of about ``block_rows`` texts or ``block_bytes``, whichever is less.
+    A task compares blocks of up to ``block_rows`` texts or ``block_bytes``, whichever is less.
     These two affect the cost alone.
     """
 
