@@ -7,6 +7,7 @@ about any context limit without another pass.
 
 from collections.abc import Sequence
 from fractions import Fraction
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +29,6 @@ HISTOGRAM_COLUMNS = (
     "total_tokens",
 )
 
-_LENGTHS_PER_BAND = 1024
-
 
 def length_histogram(docs: DataFrame, tokenizer: ByteBpe, by: Sequence[str] = ()) -> DataFrame:
     """One row for each encoded length ``n_tokens`` that occurs, in each group of ``by``.
@@ -102,10 +101,9 @@ def _groups(histogram: DataFrame) -> list[Column]:
 
 
 def _with_suffix_sums(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Sum within bands of lengths and then across the bands, so that no task has all lengths."""
-    counts = counts.withColumns(
-        {"band": F.expr(f"n_tokens div {_LENGTHS_PER_BAND}"), "mass": F.expr("n_docs * n_tokens")}
-    )
+    """Sum within bands of lengths, then across them; each step sees the root of all lengths."""
+    width = isqrt(counts.agg(F.max("n_tokens")).first()[0] or 0) + 1
+    counts = counts.selectExpr("*", f"n_tokens div {width} AS band", "n_docs * n_tokens AS mass")
 
     def after(name: str, within: Sequence[str], order: str) -> Column:
         later = Window.partitionBy(*within).orderBy(F.desc(order))
