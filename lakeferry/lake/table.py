@@ -240,7 +240,11 @@ class LakeTable:
         """The partitions to compact."""
         spec, due = self.spec, scattered
         if (share := spec.max_pending_share) is not None:
-            due = {name for name, own in backlogs.items() if own.rows > share * own.stored_rows}
+            due = {
+                name
+                for name, own in backlogs.items()
+                if own.rows > share * own.stored_rows and own.rows >= spec.min_pending_rows
+            }
         # Where a key stays depends on its first change, which may lie in any partition.
         if spec.table_type is TableType.COPY_ON_WRITE or (due and not spec.move_partition):
             return set(backlogs)

@@ -69,9 +69,11 @@ def numbered_pages(rows: DataFrame, cursor_column: str, page_size: int) -> DataF
         F.sum("n").over(by_page).alias("last_row_no"),
         F.max("top").over(by_page).alias("last_value"),
     )
+    # Without any page end there is just one slice.
+    starts, small = (checkpointed(starts), None) if ends else (starts, True)
     place = F.row_number().over(Window.partitionBy("_page", "_slice").orderBy(value))
     return (
-        lookup_join(sliced, checkpointed(starts), ["_page", "_slice"], "inner")
+        lookup_join(sliced, starts, ["_page", "_slice"], "inner", small=small)
         .withColumn("row_no", F.col("_before") + place)
         .drop("_page", "_slice", "_before")
     )

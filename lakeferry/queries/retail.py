@@ -1,6 +1,5 @@
 """The retailer's tables: their lake specs, and the states of them that several jobs start from."""
 
-from dataclasses import replace
 from datetime import date
 from itertools import pairwise
 
@@ -16,14 +15,7 @@ from lakeferry.operators.projection import numeric_version
 from lakeferry.operators.wire import decode
 from lakeferry.sources.parquet import read_table, table_path
 from lakeferry.sources.topic import FolderTopic
-from lakeferry.spec import (
-    DEFAULT_PARTITION,
-    STREAM_PENDING_SHARE,
-    MergeRule,
-    TableSpec,
-    TableType,
-    month_rule,
-)
+from lakeferry.spec import DEFAULT_PARTITION, MergeRule, TableSpec, month_rule
 
 VERSION = "modifytimestamp"
 
@@ -44,9 +36,7 @@ ORDERS = TableSpec(
     partition=DEFAULT_PARTITION,
     derived_partition=month_rule("importdatetime"),
 )
-STREAMED_ORDERS = replace(
-    ORDERS, table_type=TableType.MERGE_ON_READ, max_pending_share=STREAM_PENDING_SHARE
-)
+STREAMED_ORDERS = ORDERS.for_small_batches()
 ORDER_LOG = TableSpec(
     name="order_log",
     key="primaryid",

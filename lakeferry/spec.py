@@ -2,16 +2,13 @@
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, fields, replace
 from enum import StrEnum
 
 DEFAULT_DATABASE = "ods"
 DEFAULT_PARTITION = "lake_pt"
 MART_DATABASE = "mart"
 
-# A ``max_pending_share`` for frequent small batches: at most two rows are rewritten per change.
-STREAM_PENDING_SHARE = 0.5
-
 _REQUIRED = ("name", "key", "ordering", "partition")
 
 
@@ -50,7 +47,9 @@ class TableSpec:
         max_pending_batches: How many batches a partition of a merge-on-read table holds apart.
             Beyond that they are compacted or, with ``max_pending_share``, only joined into one.
         max_pending_share: Compact a partition once its pending changes exceed this share of its
-            rows, which bounds the rows rewritten per change. Neither limit affects any result.
+            rows, which bounds the rows rewritten per change.
+        min_pending_rows: The fewest pending changes for which that is worth a job. None of these
+            three limits affects any result.
         rule: See :class:`MergeRule`.
         move_partition: Whether a row follows its partition value, or stays where it first lay.
         hard_delete: Whether a deletion removes the row, or stays in the table as a tombstone.
@@ -67,6 +66,7 @@ class TableSpec:
     table_type: TableType = TableType.COPY_ON_WRITE
     max_pending_batches: int = 24
     max_pending_share: float | None = None
+    min_pending_rows: int = 0
     rule: MergeRule = MergeRule.ORDERING_WINS
     move_partition: bool = True
     hard_delete: bool = False
@@ -102,6 +102,11 @@ class TableSpec:
         """The spec in a form that JSON can hold."""
         return asdict(self)
 
+    def for_small_batches(self) -> "TableSpec":
+        """The same table, merged on read so that at most two rows are rewritten per change."""
+        limits = {"max_pending_share": 0.5, "min_pending_rows": 100_000}
+        return replace(self, table_type=TableType.MERGE_ON_READ, **limits)
+
     @property
     def roles(self) -> tuple[str, ...]:
         """The columns that every row has to have: key, ordering and partition."""

@@ -14,14 +14,7 @@ from lakeferry.lake.layout import Lake
 from lakeferry.lake.summaries import SIGN, refresh_totals
 from lakeferry.lake.table import LakeTable
 from lakeferry.marts.lookups import with_names, with_one_shop
-from lakeferry.spec import (
-    DEFAULT_PARTITION,
-    STREAM_PENDING_SHARE,
-    MergeRule,
-    TableSpec,
-    TableType,
-    month_rule,
-)
+from lakeferry.spec import DEFAULT_PARTITION, MergeRule, TableSpec, month_rule
 from lakeferry.streaming.runner import RUN_ONCE, StreamOptions
 from lakeferry.streaming.upsert import upsert_stream
 
@@ -124,9 +117,7 @@ def keep_live_totals(
             tie_breakers="primaryid",
             partition=DEFAULT_PARTITION,
             derived_partition=month_rule("importdatetime"),
-            table_type=TableType.MERGE_ON_READ,
-            max_pending_share=STREAM_PENDING_SHARE,
-        )
+        ).for_small_batches()
     )
     totals = lake.plain_table("order_totals")
 

@@ -80,7 +80,7 @@ def test_a_restore_shows_by_name_all_at_once(spark, make, lake, monkeypatch):
 
 def test_hourly_batches_write_little_more_than_their_own_rows(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    table = loaded_order_table(spark, folder, STREAMED_ORDERS)
+    table = loaded_order_table(spark, folder, replace(STREAMED_ORDERS, min_pending_rows=0))
     hour = F.floor((F.col(CAPTURED) - millis_at(date(2024, 6, 15))) / HOUR_MILLIS)
     changes = read_table(spark, folder, "order_changes")
     base, received, written = table.upsert(changes.where(hour < 0)), 0, 0
