@@ -1,23 +1,32 @@
 """The parts of a page that read like prose but are not its article, as far as markup tells."""
 
 import re
-from collections import defaultdict
-
-from lakeferry.llm.html_tree import HEADINGS, TEXT, Node, add_counts, path_to_body, pruned
+from collections import Counter, defaultdict
+
+from lakeferry.llm.html_tree import (
+    HEADINGS,
+    TEXT,
+    Node,
+    add_counts,
+    is_hidden,
+    path_to_body,
+    pruned,
+)
 
 # Elements, ARIA roles, and words in a class or id, by which pages mark what is not the article.
 _FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
+_WORD_START = r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
 _FURNITURE_WORDS = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ad|advert|advertisement|banner|breadcrumb|comment"
+    rf"{_WORD_START}(?:ad|advert|advertisement|advertising|banner|breadcrumb|comment"
     r"|consent|cookie|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo"
     r"|related|replies|reply|share|sidebar|social|sponsor|sponsored|subscribe)s?(?![a-z])"
 )
-_HEADER_WORD = re.compile(r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)header(?![a-z])")
+_HEADER_WORD = re.compile(rf"{_WORD_START}header(?![a-z])")
+_NAMING_ATTRIBUTES = ("class", "id", "itemprop", "itemtype")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The most characters of a line that names an author or a date.
 _BYLINE_CHARS = 40
@@ -26,6 +35,7 @@ _BYLINE_CHARS = 40
 def without_furniture(nodes: list[Node]) -> list[Node]:
     """``nodes`` less what the page marks as furniture, and less its readers' comments."""
     nodes = _without_marked(nodes)
+    nodes = pruned(nodes, _appended_articles(nodes).__contains__)
     add_counts(nodes)
     threads = _comment_threads(nodes)
     return pruned(nodes, threads.__contains__)
@@ -39,6 +49,24 @@ def headline(nodes: list[Node]) -> Node | None:
     return next((run.parent for run in quoted), None)
 
 
+def around_first(nodes: list[Node], tag: str) -> set[Node]:
+    """The first element of a kind and all that it lies in; nothing if the page has none."""
+    return set(path_to_body(next((node for node in nodes if node.tag == tag), None)))
+
+
+def _appended_articles(nodes: list[Node]) -> set[Node]:
+    """The articles that follow the paragraphs of one around them, as comments do in HTML."""
+    enclosing, paragraphs, appended = {nodes[0]: None}, Counter(), set()
+    for node in nodes[1:]:
+        outer = enclosing[node.parent]
+        enclosing[node] = node if node.tag == "article" else outer
+        if node.tag == "p":
+            paragraphs[outer] += 1
+        elif node.tag == "article" and outer and paragraphs[outer] > 1:
+            appended.add(node)
+    return appended - around_first(nodes, "h1")
+
+
 def _comment_threads(nodes: list[Node]) -> set[Node]:
     """The blocks that follow a text and are mostly records, each of which opens with a byline."""
     first_runs = {}
@@ -72,34 +100,29 @@ def _is_record(node: Node, opening: Node) -> bool:
 def _without_marked(nodes: list[Node]) -> list[Node]:
     add_counts(nodes)
     body = nodes[0]
-    landmarks = (next((n for n in nodes if n.tag == tag), None) for tag in ("main", "h1"))
-    frames = {frame for landmark in landmarks for frame in path_to_body(landmark)}
+    has_main, has_heading, has_lead = (around_first(nodes, tag) for tag in ("main", "h1", "p"))
     in_article = set()
     for node in nodes:
         if node.tag in ("article", "main") or node.parent in in_article:
             in_article.add(node)
 
-    def wraps_article(node: Node) -> bool:
+    def wraps_article(node: Node, names: str) -> bool:
         """Some sites put a form or a class such as ``sidebar-left`` around the whole page."""
         share = (node.chars - node.link_chars) / max(body.chars - body.link_chars, 1)
-        return share > 0.5 if node in frames else share > 0.95 and node.tags - node.links > 2
+        if node in has_main or node in has_heading:
+            return node in has_main or share > 0.5
+        # Comments can be nearly all of a page, but they do not begin its text.
+        follows_text = "comment" in names and has_lead and node not in has_lead
+        return share > 0.95 and node.tags - node.links > 2 and not follows_text
 
     def is_furniture(node: Node) -> bool:
-        if node.tag in _FURNITURE_TAGS or _is_hidden_or_aside(node.attributes):
+        role = node.attributes.get("role")
+        if node.tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_hidden(node.attributes):
             return True
-        names = " ".join(node.attributes.get(name, "") for name in ("class", "id"))
+        names = " ".join(node.attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
         names = _CAMEL_HUMP.sub("-", names).lower()
         header = node not in in_article and (node.tag == "header" or _HEADER_WORD.search(names))
         marked = header or node.tag == "form" or _FURNITURE_WORDS.search(names)
-        return bool(marked) and not wraps_article(node)
+        return bool(marked) and not wraps_article(node, names)
 
     return pruned(nodes, lambda node: node.tag != TEXT and is_furniture(node))
-
-
-def _is_hidden_or_aside(attributes: dict[str, str]) -> bool:
-    return (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or attributes.get("role") in _FURNITURE_ROLES
-        or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
-    )

@@ -13,16 +13,14 @@ TEXT = "#text"
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 # Elements of the HTML standard: those that flow within a line, those without an end tag, and
-# those whose content is not shown as running text.
+# those whose content is not shown as running text. Only its own end tag closes a sealed one.
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture
     q rp rt ruby s samp small span strike strong sub sup time tt u var""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    """audio button canvas datalist iframe noembed noframes noscript object script select style svg
-    template textarea title video""".split()
-)
+_SEALED = frozenset("iframe noembed noframes noscript script style template textarea title".split())
+_UNSEEN = _SEALED | frozenset("audio button canvas datalist object select svg video".split())
 # The open elements that a start tag ends, since their end tags may be left out.
 _ENDS = {
     "li": {"li"},
@@ -36,6 +34,7 @@ _ENDS = {
 }
 _HUGE_REFERENCE = re.compile("&#[0-9]{1000,}")
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
+_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Node:
@@ -61,6 +60,15 @@ def parse_blocks(html: str) -> list[Node]:
     return builder.nodes
 
 
+def is_hidden(attributes: dict[str, str]) -> bool:
+    """Whether an element with these attributes is kept from the reader."""
+    return (
+        "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
+    )
+
+
 def path_to_body(node: Node | None) -> Iterator[Node]:
     """The node and all that it lies in."""
     while node:
@@ -102,17 +110,20 @@ class _TreeBuilder(HTMLParser):
         self._open = self.nodes[:]
         self._open_tags = Counter()
         self._unseen: list[str] = []
+        self._unseen_tags = Counter()
         self._run: list[str] = []
         self._in_link = False
         self._links = self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _UNSEEN:
-            self._unseen.append(tag)
-        elif self._unseen or tag in ("html", "head", "body"):
+        if tag in ("html", "head", "body") or (self._unseen and tag in _VOID):
             return
+        attributes = {name: value or "" for name, value in attrs}
+        if self._unseen or tag in _UNSEEN or (tag in _INLINE and is_hidden(attributes)):
+            self._unseen.append(tag)
+            self._unseen_tags[tag] += 1
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._in_link = "href" in attributes
             self._links += self._in_link
         elif tag in ("br", "hr"):
             self._end_run()
@@ -120,20 +131,23 @@ class _TreeBuilder(HTMLParser):
             self._end_run()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._end_block()
-            node = Node(tag, self._open[-1], {name: value or "" for name, value in attrs})
+            node = Node(tag, self._open[-1], attributes)
             self.nodes.append(node)
             self._open.append(node)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _UNSEEN:
-            while self._unseen and self._unseen.pop() != tag:
+        if self._unseen_tags[tag]:
+            while self._end_unseen() != tag:
                 pass
-        elif self._unseen:
+        elif self._unseen and any(map(self._unseen_tags.get, _SEALED)):
             return
         elif tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
+            # A control that was left open ends with the block around it.
+            while self._unseen:
+                self._end_unseen()
             self._end_run()
             while self._end_block() != tag:
                 pass
@@ -160,6 +174,11 @@ class _TreeBuilder(HTMLParser):
         self._open_tags[tag] -= 1
         return tag
 
+    def _end_unseen(self) -> str:
+        tag = self._unseen.pop()
+        self._unseen_tags[tag] -= 1
+        return tag
+
     def _end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
             run = Node(TEXT, self._open[-1])

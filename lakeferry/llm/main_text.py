@@ -17,7 +17,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 
 from lakeferry.llm.documents import with_text_fields
-from lakeferry.llm.furniture import headline, without_furniture
+from lakeferry.llm.furniture import around_first, headline, without_furniture
 from lakeferry.llm.html_tree import (
     HEADINGS,
     TEXT,
@@ -110,9 +110,9 @@ def _is_link_list(node: Node) -> bool:
 
 def _content_roots(nodes: list[Node], densest: Node, threshold: float) -> set[Node]:
     """The whole text around the densest node, and the dense blocks that go with it."""
-    for node in path_to_body(densest):
-        if node.tag == "article":
-            return {node}
+    if articles := [node for node in path_to_body(densest) if node.tag == "article"]:
+        headed = around_first(nodes, "h1")
+        return {next(filter(headed.__contains__, articles), articles[0])}
     core = _whole_text_around(densest, nodes)
     around = set(path_to_body(core))
     paragraphs = Counter(node.parent for node in nodes if node.tag == "p")

@@ -79,6 +79,45 @@ PAGES = {
         "<p hidden>no</p><p>1 &lt; 2<br>next<svg><text>no</text></svg></article>",
         "unbroken &amp; linked, é😀 1 < 2 next",
     ),
+    "hidden words within a line": (
+        "<article><p>one <span hidden>no <span>no</span> no</span>two<i aria-hidden=true>no</i>"
+        " <a href=/ style='display: none'>no<br>no</a>three<span hidden>no</p>four</article>",
+        "one two three four",
+    ),
+    "controls that are never closed": (
+        f"<div><button>Menu<div>Open</div></div><div><video>No video</div><div>{STORY}</div>",
+        TOLD,
+    ),
+    "end tags within a template": (
+        f"<div>{STORY}<template></div>no</template><noscript></div>no</noscript><p>End.</div>",
+        f"{TOLD} End.",
+    ),
+    "a long remark as an article within the article": (
+        f"<article>{STORY}<section><article>{f'<p>{C}</p>' * 5}</article></section></article>",
+        TOLD,
+    ),
+    "an article that only wraps the article": (
+        f"<article><h1>Title</h1><article><p>{A}<p>Short.<p>{B}</article></article>",
+        TOLD,
+    ),
+    "remarks marked by microdata": (
+        f"<div>{STORY}</div><div itemprop=comment>{f'<p>{C}</p>' * 5}</div>",
+        TOLD,
+    ),
+    "topics as class names": (
+        f"<article class='tag-cookies category-social'>{STORY}</article>"
+        f"<div id=comments>{f'<p>{C}</p>' * 5}</div>",
+        TOLD,
+    ),
+    "a misleading name around the main element": (
+        f"<div class=content-sidebar-wrap><main>{STORY}</main></div>"
+        f"<div id=comments>{f'<p>{C}</p>' * 5}</div>",
+        TOLD,
+    ),
+    "marked remarks that dwarf the article": (
+        f"<article>{STORY}</article><div id=comments>{f'<div><p>{C}</p></div>' * 100}</div>",
+        TOLD,
+    ),
     "only furniture": (f"<nav>{MENU}</nav>{MENU}<footer>{REMARK}</footer>", ""),
     "no markup": ("just  words", "just words"),
     "broken markup": ("</div></p><![odd[ x ]]><p>still <i>here</span></b><div", "still here"),
