@@ -81,7 +81,7 @@ def of_kinds(spans: ColumnOrName, *kinds: str) -> Column:
 
 
 def apart_from(spans: Column, others: Column) -> Column:
-    """The ``spans`` that overlap none of ``others``, which come by their start and are not none."""
+    """The ``spans`` that overlap none of ``others``, which come by their start."""
 
     def sift(starts: Column, reach: Column) -> Column:
         def is_apart(span: Column) -> Column:

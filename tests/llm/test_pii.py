@@ -110,6 +110,18 @@ def test_a_revealing_term_is_generalised_if_that_is_safe_and_removed_if_not(text
     )
 
 
+def test_a_revealing_term_can_be_hidden_where_its_entity_is_absent(texts, any_scale):
+    exposed = [f"ask Zyxa {word} zy@example.org" for word in ("at", "by", "via", "under")]
+    clean = [*(f"ask at or by or via or under {number}" for number in range(60)), "", None]
+    docs = texts(*exposed, "ask Zyxa", *clean)
+    assert rows_of(sanitise(docs).where("doc_id = 4"), "sanitised_text") == bag(["ask Zyxa"])
+    assert rows_of(sanitise(docs, Policy(everywhere=True)), "sanitised_text") == bag(
+        *([f"ask [REMOVED] {word} [EMAIL]"] for word in ("at", "by", "via", "under")),
+        ["ask [REMOVED]"],
+        *([text] for text in clean),
+    )
+
+
 def test_a_policy_names_its_own_entities_and_hierarchy(texts):
     regions = F.create_map(*map(F.lit, ["lyon", "france", "nice", "france"]))
     policy = Policy([Identifier("name", "Jo Doe")], generalisations=[lambda term: regions[term]])
