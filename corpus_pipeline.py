@@ -6,6 +6,9 @@ whatever their names. An empty table passes through as an empty table, and texts
 processed whole.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.llm import quality
@@ -14,9 +17,13 @@ from lakeferry.llm.decontamination import drop_contaminated
 from lakeferry.llm.near_duplicates import drop_near_duplicates
 from lakeferry.llm.phrase_index import PhraseIndex
 from lakeferry.llm.secrets import SecretLedger
-from lakeferry.sources.parquet import read_spread, read_table
+from lakeferry.llm.stage_store import StageStore
+from lakeferry.session import build_session
+from lakeferry.sources.parquet import read_spread, read_table, table_path
 from lakeferry.workspace import run_folder
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what fails the base rules, as null and empty texts do, or its language's cutoffs.
@@ -63,11 +70,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to ``documents``, storing each result as Parquet in the shared folder."""
-    folder = run_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply ``STAGES`` to ``documents``, storing each result as Parquet and reading it again.
+
+    The results go to a new place in the shared folder, or else to ``work_folder``. There, a later
+    run on the same input files goes on after the last stage that was finished.
+    """
+    inputs = [table_path(sf_dir, name) for name in INPUT_TABLES]
+    store = StageStore(spark, work_folder or run_folder(spark, "corpus"), inputs)
     docs = read_spread(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = store.result(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a Spark application."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help=f"the folder with {', '.join(INPUT_TABLES)}")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("--work-folder", help="keeps finished stages for a rerun")
+    arguments = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    run(spark, arguments.tables, arguments.work_folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
