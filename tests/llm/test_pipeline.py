@@ -52,6 +52,32 @@ def test_a_stage_accepts_odd_rows_and_clashing_columns(
     assert rows_of(result, *EXTRAS) == bag(*[EXTRAS] * rows)
 
 
+def test_a_rerun_goes_on_after_the_last_finished_stage(
+    spark, make, side_tables, tmp_path, monkeypatch
+):
+    begun = []
+
+    def first(spark, docs, sf_dir):
+        begun.append("first")
+        return docs.where("doc_id > 0")
+
+    def second(spark, docs, sf_dir):
+        begun.append("second")
+        return docs.where(F.assert_true(F.lit(begun.count("second") > 1), "stopped").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    docs = make(DOCUMENTS, (0, "a", "en", "web", 1), (1, "b", "en", "web", 1))
+    folder, work = stored(tmp_path, documents=docs, **side_tables), str(tmp_path / "work")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, work)
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, folder, work), "doc_id") == bag([1])
+    assert begun == ["first", "second", "second"]
+
+    docs.write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert rows_of(corpus_pipeline.run(spark, folder, work), "doc_id") == bag([1], [1])
+
+
 def test_an_empty_corpus_passes_through(spark, make, side_tables, tmp_path):
     folder = stored(tmp_path, documents=make(DOCUMENTS), **side_tables)
     assert corpus_pipeline.run(spark, folder).count() == 0
