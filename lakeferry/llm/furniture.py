@@ -21,21 +21,29 @@ _FURNITURE_ROLES = frozenset(
 _WORD_START = r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
 _FURNITURE_WORDS = re.compile(
     rf"{_WORD_START}(?:ad|advert|advertisement|advertising|banner|breadcrumb|comment"
-    r"|consent|cookie|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo"
-    r"|related|replies|reply|share|sidebar|social|sponsor|sponsored|subscribe)s?(?![a-z])"
+    r"|commentlist|consent|cookie|copyright|foot|footer|masthead|menu|nav|navbar|navigation"
+    r"|newsletter|notice|popup|promo|related|replies|reply|share|sidebar|social|sponsor|sponsored"
+    r"|subscribe)s?(?![a-z])|(?<!\S)side(?!\S)"
 )
 _HEADER_WORD = re.compile(rf"{_WORD_START}header(?![a-z])")
 _NAMING_ATTRIBUTES = ("class", "id", "itemprop", "itemtype")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
-# The most characters of a line that names an author or a date.
+# The whole lines by which pages announce comments and adverts, in four languages.
+_COMMENTS_LABEL = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+)
+_ADVERT_LABEL = re.compile("advertisement|sponsored|anzeige|werbung|publicité|publicidad")
+
+# The most characters of a line that names an author or a date, and the most lines of an advert.
 _BYLINE_CHARS = 40
+_ADVERT_RUNS = 2
 
 
 def without_furniture(nodes: list[Node]) -> list[Node]:
     """``nodes`` less what the page marks as furniture, and less its readers' comments."""
     nodes = _without_marked(nodes)
-    nodes = pruned(nodes, _appended_articles(nodes).__contains__)
+    nodes = pruned(nodes, (_appended_articles(nodes) | _announced(nodes)).__contains__)
     add_counts(nodes)
     threads = _comment_threads(nodes)
     return pruned(nodes, threads.__contains__)
@@ -67,13 +75,32 @@ def _appended_articles(nodes: list[Node]) -> set[Node]:
     return appended - around_first(nodes, "h1")
 
 
-def _comment_threads(nodes: list[Node]) -> set[Node]:
-    """The blocks that follow a text and are mostly records, each of which opens with a byline."""
+def _first_runs(nodes: list[Node]) -> dict[Node, Node]:
+    """The run of text that each block opens with."""
     first_runs = {}
     for node in reversed(nodes[1:]):
-        if node.chars:
+        if node.text or node in first_runs:
             first_runs[node.parent] = first_runs.get(node, node)
+    return first_runs
+
+
+def _announced(nodes: list[Node]) -> set[Node]:
+    """The blocks whose label or opening line says that they are comments or an advert."""
+
+    def is_announced(node: Node, opening: Node) -> bool:
+        label = node.attributes.get("aria-label", opening.text)
+        if node.tag not in ("div", "section", "p") or len(label) > _BYLINE_CHARS:
+            return False
+        is_advert = node.runs <= _ADVERT_RUNS and _ADVERT_LABEL.fullmatch(label.lower())
+        return bool(is_advert or _COMMENTS_LABEL.fullmatch(label.lower()))
+
+    found = {node for node, opening in _first_runs(nodes).items() if is_announced(node, opening)}
+    return found - around_first(nodes, "h1") - around_first(nodes, "p")
 
+
+def _comment_threads(nodes: list[Node]) -> set[Node]:
+    """The blocks that follow a text and are mostly records, each of which opens with a byline."""
+    first_runs = _first_runs(nodes)
     title, last_paragraphs, records = headline(nodes), {}, defaultdict(list)
     for place, node in enumerate(nodes[nodes.index(title) if title else 0 :]):
         if node.tag == "p":
@@ -101,10 +128,11 @@ def _without_marked(nodes: list[Node]) -> list[Node]:
     add_counts(nodes)
     body = nodes[0]
     has_main, has_heading, has_lead = (around_first(nodes, tag) for tag in ("main", "h1", "p"))
-    in_article = set()
+    first_runs, in_article = _first_runs(nodes), set()
     for node in nodes:
         if node.tag in ("article", "main") or node.parent in in_article:
             in_article.add(node)
+    in_article = in_article or _headers_of_text(nodes)
 
     def wraps_article(node: Node, names: str) -> bool:
         """Some sites put a form or a class such as ``sidebar-left`` around the whole page."""
@@ -119,10 +147,27 @@ def _without_marked(nodes: list[Node]) -> list[Node]:
         role = node.attributes.get("role")
         if node.tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_hidden(node.attributes):
             return True
-        names = " ".join(node.attributes.get(name, "") for name in _NAMING_ATTRIBUTES)
-        names = _CAMEL_HUMP.sub("-", names).lower()
+        names = _names(node, first_runs.get(node, node)) if node.attributes else ""
         header = node not in in_article and (node.tag == "header" or _HEADER_WORD.search(names))
         marked = header or node.tag == "form" or _FURNITURE_WORDS.search(names)
         return bool(marked) and not wraps_article(node, names)
 
     return pruned(nodes, lambda node: node.tag != TEXT and is_furniture(node))
+
+
+def _names(node: Node, opening: Node) -> str:
+    """What a block is called, less an id that only spells out its heading for links to it."""
+    names = [node.attributes.get(name, "") for name in _NAMING_ATTRIBUTES]
+    if node.tag in ("section", *HEADINGS) and opening.parent.tag in HEADINGS:
+        anchor = "-".join(re.findall(r"\w+", opening.text.lower()))
+        if "-" in anchor and node.attributes.get("id") == anchor:
+            names.remove(anchor)
+    return _CAMEL_HUMP.sub("-", " ".join(names)).lower()
+
+
+def _headers_of_text(nodes: list[Node]) -> set[Node]:
+    """The blocks around the page's only main heading that are neither outermost nor menus."""
+    title = headline(nodes)
+    if [node for node in nodes if node.tag == "h1"] != [title]:
+        return set()
+    return {node for node in path_to_body(title) if node.parent is not nodes[0] and node.links < 3}

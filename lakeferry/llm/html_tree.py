@@ -127,7 +127,7 @@ class _TreeBuilder(HTMLParser):
             self._links += self._in_link
         elif tag in ("br", "hr"):
             self._end_run()
-        elif tag not in _INLINE and tag not in _VOID:
+        elif self._is_block(tag):
             self._end_run()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._end_block()
@@ -151,7 +151,7 @@ class _TreeBuilder(HTMLParser):
             self._end_run()
             while self._end_block() != tag:
                 pass
-        elif tag == "p":
+        elif tag in ("p", "br"):
             self._end_run()
 
     def handle_data(self, data: str) -> None:
@@ -169,6 +169,11 @@ class _TreeBuilder(HTMLParser):
         super().close()
         self._end_run()
 
+    def _is_block(self, tag: str) -> bool:
+        """A page's own elements, which have a hyphen in their name, flow within a paragraph."""
+        flows = tag in _INLINE or ("-" in tag and self._open[-1].tag == "p")
+        return not flows and tag not in _VOID
+
     def _end_block(self) -> str:
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1

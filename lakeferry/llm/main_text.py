@@ -110,9 +110,11 @@ def _is_link_list(node: Node) -> bool:
 
 def _content_roots(nodes: list[Node], densest: Node, threshold: float) -> set[Node]:
     """The whole text around the densest node, and the dense blocks that go with it."""
+    title = headline(nodes)
     if articles := [node for node in path_to_body(densest) if node.tag == "article"]:
-        headed = around_first(nodes, "h1")
-        return {next(filter(headed.__contains__, articles), articles[0])}
+        headed = next(filter(around_first(nodes, "h1").__contains__, articles), None)
+        beside = title and title.parent is articles[0].parent and title.parent is not nodes[0]
+        return {headed} if headed else {articles[0], *([title] if beside else [])}
     core = _whole_text_around(densest, nodes)
     around = set(path_to_body(core))
     paragraphs = Counter(node.parent for node in nodes if node.tag == "p")
@@ -124,8 +126,16 @@ def _content_roots(nodes: list[Node], densest: Node, threshold: float) -> set[No
         return rivals or (node.parent is core.parent and _are_twins(node, core))
 
     dense = pruned(nodes, lambda node: node.density < threshold)
-    roots = {core, *filter(is_further_part, dense), *_adjoining_prose(nodes, core), headline(nodes)}
-    return roots - {None}
+    roots = {core, *filter(is_further_part, dense), *_adjoining_prose(nodes, core)}
+    return roots | {_opening(nodes, title)} if title else roots
+
+
+def _opening(nodes: list[Node], title: Node) -> Node:
+    """The block in which the text begins under its headline, or else the headline alone."""
+    later = nodes[nodes.index(title) + 1 :]
+    following = next((node.tag for node in later if node.parent is title.parent and node.chars), "")
+    begins = following in ("figure", "p", "section") and title.parent is not nodes[0]
+    return title.parent if begins else title
 
 
 def _whole_text_around(node: Node, nodes: list[Node]) -> Node:

@@ -118,6 +118,46 @@ PAGES = {
         f"<article>{STORY}</article><div id=comments>{f'<div><p>{C}</p></div>' * 100}</div>",
         TOLD,
     ),
+    "headline in a header of the text": (
+        f"<title>Title</title>{MENU}<div><header><h1>Title</h1></header>"
+        f"<div><p>{A}<p>Short.<p>{B}</div></div>",
+        TOLD,
+    ),
+    "the site's name in a header with a menu": (
+        f"<title>Site</title><div><header><h1>Site</h1><p>{REMARK}</p>{MENU}</header>"
+        f"<div><h2>Title</h2><p>{A}<p>Short.<p>{B}</div></div>",
+        TOLD,
+    ),
+    "headline before the article element": (
+        f"<title>Title</title><main><h1>Title</h1><article><p>{A}<p>Short.<p>{B}</article></main>",
+        TOLD,
+    ),
+    "a sparse last section": (
+        f"<title>Title</title>{MENU}<div><h1>Title</h1><section><p>{A}<p>Short.<p>{B}</section>"
+        "<section><ul><li>one<li>two</ul></section></div>",
+        f"{TOLD} one two",
+    ),
+    "a quotation that outweighs its text": (
+        f"<title>Title</title>{MENU}<div><h1>Title</h1><figure><p>{A}<p>Short.<p>{B}</figure>"
+        "<table><tr><td>1<td>2</table><p>End.</div>",
+        f"{TOLD} 1 2 End.",
+    ),
+    "anchors that spell out headings": (
+        f"<article>{STORY}<section id=related-work><h2>Related work</h2><p>{C}</section>"
+        "<h2 id=social-history>Social history</h2></article>",
+        f"{TOLD} Related work {C} Social history",
+    ),
+    "short names": (
+        f"{MENU}<div>{STORY}<ol class=commentlist><li>{C}</ol><p class=copyright>Ours</div>"
+        f"<div id=side>{f'<p>{C}</p>' * 3}</div><div class=foot>{REMARK}</div>",
+        TOLD,
+    ),
+    "remarks and adverts that announce themselves": (
+        f"<div>{STORY}<div><div>Advertisement</div>{REMARK}</div><p aria-label=Sponsored>{REMARK}"
+        f"</div><div><h3>3 Comments</h3>{f'<p>{C}</p>' * 3}</div>",
+        TOLD,
+    ),
+    "a page's own elements": ("<p>un<x-term>bro</x-term>ken</br>line", "unbroken line"),
     "only furniture": (f"<nav>{MENU}</nav>{MENU}<footer>{REMARK}</footer>", ""),
     "no markup": ("just  words", "just words"),
     "broken markup": ("</div></p><![odd[ x ]]><p>still <i>here</span></b><div", "still here"),
