@@ -146,11 +146,13 @@ class SecretLedger:
         if self._is_empty():
             return blobs.dropDuplicates(["blob"]).withColumn("unseen", present)
 
-        seen = self.entries().groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
+        addresses, known = checkpointed(blobs.select("blob").distinct()), self.entries()
+        # A day's commits are few beside the ledger, of which only their entries need to move.
+        if fits_in_broadcast(addresses):
+            known = known.join(F.broadcast(addresses), "blob", "semi")
+        seen = known.groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
         pending = checkpointed(
-            blobs.select("blob")
-            .distinct()
-            .join(seen, "blob", "left")
+            addresses.join(seen, "blob", "left")
             .select("blob", F.array_except(present, F.coalesce("seen", F.array())).alias("unseen"))
             .where(F.size("unseen") > 0)
         )
