@@ -13,7 +13,14 @@ from lakeferry.operators.paging import page_bounds, rows_after
 from lakeferry.plans import many_tables
 from lakeferry.plans.bootstrap import TOPIC_START, bootstrap, full_sync
 from lakeferry.plans.configured import Source, Table, read_messages, read_source, spec_of
-from lakeferry.plans.extract import PAGE_SIZE, TEST_PAGE_SIZE, Cursor, extract_changes, trial_page
+from lakeferry.plans.extract import (
+    PAGE_SIZE,
+    TEST_PAGE_SIZE,
+    TOPIC_PARTITIONS,
+    Cursor,
+    extract_changes,
+    trial_page,
+)
 from lakeferry.plans.onboard import onboard, onboard_tables
 from lakeferry.plans.positions import store_positions, stored_offsets
 from lakeferry.plans.schemas import register_query_schema
@@ -72,9 +79,16 @@ def plan_pages(
     return page_bounds(numbered, "_cursor", time, offset, page_size)
 
 
-def extract(lake: Lake, source: Source, table: Table, page_size: int = PAGE_SIZE) -> Cursor:
+def extract(
+    lake: Lake,
+    source: Source,
+    table: Table,
+    page_size: int = PAGE_SIZE,
+    partitions: int = TOPIC_PARTITIONS,
+) -> Cursor:
     """Publish a source's changed rows to the table's topic folder."""
-    return extract_changes(lake, spec_of(lake, table), read_source(lake.spark, source), page_size)
+    rows = read_source(lake.spark, source)
+    return extract_changes(lake, spec_of(lake, table), rows, page_size, partitions)
 
 
 def apply(

@@ -1,6 +1,7 @@
 """Cut a table into pages along a rising cursor column: a row version, a log number or a time."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,9 +46,14 @@ def next_page(rows: DataFrame, cursor_column: str, cursor: int | None, page_size
     return rows_until(remaining, cursor_column, last).distinct().orderBy(cursor_column)
 
 
-def numbered_pages(rows: DataFrame, cursor_column: str, page_size: int) -> DataFrame:
+def numbered_pages(
+    rows: DataFrame, cursor_column: str, page_size: int, within: Sequence[str] = ()
+) -> DataFrame:
     """Add ``row_no``, from 1, and the ``last_row_no`` and ``last_value`` of each row's page.
 
+    ``row_no`` counts apart for each of the few, non-null values of the columns ``within``, while
+    ``last_row_no`` counts all rows.
+
     Rows with the same integer cursor value stay on one page, since a cursor cannot stop between
     them. The pages' ends are found from that column alone, and whole rows are shuffled once. Only
     a page's last value can have many rows; those are numbered in a slice for each task that holds
@@ -58,22 +64,23 @@ def numbered_pages(rows: DataFrame, cursor_column: str, page_size: int) -> DataF
     sliced = rows.withColumn("_page", range_number(value, cuts, len(ends))).withColumn(
         "_slice", F.when(value == F.get(cuts, "_page"), F.spark_partition_id()).otherwise(-1)
     )
-    sizes = sliced.groupBy("_page", "_slice").agg(
-        F.count("*").alias("n"), F.max(value).alias("top")
-    )
-    by_slice, by_page = Window.orderBy("_page", "_slice"), Window.orderBy("_page")
+    part = ["_page", "_slice", *within]
+    sizes = sliced.groupBy(part).agg(F.count("*").alias("n"), F.max(value).alias("top"))
+    by_slice = Window.partitionBy(*within).orderBy("_page", "_slice")
+    by_page = Window.orderBy("_page")
     starts = sizes.select(
-        "_page",
-        "_slice",
+        *part,
         (F.sum("n").over(by_slice) - F.col("n")).alias("_before"),
         F.sum("n").over(by_page).alias("last_row_no"),
         F.max("top").over(by_page).alias("last_value"),
     )
     # Without any page end there is just one slice.
     starts, small = (checkpointed(starts), None) if ends else (starts, True)
-    place = F.row_number().over(Window.partitionBy("_page", "_slice").orderBy(value))
+    place = F.row_number().over(Window.partitionBy(part).orderBy(value))
     return (
-        lookup_join(sliced, starts, ["_page", "_slice"], "inner", small=small)
+        lookup_join(sliced, starts, part, "inner", small=small)
+        # A slice stays in one task, and so becomes one file.
+        .repartition("_page", "_slice")
         .withColumn("row_no", F.col("_before") + place)
         .drop("_page", "_slice", "_before")
     )

@@ -2,6 +2,8 @@
 
 One Spark job encodes all outstanding pages side by side. They are then published in order, each by
 a rename followed by a cursor entry, so the cost of a run does not multiply with its pages.
+
+A message goes to the topic partition of its key, which keeps the changes of each row in order.
 """
 
 import logging
@@ -25,6 +27,9 @@ from lakeferry.workspace import checkpointed
 
 PAGE_SIZE = 100_000
 TEST_PAGE_SIZE = 100
+TOPIC_PARTITIONS = 8
+
+_LAYOUT = "_layout.json"
 
 _log = logging.getLogger(__name__)
 
@@ -34,12 +39,14 @@ class Cursor:
     """How far extraction has come: pages and messages published, and the last version in them.
 
     Where versions are times, ``last_rows`` is a checksum of the rows that had the last one.
+    After the last page of a run, ``offsets`` has the next offset of each topic partition.
     """
 
     pages: int
     messages: int
     version: int | None
     last_rows: int | None = field(default=None, compare=False, repr=False)
+    offsets: list[int] | None = field(default=None, compare=False, repr=False)
 
 
 def as_change_records(source: DataFrame, spec: TableSpec) -> DataFrame:
@@ -58,21 +65,28 @@ def trial_page(
 
 
 def extract_changes(
-    lake: Lake, spec: TableSpec, source: DataFrame, page_size: int = PAGE_SIZE
+    lake: Lake,
+    spec: TableSpec,
+    source: DataFrame,
+    page_size: int = PAGE_SIZE,
+    partitions: int = TOPIC_PARTITIONS,
 ) -> Cursor:
     """Publish the rows of ``source`` above the cursor until none is left; return the new cursor.
 
     The first run starts at the table's stored high-water mark, or at the beginning without one.
+    It also fixes the number of the topic's ``partitions``, so that no key ever moves to another.
+
     Unlike a row version, a time may be given to a later row too. So the rows at a cursor that is a
     time are published again, unless they are just those that the last page ended with.
     """
     pages, cursor = _PageLog(lake.topic(spec.qualified_name)), current_cursor(lake, spec)
-    by_time = is_time(source, spec.ordering)
+    by_time, offsets = is_time(source, spec.ordering), pages.next_offsets(cursor, partitions)
     # A database moves on while its ranges are read. Every version up to the highest that it had
     # beforehand is seen; a higher one may have skipped another, and is left to the next run.
     bound = highest_cursor(source, spec.ordering)
     changed = rows_after(source, spec.ordering, cursor.version, inclusive=by_time)
-    payloads = checkpointed(_payloads(rows_until(changed, spec.ordering, bound), spec))
+    changed = rows_until(changed, spec.ordering, bound)
+    payloads = checkpointed(_payloads(changed, spec, len(offsets)))
 
     at_bound = None
     if by_time:
@@ -80,11 +94,21 @@ def extract_changes(
         if at_cursor == cursor.last_rows:
             payloads = rows_after(payloads, "version", cursor.version)
     draft = pages.topic.new_draft()
-    _paged_messages(payloads, cursor, page_size).write.partitionBy("until").parquet(draft.uri)
+    paged = _paged_messages(payloads, cursor, offsets, page_size)
+    paged.write.partitionBy("until").parquet(draft.uri)
 
     ends = [name.removeprefix("until=") for name in draft.names() if name.startswith("until=")]
+    added = dict(payloads.groupBy("topic_partition").count().collect()) if ends else {}
+    total = cursor.messages + sum(added.values())
+    offsets = [offset + added.get(partition, 0) for partition, offset in enumerate(offsets)]
     for messages, version in sorted(tuple(map(int, end.split("_"))) for end in ends):
-        cursor = Cursor(cursor.pages + 1, messages, version, at_bound if version == bound else None)
+        cursor = Cursor(
+            cursor.pages + 1,
+            messages,
+            version,
+            last_rows=at_bound if version == bound else None,
+            offsets=offsets if messages == total else None,
+        )
         pages.publish(draft / f"until={messages}_{version}", cursor)
     _log.info("%s is extracted up to %s", spec.qualified_name, cursor)
     return cursor
@@ -109,23 +133,32 @@ def published_pages(topic: FolderTopic) -> DataFrame:
     return topic.spread(topic.read().withColumn("page_no", page.try_cast("bigint")))
 
 
-def _payloads(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each row's ``payload``, and its ``version`` from before the wire cuts times short."""
+def _payloads(rows: DataFrame, spec: TableSpec, partitions: int) -> DataFrame:
+    """Each row's ``payload``, ``topic_partition``, and ``version`` before the wire cuts times."""
     records = as_change_records(rows, spec)
     sent = wire_values(records.withColumn("_version", cursor_number(records, spec.ordering)))
     payload = F.to_json(row_of(name for name in sent.columns if name != "_version"))
-    return sent.select(F.col("_version").alias("version"), payload.alias("payload"))
+    # As text, a key keeps its partition when its column is widened.
+    partition = F.pmod(F.hash(row_of(spec.key).cast("string")), F.lit(partitions))
+    return sent.select(
+        F.col("_version").alias("version"),
+        partition.alias("topic_partition"),
+        payload.alias("payload"),
+    )
 
 
 def _rows_at(version: int | None) -> Column:
     return checksum(F.col("payload"), F.col("version") == version)
 
 
-def _paged_messages(payloads: DataFrame, cursor: Cursor, page_size: int) -> DataFrame:
-    """Messages with gapless offsets; ``until`` has their page's end offset and last version."""
-    return numbered_pages(payloads, "version", page_size).select(
-        F.lit(0).alias("topic_partition"),
-        (F.col("row_no") + (cursor.messages - 1)).alias("topic_offset"),
+def _paged_messages(
+    payloads: DataFrame, cursor: Cursor, offsets: list[int], page_size: int
+) -> DataFrame:
+    """Messages that go on from ``offsets``; ``until`` has the count and version ending the page."""
+    first_offset = F.lit(offsets).cast("array<bigint>")[F.col("topic_partition")]
+    return numbered_pages(payloads, "version", page_size, within=["topic_partition"]).select(
+        "topic_partition",
+        (first_offset + F.col("row_no") - 1).alias("topic_offset"),
         utc_now().alias("sent_at"),
         "payload",
         F.concat_ws("_", F.col("last_row_no") + cursor.messages, "last_value").alias("until"),
@@ -152,5 +185,17 @@ class _PageLog:
             stored += 1
         return Cursor(**self._cursors.read(stored - 1)) if stored else None
 
+    def next_offsets(self, cursor: Cursor, partitions: int) -> list[int]:
+        """The next offset of each partition; only after a run that broke off is the topic read."""
+        if partitions < 1:
+            raise ValueError(f"a topic has at least one partition, not {partitions}")
+        if cursor.offsets:
+            return cursor.offsets
+        ends = dict(self.topic.ends().collect()) if cursor.messages else {}
+        if not self.topic.folder.has(_LAYOUT):
+            self.topic.folder.create_json(_LAYOUT, {"partitions": len(ends) or partitions})
+        fixed = self.topic.folder.read_json(_LAYOUT)["partitions"]
+        return [ends.get(partition, 0) for partition in range(fixed)]
+
     def _page(self, number: int) -> Folder:
         return self.topic.folder / f"page_{number:010d}"

@@ -65,6 +65,10 @@ class FolderTopic:
             return messages
         return messages.repartition(cores, "topic_partition", "topic_offset")
 
+    def ends(self) -> DataFrame:
+        """Each ``topic_partition`` that has messages, with the offset after its last, ``end``."""
+        return self.read().groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("end"))
+
     def new_draft(self) -> Folder:
         """A place inside the topic, hidden from its readers, for messages not yet published."""
         return self.folder / f"_drafts/{unique_name('draft')}"
@@ -80,13 +84,12 @@ class FolderTopic:
 
         Each writing task feeds the topic partition of its own number, so nothing is shuffled.
         """
-        ends = self.read().groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("end"))
         numbered = payloads.select(
             F.spark_partition_id().alias("topic_partition"),
             F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK).alias("place"),
             "payload",
         )
-        messages = lookup_join(numbered, ends, ["topic_partition"]).select(
+        messages = lookup_join(numbered, self.ends(), ["topic_partition"]).select(
             "topic_partition",
             (or_default("end", 0) + F.col("place")).alias("topic_offset"),
             utc_now().alias("sent_at"),

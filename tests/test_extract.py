@@ -1,12 +1,15 @@
 """Paged extraction, and the jobs that take tables from their source into the lake."""
 
+from collections import defaultdict
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.paging import next_page, page_bounds
+from lakeferry.operators.wire import POSITION
 from lakeferry.plans.bootstrap import full_sync
 from lakeferry.plans.extract import Cursor, extract_changes, published_pages
 from lakeferry.plans.many_tables import TableConfig, sync_tables
@@ -46,7 +49,7 @@ def test_extraction_starts_at_the_mark_and_resumes_at_its_cursor(lake, source):
     full_sync(lake, ITEMS, source(a=100, b=127))
     changed = source(a=300, b=127, c=128, d=256)
     for _ in range(2):
-        assert extract_changes(lake, ITEMS, changed, page_size=2) == Cursor(2, 3, 300)
+        assert extract_changes(lake, ITEMS, changed, page_size=2, partitions=1) == Cursor(2, 3, 300)
     extract_changes(lake, ITEMS, source(a=300, b=301), page_size=2)
     assert published(lake) == [(0, 1, "c"), (1, 1, "d"), (2, 2, "a"), (3, 3, "b")]
 
@@ -66,12 +69,32 @@ def test_a_stop_between_page_and_cursor_loses_and_repeats_nothing(lake, source,
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Journal, "write", stop_at_second_cursor)
-        extract_changes(lake, ITEMS, rows, page_size=1)
+        extract_changes(lake, ITEMS, rows, page_size=1, partitions=1)
     assert published(lake) == [(0, 1, "a"), (1, 2, "b")]
     extract_changes(lake, ITEMS, rows, page_size=1)
     assert published(lake) == [(0, 1, "a"), (1, 2, "b"), (2, 3, "c")]
 
 
+def test_a_key_keeps_its_partition_and_offsets_have_no_gaps(lake, source, monkeypatch, any_scale):
+    states = [source(**{f"k{n}": 100 * run + n for n in range(40)}) for run in range(3)]
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Journal, "write", Mock(side_effect=InterruptedError))
+        extract_changes(lake, ITEMS, states[0], page_size=25, partitions=4)
+    for state in states:
+        cursor = extract_changes(lake, ITEMS, state, page_size=25)
+
+    content = F.json_tuple("payload", "id", "version")
+    messages = lake.topic(ITEMS.qualified_name).read().select(*POSITION, content)
+    versions, homes = defaultdict(list), set()
+    for partition, offset, key, version in sorted(messages.collect()):
+        assert offset == len(versions[partition])
+        versions[partition].append(int(version))
+        homes.add((key, partition))
+    assert (list(versions), len(homes), cursor.messages) == ([0, 1, 2, 3], 40, 120)
+    assert cursor.offsets == [len(sent) for sent in versions.values()]
+    assert all(sent == sorted(set(sent)) for sent in versions.values())
+
+
 def test_onboarding_again_carries_over_only_what_is_new(spark, lake, source):
     assert onboard(lake, ITEMS, source(a=1, b=2)).storage.commit().number == 0
     for _ in range(2):
