@@ -93,12 +93,14 @@ def extract_changes(
         at_cursor, at_bound = payloads.agg(_rows_at(cursor.version), _rows_at(bound)).first()
         if at_cursor == cursor.last_rows:
             payloads = rows_after(payloads, "version", cursor.version)
+    added = dict(payloads.groupBy("topic_partition").count().collect())
+    if not added:
+        return cursor
     draft = pages.topic.new_draft()
     paged = _paged_messages(payloads, cursor, offsets, page_size)
     paged.write.partitionBy("until").parquet(draft.uri)
 
     ends = [name.removeprefix("until=") for name in draft.names() if name.startswith("until=")]
-    added = dict(payloads.groupBy("topic_partition").count().collect()) if ends else {}
     total = cursor.messages + sum(added.values())
     offsets = [offset + added.get(partition, 0) for partition, offset in enumerate(offsets)]
     for messages, version in sorted(tuple(map(int, end.split("_"))) for end in ends):

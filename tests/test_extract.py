@@ -52,6 +52,7 @@ def test_extraction_starts_at_the_mark_and_resumes_at_its_cursor(lake, source):
         assert extract_changes(lake, ITEMS, changed, page_size=2, partitions=1) == Cursor(2, 3, 300)
     extract_changes(lake, ITEMS, source(a=300, b=301), page_size=2)
     assert published(lake) == [(0, 1, "c"), (1, 1, "d"), (2, 2, "a"), (3, 3, "b")]
+    assert len((lake.topic(ITEMS.qualified_name).folder / "_drafts").names()) == 2
 
 
 def test_rows_of_one_version_stay_on_one_page(lake, source):
