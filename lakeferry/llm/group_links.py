@@ -8,6 +8,9 @@ A group of several blocks takes two passes. In the first, every block also gets
 anchor members, through which a family of near copies comes together at linear cost. In the second,
 only the members outside the group's largest family meet the other blocks. Every pair is thus
 either tested or already connected.
+
+A member of many groups or tiles is reached in each of them, mostly from another root. Those edges
+are merged before they are returned, so that a family leaves about one edge for each member.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -45,7 +48,7 @@ def link_within_groups(
     blocks = F.least(F.ceil(F.sum(weight) / block_weight), F.count("*"))
     large = checkpointed(members.groupBy("group").agg(blocks.alias("blocks")).where("blocks > 1"))
     if not large.count():
-        return _link_tiles(members.withColumn("tile", F.lit(0)), neighbours).drop("group")
+        return _merged(_link_tiles(members.withColumn("tile", F.lit(0)), neighbours))
 
     count = or_default("blocks", 1)
     anchor = F.pmod(F.xxhash64("node", "group"), count * _MEMBERS_PER_ANCHOR) == 0
@@ -60,7 +63,7 @@ def link_within_groups(
     unsettled = checkpointed(marked.where(loose).groupBy("group").agg(blocks.alias("loose_blocks")))
     crossed = lookup_join(marked, unsettled, ["group"], "inner")
     second = _link_tiles(crossed.withColumn("tile", F.explode(_crossing_tiles(loose))), neighbours)
-    return first.union(second).drop("group")
+    return _merged(first.union(second))
 
 
 def _below(count: Column) -> Column:
@@ -133,3 +136,37 @@ def _spanning_forest(count: int, linked: Callable) -> Iterator[tuple[int, int]]:
             reached, unreached = unreached[near].tolist(), unreached[~near]
             frontier.extend(reached)
             yield from ((member, root) for member in reached)
+
+
+def _merged(edges: DataFrame) -> DataFrame:
+    """Edges that connect the same nodes, with each batch of ``edges`` reduced to stars.
+
+    The edges of a node are brought together, so its roots become one. Those of a root stay spread.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.stack([values.to_numpy() for values in batch.columns])
+            yield pa.record_batch(_stars(ends), names=["node", "root"])
+
+    return (
+        edges.select("node", "root")
+        .repartition("node")
+        .sortWithinPartitions("node")
+        .mapInArrow(merge, "node long, root long")
+        .distinct()
+    )
+
+
+def _stars(ends: np.ndarray) -> list[np.ndarray]:
+    """From the two rows of ``ends``, the nodes that reach a lesser one, and the least for each."""
+    nodes, numbers = np.unique(ends.ravel(), return_inverse=True)
+    numbers = numbers.reshape(ends.shape)
+    least = np.arange(len(nodes))
+    while (numbers[0] != numbers[1]).any():
+        np.minimum.at(least, numbers.max(axis=0), numbers.min(axis=0))
+        while (least != least[least]).any():
+            least = least[least]
+        numbers = least[numbers]
+    roots = nodes[least]
+    return [nodes[nodes != roots], roots[nodes != roots]]

@@ -5,12 +5,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakeferry.llm.components import connected_components
+from lakeferry.llm.group_links import link_within_groups
 from lakeferry.llm.hamming_join import signature_clusters
 from lakeferry.llm.minhash import SignatureLayout, shingle_set
 from lakeferry.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from lakeferry.llm.queries import near_duplicates
+from lakeferry.session import changed_settings
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, edited, prose, with_extras
 from tests.support import bag, rows_of
 
@@ -69,6 +72,33 @@ def test_a_family_far_larger_than_a_block_loses_no_link(texts):
     assert rows_of(found) == bag(*groups_of(list(enumerate(samples)), 2))
 
 
+@pytest.mark.parametrize("block_rows", [16, 2048])
+def test_a_family_in_many_groups_leaves_about_one_edge_for_each_member(make, block_rows):
+    def all_linked(payloads):
+        return lambda one, others: np.ones(len(others), bool)
+
+    chance = random.Random(1)
+    rows = [(group, node, 0) for group in range(100) for node in chance.sample(range(400), 60)]
+    members = make("group long, node long, payload long", *rows)
+    edges = list(rows_of(link_within_groups(members, all_linked, F.lit(1), block_rows)))
+    assert least_reachable(400, edges) == [0] * 400
+    assert len(edges) < 1.2 * 400
+
+
+def test_chains_through_many_groups_survive_merging_in_small_batches(spark, make):
+    def adjacent(places):
+        return lambda one, others: abs(np.array(places)[others] - places[one]) == 1
+
+    nodes = random.Random(1).sample(range(300), 300)
+    starts = [start for start in range(0, 298, 2) if start % 100 != 98]
+    rows = [(start, nodes[at], at) for start in starts for at in range(start, start + 3)]
+    links = [(nodes[at], nodes[at + 1]) for start in starts for at in (start, start + 1)]
+    members = make("group long, node long, payload long", *rows)
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 64}):
+        edges = rows_of(link_within_groups(members, adjacent, F.lit(1), 2048))
+    assert least_reachable(300, edges) == least_reachable(300, links)
+
+
 def test_odd_rows_short_texts_and_the_exact_threshold(make, any_scale):
     words = prose(9, 15).split()
     rows = [
