@@ -21,15 +21,16 @@ from lakeferry.llm.documents import content_address, match_rows, whole_text
 from lakeferry.llm.identifiers import IDENTIFIERS, Identifier, find_identifiers
 from lakeferry.llm.spans import (
     apart_from,
-    find_spans,
     in_order,
     let,
     or_no_spans,
+    pick_spans,
     placeholder,
     replace_spans,
     span_texts,
 )
 from lakeferry.operators.joins import lookup_join
+from lakeferry.operators.key_set import KeySet
 from lakeferry.workspace import checkpointed
 
 TERM_KIND = "term"
@@ -47,12 +48,12 @@ def stem(length: int) -> Callable[[Column], Column]:
 class Policy:
     """What is protected, and how much may be disclosed.
 
-    A term is judged only if at least ``min_support`` documents show it with the entity: what one
-    document alone says cannot be learnt elsewhere. ``generalisations`` map a lower-cased term to
-    ever broader ones, or to null where they know none.
+    A term is judged only if at least ``min_support`` documents show it with the entity, so only 1
+    protects the entities of a single document from their terms. ``generalisations`` map a
+    lower-cased term to ever broader ones, or to null where they know none.
 
     With ``everywhere``, a term that discloses any entity is also hidden in the texts that lack the
-    entity, where it could still point a reader to it. That shuffles every distinct text.
+    entity, where it could still point a reader to it. That reads every text once more.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
@@ -66,6 +67,10 @@ class Policy:
             raise ValueError("give identifiers, and a max_disclosure between 0 and 1")
 
 
+# Judges the terms around every entity, however rare, and hides the revealing ones in every text.
+FULL_PROTECTION = Policy(min_support=1, everywhere=True)
+
+
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """``docs`` with the ``spans`` to hide, each with its ``replacement``, and ``sanitised_text``.
 
@@ -74,18 +79,24 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     row counts as a document in the statistics, repeated ones each time. An entity that all
     documents have carries no information, so no term discloses it.
     """
-    holders = _texts_to_sanitise(docs, policy)
-    terms = _term_spans(holders, _unsafe_forms(holders, docs, policy), policy)
-
-    named = F.transform("identifiers", lambda s: s.withField("replacement", placeholder(s)))
-    kinds = [*(each.kind for each in policy.identifiers), TERM_KIND]
-    revealing = apart_from(or_no_spans("terms"), F.col("identifiers"))
-    edits = holders.join(terms, "blob", "left").select(
-        "blob", in_order(F.concat(named, revealing), kinds).alias("spans")
+    holders = _holders(docs, policy)
+    terms = _revealing_terms(holders, docs, policy)
+    edits = holders.join(terms, "blob", "full").select(
+        "blob", F.struct(or_no_spans("identifiers").alias("identifiers"), "terms").alias("spans")
     )
     found = match_rows(docs, checkpointed(edits), {"blob": content_address()})
+    spans = _spans_to_hide(F.col("spans.identifiers"), F.col("spans.terms"), policy)
     clean = replace_spans(F.col("text"), F.col("spans"), lambda span: span["replacement"])
-    return found.withColumns({"spans": or_no_spans("spans"), "sanitised_text": clean})
+    return found.withColumn("spans", or_no_spans(spans)).withColumn("sanitised_text", clean)
+
+
+def _spans_to_hide(identifiers: Column, terms: Column, policy: Policy) -> Column:
+    """The spans of a text's ``identifiers`` and numbered ``terms``, with their replacements."""
+    named = F.transform(identifiers, lambda s: s.withField("replacement", placeholder(s)))
+    places = let(terms["number"], lambda at: pick_spans(F.col("text"), TERM_KIND, _TERM, at))
+    revealing = F.transform(places, lambda s, i: s.withField("replacement", terms[i]["safe"]))
+    kinds = [*(each.kind for each in policy.identifiers), TERM_KIND]
+    return in_order(F.concat(named, apart_from(revealing, identifiers)), kinds)
 
 
 def _forms(term: Column, policy: Policy) -> Column:
@@ -99,13 +110,13 @@ def _forms_in(text: Column, policy: Policy) -> Column:
     return F.array_distinct(forms)
 
 
-def _texts_to_sanitise(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Each such text once, with its ``copies``, ``identifiers`` and their values, ``entities``."""
+def _holders(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each text with ``identifiers`` once, with their values, ``entities``, and its ``copies``."""
     spans = find_identifiers(whole_text(), policy.identifiers)
     # Unlike a filter, the generator does not make Spark search the text a second time.
     if_any = F.explode(F.filter(F.array(spans), lambda found: F.size(found) > 0))
     holders = (
-        docs.select("text", (spans if policy.everywhere else if_any).alias("identifiers"))
+        docs.select("text", if_any.alias("identifiers"))
         .groupBy(content_address().alias("blob"))
         .agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("text", "identifiers")))
     )
@@ -113,17 +124,25 @@ def _texts_to_sanitise(docs: DataFrame, policy: Policy) -> DataFrame:
     return checkpointed(holders.withColumn("entities", F.array_distinct(values)))
 
 
-def _unsafe_forms(holders: DataFrame, docs: DataFrame, policy: Policy) -> DataFrame:
-    """The ``blob`` of each text with every ``form`` of its terms that it must not show."""
+def _revealing_terms(holders: DataFrame, docs: DataFrame, policy: Policy) -> DataFrame:
+    """For each text with ``terms`` to hide, the ``number`` and the ``safe`` form of each."""
     contexts = _contexts(holders, policy)
     disclosing = _disclosing_forms(contexts, docs, policy)
     if policy.everywhere:
-        shown = holders.select("blob", F.explode(_forms_in(F.col("text"), policy)).alias("form"))
-        telling = checkpointed(disclosing.select("form").distinct())
-        unsafe = lookup_join(shown, telling, ["form"], "semi")
+        unsafe = checkpointed(disclosing.select("form").distinct())
+        replacements = checkpointed(_replacements(unsafe, policy))
+        shown = _occurrences(docs.select(content_address().alias("blob"), "text"))
+        # Harmless terms are sifted out where the texts lie, also if the others are too many to
+        # be broadcast.
+        suspects = checkpointed(KeySet.measure(replacements.select("term")).candidates(shown))
+        hidden = lookup_join(suspects, replacements, ["term"], "inner")
     else:
-        unsafe = lookup_join(contexts, disclosing, ["cohort", "form"], "semi")
-    return checkpointed(unsafe.select("blob", "form").distinct())
+        exposed = lookup_join(contexts, disclosing, ["cohort", "form"], "semi")
+        unsafe = checkpointed(exposed.select("blob", "form").distinct())
+        shown = _occurrences(holders.join(unsafe, "blob", "semi"))
+        hidden = shown.join(_replacements(unsafe, policy, "blob"), ["blob", "term"])
+    terms = F.sort_array(F.collect_set(F.struct("number", "safe")))
+    return hidden.groupBy("blob").agg(terms.alias("terms"))
 
 
 def _contexts(holders: DataFrame, policy: Policy) -> DataFrame:
@@ -173,30 +192,19 @@ def _disclosing_forms(contexts: DataFrame, docs: DataFrame, policy: Policy) -> D
     )
 
 
-def _term_spans(holders: DataFrame, unsafe: DataFrame, policy: Policy) -> DataFrame:
-    """For each text with ``unsafe`` forms, the spans of those ``terms`` with their replacements."""
-    text = F.col("text")
-    places = let(
-        find_spans(text, TERM_KIND, _TERM),
-        lambda spans: F.arrays_zip(spans.alias("span"), span_texts(text, spans).alias("term")),
-    )
-    occurrences = holders.join(unsafe, "blob", "semi").select("blob", F.inline(places))
-    return (
-        occurrences.withColumn("term", F.lower("term"))
-        .join(_replacements(unsafe, policy), ["blob", "term"])
-        .groupBy("blob")
-        .agg(F.collect_list(F.col("span").withField("replacement", F.col("safe"))).alias("terms"))
-    )
+def _occurrences(texts: DataFrame) -> DataFrame:
+    """The ``blob`` of each text with every lower-cased ``term`` and its ``number`` in the text."""
+    terms = F.posexplode(F.regexp_extract_all("text", F.lit(_TERM), 0)).alias("number", "term")
+    return texts.select("blob", terms).withColumn("term", F.lower("term"))
 
 
-def _replacements(unsafe: DataFrame, policy: Policy) -> DataFrame:
-    """For each text and unsafe ``term``, its narrowest generalisation that is ``safe`` there."""
+def _replacements(unsafe: DataFrame, policy: Policy, *scope: str) -> DataFrame:
+    """For each unsafe ``term`` of a ``scope``, its narrowest generalisation that is ``safe``."""
     forms = F.posexplode(_forms(F.col("term"), policy)).alias("level", "form")
+    choices = unsafe.withColumnRenamed("form", "term").select("*", forms)
     safe_level = F.when(F.col("unsafe").isNull() & F.col("form").isNotNull(), F.col("level"))
     return (
-        unsafe.withColumnRenamed("form", "term")
-        .select("*", forms)
-        .join(unsafe.withColumn("unsafe", F.lit(True)), ["blob", "form"], "left")
-        .groupBy("blob", "term")
+        lookup_join(choices, unsafe.withColumn("unsafe", F.lit(True)), [*scope, "form"])
+        .groupBy(*scope, "term")
         .agg(or_default(F.min_by("form", safe_level), REMOVED).alias("safe"))
     )

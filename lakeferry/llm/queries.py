@@ -19,7 +19,7 @@ from lakeferry.llm.licenses import LICENSE_NAMES, find_notices
 from lakeferry.llm.main_text import extract_main_text
 from lakeferry.llm.near_duplicates import Similarity, near_duplicate_groups
 from lakeferry.llm.phrase_index import PhraseIndex
-from lakeferry.llm.pii import sanitise
+from lakeferry.llm.pii import FULL_PROTECTION, sanitise
 from lakeferry.llm.secrets import GENERIC_RULES, SecretLedger
 from lakeferry.llm.sharding import assign_shards, stored_size
 from lakeferry.llm.spans import of_kinds, span_list
@@ -50,8 +50,11 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Locate the identifiers in every document, and the terms that would give them away."""
-    found = sanitise(read_spread(spark, sf_dir, "documents"))
+    """Locate the identifiers in every document, and the terms that would give them away.
+
+    Every identifier is protected, however rare, and its revealing terms are found in all texts.
+    """
+    found = sanitise(read_spread(spark, sf_dir, "documents"), FULL_PROTECTION)
     return found.select("doc_id", *_span_report("spans", [each.kind for each in IDENTIFIERS]))
 
 

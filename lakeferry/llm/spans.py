@@ -45,26 +45,35 @@ def find_spans(
     A match whose text ``accept`` refuses is dropped, and no shorter one is tried in its place.
     """
 
-    def locate(matches: Column, gaps: Column) -> Column:
-        def ends(size: Callable[[Column], Column]) -> Column:
-            return _running(F.transform(matches, lambda match, i: size(gaps[i]) + size(match)), add)
-
-        def span(match: Column, end: Column, end_byte: Column) -> Column:
-            start, start_byte = end - F.length(match), end_byte - F.octet_length(match)
-            found = F.struct(F.lit(kind), start, end, start_byte, end_byte)
-            return F.when(accept(match), found) if accept else found
-
-        both = F.arrays_zip(ends(F.length).alias("chars"), ends(F.octet_length).alias("bytes"))
-        spans = F.transform(both, lambda end, i: span(matches[i], end["chars"], end["bytes"]))
-        return F.array_compact(spans).cast(SPANS_TYPE)
-
     def locate_any(matches: Column) -> Column:
-        located = let(F.split(text, pattern), lambda gaps: locate(matches, gaps))
+        located = let(F.split(text, pattern), lambda gaps: _located(kind, matches, gaps, accept))
         return or_no_spans(F.when(F.size(matches) > 0, located))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
 
 
+def pick_spans(text: Column, kind: str, pattern: str, numbers: Column) -> Column:
+    """Those spans of :func:`find_spans` that have the ascending ``numbers``, counted from 0.
+
+    All that lies between two of them is measured in one piece, so other matches cost little.
+    """
+
+    def locate(matches: Column, gaps: Column) -> Column:
+        def passed_over(number: Column, index: Column) -> Column:
+            done = or_default(F.get(numbers, index - 1) + 1, 0)
+            others = F.slice(matches, done + 1, number - done)
+            return F.array_join(F.concat(others, F.slice(gaps, done + 1, number - done + 1)), "")
+
+        def place(picked: Column) -> Column:
+            return let(F.transform(numbers, passed_over), lambda rest: _located(kind, picked, rest))
+
+        return let(F.transform(numbers, lambda number: matches[number]), place)
+
+    matches, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
+    located = let(matches, lambda found: let(gaps, lambda around: locate(found, around)))
+    return or_no_spans(F.when(F.size(numbers) > 0, located))
+
+
 def in_order(spans: Column, kinds: Sequence[str]) -> Column:
     """``spans`` by their start, and then by the place of their kind in ``kinds``."""
 
@@ -144,6 +153,24 @@ def with_new_text(docs: DataFrame, text: Column) -> DataFrame:
     return rows.withColumn("text", F.col(new)).drop(new)
 
 
+def _located(
+    kind: str, matches: Column, gaps: Column, accept: Callable[[Column], Column] | None = None
+) -> Column:
+    """The spans of ``matches``, given the ``gaps`` that precede each of them."""
+
+    def ends(size: Callable[[Column], Column]) -> Column:
+        return _running(F.transform(matches, lambda match, i: size(gaps[i]) + size(match)), add)
+
+    def span(match: Column, end: Column, end_byte: Column) -> Column:
+        start, start_byte = end - F.length(match), end_byte - F.octet_length(match)
+        found = F.struct(F.lit(kind), start, end, start_byte, end_byte)
+        return F.when(accept(match), found) if accept else found
+
+    both = F.arrays_zip(ends(F.length).alias("chars"), ends(F.octet_length).alias("bytes"))
+    spans = F.transform(both, lambda end, i: span(matches[i], end["chars"], end["bytes"]))
+    return F.array_compact(spans).cast(SPANS_TYPE)
+
+
 def _cut(data: Column, start: Column, end: Column) -> Column:
     return data.substr(start + 1, end - start).cast("string")
 

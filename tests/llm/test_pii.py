@@ -5,13 +5,16 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.llm.identifiers import Identifier, find_identifiers
-from lakeferry.llm.pii import Policy, sanitise
+from lakeferry.llm.pii import FULL_PROTECTION, Policy, sanitise
 from lakeferry.llm.queries import personal_data_spans
 from lakeferry.llm.spans import span_list
-from tests.llm.samples import ODD_ROWS, sha256, with_extras
+from lakeferry.operators.joins import BROADCAST_SETTING
+from lakeferry.session import changed_settings
+from tests.llm.samples import ODD_ROWS, sha256, stored, with_extras
 from tests.support import bag, plan_of, rows_of
 
 
@@ -45,26 +48,31 @@ def listed(spans) -> str:
     return ",".join(":".join(map(str, span)) for span in spans)
 
 
-def all_spans(texts: list[str]) -> list[str]:
-    """The spans of each text under the default policy, from the counts of all pairs."""
-    terms = [set(re.findall(r"[^\W_]+", text.lower())) for text in texts]
+def all_spans(texts: list[str], min_support: int = 2, everywhere: bool = False) -> list[str]:
+    """The spans of each text under such a policy, from the counts of all pairs."""
+    terms = [set(map(str.lower, re.findall(r"[^\W_]+", text))) for text in texts]
     entities = [{text[a:b].lower() for _, a, b in identifiers_of(text)} for text in texts]
     n_term = Counter(term for found in terms for term in found)
     n_entity = Counter(entity for found in entities for entity in found)
     n_both = Counter((c, t) for cs, ts in zip(entities, terms) for c in cs for t in ts)
 
     def discloses(entity: str, term: str) -> bool:
-        if n_both[entity, term] < 2:
+        if n_both[entity, term] < min_support:
             return False
         mutual = math.log(n_both[entity, term] * len(texts) / (n_entity[entity] * n_term[term]))
         return mutual > 0.9 * math.log(len(texts) / n_entity[entity])
 
+    telling = {term for entity, term in n_both if everywhere and discloses(entity, term)}
+
+    def hidden(term: str, own: set[str]) -> bool:
+        return term in telling or any(discloses(entity, term) for entity in own)
+
     def spans_of(text: str, own: set[str]) -> str:
         base = identifiers_of(text)
         added = [
             ("term", *match.span())
             for match in re.finditer(r"[^\W_]+", text)
-            if any(discloses(entity, match[0].lower()) for entity in own)
+            if hidden(match[0].lower(), own)
             and not any(start < match.end() and match.start() < end for _, start, end in base)
         ]
         return listed(sorted(base + added, key=lambda span: span[1]))
@@ -78,7 +86,7 @@ def test_the_corpus_matches_the_brute_force_count(spark, folder, corpus):
         counts = Counter(kind for kind, _, _ in base)
         return doc_id, *(counts[kind] for kind in KINDS), sha256(listed(base)), spans
 
-    spans = all_spans([text for _, text in corpus])
+    spans = all_spans([text for _, text in corpus], min_support=1, everywhere=True)
     found = personal_data_spans(spark, folder)
     assert any("term" in listing for listing in spans)
     assert not re.search("Python|Arrow|Pandas", plan_of(found))
@@ -122,6 +130,38 @@ def test_a_revealing_term_can_be_hidden_where_its_entity_is_absent(texts, any_sc
     )
 
 
+def test_the_job_protects_an_entity_of_one_document_in_every_text(spark, texts, tmp_path):
+    docs = texts("ask Zyxa Quill at zy@example.org", "ask Zyxa", *["ask at"] * 1100)
+    found = personal_data_spans(spark, stored(tmp_path, documents=docs))
+    assert rows_of(found, "doc_id", "spans") == bag(
+        (0, "term:4:8,term:9:14,email:18:32"),
+        (1, "term:4:8"),
+        *((doc_id, "") for doc_id in range(2, 1102)),
+    )
+
+
+@pytest.mark.parametrize("limit", [2**20, 128, -1], ids=["broadcast", "filtered", "shuffled"])
+def test_full_protection_is_the_same_however_the_terms_reach_the_texts(spark, texts, limit):
+    plain = ["ask at the market"] * 60_000
+    copies = ["😀 é, ask ZYXA… Marlow zyxa"] * 2
+    docs = texts("Zyxa at Marlow: zy@example.org", *copies, "", None, *plain)
+    with changed_settings(spark, {BROADCAST_SETTING: limit}):
+        result = rows_of(sanitise(docs, FULL_PROTECTION), "sanitised_text")
+    assert result == bag(
+        ["[REMOVED] at mar*: [EMAIL]"],
+        *[["😀 é, ask [REMOVED]… mar* [REMOVED]"]] * 2,
+        *([text] for text in ["", None, *plain]),
+    )
+
+
+def test_full_protection_of_odd_rows_matches_the_brute_force_count(odd_docs):
+    result = sanitise(with_extras(odd_docs, "terms", "Spans"), FULL_PROTECTION)
+    spans = all_spans([text or "" for _, text, _ in ODD_ROWS], min_support=1, everywhere=True)
+    assert rows_of(result.select("doc_id", "terms", span_list("spans"))) == bag(
+        *((row[0], "terms", listing) for row, listing in zip(ODD_ROWS, spans))
+    )
+
+
 def test_a_policy_names_its_own_entities_and_hierarchy(texts):
     regions = F.create_map(*map(F.lit, ["lyon", "france", "nice", "france"]))
     policy = Policy([Identifier("name", "Jo Doe")], generalisations=[lambda term: regions[term]])
