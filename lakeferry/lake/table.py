@@ -17,9 +17,11 @@ from lakeferry.lake.pending import Backlog, first_home_sql, grown_backlogs, merg
 from lakeferry.operators.joins import broadcast_limit, join_on
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.merge import PartitionedMerge
+from lakeferry.operators.precombine import Precombine
 from lakeferry.operators.projection import conform, numeric_version, times_as_text, zoneless_times
 from lakeferry.sources.catalog import CatalogTable
 from lakeferry.sources.dataset import Dataset
+from lakeferry.sources.parquet import is_file_scan
 from lakeferry.sources.sql import query_over
 from lakeferry.sources.versioned import ROWS, Commit, VersionedTable
 from lakeferry.spec import MergeRule, TableSpec, TableType
@@ -80,11 +82,14 @@ class LakeTable:
         """Replace the whole table by ``rows``; repeated keys stay unless ``precombine`` is set."""
         start = replace(self.storage.commit(-1), number=self.storage.commit().number)
         rows = self.prepared(rows, start)
-        if precombine or self.spec.hard_delete:
-            rows = self._newest(rows)
-        datasets = {ROWS: start.rows.plus(self._kept(rows), self.spec.key)}
         if self.spec.hard_delete:
+            rows = self._newest(rows)
+            datasets = {ROWS: start.rows.plus(self._kept(rows), self.spec.key)}
             datasets[DELETED] = self._with_deletions(start, rows)
+        elif precombine:
+            datasets = {ROWS: self._plus_newest(start.rows, rows)}
+        else:
+            datasets = {ROWS: start.rows.plus(rows, self.spec.key)}
         properties = {LOADED_AT: start.number + 1, **(properties or {})}
         return self.publish(start, "load", datasets, properties)
 
@@ -99,7 +104,8 @@ class LakeTable:
 
         Columns match by name: missing ones are null, and new ones are added to the table. A value
         that does not fit its stored type fails the upsert. The changes are read once, so a source
-        that is costly or still moving does no harm; ``stable`` ones are spared that copy.
+        that is costly or still moving does no harm; ``stable`` ones are spared that copy. Only
+        plain files that fill an empty table are read again, to save a shuffle.
         """
         base = self._latest()
         changes = self.prepared(changes, base)
@@ -198,6 +204,15 @@ class LakeTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.spec.key, [*self.rank(rows), self.spec.partition])
 
+    def _plus_newest(self, dataset: Dataset, rows: DataFrame) -> Dataset:
+        """Add the newest row of each key; those of plain files can do with a single shuffle."""
+        spec = self.spec
+        if is_file_scan(rows):
+            newest = Precombine(rows, spec.key, [*self.rank(rows), spec.partition], spec.partition)
+            if newest.pays_off:
+                return dataset.plus_sorted(newest.sorted_rows())
+        return dataset.plus(self._newest(rows), spec.key)
+
     def _in_first_homes(self, newest: DataFrame, changes: DataFrame) -> DataFrame:
         """Put each key into the partition where the first of several batches would have left it."""
         first = F.max(F.expr(first_home_sql(self.spec, self._rank_sql(changes.schema))))
@@ -271,10 +286,12 @@ class LakeTable:
         """Write the partitions that ``changes`` affect and return the datasets that differ."""
         spec = self.spec
         rows, newest = base.rows.widened(changes.schema), self._newest(changes)
-        if not spec.move_partition and self.pending(base).folders:
+        rehomed = not spec.move_partition and bool(self.pending(base).folders)
+        if rehomed:
             newest, stable = self._in_first_homes(newest, changes), False
         if not rows.folders and not spec.hard_delete:
-            return {ROWS: rows.plus(newest, spec.key)}
+            filled = rows.plus(newest, spec.key) if rehomed else self._plus_newest(rows, changes)
+            return {ROWS: filled}
 
         # Hard deletes read the newest rows twice, and both readings must break ties alike.
         if not stable or spec.hard_delete:

@@ -106,6 +106,10 @@ class Dataset:
         """
         return self._written(self._rebalanced(rows), sort_by)
 
+    def plus_sorted(self, rows: DataFrame) -> "Dataset":
+        """Like :meth:`plus`, for rows that are in order of their partition and need no shuffle."""
+        return self._saved(rows)
+
     def replacing(self, rows: DataFrame) -> "Dataset":
         """Write ``rows`` in place of the partitions that they fall into."""
         written = self.only(()).plus(rows)
@@ -146,7 +150,10 @@ class Dataset:
         order = [quoted(name) for name in (*levels, *sort_by)]
         if order:
             rows = _blank_as_null(rows, levels).sortWithinPartitions(*order)
+        return widened._saved(rows)
 
+    def _saved(self, rows: DataFrame) -> "Dataset":
+        widened, levels = self.widened(rows.schema), self._levels()
         write = f"{WRITE_COLUMN}=w{uuid.uuid4().hex}"
         target = Folder(self.spark, f"{self.root}/{write}")
         writer = rows.write.option("compression", "snappy")

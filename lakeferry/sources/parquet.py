@@ -21,6 +21,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def is_file_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` are just filtered and projected from files, and so safe to read again."""
+    plan = source = rows._jdf.queryExecution().optimizedPlan()
+    while source.nodeName() in ("Project", "Filter"):
+        source = source.child()
+    is_table = source.nodeName() == "LogicalRelation"
+    return is_table and plan.deterministic() and bool(rows.inputFiles())
+
+
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Like :func:`read_table`, for work on each row that costs far more than moving it.
 

@@ -12,7 +12,8 @@ from lakeferry import Lake
 from lakeferry.operators.joins import BROADCAST_SETTING
 from lakeferry.operators.sliced_window import SLICE_SETTING
 from lakeferry.session import build_session, changed_settings
-from tests.support import build_rows
+from lakeferry.sources.dataset import Dataset
+from tests.support import build_rows, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +53,19 @@ def lake(spark) -> Lake:
     return Lake.temporary(spark)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of the rows that tables write during a test, in order."""
+    plans, save = [], Dataset._saved
+
+    def note_and_save(dataset, rows):
+        plans.append(plan_of(rows))
+        return save(dataset, rows)
+
+    monkeypatch.setattr(Dataset, "_saved", note_and_save)
+    return plans
+
+
 @pytest.fixture
 def at_scale(spark) -> Iterator[None]:
     """Treat a few rows as if they were many: no measured side is broadcast, and keys are sliced."""

@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
@@ -60,6 +61,11 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffles_of(plan: str, name: str) -> int:
+    """How many shuffles of a plan carry the named column."""
+    return len(re.findall(rf"\(\d+\) Exchange\nInput .*\b{name}#", plan))
+
+
 def run_sql(folder: Path | str, text: str) -> pa.Table:
     """Run DuckDB's SQL over a folder of Parquet tables."""
     with duckdb.connect() as database:
