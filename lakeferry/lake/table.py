ingest_change_log_table: find a log's redeliveries before moving whole rows

Symptom: Ingesting a 0.03 GB log wrote and read 306 MB of shuffle, 180 MB of it in the stream.
Evidence: The stream shuffled every whole row by key (118 MB) although half were stored already, then the new ones again by month (56 MB).
Fix: Decide from the key, rank and month columns, drop redeliveries, and shuffle only new rows, once. Where redeliveries are too many for that, their join reuses the shuffle that drops repeats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1291 -> 1384 s, shuffle 4.37 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.46 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 4096 -> 3669 s, shuffle 26.35 -> 15.31 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 8.98 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 1347 -> 1067 s, shuffle 4.37 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.46 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -204,10 +204,10 @@ class LakeTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.spec.key, [*self.rank(rows), self.spec.partition])
 
-    def _plus_newest(self, dataset: Dataset, rows: DataFrame) -> Dataset:
-        """Add the newest row of each key; those of plain files can do with a single shuffle."""
+    def _plus_newest(self, dataset: Dataset, rows: DataFrame, stable: bool = False) -> Dataset:
+        """Add the newest row of each key; plain files and ``stable`` rows may save a shuffle."""
         spec = self.spec
-        if is_file_scan(rows):
+        if stable or is_file_scan(rows):
             newest = Precombine(rows, spec.key, [*self.rank(rows), spec.partition], spec.partition)
             if newest.pays_off:
                 return dataset.plus_sorted(newest.sorted_rows())
@@ -292,6 +292,8 @@ class LakeTable:
         if not rows.folders and not spec.hard_delete:
             filled = rows.plus(newest, spec.key) if rehomed else self._plus_newest(rows, changes)
             return {ROWS: filled}
+        if spec.rule is MergeRule.INSERT_ONLY and not (spec.hard_delete or rehomed):
+            return self._extended_log(base, changes, stable)
 
         # Hard deletes read the newest rows twice, and both readings must break ties alike.
         if not stable or spec.hard_delete:
@@ -316,11 +318,29 @@ class LakeTable:
             return {ROWS: merged, DELETED: self._with_deletions(base, incoming)}
         return {ROWS: merged}
 
+    def _extended_log(self, base: Commit, changes: DataFrame, stable: bool) -> dict[str, Dataset]:
+        """Add the rows that a log lacks; no whole row is shuffled before those are known."""
+        rows, versions = base.rows.widened(changes.schema), changes
+        if not stable:
+            changes = checkpointed(changes)
+            versions = checkpointed(self._newest(self._deciding_columns(changes)))
+        merge = self._merge(base, versions)
+        if not merge.touched_partitions():
+            return {} if rows == base.rows else {ROWS: rows}
+        if merge.few_exceptions:
+            return {ROWS: self._plus_newest(rows, merge.incoming(changes), stable=True)}
+        # Many redeliveries need a join, which shares its shuffle with the reduction by key.
+        return {ROWS: rows.plus(merge.incoming(self._newest(changes)), self.spec.key)}
+
+    def _deciding_columns(self, rows: DataFrame, *more: str) -> DataFrame:
+        """``rows`` cut down to their key, rank and partition, and to what they have of ``more``."""
+        needed = [*self.spec.roles, *self._tie_breakers(), COMMIT_COLUMN, *more]
+        names = [name for name in rows.columns if name.lower() in map(str.lower, needed)]
+        return rows.select(*map(quoted, names))
+
     def _with_deletions(self, base: Commit, rows: DataFrame) -> Dataset:
         """Remember the keys that ``rows`` delete, so that no stale change brings one back."""
-        needed = [*self.spec.roles, *self._tie_breakers(), COMMIT_COLUMN, CAPTURED]
-        names = [name for name in rows.columns if name.lower() in map(str.lower, needed)]
-        deletions = rows.where(is_tombstone()).select(*map(quoted, names))
+        deletions = self._deciding_columns(rows.where(is_tombstone()), CAPTURED)
         known = base.datasets.get(DELETED) or self.storage.new_dataset(DELETED, None)
         return known.plus(deletions)
 

@@ -1,11 +1,12 @@
 """Keyed merges of a batch of changes into stored rows. Null is a key value like any other."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import ColumnOrName, column, or_default, sort_key
+from lakeferry.functions.columns import ColumnOrName, all_of, column, or_default, sort_key
 from lakeferry.functions.partitions import partition_name, partition_names
 from lakeferry.operators.joins import fits_in_broadcast, join_on
 from lakeferry.operators.key_set import KeySet
@@ -91,19 +92,34 @@ class PartitionedMerge:
         replacing = self._verdicts.where("_wins AND size(_stored_in) > 0")
         return self._changed.subset(replacing.select(*self._key))
 
+    @cached_property
+    def few_exceptions(self) -> bool:
+        """Whether :meth:`incoming` needs no shuffle, because few keys lose or are held back."""
+        return self._changed.small or fits_in_broadcast(self._exceptions())
+
     def incoming(self, best_changes: DataFrame) -> DataFrame:
         """Of the best change of each key, those that win, each with the partition it goes to."""
-        exceptions = self._verdicts.where("NOT _wins OR _held_back")
-        exceptions = exceptions.select(*self._key, "_wins", "_goes_to")
-        small = self._changed.small or fits_in_broadcast(exceptions)
+        key, exceptions = self._key, self._exceptions()
+        if self.few_exceptions or _has_null_key(exceptions, key):
+            judged = _with_facts(best_changes, exceptions, key, self.few_exceptions)
+        else:
+            # Unlike the comparison that lets nulls match, "=" reuses an earlier shuffle by key.
+            judged = join_on(best_changes, exceptions, key, "left", nulls_match=False)
         home = F.when(F.col("_wins"), F.col("_goes_to")).otherwise(column(self._partition))
         return (
-            _with_facts(best_changes, exceptions, self._key, small)
-            .where("_wins IS NOT FALSE")
+            judged.where("_wins IS NOT FALSE")
             .withColumn(self._partition, home)
             .drop("_wins", "_goes_to")
         )
 
+    def _exceptions(self) -> DataFrame:
+        exceptions = self._verdicts.where("NOT _wins OR _held_back")
+        return exceptions.select(*self._key, "_wins", "_goes_to")
+
+
+def _has_null_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    return not rows.where(~all_of(column(part).isNotNull() for part in key)).isEmpty()
+
 
 def _verdicts(
     stored: DataFrame,
