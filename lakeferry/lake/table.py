@@ -105,7 +105,7 @@ class LakeTable:
         Columns match by name: missing ones are null, and new ones are added to the table. A value
         that does not fit its stored type fails the upsert. The changes are read once, so a source
         that is costly or still moving does no harm; ``stable`` ones are spared that copy. Only
-        plain files that fill an empty table are read again, to save a shuffle.
+        plain files may be read again, where that saves a shuffle.
         """
         base = self._latest()
         changes = self.prepared(changes, base)
@@ -234,7 +234,9 @@ class LakeTable:
     ) -> Commit:
         """Add to the pending changes and, in the same commit, compact what is due."""
         spec, rows = self.spec, base.rows.widened(changes.schema)
-        added = self.pending(base).only(()).plus(changes, spec.key)
+        empty = self.pending(base).only(())
+        write = empty.plus_copied if is_file_scan(changes) else empty.plus
+        added = write(changes, spec.key)
         if not added.folders and rows == base.rows:
             return self.publish(base, "upsert", {}, properties)
         pending = self.pending(base).union(added)

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeferry.functions.columns import column, quoted, type_of
-from lakeferry.functions.partitions import check_partition_count
+from lakeferry.functions.partitions import (
+    MAX_PARTITIONS,
+    check_partition_count,
+    in_partitions,
+    partition_name,
+)
 from lakeferry.operators.projection import no_rows
 from lakeferry.session import many_folders, parallelism
 from lakeferry.sources.files import Folder
@@ -22,6 +27,9 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _SMALL_FILE_BYTES = 4 * 1024 * 1024
 # Partitions that hash to one bucket share a task. Spare buckets cost nothing, as Spark merges them.
 _LEAST_BUCKETS = 200
+# A partition is worth a scan of its own beyond this share of the rows, unless its files get small.
+_BULK_SHARE = 0.25
+_SMALL_FILE_ROWS = 10_000
 
 
 def decode_partition_name(folder: str) -> str:
@@ -110,6 +118,21 @@ class Dataset:
         """Like :meth:`plus`, for rows that are in order of their partition and need no shuffle."""
         return self._saved(rows)
 
+    def plus_copied(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> "Dataset":
+        """Like :meth:`plus`, for ``rows`` that are safe to read again; their bulk is not shuffled.
+
+        The largest partitions, three at most, are copied as they are read: one scan each, and
+        unsorted, so that no task has to hold its input. All others are regrouped and sorted.
+        """
+        bulk = self._bulk_partitions(rows)
+        grown = self.plus(rows.where(~in_partitions(self.partition, bulk)), sort_by)
+        for name in bulk:
+            # Spark sorts what it writes by partition, unless it knows that to be a constant.
+            value = F.lit(name or None).cast(type_of(rows, self.partition))
+            own = rows.where(in_partitions(self.partition, [name]))
+            grown = grown.plus_sorted(own.withColumn(self.partition, value))
+        return grown
+
     def replacing(self, rows: DataFrame) -> "Dataset":
         """Write ``rows`` in place of the partitions that they fall into."""
         written = self.only(()).plus(rows)
@@ -137,6 +160,15 @@ class Dataset:
         loose = self._rebalanced(keep(stored.where(in_small_file)).unionByName(added))
         return others._written(loose.unionByName(keep(stored.where(~in_small_file))), sort_by)
 
+    def _bulk_partitions(self, rows: DataFrame) -> list[str]:
+        """The partitions that hold much of ``rows``, and enough for a file from each task."""
+        pieces = rows.select(partition_name(self.partition), F.spark_partition_id())
+        by_name = pieces.toDF("name", "task").groupBy("name")
+        sizes = by_name.agg(F.count("*"), F.count_distinct("task")).take(MAX_PARTITIONS + 1)
+        check_partition_count(len(sizes))
+        least = _BULK_SHARE * sum(size for _, size, _ in sizes)
+        return [name for name, size, tasks in sizes if size > max(least, tasks * _SMALL_FILE_ROWS)]
+
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """``rows`` shuffled so that a small partition has one task and a large one has many."""
         if not self.partition:

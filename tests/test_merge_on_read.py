@@ -15,7 +15,7 @@ from lakeferry.lake.maintenance import restore
 from lakeferry.queries.retail import ORDER_RANK, STREAMED_ORDERS, loaded_order_table
 from lakeferry.sources.catalog import CatalogTable
 from lakeferry.sources.parquet import read_table
-from tests.support import ITEM, ITEMS, bag, plan_of, rows_of
+from tests.support import ITEM, ITEMS, bag, plan_of, rows_of, shuffles_of
 from tests.test_lake_table import modelled, random_batches
 
 ON_READ = replace(ITEMS, table_type=TableType.MERGE_ON_READ)
@@ -99,6 +99,36 @@ def test_hourly_batches_write_little_more_than_their_own_rows(spark, data_dir):
     assert rows_of(table.read(), "id", *ORDER_RANK) == rows_of(plain.read(), "id", *ORDER_RANK)
 
 
+@pytest.mark.parametrize("bulk", ["'a/b'", "if(id % 2 = 0, '', NULL)"], ids=["named", "blank"])
+def test_the_bulk_of_a_batch_is_appended_without_shuffle_or_sort(
+    spark, make, lake, tmp_path, written_plans, bulk
+):
+    many = spark.range(0, 25_000, 1, 1).selectExpr("string(id)", "2L", bulk, "'UPDATE'")
+    odd = [(None, 2, "y", None), ("0", 3, "y", "DELETE"), ("0", 3, "y", "DELETE")]
+    make(ITEM, *odd, ("1", None, "z", None)).union(many).write.parquet(str(tmp_path / "batch"))
+    table, batch = lake.table(ON_READ), spark.read.parquet(str(tmp_path / "batch"))
+    loaded = table.load(make(ITEM, (None, 1, "x", None), ("1", 9, "x", None)))
+    appended = table.upsert(batch)
+
+    _, rest, copied = written_plans
+    assert shuffles_of(rest, "sysevent") == 1
+    assert "Exchange" not in copied and "Sort" not in copied
+    assert appended.rows.folders == loaded.rows.folders
+    pending, stored = table.pending(appended), batch.replace("", None, "shelf")
+    assert len(pending.folders) == 3
+    assert rows_of(pending.read(), *stored.columns) == rows_of(stored)
+    others = rows_of(stored.where("id NOT IN ('0', '1')"))
+    assert rows_of(table.read()) == others + bag(*odd[:2], ("1", 9, "x", None))
+
+
+def test_a_thinly_spread_batch_is_still_gathered_in_one_file(spark, lake, tmp_path):
+    rows = spark.range(0, 400, 1, 4).selectExpr("string(id) id", "1L version", "'x' shelf")
+    rows.write.parquet(str(tmp_path / "batch"))
+    table = lake.table(ON_READ)
+    appended = table.upsert(spark.read.parquet(str(tmp_path / "batch")))
+    assert len(table.pending(appended).read().inputFiles()) == 1
+
+
 def test_only_a_partition_with_many_changes_is_compacted(make, lake):
     table = lake.table(replace(ON_READ, max_pending_share=0.5, max_pending_batches=2))
     loaded = table.load(make(ITEM, *[(f"{s}{n}", 0, s, None) for s in "xy" for n in range(10)]))
